@@ -87,6 +87,10 @@ class Grid(NamedTuple):
         """Cells are numbered column by column, northwards."""
         return self.index(x) * self.width + self.index(y)
 
+    def corner_sql(self, cell: str) -> tuple[str, str]:
+        """SQL for the south-western corner of a cell."""
+        return tuple(f"(({cell} {part} {self.width}) * {self.size}D - {_HALF_SPAN}D)" for part in ("div", "%"))
+
     def squares(self) -> Grid:
         """The grid whose cells are the 8 by 8 squares of this one's."""
         return Grid(self.level + 3)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -37,6 +37,10 @@ class Measured:
     def fits_broadcast(self) -> bool:
         return self.bytes <= limit(self.frame.sparkSession, BROADCAST_BYTES)
 
+    def viewed_as(self, frame: DataFrame) -> Measured:
+        """The same measurements for a view that only renames, drops or filters."""
+        return replace(self, frame=frame)
+
 
 def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"

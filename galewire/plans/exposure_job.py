@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from galewire.operators.sizing import measure
 from galewire.operators.spatial_join import ShapeIndex, index_shapes, intersecting_pairs, touching
 from galewire.plans import scope
-from galewire.plans.requests import parse_request
+from galewire.plans.requests import RunRequest, parse_request
 from galewire.sources.catalog import read_table, replace_table, working_table
 from galewire.sources.tables import Sources
 

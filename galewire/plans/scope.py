@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from galewire.functions.geometry import describe
+from galewire.functions.times import slots_of
 from galewire.operators.sizing import spread
 from galewire.operators.spatial_join import (
     BOUNDARY_GRID,
@@ -80,6 +82,13 @@ def assets(sources: Sources, classes: Sequence[str] | None = ASSET_CLASSES) -> D
     return select_assets(sources["infrastructure"], classes)
 
 
+def with_first_vertex(rows: DataFrame) -> DataFrame:
+    """Place each row at its first vertex, ``x`` and ``y``. Shapeless rows have none, and are left out."""
+    # Behind a generator, the filter can't be pushed down into a second decoding of the geometry.
+    described = rows.withColumn("_shape", F.explode(F.array(describe("geometry"))))
+    return described.where("_shape.vertex_count > 0").select(*rows.columns, "_shape.x", "_shape.y")
+
+
 def as_warnings(archive: DataFrame) -> DataFrame:
     """Rows of the warning archive, under the names that results use."""
     return archive.withColumnsRenamed(WARNING_NAMES)
@@ -115,6 +124,12 @@ def observed_tornadoes(sources: Sources, year: int = YEAR) -> DataFrame:
     return latest(warning_rows(sources, year).where(IS_OBSERVED_TORNADO))
 
 
+def in_time_slots(warned: DataFrame, *columns: str) -> DataFrame:
+    """Each warning once per ``slot`` of its period, with its times, its geometry and the named columns."""
+    slots = F.explode(slots_of("issued", "expired")).alias("slot")
+    return warned.where(EVER_IN_FORCE).select(*columns, "issued", "expired", slots, "geometry")
+
+
 def _land_areas(sources: Sources, subtype: str, level: int) -> DataFrame:
     return sources["division_areas"].where(
         f"country = 'US' AND subtype = '{subtype}' AND admin_level = {level} AND class = 'land'"
