@@ -23,6 +23,7 @@ No vertex is ever computed, so cutting adds no rounding error to the predicates.
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -66,6 +67,11 @@ class Grid(NamedTuple):
 
     level: int
 
+    @classmethod
+    def with_squares_under(cls, size: float) -> Grid:
+        """The coarsest grid whose squares are at most ``size`` wide."""
+        return cls(math.ceil(-math.log2(size * 8)))
+
     @property
     def size(self) -> float:
         return 2.0**-self.level
@@ -247,6 +253,18 @@ def cutter(grid: Grid, reach: float = 0.0, window: Box | None = None):
     return F.arrow_udf(cut, ArrayType(PIECE))
 
 
+def cell_lister(grid: Grid):
+    """A column function from WKB to the keys of the cells that it has pieces in."""
+
+    def list_cells(values):
+        outline = _trace(_edges(read_shapes(values)), grid, _SLACK)
+        below, step = expand(outline.inner + 1)
+        row, cell = np.divmod(outline.slot[below] + step, grid.width**2)
+        return nest(np.bincount(row, minlength=len(values)), pa.array(cell))
+
+    return F.arrow_udf(list_cells, ArrayType(LongType()))
+
+
 def locator(grid: Grid):
     """A column function from a WKB point to its position, its cell and the bit of its square.
 

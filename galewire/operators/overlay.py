@@ -186,9 +186,9 @@ def covered_shares(areas: DataFrame, covers: DataFrame, groups: Sequence[str], s
     )
     jobs = measure(jobs.withColumn("job", F.monotonically_increasing_id()))
 
-    own = balanced_join(outlines, jobs, key).selectExpr("*", "e.turn AS own", "0 AS cover")
+    own = balanced_join(outlines, jobs, key).selectExpr("*", "-e.turn AS own", "0 AS cover")
     other = balanced_join(cover_edges.select(key, *groups, "e"), jobs, [key, *groups])
-    spans = own.unionByName(other.selectExpr("*", "0 AS own", "e.turn AS cover")).selectExpr(
+    spans = own.unionByName(other.selectExpr("*", "0 AS own", "-e.turn AS cover")).selectExpr(
         "*", f"greatest({first_line}, first) AS low", f"least({last_line}, last) AS high"
     )
     crossings = spans.where("low <= high").selectExpr("*", "explode(sequence(low, high)) AS line")

@@ -50,11 +50,16 @@ def with_pieces(rows: DataFrame, pieces: Column, prefix: str, keep_shapeless: bo
 
 
 def index_shapes(
-    shapes: DataFrame, grid: Grid = STORM_GRID, geometry: str = "geometry", reach: float = 0.0
+    shapes: DataFrame, grid: Grid = STORM_GRID, geometry: str = "geometry", reach: float = 0.0, exact: bool = True
 ) -> ShapeIndex:
-    """Prepare the right side of any number of joins. Every column but the geometry is carried along."""
+    """Prepare the right side of any number of joins. Every column but the geometry is carried along.
+
+    An index that isn't ``exact`` leaves out the edges, and serves :func:`count_neighbours` only.
+    """
     numbered = shapes.withColumn(PARTNER, F.monotonically_increasing_id())
     pieces = with_pieces(numbered, cutter(grid, reach)(geometry), OTHER).drop(geometry)
+    if not exact:
+        pieces = pieces.drop(OTHER + "edges", OTHER + "seeds")
     extent = {bound: (F.min if bound.endswith("min") else F.max)(OTHER + bound) for bound in BOUNDS}
     return ShapeIndex(measure(pieces, **extent), [name for name in shapes.columns if name != geometry], grid)
 
@@ -152,6 +157,15 @@ def nearby_pieces(left: DataFrame, index: ShapeIndex, key: Key) -> DataFrame:
     )
 
 
+def count_neighbours(left: DataFrame, index: ShapeIndex, key: Key, name: str) -> DataFrame:
+    """Every left row that has a shape, with the number of indexed rows that it shares a square with."""
+    cut = cutter(index.grid)("geometry")
+    matches = _join_pieces(
+        once_per_key(left, key), index, lambda rows: with_pieces(rows, cut, OWN), share_a_square(OWN, OTHER), "left", None, ()
+    )
+    return matches.groupBy(*left.drop("geometry").columns).agg(F.count_distinct(PARTNER).alias(name))
+
+
 def spatial_join(
     left: DataFrame,
     right: DataFrame,

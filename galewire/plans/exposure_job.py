@@ -16,30 +16,31 @@ from galewire.operators.spatial_join import ShapeIndex, index_shapes, intersecti
 from galewire.plans import scope
 from galewire.plans.requests import RunRequest, parse_request
 from galewire.sources.catalog import read_table, replace_table, working_table
-from galewire.sources.tables import Sources
+from galewire.sources.tables import Sources, as_schema
 
 log = logging.getLogger(__name__)
 
-# The columns of an asset and a warning that an exposure row holds.
-PAIR_COLUMNS = (
-    "asset_id",
-    "asset_class",
-    "asset_name",
-    "asset_geometry",
-    "warning_id",
-    "warning_type",
-    "issued",
-    "expired",
-    "wind_tag",
-    "hail_tag",
-    "tornado_tag",
-    "damage_tag",
-    "is_emergency",
+# What an exposure row holds of its asset and its warning.
+PAIR_COLUMNS = {
+    "asset_id": "string",
+    "asset_class": "string",
+    "asset_name": "string",
+    "asset_geometry": "binary",
+    "warning_id": "string",
+    "warning_type": "string",
+    "issued": "timestamp",
+    "expired": "timestamp",
+    "wind_tag": "double",
+    "hail_tag": "double",
+    "tornado_tag": "string",
+    "damage_tag": "string",
+    "is_emergency": "boolean",
+}
+_STORED_NAMES = {"issued": "warning_issued", "expired": "warning_expired"}
+PAIR_SCHEMA = as_schema(PAIR_COLUMNS)
+EXPOSURE_SCHEMA = as_schema(
+    {"analysis_regions": "string", "analysis_year": "int", "run_timestamp": "timestamp", **PAIR_COLUMNS}, _STORED_NAMES
 )
-EXPOSURE_SCHEMA = """analysis_regions string, analysis_year int, run_timestamp timestamp,
-    asset_id string, asset_class string, asset_name string, asset_geometry binary,
-    warning_id string, warning_type string, warning_issued timestamp, warning_expired timestamp,
-    wind_tag double, hail_tag double, tornado_tag string, damage_tag string, is_emergency boolean"""
 
 SCALE_RUNS = (scope.MIDWEST[:1], scope.MIDWEST[:5], scope.MIDWEST, scope.EAST_COAST)
 
@@ -65,7 +66,7 @@ def exposure_rows(
         F.lit(year).alias("analysis_year"),
         F.lit(run_timestamp or datetime.now(timezone.utc)).alias("run_timestamp"),
         *PAIR_COLUMNS,
-    ).withColumnsRenamed({"issued": "warning_issued", "expired": "warning_expired"})
+    ).withColumnsRenamed(_STORED_NAMES)
 
 
 def warnings_in(regions: ShapeIndex, rows: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from galewire.operators.spatial_join import (
     summarize_partners,
 )
 from galewire.operators.versions import greatest_per_key
-from galewire.sources.tables import Sources
+from galewire.sources.tables import COLUMNS, Sources, as_schema
 
 # What a run covers unless it is told otherwise.
 YEAR = 2026
@@ -49,6 +49,7 @@ WARNING_NAMES = {
     "tornadotag": "tornado_tag",
     "damagetag": "damage_tag",
 }
+WARNING_SCHEMA = as_schema(COLUMNS["weather_warnings"], WARNING_NAMES)
 
 
 def in_force_at(instant: str) -> Column:
@@ -180,3 +181,17 @@ def exposure_counts(exposed: DataFrame, warned: DataFrame, *columns: str | Colum
         F.count("is_tornado").alias("exposures"),
         count_where("is_tornado", "tornado_exposures"),
     )
+
+
+def pair_counts(pairs: DataFrame, *groups: str) -> DataFrame:
+    """Each group's ``exposures``, its distinct ``exposed_assets`` and its ``distinct_warnings``."""
+    sides = pairs.groupingSets([[*groups, "asset_id"], [*groups, "warning_id"]], *groups, "asset_id", "warning_id")
+    return (
+        sides.agg(F.count("*").alias("pairs"))
+        .groupBy(*groups)
+        .agg(
+            F.expr("sum(pairs) FILTER (WHERE asset_id IS NOT NULL) AS exposures"),
+            F.count("asset_id").alias("exposed_assets"),
+            F.count("warning_id").alias("distinct_warnings"),
+        )
+    )

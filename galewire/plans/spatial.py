@@ -55,7 +55,7 @@ def asset_shape_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         "ST_GeometryType(geometry) AS old_type",
         "ST_GeometryType(edited) AS new_type",
         "ST_Intersects(geometry, edited) AS stays_in_touch",
-        "ST_AsGeoJSON(edited) AS new_geojson",
+        "ST_AsGeoJSON(edited) AS geojson",
     )
 
 

@@ -83,16 +83,9 @@ class StateAnalysis:
 
     def exposure_summary(self) -> DataFrame:
         kind = ["asset_class", "warning_type"]
-        pairs = self.pairs(*kind, "asset_id", "warning_id")
-        return (
-            pairs.groupBy(*kind)
-            .agg(
-                F.count("*").alias("asset_warning_intersections"),
-                F.count_distinct("asset_id").alias("unique_exposed_assets"),
-                F.count_distinct("warning_id").alias("distinct_warnings"),
-            )
-            .orderBy(*kind)
-        )
+        counts = scope.pair_counts(self.pairs(*kind, "asset_id", "warning_id"), *kind)
+        names = ["asset_warning_intersections", "unique_exposed_assets", "distinct_warnings"]
+        return counts.toDF(*kind, *names).orderBy(*kind)
 
     def asset_totals(self) -> DataFrame:
         return self._assets.groupBy("asset_class").agg(F.count_distinct("asset_id").alias("total_assets"))

@@ -40,6 +40,9 @@ class Location:
     def size(self) -> int:
         return self._system.getFileStatus(self._path).getLen()
 
+    def create_folder(self) -> None:
+        self._system.mkdirs(self._path)
+
     def write_text(self, text: str) -> None:
         stream = self._system.create(self._path, True)
         try:
@@ -59,7 +62,7 @@ class Location:
     def staging(self) -> Iterator[Location]:
         """A new folder in this one, hidden from readers, that lasts for the ``with`` block."""
         folder = self / unique_name("_staging")
-        self._system.mkdirs(folder._path)
+        folder.create_folder()
         try:
             yield folder
         finally:

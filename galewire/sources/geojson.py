@@ -140,8 +140,9 @@ def write_collection_file(features: DataFrame, folder: str, name: str) -> int:
     spark = features.sparkSession
     brackets = spark.range(1, numPartitions=1).select(F.stack(*map(F.lit, (2, 0, _OPENING, 2, _CLOSING))))
     lines = features.select(F.lit(1).alias("place"), "feature").union(brackets)
-    separator = F.when((F.col("place") == 1) & (F.monotonically_increasing_id() > 1), ",")
-    text = lines.repartition(1).sortWithinPartitions("place", "feature").select(F.concat_ws("", separator, "feature"))
+    ordered = lines.repartition(1).sortWithinPartitions("place", "feature")
+    numbered = ordered.withColumn("line", F.monotonically_increasing_id())
+    text = numbered.selectExpr("concat(if(place = 1 AND line > 1, ',', ''), feature)")
     target = Location(spark, folder)
     with target.staging() as staging:
         text.write.option("maxRecordsPerFile", 0).text(f"{staging.path}/text")

@@ -80,8 +80,9 @@ COLUMNS: dict[str, dict[str, str]] = {
 OPTIONAL_COLUMNS = {"operator_id", "wfo", "updated_at"}
 
 
-def schema_of(table: str) -> str:
-    return ", ".join(f"{name} {kind}" for name, kind in COLUMNS[table].items())
+def as_schema(columns: Mapping[str, str], renamed: Mapping[str, str] | None = None) -> str:
+    """The DDL text for columns and their types."""
+    return ", ".join(f"{(renamed or {}).get(name, name)} {kind}" for name, kind in columns.items())
 
 
 def _conformed(name: str, declared: str, found: str | None) -> str:

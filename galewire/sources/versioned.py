@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from galewire.operators.skew import balanced_join
 from galewire.sources.files import Location
@@ -22,8 +23,9 @@ class VersionedTable:
     ``key`` names the non-null columns by which :meth:`merge` replaces rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), compact_after: int = 32):
-        self.spark, self.key, self.compact_after = spark, list(key), compact_after
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = (), compact_after: int = 32):
+        self.spark, self.schema, self.key, self.compact_after = spark, schema, list(key), compact_after
+        self.columns = StructType.fromDDL(schema).names
         self.folder = Location(spark, path)
 
     def _commits(self) -> dict[int, str]:
@@ -33,32 +35,40 @@ class VersionedTable:
     def _path(self, version: int, kind: str) -> str:
         return f"{self.folder.path}/{version:020d}-{kind}"
 
-    def _since_full(self, as_of: int | None) -> dict[int, str]:
+    def _since_full(self, as_of: int | None = None) -> dict[int, str]:
         commits = {version: kind for version, kind in self._commits().items() if as_of is None or version <= as_of}
         base = max((version for version, kind in commits.items() if kind == _FULL), default=0)
         return {version: kind for version, kind in commits.items() if version >= base}
 
+    def _scan(self, commits: dict[int, str]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, _version bigint, _cleared boolean")
+        return reader.parquet(*(self._path(*commit) for commit in commits.items())).where(F.lit(bool(commits)))
+
     def versions(self) -> list[int]:
         return sorted(self._commits())
 
     def next_version(self) -> int:
         return max(self.versions(), default=-1) + 1
 
-    def read(self, as_of: int | None = None, schema: str | None = None) -> DataFrame:
-        """The table after version ``as_of``, or now. Before the first commit it is empty, given a schema."""
+    def read(self, as_of: int | None = None) -> DataFrame:
+        """The table as it was after version ``as_of``, or as it is now. Before any commit it is empty."""
         commits = self._since_full(as_of)
-        if not commits:
-            if schema is None:
-                raise ValueError(f"No version has been committed to {self.folder.path}.")
-            return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(f"{schema}, _version bigint, _cleared boolean") if schema else self.spark.read
-        stored = reader.parquet(*(self._path(*commit) for commit in commits.items()))
-        rows = stored.where("NOT _cleared")
-        if merges := [self._path(version, kind) for version, kind in commits.items() if kind == _MERGE]:
-            merged = self.spark.read.schema(stored.schema).parquet(*merges)
-            newest = merged.groupBy(*self.key).agg(F.max("_version").alias("_newest"))
+        rows = self._scan(commits).where("NOT _cleared")
+        if merges := {version: kind for version, kind in commits.items() if kind == _MERGE and version > min(commits)}:
+            newest = self._scan(merges).groupBy(*self.key).agg(F.max("_version").alias("_newest"))
             rows = balanced_join(rows, newest, self.key, "anti", F.expr("_version < _newest"))
-        return rows.drop("_version", "_cleared")
+        return rows.select(*self.columns)
+
+    def written(self, version: int) -> DataFrame:
+        """The rows that one commit wrote."""
+        return self._scan({version: self._commits()[version]}).where("NOT _cleared").select(*self.columns)
+
+    def superseded(self, version: int) -> DataFrame:
+        """The rows that one commit took out of the table."""
+        kind, previous = self._commits()[version], self.read(version - 1)
+        if kind == _MERGE:
+            return balanced_join(previous, self._scan({version: kind}).select(*self.key).distinct(), self.key, "semi")
+        return previous.where(F.lit(kind == _FULL))
 
     def replace(self, version: int, rows: DataFrame) -> None:
         self._commit(version, _FULL, rows)
@@ -76,14 +86,15 @@ class VersionedTable:
             return
         if version < max(versions, default=0):
             raise ValueError(f"Version {version} would come before those committed to {self.folder.path}.")
-        change = rows.withColumn("_cleared", F.lit(False))
+        change = rows.selectExpr(*self.columns, "false AS _cleared")
         if cleared is not None:
-            change = change.unionByName(cleared.select(*self.key, F.lit(True).alias("_cleared")), True)
-        if kind != _FULL and len(self._since_full(None)) >= self.compact_after:
+            change = change.unionByName(cleared.selectExpr(*self.key, "true AS _cleared"), allowMissingColumns=True)
+        if kind != _FULL and len(self._since_full()) >= self.compact_after:
             kept = self.read()
             if kind == _MERGE:
                 kept = balanced_join(kept, change.select(*self.key).distinct(), self.key, "anti")
-            return self.replace(version, kept.unionByName(rows))
-        writer = change.withColumn("_version", F.lit(version).cast("long")).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._path(version, kind), "overwrite")
+            self.replace(version, kept.union(rows.select(*self.columns)))
+        else:
+            writer = change.withColumn("_version", F.lit(version).cast("long")).write
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            writer.parquet(self._path(version, kind), "overwrite")
