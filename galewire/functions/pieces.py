@@ -6,15 +6,15 @@ A *piece* is what one cell needs to know about one geometry:
     One bit for each of the cell's 8 by 8 squares: those that the geometry reaches, and those that
     it covers entirely. They settle most candidate pairs without a look at any edge.
 ``edges``
-    The edges that come near the cell, with their original vertices, each pointing north. A point
-    is an edge of no length. ``south``, ``west`` and ``east`` are what the edge adds to the winding
-    number of a position on that side of it.
-``winding``
-    What all other edges add to the winding number, which is the same all over the cell when it is
-    counted along a ray that runs east to the cell's limit and then north. A cell deep inside a
-    polygon has winding 1 and no edges, however detailed the boundary is.
-``seeds``
-    The first vertices of those paths that start in the cell. They reveal containment.
+    The edges that pass through the cell, with their original vertices, each pointing north. A point
+    is an edge of no length. A cell deep inside a polygon has none, however detailed the boundary is.
+    ``north``, ``south``, ``west`` and ``east`` are what an edge adds to the winding number of a
+    position on that side of it. That number is counted along a ray that runs east to the cell's
+    limit and then north, so all edges elsewhere add one constant, which the first edge includes.
+    ``seed`` marks one edge of each path, in the cell where it starts; seeds reveal containment.
+``lone``
+    For each square that a single edge divides into inside and outside, that edge's number: positive
+    if the inside is on its left, negative if on its right. It is 0 for all other squares.
 ``xmin``, ``ymin``, ``xmax``, ``ymax``
     The geometry's bounds, cut down to the cell.
 
@@ -29,7 +29,16 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    ByteType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StructField,
+    StructType,
+)
 
 from galewire.functions.wkb import Shapes, expand, nest, offsets, read_shapes, records
 
@@ -47,16 +56,22 @@ def doubles(*names: str) -> list[StructField]:
 
 
 ENDS = ("x1", "y1", "x2", "y2")
-EDGE = StructType([*doubles(*ENDS), *(StructField(side, IntegerType()) for side in ("south", "west", "east"))])
+EDGE = StructType(
+    [
+        *doubles(*ENDS),
+        *(StructField(side, IntegerType()) for side in ("north", "south", "west", "east")),
+        StructField("seed", BooleanType()),
+    ]
+)
 PIECE = StructType(
     [
         *(StructField(name, LongType()) for name in ("cell", "touched", "filled")),
-        *doubles(*BOUNDS),
-        StructField("winding", IntegerType()),
         StructField("edges", ArrayType(EDGE)),
-        StructField("seeds", ArrayType(StructType(doubles("x", "y")))),
+        StructField("lone", ArrayType(ByteType())),
+        *doubles(*BOUNDS),
     ]
 )
+SPOT = StructType([PIECE["cell"], PIECE["touched"], StructField("square", IntegerType()), *doubles("x", "y")])
 
 
 class Grid(NamedTuple):
@@ -101,10 +116,10 @@ class Grid(NamedTuple):
         """The grid whose cells are the 8 by 8 squares of this one's."""
         return Grid(self.level + 3)
 
-    def square_bit(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
-        """The bit that stands for each position in the masks of its cell."""
+    def square(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """The number of each position's square within its cell, which is its bit in the masks."""
         fine = self.squares()
-        return np.left_shift(1, fine.index(x) % 8 * 8 + fine.index(y) % 8)
+        return fine.index(x) % 8 * 8 + fine.index(y) % 8
 
 
 # A single cell: its piece is the whole geometry.
@@ -120,6 +135,7 @@ class _Edges(NamedTuple):
     x2: np.ndarray
     y2: np.ndarray
     turn: np.ndarray
+    opens_path: np.ndarray
 
 
 def _edges(shapes: Shapes) -> _Edges:
@@ -140,7 +156,7 @@ def _edges(shapes: Shapes) -> _Edges:
     southward = y[tail] > y[head]
     low, high = np.where(southward, head, tail), np.where(southward, tail, head)
     turn = np.where(southward, -turn, turn).astype(np.int32)
-    return _Edges(shapes.row[path[wanted]], x[low], y[low], x[high], y[high], turn)
+    return _Edges(shapes.row[path[wanted]], x[low], y[low], x[high], y[high], turn, step[wanted] == 0)
 
 
 class _Outline(NamedTuple):
@@ -162,7 +178,7 @@ def _trace(edges: _Edges, grid: Grid, reach: float) -> _Outline:
     westmost = grid.index(np.minimum(edges.x1, edges.x2) - reach)
     edge, step = expand(grid.index(np.maximum(edges.x1, edges.x2) + reach) - westmost + 1)
     column = westmost[edge] + step
-    row, x1, y1, x2, y2, turn = (field[edge] for field in edges)
+    row, x1, y1, x2, y2, turn, _ = (field[edge] for field in edges)
     west, east = grid.limits(column)
     upright = x1 == x2
     run = np.where(upright, 1.0, x2 - x1)
@@ -196,13 +212,36 @@ def _masks(slots: np.ndarray, grid: Grid, first: np.ndarray, length: np.ndarray)
     return masks
 
 
-def _local_edges(edges: _Edges, chosen: np.ndarray, cell_east: np.ndarray) -> pa.Array:
-    _, x1, y1, x2, y2, turn = (field[chosen] for field in edges)
-    east = -turn * (x2 >= cell_east)
-    return records(x1=x1, y1=y1, x2=x2, y2=y2, south=east + turn * (x1 >= cell_east), west=east + turn, east=east)
-
-
-def _cut(values: pa.Array, grid: Grid, reach: float, window: Box | None) -> pa.Array:
+def _edge_records(edges: _Edges, outline: _Outline, grid: Grid) -> dict[str, np.ndarray]:
+    """The fields of every edge of an outline, as seen from its cell."""
+    _, x1, y1, x2, y2, turn, opens_path = (field[outline.edge] for field in edges)
+    place, step = expand(outline.edge_counts)
+    cell = (outline.slot % grid.width**2)[place]
+    _, limit = grid.limits(cell // grid.width)
+    north = (outline.winding[place] * (step == 0)).astype(np.int32)
+    east = north - turn * (x2 >= limit)
+    sides = (north, east + turn * (x1 >= limit), east + turn, east)
+    return dict(zip(EDGE.names, (x1, y1, x2, y2, *sides, opens_path & (grid.cell(x1, y1) == cell))))
+
+
+def _lone_edges(edges: _Edges, outline: _Outline, squares: _Outline, grid: Grid) -> np.ndarray:
+    """The 64 ``lone`` numbers of each cell of an outline."""
+    single = squares.edge_counts == 1
+    edge = squares.edge[offsets(squares.edge_counts)[:-1][single]]
+    strip, row = np.divmod(squares.slot[single], grid.width * 8)
+    _, limit = grid.squares().limits(strip % (grid.width * 8))
+    east = squares.winding[single] - edges.turn[edge] * (edges.x2[edge] >= limit)
+    sign = (east + edges.turn[edge] != 0).astype(int) - (east != 0)
+
+    place = np.searchsorted(outline.slot, strip // 8 * grid.width + row // 8)
+    listed = expand(outline.edge_counts)[0] * len(edges.row) + outline.edge
+    number = np.searchsorted(listed, place * len(edges.row) + edge) - offsets(outline.edge_counts)[place] + 1
+    lone = np.zeros((len(outline.slot), 8, 8), np.int8)
+    lone[place, strip % 8, row % 8] = np.where(number <= np.iinfo(np.int8).max, sign * number, 0)
+    return lone.ravel()
+
+
+def _cut(values: pa.Array, grid: Grid, reach: float, window: Box | None, for_points: bool) -> pa.Array:
     shapes = read_shapes(values)
     xmin, ymin, xmax, ymax = shapes.bounds() + np.array([[-reach], [-reach], [reach], [reach]])
     if window:
@@ -212,43 +251,36 @@ def _cut(values: pa.Array, grid: Grid, reach: float, window: Box | None) -> pa.A
     # The extra slack makes sure that every square found lies in a cell found.
     outline, squares = _trace(edges, grid, reach + _SLACK), _trace(edges, grid.squares(), reach)
     below, step = expand(outline.inner + 1)
-    slot = outline.slot[below] + step
-    edge_counts = outline.edge_counts[below] * (step == 0)
+    slot, on_outline = outline.slot[below] + step, step == 0
     filled = _masks(slot, grid, squares.slot + 1, squares.inner)
+    lone = _lone_edges(edges, outline, squares, grid) if for_points else np.zeros(0, np.int8)
 
-    first = offsets(shapes.size)[:-1]
-    seed_slot = shapes.row * grid.width**2 + grid.cell(shapes.x[first], shapes.y[first])
-    seed = first[np.argsort(seed_slot, kind="stable")]
     row, cell = np.divmod(slot, grid.width**2)
     (west, east), (south, north) = map(grid.limits, np.divmod(cell, grid.width))
     pieces = records(
         cell=cell,
         touched=filled | _masks(slot, grid, squares.slot, np.ones_like(squares.slot)),
         filled=filled,
+        edges=nest(outline.edge_counts[below] * on_outline, records(**_edge_records(edges, outline, grid))),
+        lone=nest(64 * for_points * on_outline, pa.array(lone)),
         xmin=np.maximum(xmin[row], west),
         ymin=np.maximum(ymin[row], south),
         xmax=np.minimum(xmax[row], east),
         ymax=np.minimum(ymax[row], north),
-        winding=outline.winding[below].astype(np.int32),
-        edges=nest(edge_counts, _local_edges(edges, outline.edge, np.repeat(east, edge_counts))),
-        seeds=nest(
-            np.bincount(np.searchsorted(slot, seed_slot), minlength=len(slot)),
-            records(x=shapes.x[seed], y=shapes.y[seed]),
-        ),
     )
     return nest(np.bincount(row, minlength=len(values)), pieces)
 
 
-def cutter(grid: Grid, reach: float = 0.0, window: Box | None = None):
+def cutter(grid: Grid, reach: float = 0.0, window: Box | None = None, for_points: bool = False):
     """A column function from WKB to its array of pieces, which is empty for a shapeless value.
 
     With ``reach``, pieces also cover everything within that distance of the geometry. Geometries
-    wholly outside ``window`` get no pieces.
+    wholly outside ``window`` get no pieces. ``lone`` is only filled in if they are ``for_points``.
     """
     margin = reach + _SLACK if reach else 0.0
 
     def cut(values):
-        return _cut(values, grid, margin, window)
+        return _cut(values, grid, margin, window, for_points)
 
     return F.arrow_udf(cut, ArrayType(PIECE))
 
@@ -265,19 +297,21 @@ def cell_lister(grid: Grid):
     return F.arrow_udf(list_cells, ArrayType(LongType()))
 
 
-def locator(grid: Grid):
-    """A column function from a WKB point to its position, its cell and the bit of its square.
+def locator(grid: Grid, window: Box | None = None):
+    """A column function from a WKB point to an array with its position, cell and square: all that a join needs.
 
-    That is all a join needs of a point. A shapeless value gets the cell -1, which no piece has.
+    The array is empty for a shapeless value, and for a point outside ``window``.
     """
+    west, south, east, north = window or (-np.inf, -np.inf, np.inf, np.inf)
 
     def locate(values):
         x, y = read_shapes(values).bounds()[:2]
-        found = ~np.isnan(x)
-        x, y = np.nan_to_num(x), np.nan_to_num(y)
-        return records(cell=np.where(found, grid.cell(x, y), -1), touched=grid.square_bit(x, y), x=x, y=y)
+        found = (x >= west) & (x <= east) & (y >= south) & (y <= north)
+        x, y = x[found], y[found]
+        square = grid.square(x, y)
+        return nest(found, records(cell=grid.cell(x, y), touched=1 << square, square=square.astype(np.int32), x=x, y=y))
 
-    return F.arrow_udf(locate, StructType([PIECE["cell"], PIECE["touched"], *doubles("x", "y")]))
+    return F.arrow_udf(locate, ArrayType(SPOT))
 
 
 @F.arrow_udf(ArrayType(StructType([*doubles(*ENDS), StructField("turn", IntegerType())])))

@@ -8,47 +8,53 @@ the body of a SQL function. A piece is named by the prefix of its fields: ``"a."
 from __future__ import annotations
 
 
-def _cross_terms(edge: str, x: str, y: str) -> tuple[str, str]:
-    return f"({edge}.x2 - {edge}.x1) * ({y} - {edge}.y1)", f"({edge}.y2 - {edge}.y1) * ({x} - {edge}.x1)"
+# Evidence that settles a pair. It outweighs any sum of winding terms.
+PROOF = 2**30
 
 
 def side(edge: str, x: str, y: str) -> str:
     """Positive where the position is left of the edge's line, zero where it is on it."""
-    return "({} - {})".format(*_cross_terms(edge, x, y))
+    return f"(({edge}.x2 - {edge}.x1) * ({y} - {edge}.y1) - ({edge}.y2 - {edge}.y1) * ({x} - {edge}.x1))"
 
 
-def _box_holds(piece: str, x: str, y: str) -> str:
-    return f"({x} >= {piece}xmin AND {x} <= {piece}xmax AND {y} >= {piece}ymin AND {y} <= {piece}ymax)"
-
+def share_a_square(a: str, b: str) -> str:
+    return f"(({a}touched & {b}touched) != 0)"
 
-def boxes_meet(a: str, b: str) -> str:
-    return f"({a}xmin <= {b}xmax AND {b}xmin <= {a}xmax AND {a}ymin <= {b}ymax AND {b}ymin <= {a}ymax)"
 
+def surely_meet(a: str, b: str) -> str:
+    """Whether one piece reaches a square that the other fills."""
+    return f"((({a}touched & {b}filled) | ({b}touched & {a}filled)) != 0)"
 
-def share_a_square(a: str, b: str) -> str:
-    return f"(({a}touched & {b}touched) != 0)"
 
+def _winding_term(edge: str, x: str, y: str) -> str:
+    return f"""CASE
+        WHEN {y} >= {edge}.y2 THEN {edge}.north
+        WHEN {y} < {edge}.y1 THEN {edge}.south
+        WHEN {side(edge, x, y)} > 0 THEN {edge}.west
+        ELSE {edge}.east
+    END"""
 
-def _reaches_filled_square(a: str, b: str) -> str:
-    return f"(({a}touched & {b}filled) != 0)"
 
+def point_verdict(point: str, piece: str) -> str:
+    """Whether a located point belongs to the geometry of a piece of its cell; null if that takes :func:`covers`."""
+    lone = f"{piece}lone[{point}square]"
+    return f"""CASE
+        WHEN NOT {share_a_square(point, piece)} THEN false
+        WHEN ({point}touched & {piece}filled) != 0 THEN true
+        WHEN {lone} != 0 THEN {lone} * {side(f"{piece}edges[abs({lone}) - 1]", f"{point}x", f"{point}y")} >= 0
+    END"""
 
-def covers(piece: str, x: str, y: str) -> str:
-    """Whether a position in the piece's cell belongs to its geometry.
 
-    An edge through the position turns the winding number into null: "on the boundary".
-    """
-    rise, run = _cross_terms("rim", x, y)
-    return f"""(NOT aggregate({piece}edges, {piece}winding, (turns, rim) -> CASE
-        WHEN {y} > rim.y2 THEN turns
-        WHEN {y} < rim.y1 THEN turns + rim.south
-        WHEN {y} = rim.y2 THEN if(
-            {x} = rim.x2 OR {y} = rim.y1 AND {x} >= least(rim.x1, rim.x2) AND {x} <= greatest(rim.x1, rim.x2),
-            NULL,
-            turns)
-        WHEN {rise} > {run} THEN turns + rim.west
-        WHEN {rise} < {run} THEN turns + rim.east
-    END) <=> 0)"""
+def covers(edges: str, point: str) -> str:
+    """Whether a located point lies on one of a piece's edges, or has a winding number among them."""
+    x, y = f"{point}x", f"{point}y"
+    in_span = f"{x} >= least(e.x1, e.x2) AND {x} <= greatest(e.x1, e.x2)"
+    return f"""(aggregate({edges}, 0L, (sum, e) -> sum + CASE
+        WHEN {y} > e.y2 THEN e.north
+        WHEN {y} < e.y1 THEN e.south
+        WHEN {in_span} AND {side("e", x, y)} = 0 THEN {PROOF}
+        ELSE {_winding_term("e", x, y)}
+    END) != 0)"""
 
 
 def _straddles(edge: str, other: str) -> str:
@@ -56,37 +62,25 @@ def _straddles(edge: str, other: str) -> str:
     return " * ".join(ends) + " <= 0"
 
 
-def _edge_in_box(edge: str, piece: str) -> str:
-    return f"""{edge}.y1 <= {piece}ymax AND {edge}.y2 >= {piece}ymin
-        AND least({edge}.x1, {edge}.x2) <= {piece}xmax AND greatest({edge}.x1, {edge}.x2) >= {piece}xmin"""
-
-
 def edges_meet(e: str, f: str) -> str:
-    return f"""({e}.y1 <= {f}.y2 AND {f}.y1 <= {e}.y2 AND {_straddles(e, f)} AND {_straddles(f, e)}
-        AND least({e}.x1, {e}.x2) <= greatest({f}.x1, {f}.x2)
-        AND least({f}.x1, {f}.x2) <= greatest({e}.x1, {e}.x2))"""
+    return f"""({e}.y1 <= {f}.y2 AND {f}.y1 <= {e}.y2
+        AND least({e}.x1, {e}.x2) <= greatest({f}.x1, {f}.x2) AND least({f}.x1, {f}.x2) <= greatest({e}.x1, {e}.x2)
+        AND {_straddles(e, f)} AND {_straddles(f, e)})"""
 
 
-def point_meets(point: str, piece: str) -> str:
-    """Whether a located point belongs to the geometry of a piece of its cell."""
-    return f"""({share_a_square(point, piece)}
-        AND ({_reaches_filled_square(point, piece)} OR {covers(piece, f"{point}x", f"{point}y")}))"""
+def evidence(e: str, f: str) -> str:
+    """A number whose sum over the edge pairs of all common cells is 0 unless two geometries intersect.
 
-
-def _starts_within(a: str, b: str) -> str:
-    return f"exists({a}seeds, seed -> {_box_holds(b, 'seed.x', 'seed.y')} AND {covers(b, 'seed.x', 'seed.y')})"
+    They do when two edges meet, or when a seed of one has a winding number in the other.
+    """
+    seeds = (f"if({a}.seed, {_winding_term(b, f'{a}.x1', f'{a}.y1')}, 0)" for a, b in ((e, f), (f, e)))
+    return f"if({edges_meet(e, f)}, {PROOF}, {' + '.join(seeds)})"
 
 
 def pieces_meet(a: str, b: str) -> str:
-    """Whether two pieces of one cell prove that their geometries intersect.
-
-    Geometries intersect when a path of one starts within the other or when two edges meet, so at
-    least one of their common cells finds the proof.
-    """
-    return f"""({share_a_square(a, b)} AND ({_reaches_filled_square(a, b)} OR {boxes_meet(a, b)} AND (
-        {_starts_within(a, b)}
-        OR exists({b}edges, f -> {_edge_in_box("f", a)} AND exists({a}edges, e -> {edges_meet("e", "f")}))
-        OR {_starts_within(b, a)})))"""
+    """Whether two pieces of one cell prove that their geometries intersect, as at least one common cell will."""
+    total = f"aggregate({a}edges, 0L, (sum, e) -> aggregate({b}edges, sum, (part, f) -> part + {evidence('e', 'f')}))"
+    return f"({share_a_square(a, b)} AND ({surely_meet(a, b)} OR {total} != 0))"
 
 
 def distance_to_edge(edge: str, x: str, y: str) -> str:

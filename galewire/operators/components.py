@@ -50,8 +50,8 @@ def _stars(edges: DataFrame, task_edges: int) -> DataFrame:
 
 def _look_up(rows: DataFrame, column: str, mapping: Measured) -> DataFrame:
     """Replace ``column`` through a table of ``_node`` and ``_merged``, where that has it."""
-    found = balanced_join(rows.withColumn("_node", F.col(column)), mapping, "_node", "left")
-    return found.withColumn(column, F.coalesce("_merged", column)).select(*rows.columns)
+    found = balanced_join(rows, mapping.viewed_as(mapping.frame.toDF(column, "_target")), column, "left")
+    return found.withColumn(column, F.coalesce("_target", column)).drop("_target")
 
 
 def _contract(edges: Measured, task_edges: int, seed: int) -> DataFrame:

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType, VariantType
 
 from galewire.session import shared_folder
+from galewire.sources.files import Location
 
 # Session settings and their defaults.
 BROADCAST_BYTES = "spark.galewire.broadcastBytes"
 TASK_EDGES = "spark.galewire.taskEdges"
 _DEFAULTS = {BROADCAST_BYTES: 192 * 2**20, TASK_EDGES: 250_000}
 
-_SMALL_BYTES_PER_CORE = 16 * 2**20
+_SMALL_BYTES = 256 * 2**20
 _WORD = 8
 
 
@@ -80,8 +81,22 @@ def measure(frame: DataFrame, **figures: Column) -> Measured:
     return Measured(stored, observed.pop("rows"), observed.pop("bytes"), observed)
 
 
-def spread(frame: DataFrame, *keys: str) -> DataFrame:
+def _input_bytes(spark: SparkSession, leaf) -> int:
+    # A checkpoint inherits the estimate of the plan that made it, which is far too high after a join.
+    if leaf.nodeName() == "LogicalRDD" and (folder := leaf.rdd().getCheckpointFile()).isDefined():
+        return Location(spark, folder.get()).size()
+    return int(leaf.stats().sizeInBytes())
+
+
+def is_small(frame: DataFrame) -> bool:
+    """Whether a plan reads so little that Spark would leave most cores idle. Only speed depends on it."""
+    if frame.isStreaming:
+        return False
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return all(_input_bytes(frame.sparkSession, leaves.apply(place)) < _SMALL_BYTES for place in range(leaves.size()))
+
+
+def spread(frame: DataFrame, *keys: str, small: bool | None = None) -> DataFrame:
     """Give every core a share of a small input that leads to much work. A large one is left as it is."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    estimate = int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return frame.repartition(cores, *keys) if estimate < cores * _SMALL_BYTES_PER_CORE else frame
+    small = is_small(frame) if small is None else small
+    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *keys) if small else frame

@@ -1,8 +1,9 @@
-"""The intersection join: an equi-join on grid cells with an exact condition.
+"""The intersection join: an equi-join on grid cells, a test of bit masks, and an exact test of the rest.
 
 The side with fewer shapes is cut into pieces once (:func:`index_shapes`). The other side goes
-through in two parts. Points lie in exactly one cell, so their matches are final as they leave the
-join. Other shapes can meet a partner in several cells, and only their matches are deduplicated.
+through in two parts. A point lies in exactly one cell, so its matches are final as they leave the
+join. Other shapes can meet a partner in several cells; their edge pairs become rows, and one
+aggregate both sums the evidence and leaves a single row per pair.
 """
 
 from __future__ import annotations
@@ -13,19 +14,20 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from galewire.functions.pieces import BOUNDS, PIECE, Box, Grid, cutter, locator
-from galewire.functions.predicates import pieces_meet, point_meets, share_a_square
-from galewire.operators.sizing import Measured, checkpoint, measure, quoted, spread
+from galewire.functions import predicates
+from galewire.functions.pieces import BOUNDS, PIECE, SPOT, Box, Grid, cutter, locator
+from galewire.operators.sizing import Measured, checkpoint, is_small, measure, quoted, spread
 from galewire.operators.skew import balanced_join, sample_rows
 
 # Cells of about half a typical shape's width keep both the index and the edge tests small.
 STORM_GRID = Grid(level=3)
-BOUNDARY_GRID = Grid(level=1)
+BOUNDARY_GRID = Grid(level=2)
 
 # The prefixes of the left and right piece's fields in a join.
 OWN, OTHER = "_own_", "_other_"
-PARTNER = "_partner"
-POINT_BYTES = 21
+# The number of an indexed row, and whether a left row has a shape; aggregates over partners may use both.
+PARTNER, HAS_SHAPE = "_partner", "_has_shape"
+_POINT_BYTES = 21
 
 Key = str | Sequence[str] | None
 
@@ -43,10 +45,12 @@ class ShapeIndex:
         return tuple(self.pieces.figures[bound] for bound in BOUNDS) if self.pieces.rows else None
 
 
-def with_pieces(rows: DataFrame, pieces: Column, prefix: str, keep_shapeless: bool = False) -> DataFrame:
+def with_pieces(
+    rows: DataFrame, pieces: Column | str, prefix: str, fields: Sequence[str] = PIECE.names, outer: bool = False
+) -> DataFrame:
     """One row per piece, with its key in ``_cell`` and its other fields under ``prefix``."""
-    names = ["_cell", *(prefix + name for name in PIECE.names[1:])]
-    return rows.select("*", (F.inline_outer if keep_shapeless else F.inline)(pieces).alias(*names))
+    names = ["_cell", *(prefix + name for name in fields[1:])]
+    return rows.select("*", (F.inline_outer if outer else F.inline)(pieces).alias(*names))
 
 
 def index_shapes(
@@ -54,13 +58,14 @@ def index_shapes(
 ) -> ShapeIndex:
     """Prepare the right side of any number of joins. Every column but the geometry is carried along.
 
-    An index that isn't ``exact`` leaves out the edges, and serves :func:`count_neighbours` only.
+    An index that isn't ``exact`` holds no edges: each shape is rounded outwards to whole squares.
     """
     numbered = shapes.withColumn(PARTNER, F.monotonically_increasing_id())
-    pieces = with_pieces(numbered, cutter(grid, reach)(geometry), OTHER).drop(geometry)
+    pieces = with_pieces(numbered, cutter(grid, reach, for_points=exact and not reach)(geometry), OTHER).drop(geometry)
     if not exact:
-        pieces = pieces.drop(OTHER + "edges", OTHER + "seeds")
-    extent = {bound: (F.min if bound.endswith("min") else F.max)(OTHER + bound) for bound in BOUNDS}
+        emptied = {OTHER + name: F.array().cast(PIECE[name].dataType) for name in ("edges", "lone")}
+        pieces = pieces.withColumns({OTHER + "filled": F.col(OTHER + "touched"), **emptied})
+    extent = {bound: F.expr(f"{bound[1:]}({OTHER}{bound})") for bound in BOUNDS}
     return ShapeIndex(measure(pieces, **extent), [name for name in shapes.columns if name != geometry], grid)
 
 
@@ -73,58 +78,102 @@ def once_per_key(rows: DataFrame, key: Key) -> DataFrame:
     return spread(rows, *_names(key)).dropDuplicates(_names(key))
 
 
-def _join_pieces(
-    rows: DataFrame, index: ShapeIndex, place, condition: str, how: str, where: Column | None, on: Sequence[str]
-) -> DataFrame:
-    exact = F.expr(condition) if where is None else where & F.expr(condition)
-    sample = None if index.pieces.fits_broadcast else place(sample_rows(rows))
-    return balanced_join(place(rows), index.pieces, ["_cell", *on], how, exact, sample)
-
+class _Join:
+    """One join of kind ``how``. A left join keeps failed candidates too, as rows without a partner."""
+
+    def __init__(
+        self, left: DataFrame, index: ShapeIndex, how: str, key: Key, where: Column | None = None, on: Sequence[str] = ()
+    ):
+        self.left, self.index, self.how, self.key, self.where, self.on = left, index, how, _names(key), where, list(on)
+        self.outer, self.small = how == "left", is_small(left)
+        self.window = None if self.outer else index.extent
+        self.own = [quoted(name) for name in left.columns if name != "geometry" or how == "semi"]
+        self.other = [] if how == "semi" else [quoted(name) for name in (*index.columns, PARTNER) if name not in on]
+
+    def result(self, split_points: bool) -> DataFrame:
+        is_point = f"octet_length(geometry) <=> {_POINT_BYTES}"
+        matches = self._shape_matches(self.left.where(f"NOT {is_point}") if split_points else self.left)
+        if split_points:
+            matches = self._point_matches(self.left.where(is_point)).union(matches)
+        if self.outer:
+            return matches.selectExpr(*self.own, HAS_SHAPE, *(f"if(_meets, {name}, NULL) AS {name}" for name in self.other))
+        return matches.where("_meets").drop("_meets", PARTNER, HAS_SHAPE)
+
+    def _candidates(self, placed: DataFrame, rows: DataFrame, place: Column, condition: str, how: str) -> DataFrame:
+        sample = None
+        if not self.index.pieces.fits_broadcast:
+            sample = sample_rows(rows).select(*self.on, F.explode(place["cell"]).alias("_cell"))
+        test = F.expr(condition) if self.where is None else self.where & F.expr(condition)
+        return balanced_join(placed, self.index.pieces, ["_cell", *self.on], how, test, sample)
+
+    def _sharing_squares(self, placed: DataFrame, rows: DataFrame, place: Column) -> DataFrame:
+        how = "left" if self.outer else "inner"
+        return self._candidates(placed, rows, place, predicates.share_a_square(OWN, OTHER), how)
 
-def _match(
-    left: DataFrame, index: ShapeIndex, how: str, key: Key, geometry: str, where: Column | None, on: Sequence[str]
-) -> DataFrame:
-    locate, cut = locator(index.grid)(geometry), cutter(index.grid, window=index.extent)(geometry)
-    located = F.inline(F.array(locate)).alias("_cell", *(OWN + name for name in ("touched", "x", "y")))
-    is_point = F.octet_length(geometry).eqNullSafe(POINT_BYTES)
-    points, others = left.where(is_point), left.where(~is_point)
-    if key:
-        points, others = once_per_key(points, key), once_per_key(others, key)
-    else:
-        # Row numbers are stored before they are used, so a retried task sees the same ones.
-        key = "_row"
-        points, others = spread(points), spread(checkpoint(others.withColumn(key, F.monotonically_increasing_id())), key)
-
-    point_matches = _join_pieces(
-        points, index, lambda rows: rows.select("*", located), point_meets(OWN, OTHER), how, where, on
-    )
-    other_matches = _join_pieces(
-        others, index, lambda rows: with_pieces(rows, cut, OWN, how == "left"), pieces_meet(OWN, OTHER), how, where, on
-    ).dropDuplicates(_names(key) + ([] if how == "semi" else [PARTNER]))
-    paired = [name for name in left.columns if name != geometry] + [name for name in index.columns if name not in on]
-    columns = [quoted(name) for name in (left.columns if how == "semi" else paired)]
-    return point_matches.selectExpr(*columns).union(other_matches.selectExpr(*columns))
+    @property
+    def _has_shape(self) -> str:
+        return f"{'_cell IS NOT NULL' if self.outer else 'true'} AS {HAS_SHAPE}"
+
+    def _point_matches(self, rows: DataFrame) -> DataFrame:
+        place = locator(self.index.grid, self.window)("geometry")
+        spots = with_pieces(rows, place, OWN, SPOT.names, self.outer)
+        spots = spread(spots if self.how == "semi" else spots.drop("geometry"), *self.key, small=self.small)
+        spots = spots.distinct() if self.key else spots
+        quick = predicates.point_verdict(OWN, OTHER)
+        if self.how == "semi":
+            meets = f"coalesce({quick}, {predicates.covers(OTHER + 'edges', OWN)})"
+            return self._candidates(spots, rows, place, meets, "semi").selectExpr(*self.own, self._has_shape, "true AS _meets")
+        # The generator keeps the slow test's lambda out of the join, which can then be compiled.
+        decided = self._sharing_squares(spots, rows, place).selectExpr("*", f"stack(1, {quick}) AS _verdict")
+        open_cases = decided.selectExpr("*", f"stack(1, if(_verdict IS NULL, {OTHER}edges, NULL)) AS _edges")
+        meets = f"coalesce(_verdict, {predicates.covers('_edges', OWN)}) AS _meets"
+        return open_cases.selectExpr(*self.own, *self.other, self._has_shape, meets)
+
+    def _shape_matches(self, rows: DataFrame) -> DataFrame:
+        place = cutter(self.index.grid, window=self.window)("geometry")
+        # Rows without pieces leave before the shuffle; behind a generator, the test doesn't cut them twice.
+        cut = rows.select(*self.own, F.stack(F.lit(1), place).alias("_pieces"))
+        cut = cut if self.outer else cut.where("size(_pieces) > 0")
+        if self.key:
+            identity, cut = [], spread(cut, *self.key, small=self.small).dropDuplicates(self.key)
+        else:
+            # Row numbers are stored before they are used, so a retried task sees the same ones.
+            identity, cut = ["_row"], checkpoint(cut.withColumn("_row", F.monotonically_increasing_id()))
+            cut = spread(cut, "_row", small=True) if self.small else cut.repartition("_row")
+
+        sure = predicates.surely_meet(OWN, OTHER)
+        terms = (
+            self._sharing_squares(with_pieces(cut, "_pieces", OWN, outer=True), rows, place)
+            .selectExpr("*", f"explode_outer(if({sure}, NULL, {OTHER}edges)) AS _f")
+            .selectExpr("*", f"explode_outer(if(_f IS NULL, NULL, {OWN}edges)) AS _e")
+            .selectExpr("*", f"stack(1, if(_f IS NULL, {predicates.PROOF}, {predicates.evidence('_e', '_f')})) AS _term")
+        )
+        # A left join keeps the rows of seeds in any case, so that every left row remains.
+        terms = terms.where("_term != 0 OR _e.seed" if self.outer else "_term != 0")
+        pair = [*self.own, *self.other, F.expr(self._has_shape)]
+        return terms.groupBy(*identity, *pair).agg(F.expr("sum(_term) != 0 AS _meets")).drop(*identity)
 
 
 def intersecting_pairs(
     left: DataFrame,
     index: ShapeIndex,
     key: Key = None,
-    geometry: str = "geometry",
     where: Column | None = None,
     on: Sequence[str] = (),
+    many_points: bool = True,
 ) -> DataFrame:
     """One row for each left row and indexed row that intersect, with the attributes of both.
 
     With ``key``, left rows that agree in it are copies and count once. Without, repeats are kept.
     Pairs must also agree in the columns ``on`` and satisfy ``where``, which is tested first.
+    ``many_points`` never changes the result: turn it off to save a scan of a table with few points.
     """
-    return _match(left, index, "inner", key, geometry, where, on)
+    return _Join(left, index, "inner", key, where, on).result(many_points)
 
 
-def touching(left: DataFrame, index: ShapeIndex, key: Key = None, geometry: str = "geometry") -> DataFrame:
-    """The left rows that intersect any indexed row, however many. ``key`` is as for pairs."""
-    return _match(left, index, "semi", key, geometry, None, ())
+def touching(left: DataFrame, index: ShapeIndex, key: Key = None, many_points: bool = True) -> DataFrame:
+    """The left rows that intersect any indexed row, however many. The options are as for pairs."""
+    return _Join(left, index, "semi", key).result(many_points)
 
 
 def summarize_partners(
@@ -134,36 +183,21 @@ def summarize_partners(
     *aggregates: Column,
     where: Column | None = None,
     on: Sequence[str] = (),
+    many_points: bool = True,
 ) -> DataFrame:
     """Every left row once, without its geometry, with aggregates over the indexed rows that it intersects.
 
-    The aggregates may also see a row of nulls, so they must skip nulls as ``count(column)`` does.
+    The aggregates may also see rows of nulls, so they must skip nulls as ``count(column)`` does.
     """
-    matches = _match(left, index, "left", key, "geometry", where, on)
+    matches = _Join(left, index, "left", key, where, on).result(many_points)
     return matches.groupBy(*left.drop("geometry").columns).agg(*aggregates)
 
 
 def nearby_pieces(left: DataFrame, index: ShapeIndex, key: Key) -> DataFrame:
     """The untested pairs of pieces that share a square, for measures that go beyond yes or no."""
-    cut = cutter(index.grid, window=index.extent)("geometry")
-    return _join_pieces(
-        once_per_key(left, key),
-        index,
-        lambda rows: with_pieces(rows, cut, OWN).drop("geometry"),
-        share_a_square(OWN, OTHER),
-        "inner",
-        None,
-        (),
-    )
-
-
-def count_neighbours(left: DataFrame, index: ShapeIndex, key: Key, name: str) -> DataFrame:
-    """Every left row that has a shape, with the number of indexed rows that it shares a square with."""
-    cut = cutter(index.grid)("geometry")
-    matches = _join_pieces(
-        once_per_key(left, key), index, lambda rows: with_pieces(rows, cut, OWN), share_a_square(OWN, OTHER), "left", None, ()
-    )
-    return matches.groupBy(*left.drop("geometry").columns).agg(F.count_distinct(PARTNER).alias(name))
+    cut = left.withColumn("geometry", cutter(index.grid, window=index.extent)("geometry"))
+    pieces = with_pieces(once_per_key(cut, key), "geometry", OWN, outer=True).drop("geometry")
+    return balanced_join(pieces, index.pieces, "_cell", where=F.expr(predicates.share_a_square(OWN, OTHER)))
 
 
 def spatial_join(
@@ -175,11 +209,13 @@ def spatial_join(
 ) -> DataFrame:
     """Inner-join any two tables where their WKB geometries intersect: each pair of rows exactly once.
 
-    The result has the other columns of both, whose names must differ. To keep a geometry as well,
-    give its table a copy under another name. Pass the table with fewer rows as ``right``.
+    The result has the other columns of both, in order. To keep a geometry as well, give its table a
+    copy under another name. Pass the table with fewer rows as ``right``.
     """
-    attributes = [name for name in left.columns if name != left_geometry]
-    if shared := set(attributes) & set(right.columns) - {right_geometry}:
-        raise ValueError(f"Both tables have columns named {sorted(shared)}; rename them on one side.")
-    left = left.withColumnRenamed(left_geometry, "_geometry")
-    return intersecting_pairs(left, index_shapes(spread(right), grid, right_geometry), None, "_geometry")
+    names, sides = [], []
+    for table, geometry in ((left, left_geometry), (right, right_geometry)):
+        attributes = [name for name in table.columns if name != geometry]
+        neutral = (f"{quoted(name)} AS column_{place}" for place, name in enumerate(attributes, len(names)))
+        sides.append(table.selectExpr(*neutral, f"{quoted(geometry)} AS geometry"))
+        names += attributes
+    return intersecting_pairs(sides[0], index_shapes(spread(sides[1]), grid)).toDF(*names)

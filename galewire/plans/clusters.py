@@ -29,7 +29,7 @@ def assign_storms(warned: DataFrame) -> DataFrame:
         F.col("warning_id").alias("src"), F.col("issued").alias("began"), slot_of("issued").alias("slot"), "geometry"
     )
     running = index_shapes(scope.in_time_slots(distinct, "dst"))
-    links = intersecting_pairs(starting, running, "src", where=scope.in_force_at("began"), on=["slot"])
+    links = intersecting_pairs(starting, running, "src", where=scope.in_force_at("began"), on=["slot"], many_points=False)
     storms = connected_components(links.where("src != dst")).toDF("warning_id", "storm_id")
     return warned.join(storms, "warning_id", "left").withColumn("storm_id", F.coalesce("storm_id", "warning_id"))
 

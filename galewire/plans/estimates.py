@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from galewire.functions.pieces import Grid
 from galewire.functions.times import utc_month
 from galewire.operators.skew import balanced_join
-from galewire.operators.spatial_join import count_neighbours, index_shapes
+from galewire.operators.spatial_join import HAS_SHAPE, PARTNER, index_shapes, summarize_partners
 from galewire.plans import scope
 from galewire.plans.national_reports import exposed_by_type, exposure_by_state
 from galewire.session import working_folder
@@ -85,4 +85,5 @@ def coarse_exposure_screen(spark: SparkSession, data_dir: str, tolerance: float
     grid = Grid.with_squares_under(tolerance / math.sqrt(2))
     index = index_shapes(scope.warnings(sources).select("geometry"), grid, exact=False)
     screened = scope.assets(sources).select("asset_id", "asset_class", "geometry")
-    return count_neighbours(screened, index, "asset_id", "possible_warnings")
+    figures = F.count(PARTNER).alias("possible_warnings"), F.max(HAS_SHAPE).alias("has_shape")
+    return summarize_partners(screened, index, "asset_id", *figures).where("has_shape").drop("has_shape")

@@ -15,6 +15,7 @@ from galewire.operators.sizing import measure
 from galewire.operators.spatial_join import ShapeIndex, index_shapes, intersecting_pairs, touching
 from galewire.plans import scope
 from galewire.plans.requests import RunRequest, parse_request
+from galewire.session import together
 from galewire.sources.catalog import read_table, replace_table, working_table
 from galewire.sources.tables import Sources, as_schema
 
@@ -71,7 +72,7 @@ def exposure_rows(
 
 def warnings_in(regions: ShapeIndex, rows: DataFrame) -> DataFrame:
     """Of the warning rows that touch the regions, each product's latest. Shapes are never clipped."""
-    return scope.latest(touching(rows, regions, rows.columns))
+    return scope.latest(touching(rows, regions, rows.columns, many_points=False))
 
 
 def assets_in(regions: ShapeIndex, rows: DataFrame) -> DataFrame:
@@ -90,12 +91,18 @@ def store_exposure(sources: Sources, request: RunRequest, run_timestamp: datetim
     Pairs stream from the join into the table, so these two steps are timed together.
     """
     started = time.perf_counter()
-    warning_rows = scope.warning_rows(sources, request.analysis_year, request.warning_types)
-    asset_rows = scope.assets(sources, request.asset_classes)
-    boundaries = scope.state_index(sources, request.regions)
+    boundaries, warning_rows, asset_rows = together(
+        sources.spark,
+        lambda: scope.state_index(sources, request.regions),
+        lambda: scope.warning_rows(sources, request.analysis_year, request.warning_types),
+        lambda: scope.assets(sources, request.asset_classes),
+    )
     warned, warning_count = _counted(warnings_in(boundaries, warning_rows))
-    index = index_shapes(scope.carrying(warned, PAIR_COLUMNS))
-    regional = measure(assets_in(boundaries, asset_rows))
+    index, regional = together(
+        sources.spark,
+        lambda: index_shapes(scope.carrying(warned, PAIR_COLUMNS)),
+        lambda: measure(assets_in(boundaries, asset_rows)),
+    )
     filtered = time.perf_counter()
 
     pairs = intersecting_pairs(regional.frame.withColumn("asset_geometry", F.col("geometry")), index, "asset_id")

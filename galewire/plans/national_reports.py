@@ -5,12 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from galewire.functions.geometry import is_shapeless
 from galewire.functions.places import tile_x, tile_y
 from galewire.functions.ratios import percentage
 from galewire.functions.times import utc_month
 from galewire.operators.sizing import checkpoint, spread
-from galewire.operators.spatial_join import BOUNDARY_GRID, index_shapes, intersecting_pairs, touching
+from galewire.operators.spatial_join import (
+    BOUNDARY_GRID,
+    HAS_SHAPE,
+    PARTNER,
+    index_shapes,
+    intersecting_pairs,
+    summarize_partners,
+)
 from galewire.plans import scope
 from galewire.plans.scope import IS_TORNADO, count_where
 from galewire.sources.catalog import read_table, replace_table, working_table
@@ -98,12 +104,14 @@ def county_exposure_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def unexposed_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The assets under no warning, telling those that were spared from those that can't be located."""
     sources = Sources(spark, data_dir)
-    candidates = scope.assets(sources)
-    index = index_shapes(scope.warnings(sources).select("geometry"))
-    exposed = touching(candidates.select("asset_id", "geometry"), index, "asset_id")
-    spared = candidates.dropDuplicates(["asset_id"]).join(exposed.select("asset_id"), "asset_id", "anti")
-    reason = F.when(is_shapeless("geometry"), "shapeless").otherwise("not_warned")
-    return spared.select("asset_id", "asset_class", "operator_id", reason.alias("reason"))
+    counts = summarize_partners(
+        scope.assets(sources).select("asset_id", "asset_class", "operator_id", "geometry"),
+        index_shapes(scope.warnings(sources).select("geometry")),
+        "asset_id",
+        F.count(PARTNER).alias("exposures"),
+        F.expr(f"if(max({HAS_SHAPE}), 'not_warned', 'shapeless') AS reason"),
+    )
+    return counts.where("exposures = 0").drop("exposures")
 
 
 def warnings_without_assets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,10 +119,11 @@ def warnings_without_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = Sources(spark, data_dir)
     warned = checkpoint(scope.warnings(sources).select("warning_id", "warning_type", "issued", "geometry"))
     with_assets = scope.exposure_pairs(scope.assets(sources), warned, "warning_id").select("warning_id").distinct()
-    idle = checkpoint(warned.join(with_assets, "warning_id", "anti"))
+    idle = warned.join(with_assets, "warning_id", "anti")
     states = index_shapes(scope.states(sources).select("state_code", "geometry"), BOUNDARY_GRID)
     codes = F.array_join(F.sort_array(F.collect_set("state_code")), ",").alias("state_codes")
-    return intersecting_pairs(idle, states, "warning_id").groupBy("warning_id", "warning_type", "issued").agg(codes)
+    in_states = intersecting_pairs(idle, states, "warning_id", many_points=False)
+    return in_states.groupBy("warning_id", "warning_type", "issued").agg(codes)
 
 
 def dashboard_cube(sources: Sources) -> DataFrame:

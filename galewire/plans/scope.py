@@ -113,8 +113,7 @@ def warning_rows(sources: Sources, year: int | None = YEAR, types: Sequence[str]
 
 def latest(rows: DataFrame, *extras: Column, within: Sequence[str] = ()) -> DataFrame:
     """Each product's latest version: by time of writing, then by geometry, then by the other columns."""
-    rows = rows if rows.isStreaming else spread(rows, "warning_id")
-    return greatest_per_key(rows, [*within, "warning_id"], ["updated_at", "geometry"], *extras)
+    return greatest_per_key(spread(rows, "warning_id"), [*within, "warning_id"], ["updated_at", "geometry"], *extras)
 
 
 def warnings(sources: Sources, year: int | None = YEAR, types: Sequence[str] = WARNING_TYPES) -> DataFrame:

@@ -41,7 +41,8 @@ class StateAnalysis:
 
     def warnings(self) -> DataFrame:
         """Every warning row that touches the state."""
-        return touching(scope.warning_rows(self.sources, self.year, self.warning_types), self._boundary)
+        rows = scope.warning_rows(self.sources, self.year, self.warning_types)
+        return touching(rows, self._boundary, many_points=False)
 
     def assets(self) -> DataFrame:
         """Every asset row that touches the state."""

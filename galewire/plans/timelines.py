@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from galewire.functions.times import MINUTE, minutes_between, slot_of
 from galewire.operators import periods
-from galewire.operators.sizing import checkpoint
 from galewire.operators.spatial_join import BOUNDARY_GRID, index_shapes, summarize_partners
 from galewire.plans import scope
 from galewire.plans.scope import EVER_IN_FORCE, IS_TORNADO
@@ -80,13 +79,14 @@ def watch_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
         "warning_id", "warning_type", F.col("issued").alias("warned_at"), slot_of("issued").alias("slot"), "geometry"
     )
     covered = summarize_partners(
-        checkpoint(warned),
+        warned,
         index_shapes(slotted, BOUNDARY_GRID),
         "warning_id",
         F.count("watch_id").alias("watches"),
         F.expr("min((issued, watch_id)) FILTER (WHERE watch_id IS NOT NULL) AS first"),
         where=scope.in_force_at("warned_at"),
         on=["slot"],
+        many_points=False,
     )
     return covered.select(
         "warning_id",

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -48,3 +51,10 @@ def unique_name(purpose: str) -> str:
 def working_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh path in the shared folder, for the outputs of one run."""
     return f"{shared_folder(spark)}/galewire/{unique_name(purpose)}"
+
+
+def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps side by side, so that one's Spark jobs fill the gaps of another's."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]

@@ -16,12 +16,14 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._new_path = self._hadoop.Path
+        self._new_path = self._hadoop_class("Path")
         self._path = self._new_path(self.path)
         self._system = self._path.getFileSystem(self._settings)
 
+    def _hadoop_class(self, name: str):
+        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{name}")
+
     def __truediv__(self, name: str) -> Location:
         child = copy.copy(self)
         child.path = f"{self.path}/{name}".rstrip("/")
@@ -38,7 +40,8 @@ class Location:
         return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
 
     def size(self) -> int:
-        return self._system.getFileStatus(self._path).getLen()
+        """The bytes of a file, or of all files below a folder."""
+        return self._system.getContentSummary(self._path).getLength()
 
     def create_folder(self) -> None:
         self._system.mkdirs(self._path)
@@ -52,9 +55,10 @@ class Location:
 
     def publish_as(self, target: Location) -> None:
         """Give a finished file its final name in one step, taking the place of an older version."""
-        options = self.spark.sparkContext._gateway.new_array(self._hadoop.Options.Rename, 1)
-        options[0] = self._hadoop.Options.Rename.OVERWRITE
-        context = self._hadoop.FileContext.getFileContext(self._system.getUri(), self._settings)
+        rename = self._hadoop_class("Options$Rename")
+        options = self.spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        context = self._hadoop_class("FileContext").getFileContext(self._system.getUri(), self._settings)
         self._system.mkdirs(target._path.getParent())
         context.rename(self._path, target._path, options)
 
