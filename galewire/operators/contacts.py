@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from galewire.functions.pieces import BOUNDS, PIECE, Grid, cutter
-from galewire.functions.predicates import pieces_meet, share_a_square
+from galewire.functions.predicates import boxes_meet, share_a_square
 from galewire.operators.sizing import Measured, measure
 from galewire.operators.skew import balanced_join
-from galewire.operators.spatial_join import OTHER, OWN, once_per_key, with_pieces
+from galewire.operators.spatial_join import OTHER, OWN, once_per_key, weigh_evidence, with_pieces
 
 CONTACT_GRID = Grid(level=5)
 _CROWD = 256
@@ -54,10 +54,11 @@ def _bucketed_pieces(rows: DataFrame, grid: Grid) -> Measured:
     return _split_crowds(measure(bucketed), grid.size)
 
 
-def _meet(pieces: Measured, left: DataFrame, right: DataFrame, condition: str) -> DataFrame:
+def _meet(pieces: Measured, left: DataFrame, right: DataFrame, condition: str, columns: list[str]) -> DataFrame:
     right = right.withColumnsRenamed({OWN + name: OTHER + name for name in PIECE.names})
-    meet = F.expr(f"{share_a_square(OWN, OTHER)} AND {condition} AND {pieces_meet(OWN, OTHER)}")
-    return balanced_join(left, pieces.viewed_as(right), ["_cell", "_bucket"], where=meet)
+    near = F.expr(f"{share_a_square(OWN, OTHER)} AND {boxes_meet(OWN, OTHER)} AND {condition}")
+    candidates = balanced_join(left, pieces.viewed_as(right), ["_cell", "_bucket"], where=near)
+    return weigh_evidence(candidates, columns).where("_meets").drop("_meets")
 
 
 def touching_pairs(rows: DataFrame, key: str, grid: Grid = CONTACT_GRID) -> DataFrame:
@@ -70,8 +71,8 @@ def touching_pairs(rows: DataFrame, key: str, grid: Grid = CONTACT_GRID) -> Data
         pieces.frame.selectExpr(*_PIECE_COLUMNS, *(f"{name} AS {side}_{name}" for name in names))
         for side in ("left", "right")
     )
-    pairs = _meet(pieces, left, right, f"left_{key} < right_{key}")
-    return pairs.select(*(f"{side}_{name}" for name in names for side in ("left", "right"))).distinct()
+    columns = [f"{side}_{name}" for name in names for side in ("left", "right")]
+    return _meet(pieces, left, right, f"left_{key} < right_{key}", columns)
 
 
 def dense_pairs(left: DataFrame, left_key: str, right: DataFrame, right_key: str, grid: Grid = CONTACT_GRID) -> DataFrame:
@@ -82,4 +83,4 @@ def dense_pairs(left: DataFrame, left_key: str, right: DataFrame, right_key: str
         pieces.frame.where(f"{key} IS NOT NULL").select(*_PIECE_COLUMNS, *rows.drop("geometry").columns)
         for rows, key in ((left, left_key), (right, right_key))
     )
-    return _meet(pieces, *sides, "true").select(*both.drop("geometry").columns).distinct()
+    return _meet(pieces, *sides, "true", both.drop("geometry").columns)

@@ -14,39 +14,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from galewire.operators.components import connected_components
-from galewire.operators.sizing import Measured, checkpoint, measure
+from galewire.operators.ranking import number_within
+from galewire.operators.sizing import Measured, checkpoint, measure, spread
 from galewire.operators.skew import balanced_join
 
 # The root sorts before every other node, so it gives its name to its component.
 ROOT = ""
-_SUBGROUPS = 32
+_MOST_SUBGROUPS = 24
 
 
-def _group_names(scenarios: int) -> list[str]:
-    """SQL for a scenario's group at each step: one for all, then ever more, and last one for each."""
-    steps = math.ceil(math.log(max(scenarios, 2), _SUBGROUPS))
-    shared = [f"string(pmod(xxhash64(scenario), {_SUBGROUPS**step}))" for step in range(steps)]
-    return [*shared, "hex(scenario)"]
-
-
-def _contract_sound_edges(graphs: DataFrame, failing: DataFrame) -> tuple[DataFrame, Measured]:
-    """Return the failing edges of each ``group`` between merged nodes, and the merges themselves."""
-    marked = checkpoint(balanced_join(graphs, failing.withColumn("fails", F.lit(True)), ["group", "edge"], "left"))
-    ends = marked.selectExpr("concat(group, ' ', src) AS a", "concat(group, ' ', dst) AS b", "fails")
-    # The ends of a failing edge take part as loops, so that every node gets a component.
-    links = ends.selectExpr("explode(if(fails, array(a, b), array(a))) AS src", "b", "fails")
-    merges = measure(
-        connected_components(links.selectExpr("src", "if(fails, src, b) AS dst")).selectExpr(
-            "substring_index(node, ' ', 1) AS group",
+def _merges(sound: DataFrame) -> Measured:
+    """Each ``node`` that the sound edges of its ``group`` merge into a lesser one, ``merged``."""
+    named = sound.selectExpr("concat(group, ' ', src) AS src", "concat(group, ' ', dst) AS dst")
+    return measure(
+        connected_components(named)
+        .where("node != component")
+        .selectExpr(
+            "bigint(substring_index(node, ' ', 1)) AS group",
             "substring(node, instr(node, ' ') + 1) AS node",
             "substring(component, instr(component, ' ') + 1) AS merged",
         )
     )
-    remaining = marked.where("fails").drop("fails")
+
+
+def _contracted(failing: DataFrame, merges: Measured) -> DataFrame:
     for end in ("src", "dst"):
-        found = balanced_join(remaining.withColumnRenamed(end, "node"), merges, ["group", "node"])
-        remaining = found.drop("node").withColumnRenamed("merged", end)
-    return remaining.where("src != dst"), merges
+        found = balanced_join(failing.withColumnRenamed(end, "node"), merges, ["group", "node"], "left")
+        failing = found.withColumn(end, F.coalesce("merged", "node")).drop("node", "merged")
+    return checkpoint(failing.where("src != dst"))
 
 
 def cut_off_nodes(edges: DataFrame, failures: DataFrame) -> DataFrame:
@@ -55,18 +50,27 @@ def cut_off_nodes(edges: DataFrame, failures: DataFrame) -> DataFrame:
     ``edges`` has the text columns ``edge``, ``src`` and ``dst``, and connects all nodes to the root.
     ``failures`` lists the ``edge`` names that each ``scenario`` takes away.
     """
-    stored = measure(failures, scenarios=F.approx_count_distinct("scenario"))
-    names = _group_names(stored.figures["scenarios"])
-    graphs, history = edges.withColumn("group", F.lit("0")), []
-    for parent, name in zip([None, *names], names):
-        if parent:
-            subgroups = stored.frame.selectExpr(f"{parent} AS group", f"{name} AS subgroup").distinct()
-            graphs = balanced_join(graphs, subgroups, "group").selectExpr("subgroup AS group", "edge", "src", "dst")
-        graphs, merges = _contract_sound_edges(graphs, stored.frame.selectExpr(f"{name} AS group", "edge").distinct())
-        history.append(merges.frame.where(F.col("merged") != ROOT))
+    numbered = number_within(failures.select("scenario", F.lit(0).alias("all")).distinct(), "all", ["scenario"], "number")
+    scenarios = measure(numbered.selectExpr("scenario", "number - 1 AS number"))
+    steps = math.ceil(math.log(max(scenarios.rows, 2), _MOST_SUBGROUPS))
+    subgroups = math.floor(scenarios.rows ** (1 / steps)) + 1
+    # A scenario's group at each step is a longer prefix of its number.
+    groups = [F.expr(f"number div {subgroups**rest}") for rest in range(steps, -1, -1)]
+
+    broken = measure(balanced_join(failures, scenarios, "scenario").select("edge", "number"))
+    whole = checkpoint(edges.withColumn("group", F.lit(0).cast("long")))
+    history = [_merges(balanced_join(whole, broken, "edge", "anti"))]
+    failing = _contracted(balanced_join(whole, broken, "edge"), history[0])
+    for group in groups[1:]:
+        breakers = spread(failing, "group", "edge").groupBy("group", "edge", "src", "dst").agg(F.collect_set(group).alias("breaking"))
+        spared = f"explode(array_except(sequence(group * {subgroups}, (group + 1) * {subgroups} - 1), breaking)) AS group"
+        history.append(_merges(breakers.selectExpr(spared, "src", "dst")))
+        failing = _contracted(failing.withColumn("group", group), history[-1])
 
-    cut_off = history.pop().selectExpr("string(unhex(group)) AS scenario", "node")
-    for name, merges in reversed(list(zip(names, history))):
-        lost = cut_off.selectExpr("scenario", f"{name} AS group", "node AS merged")
-        cut_off = balanced_join(merges, lost, ["group", "merged"]).select("scenario", "node")
-    return cut_off
+    # With a group for each scenario, every node that remains is cut off, and so is all that was merged into it.
+    lost = failing.selectExpr("number", "explode(array(src, dst)) AS merged").where(F.col("merged") != ROOT).distinct()
+    for group, merges in zip(reversed(groups), reversed(history)):
+        heads = measure(lost.withColumn("group", group))
+        members = balanced_join(merges.frame.where(F.col("merged") != ROOT), heads, ["group", "merged"])
+        lost = heads.frame.select("number", "merged").union(members.select("number", "node"))
+    return balanced_join(lost, scenarios, "number").selectExpr("scenario", "merged AS node")

@@ -15,7 +15,7 @@ from galewire.sources.files import Location
 # Session settings and their defaults.
 BROADCAST_BYTES = "spark.galewire.broadcastBytes"
 TASK_EDGES = "spark.galewire.taskEdges"
-_DEFAULTS = {BROADCAST_BYTES: 192 * 2**20, TASK_EDGES: 250_000}
+_DEFAULTS = {BROADCAST_BYTES: 192 * 2**20, TASK_EDGES: 1_000_000}
 
 _SMALL_BYTES = 256 * 2**20
 _WORD = 8

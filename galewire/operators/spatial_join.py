@@ -78,6 +78,21 @@ def once_per_key(rows: DataFrame, key: Key) -> DataFrame:
     return spread(rows, *_names(key)).dropDuplicates(_names(key))
 
 
+def weigh_evidence(candidates: DataFrame, pair: Sequence[str | Column], keep_seeds: bool = False) -> DataFrame:
+    """Reduce pairs of pieces to one row per value of ``pair``, which tells whether their geometries meet: ``_meets``.
+
+    Pairs without any evidence vanish, unless ``keep_seeds`` holds on to those of a left shape's first cell.
+    """
+    sure, evidence = predicates.surely_meet(OWN, OTHER), predicates.evidence("_e", "_f")
+    terms = (
+        candidates.selectExpr("*", f"explode_outer(if({sure}, NULL, {OTHER}edges)) AS _f")
+        .selectExpr("*", f"explode_outer(if(_f IS NULL, NULL, {OWN}edges)) AS _e")
+        .selectExpr("*", f"stack(1, if(_f IS NULL, {predicates.PROOF}, {evidence})) AS _term")
+        .where("_term != 0 OR _e.seed" if keep_seeds else "_term != 0")
+    )
+    return terms.groupBy(*pair).agg(F.expr("sum(_term) != 0 AS _meets"))
+
+
 class _Join:
     """One join of kind ``how``. A left join keeps failed candidates too, as rows without a partner."""
 
@@ -117,7 +132,7 @@ class _Join:
     def _point_matches(self, rows: DataFrame) -> DataFrame:
         place = locator(self.index.grid, self.window)("geometry")
         spots = with_pieces(rows, place, OWN, SPOT.names, self.outer)
-        spots = spread(spots if self.how == "semi" else spots.drop("geometry"), *self.key, small=self.small)
+        spots = spread(spots if self.how == "semi" else spots.drop("geometry"), *self.key[:1], small=self.small)
         spots = spots.distinct() if self.key else spots
         quick = predicates.point_verdict(OWN, OTHER)
         if self.how == "semi":
@@ -135,23 +150,15 @@ class _Join:
         cut = rows.select(*self.own, F.stack(F.lit(1), place).alias("_pieces"))
         cut = cut if self.outer else cut.where("size(_pieces) > 0")
         if self.key:
-            identity, cut = [], spread(cut, *self.key, small=self.small).dropDuplicates(self.key)
+            identity, cut = [], spread(cut, *self.key[:1], small=self.small).dropDuplicates(self.key)
         else:
             # Row numbers are stored before they are used, so a retried task sees the same ones.
             identity, cut = ["_row"], checkpoint(cut.withColumn("_row", F.monotonically_increasing_id()))
             cut = spread(cut, "_row", small=True) if self.small else cut.repartition("_row")
 
-        sure = predicates.surely_meet(OWN, OTHER)
-        terms = (
-            self._sharing_squares(with_pieces(cut, "_pieces", OWN, outer=True), rows, place)
-            .selectExpr("*", f"explode_outer(if({sure}, NULL, {OTHER}edges)) AS _f")
-            .selectExpr("*", f"explode_outer(if(_f IS NULL, NULL, {OWN}edges)) AS _e")
-            .selectExpr("*", f"stack(1, if(_f IS NULL, {predicates.PROOF}, {predicates.evidence('_e', '_f')})) AS _term")
-        )
-        # A left join keeps the rows of seeds in any case, so that every left row remains.
-        terms = terms.where("_term != 0 OR _e.seed" if self.outer else "_term != 0")
-        pair = [*self.own, *self.other, F.expr(self._has_shape)]
-        return terms.groupBy(*identity, *pair).agg(F.expr("sum(_term) != 0 AS _meets")).drop(*identity)
+        candidates = self._sharing_squares(with_pieces(cut, "_pieces", OWN, outer=True), rows, place)
+        pair = [*identity, *self.own, *self.other, F.expr(self._has_shape)]
+        return weigh_evidence(candidates, pair, keep_seeds=self.outer).drop(*identity)
 
 
 def intersecting_pairs(

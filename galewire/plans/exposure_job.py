@@ -91,11 +91,8 @@ def store_exposure(sources: Sources, request: RunRequest, run_timestamp: datetim
     Pairs stream from the join into the table, so these two steps are timed together.
     """
     started = time.perf_counter()
-    boundaries, warning_rows, asset_rows = together(
-        sources.spark,
-        lambda: scope.state_index(sources, request.regions),
-        lambda: scope.warning_rows(sources, request.analysis_year, request.warning_types),
-        lambda: scope.assets(sources, request.asset_classes),
+    boundaries, warning_rows, asset_rows = scope.open_run(
+        sources, request.regions, request.analysis_year, request.warning_types, request.asset_classes
     )
     warned, warning_count = _counted(warnings_in(boundaries, warning_rows))
     index, regional = together(

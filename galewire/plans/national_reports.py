@@ -130,36 +130,36 @@ def dashboard_cube(sources: Sources) -> DataFrame:
     """Exact figures for every combination of month, class and type, with ``ALL`` for a column left out.
 
     A cube with distinct counts would copy every pair dozens of times. So the pairs are first folded
-    per asset and per warning, and only those much smaller tables are expanded.
+    per asset and per warning, and only those much smaller tables are expanded. Each fold reads the
+    join for itself, which costs less than storing or shuffling the pairs.
     """
     month = F.coalesce(utc_month("issued"), F.lit("unknown"))
     warned = scope.warnings(sources).withColumns({"issued_month": month, "emergency": F.expr("is_emergency <=> true")})
     axes = ["issued_month", "asset_class", "warning_type"]
     pairs = scope.exposure_pairs(scope.assets(sources), warned, *axes, "warning_id", "emergency")
-    sides = pairs.groupingSets([[*axes, "asset_id"], [*axes, "warning_id"]], *axes, "asset_id", "warning_id")
-    folded = checkpoint(sides.agg(F.count("*").alias("exposures"), F.max("emergency").alias("emergency")))
 
     def with_totals(rows: DataFrame, *names: str) -> DataFrame:
         for name in names:
             rows = rows.withColumn(name, F.explode(F.array(name, F.lit(EVERYTHING))))
         return rows
 
-    # An asset has one class, so its figures simply add up over the classes.
-    per_asset = (
-        with_totals(folded.where("asset_id IS NOT NULL"), "issued_month", "warning_type")
-        .groupBy(*axes, "asset_id")
-        .agg(F.sum("exposures").alias("exposures"), F.max("emergency").alias("emergency"))
-    )
-    per_class = per_asset.groupBy(*axes).agg(
-        F.sum("exposures").alias("exposures"),
-        F.count("*").alias("exposed_assets"),
-        count_where("emergency", "emergency_assets"),
-    )
-    per_warning = with_totals(folded.where("warning_id IS NOT NULL"), *axes).groupBy(*axes)
-    figures = with_totals(per_class, "asset_class").unionByName(
-        per_warning.agg(F.count_distinct("warning_id").alias("distinct_warnings")), allowMissingColumns=True
+    # Per asset, one column for each type tells whether it had an emergency, or is null if it had no such pair.
+    types = [*scope.WARNING_TYPES, EVERYTHING]
+    flags = (F.expr(f"max(if('{name}' IN (warning_type, '{EVERYTHING}'), emergency, NULL))").alias(name) for name in types)
+    monthly = pairs.groupBy("asset_id", *axes[:2]).agg(*flags)
+    per_asset = with_totals(monthly, "issued_month").groupBy("asset_id", *axes[:2]).agg(*(F.max(name).alias(name) for name in types))
+    counts = (
+        F.struct(F.lit(name).alias("warning_type"), F.count(name).alias("exposed_assets"), F.count_if(name).alias("emergency_assets"))
+        for name in types
     )
+    per_class = per_asset.groupBy(*axes[:2]).agg(F.array(*counts).alias("counts")).select(*axes[:2], F.inline("counts"))
+
+    per_warning = with_totals(pairs.groupBy("warning_id", *axes).count(), *axes).groupBy(*axes)
+    by_warning = per_warning.agg(F.sum("count").alias("exposures"), F.count_distinct("warning_id").alias("distinct_warnings"))
+    # An asset has one class, so its figures simply add up over the classes.
+    by_asset = with_totals(per_class.where("exposed_assets > 0"), "asset_class")
     names = ("exposures", "exposed_assets", "distinct_warnings", "emergency_assets")
+    figures = by_asset.unionByName(by_warning, allowMissingColumns=True)
     return figures.groupBy(*axes).agg(*(F.sum(name).alias(name) for name in names))
 
 

@@ -18,6 +18,7 @@ from galewire.operators.spatial_join import (
     summarize_partners,
 )
 from galewire.operators.versions import greatest_per_key
+from galewire.session import together
 from galewire.sources.tables import COLUMNS, Sources, as_schema
 
 # What a run covers unless it is told otherwise.
@@ -151,8 +152,20 @@ def counties(sources: Sources) -> DataFrame:
 
 def state_index(sources: Sources, codes: Sequence[str] | None = None) -> ShapeIndex:
     """The boundaries of the states that have a code, ready to be joined."""
-    coded = states(sources, codes).where("state_code IS NOT NULL")
-    return index_shapes(coded.select("state_code", "geometry"), BOUNDARY_GRID)
+    coded = states(sources, codes).where("state_code IS NOT NULL").select("state_code", "geometry")
+    return index_shapes(spread(coded) if codes is None else coded, BOUNDARY_GRID)
+
+
+def open_run(
+    sources: Sources,
+    codes: Sequence[str],
+    year: int = YEAR,
+    types: Sequence[str] = WARNING_TYPES,
+    classes: Sequence[str] = ASSET_CLASSES,
+) -> tuple[ShapeIndex, DataFrame, DataFrame]:
+    """What a run over some states starts from: their boundaries, all its warning rows and all its asset rows."""
+    steps = lambda: state_index(sources, codes), lambda: warning_rows(sources, year, types), lambda: assets(sources, classes)
+    return tuple(together(sources.spark, *steps))
 
 
 def carrying(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -5,8 +5,7 @@ Unlike the batch job, this analysis keeps every polygon of a product and every r
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,35 +18,40 @@ from galewire.operators.spatial_join import ShapeIndex, index_shapes, intersecti
 from galewire.plans import scope
 from galewire.plans.exposure_job import PAIR_COLUMNS, exposure_rows
 from galewire.plans.scope import IS_OBSERVED_TORNADO, IS_THUNDERSTORM, IS_TORNADO, count_where
+from galewire.session import together
 from galewire.sources.catalog import check_write_path, read_table, replace_table, working_table
 from galewire.sources.tables import Sources
 
 TORNADO_COLUMNS = ("warning_id", "issued", "expired", "tornado_tag", "damage_tag", "is_emergency", "geometry")
 
 
-@dataclass(frozen=True)
+def _latest_observed(rows: DataFrame) -> DataFrame:
+    return scope.latest(rows.where(IS_OBSERVED_TORNADO)).select(*TORNADO_COLUMNS)
+
+
 class StateAnalysis:
     """The state's assets and warnings are found once and stored, so further reports only pay for their join."""
 
-    sources: Sources
-    state: str = scope.HOME_STATE
-    year: int = scope.YEAR
-    warning_types: Sequence[str] = scope.WARNING_TYPES
-    asset_classes: Sequence[str] = scope.ASSET_CLASSES
-
-    @cached_property
-    def _boundary(self) -> ShapeIndex:
-        return scope.state_index(self.sources, [self.state])
+    def __init__(
+        self,
+        sources: Sources,
+        state: str = scope.HOME_STATE,
+        year: int = scope.YEAR,
+        warning_types: Sequence[str] = scope.WARNING_TYPES,
+        asset_classes: Sequence[str] = scope.ASSET_CLASSES,
+    ):
+        self.spark, self.state, self.year, self.warning_types = sources.spark, state, year, warning_types
+        self._boundary, self._all_warnings, self._all_assets = scope.open_run(
+            sources, [state], year, warning_types, asset_classes
+        )
 
     def warnings(self) -> DataFrame:
         """Every warning row that touches the state."""
-        rows = scope.warning_rows(self.sources, self.year, self.warning_types)
-        return touching(rows, self._boundary, many_points=False)
+        return touching(self._all_warnings, self._boundary, many_points=False)
 
     def assets(self) -> DataFrame:
         """Every asset row that touches the state."""
-        rows = scope.assets(self.sources, self.asset_classes)
-        return touching(rows.select("asset_id", "asset_class", "asset_name", "geometry"), self._boundary)
+        return touching(self._all_assets.select("asset_id", "asset_class", "asset_name", "geometry"), self._boundary)
 
     @cached_property
     def _warnings(self) -> DataFrame:
@@ -58,18 +62,25 @@ class StateAnalysis:
         stored = checkpoint(self.assets().withColumn("asset_row", F.monotonically_increasing_id()))
         return stored.withColumn("asset_geometry", F.col("geometry"))
 
-    def pairs(self, *columns: str, warned: DataFrame | None = None) -> DataFrame:
-        """The named columns of each asset row and warning row that intersect, even outside the state."""
-        index = index_shapes(scope.carrying(self._warnings if warned is None else warned, columns))
-        exposed = scope.carrying(self._assets, ["asset_row", *columns])
-        return intersecting_pairs(exposed, index, "asset_row").select(*columns)
+    def _both_sides(self, choose: Callable[[DataFrame], DataFrame], columns: Sequence[str]) -> list:
+        """The stored assets, and an index of the chosen warnings with the named columns."""
+        return together(
+            self.spark,
+            lambda: self._assets,
+            lambda: index_shapes(scope.carrying(choose(self._warnings), columns)),
+        )
+
+    def pairs(self, *columns: str, choose: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The named columns of each asset row and chosen warning row that intersect, even outside the state."""
+        exposed, index = self._both_sides(choose, columns)
+        key = ["asset_id", "asset_row"]
+        return intersecting_pairs(scope.carrying(exposed, [*key, *columns]), index, key).select(*columns)
 
     def store(self, table: str) -> DataFrame:
         """Replace ``table`` with the state's exposure rows, and read it back."""
-        spark = self.sources.spark
-        check_write_path(spark, table)
+        check_write_path(self.spark, table)
         replace_table(exposure_rows(self.pairs(*PAIR_COLUMNS), self.state, self.year), table)
-        return read_table(spark, table)
+        return read_table(self.spark, table)
 
     def warning_type_counts(self) -> DataFrame:
         types = F.array(*map(F.lit, dict.fromkeys(self.warning_types)))
@@ -102,9 +113,8 @@ class StateAnalysis:
 
     def _products_with_assets(self, condition: str) -> DataFrame:
         """Of the warning rows that meet the condition and hit an asset, each product's latest."""
-        rows = self._warnings.where(condition)
-        hit = self.pairs("warning_row", warned=rows).distinct()
-        return scope.latest(rows.join(hit, "warning_row", "semi").drop("warning_row"))
+        hit = self.pairs("warning_row", choose=lambda rows: rows.where(condition)).distinct()
+        return scope.latest(self._warnings.join(hit, "warning_row", "semi").drop("warning_row"))
 
     def tornado_characteristics(self) -> DataFrame:
         tagged = self._products_with_assets(IS_TORNADO).groupBy("tornado_tag", "damage_tag", "is_emergency")
@@ -144,16 +154,16 @@ class StateAnalysis:
         )
 
     def observed_tornadoes(self) -> DataFrame:
-        return scope.latest(self._warnings.where(IS_OBSERVED_TORNADO).drop("warning_row")).select(*TORNADO_COLUMNS)
+        return _latest_observed(self._warnings)
 
     def observed_tornado_assets(self) -> DataFrame:
         columns = ["asset_id", "asset_class", "asset_name", "asset_geometry", "warning_id", "damage_tag", "is_emergency"]
-        return self.pairs(*columns, warned=self.observed_tornadoes()).withColumnRenamed("asset_geometry", "geometry")
+        return self.pairs(*columns, choose=_latest_observed).withColumnRenamed("asset_geometry", "geometry")
 
     def assets_under_tornadoes(self) -> DataFrame:
         """The assets under any observed tornado, once each."""
-        rows = self._assets.drop("asset_row", "asset_geometry")
-        return touching(rows, index_shapes(self.observed_tornadoes().select("geometry")), "asset_id")
+        exposed, index = self._both_sides(_latest_observed, ())
+        return touching(exposed.drop("asset_row", "asset_geometry"), index, "asset_id")
 
     def observed_asset_counts(self) -> DataFrame:
         by_class = self.assets_under_tornadoes().groupBy("asset_class")

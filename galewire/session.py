@@ -20,6 +20,9 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
             "spark.ui.enabled": "false",
             "spark.sql.session.timeZone": "UTC",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+            # Jobs run many small plans that share their generated code.
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.artifact.isolation.enabled": "false",
             **(settings or {}),
         }
     )
