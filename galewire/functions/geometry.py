@@ -85,7 +85,8 @@ def encode(types, coordinates):
     encoded = _joined(paths, encoded, np.repeat(member_kind, _sizes(members)) != POINT)
     encoded = _headed(member_kind, _joined(members, encoded, member_kind > LINE))
     encoded = _joined(coordinates, encoded, code > POLYGON)
-    encoded = pc.if_else(code > POLYGON, _headed(code, encoded), encoded)
+    empty = _headed(code, pc.if_else(code == POINT, np.full(2, np.nan, "<f8").tobytes(), bytes(4)))
+    encoded = pc.if_else(_sizes(coordinates) == 0, empty, pc.if_else(code > POLYGON, _headed(code, encoded), encoded))
     return pc.if_else(pc.and_(code > 0, coordinates.is_valid()), encoded, None)
 
 

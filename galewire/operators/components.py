@@ -1,8 +1,10 @@
-"""Connected components by randomized contraction (Bögeholz, Brand and Todor, ICDE 2020).
+"""Connected components of graphs of any size and shape.
 
-Each pass merges every node into its neighbourhood's first node in a fresh random order, which
-shrinks any graph by a constant factor on average, long chains included. Passes continue until the
-remaining edges are few enough for one task to finish.
+Each task first connects the edges that it happens to hold. What remains is a graph of the links
+between tasks, tiny if the input is stored by place. That graph is shrunk by randomized contraction
+(Bögeholz, Brand and Todor, ICDE 2020): a pass merges every node into its neighbourhood's first node
+in a fresh random order, which removes a constant share of any graph on average, long chains
+included. Passes continue until the remaining links are few enough for one task to finish.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from galewire.operators.sizing import TASK_EDGES, Measured, checkpoint, limit, measure
+from galewire.operators.sizing import Measured, checkpoint, measure, task_edge_limit
 from galewire.operators.skew import balanced_join
 
 
@@ -54,10 +56,15 @@ def _look_up(rows: DataFrame, column: str, mapping: Measured) -> DataFrame:
     return found.withColumn(column, F.coalesce("_target", column)).drop("_target")
 
 
+def _finish(edges: DataFrame, task_edges: int) -> DataFrame:
+    """Connect at most ``task_edges`` edges in one run."""
+    return _stars(edges.repartition(1), task_edges).toDF("_node", "_merged")
+
+
 def _contract(edges: Measured, task_edges: int, seed: int) -> DataFrame:
     """Every ``_node`` with the node that its whole component is ``_merged`` into."""
     if edges.rows <= task_edges:
-        return _stars(edges.frame.coalesce(1), task_edges).toDF("_node", "_merged")
+        return _finish(edges.frame, task_edges)
     links = edges.frame.selectExpr("explode(array(src, dst)) AS _node", "src", "dst")
     first_end = f"least((xxhash64({seed}, src) AS rank, src AS node), (xxhash64({seed}, dst) AS rank, dst AS node))"
     merges = measure(links.groupBy("_node").agg(F.expr(f"min({first_end}).node AS _merged")))
@@ -68,11 +75,20 @@ def _contract(edges: Measured, task_edges: int, seed: int) -> DataFrame:
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For undirected edges ``src``, ``dst``: each ``node`` with its ``component``, the least node connected to it."""
-    task_edges = limit(edges.sparkSession, TASK_EDGES)
-    stored = measure(_stars(edges.select("src", "dst"), task_edges))
-    merged = _contract(stored, task_edges, seed=0)
-    if stored.rows <= task_edges:
-        return merged.toDF("node", "component")
-    merged = checkpoint(merged)
-    least = merged.groupBy("_merged").agg(F.min("_node").alias("component"))
-    return balanced_join(merged, least, "_merged").selectExpr("_node AS node", "component")
+    task_edges = task_edge_limit(edges.sparkSession)
+    # A node has one head in each run that it occurs in, so the number of runs bounds this set.
+    heads = _stars(edges.select("src", "dst"), task_edges).groupBy("src").agg(F.collect_set("dst").alias("heads"))
+    nodes = measure(
+        heads.selectExpr("src AS node", "array_min(heads) AS component", "array_remove(heads, component) AS others"),
+        links=F.sum(F.size("others")),
+    )
+    if not nodes.figures["links"]:
+        return nodes.frame.drop("others")
+    links = nodes.frame.selectExpr("component AS src", "explode(others) AS dst")
+    if nodes.figures["links"] <= task_edges:
+        merged = _finish(links, task_edges)
+    else:
+        merged = checkpoint(_contract(measure(links.distinct()), task_edges, seed=0))
+        least = merged.groupBy("_merged").agg(F.min("_node").alias("least"))
+        merged = balanced_join(merged, least, "_merged").select("_node", "least")
+    return _look_up(nodes.frame.drop("others"), "component", measure(merged))

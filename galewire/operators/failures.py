@@ -25,7 +25,7 @@ _MOST_SUBGROUPS = 24
 
 def _merges(sound: DataFrame) -> Measured:
     """Each ``node`` that the sound edges of its ``group`` merge into a lesser one, ``merged``."""
-    named = sound.selectExpr("concat(group, ' ', src) AS src", "concat(group, ' ', dst) AS dst")
+    named = spread(sound, "group").selectExpr("concat(group, ' ', src) AS src", "concat(group, ' ', dst) AS dst")
     return measure(
         connected_components(named)
         .where("node != component")
@@ -62,7 +62,7 @@ def cut_off_nodes(edges: DataFrame, failures: DataFrame) -> DataFrame:
     history = [_merges(balanced_join(whole, broken, "edge", "anti"))]
     failing = _contracted(balanced_join(whole, broken, "edge"), history[0])
     for group in groups[1:]:
-        breakers = spread(failing, "group", "edge").groupBy("group", "edge", "src", "dst").agg(F.collect_set(group).alias("breaking"))
+        breakers = failing.groupBy("group", "edge", "src", "dst").agg(F.collect_set(group).alias("breaking"))
         spared = f"explode(array_except(sequence(group * {subgroups}, (group + 1) * {subgroups} - 1), breaking)) AS group"
         history.append(_merges(breakers.selectExpr(spared, "src", "dst")))
         failing = _contracted(failing.withColumn("group", group), history[-1])

@@ -51,7 +51,6 @@ def lengths_inside(lines: DataFrame, index: ShapeIndex, key: str) -> DataFrame:
         f"{pieces_meet(OWN, OTHER)} AS meets",
         f"{west} AS x0",
         f"{south} AS y0",
-        f"if({wholly_inside}, 1, {OTHER}winding) AS winding",
         f"if({wholly_inside}, NULL, {OTHER}edges) AS rims",
         f"{OWN}edges AS segments",
     )
@@ -73,7 +72,7 @@ def lengths_inside(lines: DataFrame, index: ShapeIndex, key: str) -> DataFrame:
     def south_of(y: str) -> str:
         return _clamp(f"coalesce({reaches('y', y)}, if(s.y1 < {y}, 1, 0))", "enter", "leave")
 
-    terms = segments.select("*", F.posexplode_outer("rims").alias("place", "e")).selectExpr(
+    terms = segments.select("*", F.explode_outer("rims").alias("e")).selectExpr(
         "*",
         f"{south_of('e.y1')} AS low",
         f"{south_of('e.y2')} AS high",
@@ -90,7 +89,7 @@ def lengths_inside(lines: DataFrame, index: ShapeIndex, key: str) -> DataFrame:
         WHEN (e.west - e.east) * (e.x2 - e.x1) < 0 THEN abs({level_overlap})
         ELSE 0
     END"""
-    share = f"if(place > 0, 0, winding * (leave - enter)) + coalesce((low - enter) * e.south + {beside}, 0)"
+    share = f"if(e IS NULL, leave - enter, (low - enter) * e.south + (leave - high) * e.north + {beside})"
     totals = terms.groupBy(*kept).agg(F.max("meets").alias("meets"), F.expr(f"sum(km * ({share})) AS inside_km"))
     return totals.where("meets").drop("meets")
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from galewire.functions.wkb import offsets
-from galewire.operators.sizing import TASK_EDGES, checkpoint, limit, measure
+from galewire.operators.sizing import checkpoint, measure, task_edge_limit
 from galewire.operators.skew import balanced_join
 
 
@@ -46,7 +46,7 @@ def distances_from(edges: DataFrame, sources: DataFrame, locality: str) -> DataF
     between passes. So the number of passes follows the blocks that a path crosses, not its edges.
     """
     stored = measure(edges)
-    count = max(1, math.ceil(stored.rows / limit(edges.sparkSession, TASK_EDGES)))
+    count = max(1, math.ceil(stored.rows / task_edge_limit(edges.sparkSession)))
     ranged = stored.frame.repartitionByRange(count, locality, "src", "dst")
     blocks = checkpoint(ranged.select(F.spark_partition_id().alias("block"), "src", "dst"))
     members = checkpoint(blocks.selectExpr("block", "explode(array(src, dst)) AS node").distinct())

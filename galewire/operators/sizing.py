@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -12,17 +13,29 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 from galewire.session import shared_folder
 from galewire.sources.files import Location
 
-# Session settings and their defaults.
+# Session settings: the most bytes to broadcast, and the most edges of a graph that one task may hold.
 BROADCAST_BYTES = "spark.galewire.broadcastBytes"
 TASK_EDGES = "spark.galewire.taskEdges"
-_DEFAULTS = {BROADCAST_BYTES: 192 * 2**20, TASK_EDGES: 1_000_000}
 
+_BROADCAST_CEILING = 256 * 2**20
+_HEAP_PER_BROADCAST = 32
 _SMALL_BYTES = 256 * 2**20
 _WORD = 8
 
 
-def limit(spark: SparkSession, setting: str) -> int:
-    return int(spark.conf.get(setting, str(_DEFAULTS[setting])))
+def broadcast_limit(spark: SparkSession) -> int:
+    """Unless the session sets it, this is a small share of the smallest heap that a broadcast must fit in."""
+    if configured := spark.conf.get(BROADCAST_BYTES, None):
+        return int(configured)
+    context = spark.sparkContext._jsc.sc()
+    heap = spark._jvm.Runtime.getRuntime().maxMemory()
+    if not context.isLocal():
+        heap = min(heap, context.executorMemory() * 2**20)
+    return min(_BROADCAST_CEILING, heap // _HEAP_PER_BROADCAST)
+
+
+def task_edge_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(TASK_EDGES, "1000000"))
 
 
 @dataclass(frozen=True)
@@ -34,9 +47,9 @@ class Measured:
     bytes: int
     figures: dict[str, Any]
 
-    @property
+    @cached_property
     def fits_broadcast(self) -> bool:
-        return self.bytes <= limit(self.frame.sparkSession, BROADCAST_BYTES)
+        return self.bytes <= broadcast_limit(self.frame.sparkSession)
 
     def viewed_as(self, frame: DataFrame) -> Measured:
         """The same measurements for a view that only renames, drops or filters."""
@@ -66,9 +79,16 @@ def _value_bytes(value: str, kind: DataType) -> str:
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute a DataFrame once and keep it in the shared folder, where it outlives any executor."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    """Compute a DataFrame once and keep it in the shared folder, where it outlives any executor.
+
+    The result starts without a size estimate. Spark would hand on that of the plan, which joins
+    multiply, until in a loop the planner spends minutes on numbers with millions of digits.
+    """
+    spark = frame.sparkSession
+    shared_folder(spark)
+    stored = frame.checkpoint()._jdf
+    rows = stored.queryExecution().analyzed().rdd()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(rows, stored.schema(), False), spark)
 
 
 def measure(frame: DataFrame, **figures: Column) -> Measured:
@@ -82,7 +102,6 @@ def measure(frame: DataFrame, **figures: Column) -> Measured:
 
 
 def _input_bytes(spark: SparkSession, leaf) -> int:
-    # A checkpoint inherits the estimate of the plan that made it, which is far too high after a join.
     if leaf.nodeName() == "LogicalRDD" and (folder := leaf.rdd().getCheckpointFile()).isDefined():
         return Location(spark, folder.get()).size()
     return int(leaf.stats().sizeInBytes())

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from galewire.functions import predicates
-from galewire.functions.pieces import BOUNDS, PIECE, SPOT, Box, Grid, cutter, locator
+from galewire.functions.geometry import describe
+from galewire.functions.pieces import BOUNDS, PIECE, SPOT, WHOLE_PLANE, Box, Grid, cutter, locator
 from galewire.operators.sizing import Measured, checkpoint, is_small, measure, quoted, spread
 from galewire.operators.skew import balanced_join, sample_rows
 
@@ -28,6 +29,7 @@ OWN, OTHER = "_own_", "_other_"
 # The number of an indexed row, and whether a left row has a shape; aggregates over partners may use both.
 PARTNER, HAS_SHAPE = "_partner", "_has_shape"
 _POINT_BYTES = 21
+_PIECES_PER_SHAPE = 8
 
 Key = str | Sequence[str] | None
 
@@ -207,12 +209,23 @@ def nearby_pieces(left: DataFrame, index: ShapeIndex, key: Key) -> DataFrame:
     return balanced_join(pieces, index.pieces, "_cell", where=F.expr(predicates.share_a_square(OWN, OTHER)))
 
 
+def fitting_grid(shapes: DataFrame) -> Grid:
+    """The finest grid, up to the storm grid, on which an index of these shapes stays in proportion to them."""
+    boxes = shapes.select(describe("geometry").alias("shape")).selectExpr(
+        "least(shape.xmax - shape.xmin, 360) AS width", "least(shape.ymax - shape.ymin, 360) AS height", "shape.vertex_count"
+    )
+    sums = ("width * height", "width + height", f"{_PIECES_PER_SHAPE} + vertex_count / 2")
+    area, girth, allowed = boxes.selectExpr(*(f"coalesce(sum({term}) FILTER (WHERE vertex_count > 0), 0)" for term in sums)).first()
+    grids = (Grid(level) for level in range(STORM_GRID.level, WHOLE_PLANE.level, -1))
+    return next((grid for grid in grids if area / grid.size**2 + girth / grid.size <= allowed), WHOLE_PLANE)
+
+
 def spatial_join(
     left: DataFrame,
     right: DataFrame,
     left_geometry: str = "geometry",
     right_geometry: str = "geometry",
-    grid: Grid = STORM_GRID,
+    grid: Grid | None = None,
 ) -> DataFrame:
     """Inner-join any two tables where their WKB geometries intersect: each pair of rows exactly once.
 
@@ -225,4 +238,4 @@ def spatial_join(
         neutral = (f"{quoted(name)} AS column_{place}" for place, name in enumerate(attributes, len(names)))
         sides.append(table.selectExpr(*neutral, f"{quoted(geometry)} AS geometry"))
         names += attributes
-    return intersecting_pairs(sides[0], index_shapes(spread(sides[1]), grid)).toDF(*names)
+    return intersecting_pairs(sides[0], index_shapes(spread(sides[1]), grid or fitting_grid(sides[1]))).toDF(*names)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from galewire.functions.times import slot_of
 from galewire.operators.components import connected_components
-from galewire.operators.sizing import checkpoint, measure
+from galewire.operators.sizing import checkpoint, measure, spread
 from galewire.operators.skew import balanced_join
 from galewire.operators.spatial_join import index_shapes, intersecting_pairs
 from galewire.plans import scope
@@ -24,7 +24,7 @@ def assign_storms(warned: DataFrame) -> DataFrame:
     Two periods overlap if one starts during the other, so a warning only looks at what is in force
     when it is issued. Warnings with the same shape and period are represented there by one of them.
     """
-    distinct = warned.groupBy("issued", "expired", "geometry").agg(F.min("warning_id").alias("dst"))
+    distinct = spread(warned, "geometry").groupBy("issued", "expired", "geometry").agg(F.min("warning_id").alias("dst"))
     starting = warned.where(scope.EVER_IN_FORCE).select(
         F.col("warning_id").alias("src"), F.col("issued").alias("began"), slot_of("issued").alias("slot"), "geometry"
     )

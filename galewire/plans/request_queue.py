@@ -40,8 +40,7 @@ def summarize_requests(sources: Sources, requests: DataFrame, rejects: str) -> D
     wanted_warnings = measure(_each(valid, state_code="regions", warning_type="warning_types"))
     archive = scope.as_warnings(sources["weather_warnings"]).where("sig = 'W'")
     rows = archive.join(wanted_warnings.frame, ["vtec_year", "warning_type"], "semi").select(*archive.columns)
-    rows = checkpoint(rows.withColumns({"row": F.monotonically_increasing_id(), "outline": F.col("geometry")}))
-    placed = intersecting_pairs(rows, boundaries, "row", many_points=False).withColumnRenamed("outline", "geometry")
+    placed = scope.with_state_codes(rows, boundaries)
     kept = balanced_join(placed, wanted_warnings, ["vtec_year", "state_code", "warning_type"])
     chosen = scope.latest(kept.select("request_id", *archive.columns), within=["request_id"])
     chosen = checkpoint(chosen.select("request_id", F.unhex(F.sha2("geometry", 256)).alias("shape"), "geometry"))

@@ -156,6 +156,13 @@ def state_index(sources: Sources, codes: Sequence[str] | None = None) -> ShapeIn
     return index_shapes(spread(coded) if codes is None else coded, BOUNDARY_GRID)
 
 
+def with_state_codes(warned: DataFrame, boundaries: ShapeIndex) -> DataFrame:
+    """Each distinct warning row once for every ``state_code`` that it touches."""
+    rows = warned.withColumn("outline", F.col("geometry"))
+    placed = intersecting_pairs(rows, boundaries, rows.drop("geometry").columns, many_points=False)
+    return placed.withColumnRenamed("outline", "geometry")
+
+
 def open_run(
     sources: Sources,
     codes: Sequence[str],

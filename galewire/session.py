@@ -7,26 +7,32 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# What a new session gets, unless ``spark-submit`` or the caller says otherwise.
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs run many small plans that can share their generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # The first-level hash map is slower than the general one on long text keys.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("galewire").config(
-        map={
-            "spark.ui.enabled": "false",
-            "spark.sql.session.timeZone": "UTC",
-            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-            # Jobs run many small plans that share their generated code.
-            "spark.sql.codegen.cache.maxEntries": "2000",
-            "spark.sql.artifact.isolation.enabled": "false",
-            **(settings or {}),
-        }
-    )
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Return the running session as it is, or start one. Without ``master``, that of ``spark-submit`` applies."""
+    if running := SparkSession.getActiveSession():
+        return running
+    chosen = {"spark.app.name": "galewire", **({"spark.master": master} if master else {}), **(settings or {})}
+    # The submitted settings can only be read once the JVM is up, and it needs the chosen ones to start.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(list(chosen.items())))
+    return SparkSession.builder.config(map={**_DEFAULTS, **dict(SparkConf().getAll()), **chosen}).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -93,7 +93,7 @@ def _conformed(name: str, declared: str, found: str | None) -> str:
     if name == "names":
         return "CASE WHEN names IS NOT NULL THEN named_struct('primary', names.primary) END"
     if found == "timestamp_ntz":
-        return f"timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {name}))"
+        return f"timestamp(concat(string({name}), 'Z'))"
     return f"CAST({name} AS {declared})"
 
 

@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
@@ -16,7 +16,7 @@ from tests.expected import Expected
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     """The session's time zone is far from UTC, so that any reliance on it shows."""
-    settings = {
+    chosen = {
         "spark.driver.memory": "4g",
         "spark.default.parallelism": "2",
         "spark.sql.shuffle.partitions": "2",
@@ -25,7 +25,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
-    return build_session("local[*]", settings)
+    return build_session("local[*]", chosen)
 
 
 @pytest.fixture(scope="session")
@@ -49,16 +49,30 @@ def expected(made_up_dir) -> Expected:
 
 
 @pytest.fixture
-def no_broadcast(spark) -> Iterator[None]:
+def settings(spark) -> Iterator[Callable[[dict], None]]:
+    """Change session settings for one test."""
+    earlier = {}
+
+    def change(values: dict) -> None:
+        for name, value in values.items():
+            earlier.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in earlier.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def no_broadcast(settings) -> None:
     """Make every join take the way that it takes when both sides are large."""
-    spark.conf.set(BROADCAST_BYTES, "0")
-    yield
-    spark.conf.unset(BROADCAST_BYTES)
+    settings({BROADCAST_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1})
 
 
 @pytest.fixture
-def small_tasks(spark) -> Iterator[None]:
+def small_tasks(settings) -> None:
     """Make a small graph too large for one task."""
-    spark.conf.set(TASK_EDGES, "60")
-    yield
-    spark.conf.unset(TASK_EDGES)
+    settings({TASK_EDGES: 60})
