@@ -82,9 +82,17 @@ def evidence(e: str, f: str) -> str:
 
 
 def pieces_meet(a: str, b: str) -> str:
-    """Whether two pieces of one cell prove that their geometries intersect, as at least one common cell will."""
+    """Whether two pieces of one cell prove that their geometries intersect, as at least one common cell will.
+
+    Unlike :func:`surely_meet`, it also holds good if ``b`` was cut with a reach.
+    """
     total = f"aggregate({a}edges, 0L, (sum, e) -> aggregate({b}edges, sum, (part, f) -> part + {evidence('e', 'f')}))"
-    return f"({share_a_square(a, b)} AND ({surely_meet(a, b)} OR {total} != 0))"
+    return f"""CASE
+        WHEN NOT {share_a_square(a, b)} THEN false
+        WHEN ({a}touched & {b}filled) != 0 THEN true
+        WHEN size({a}edges) = 0 THEN array_contains({b}edges.seed, true)
+        ELSE {total} != 0
+    END"""
 
 
 def distance_to_edge(edge: str, x: str, y: str) -> str:

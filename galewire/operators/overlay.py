@@ -12,13 +12,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from galewire.functions.pieces import signed_edges
+from galewire.functions.pieces import Grid, signed_edges
 from galewire.functions.places import great_circle_km
 from galewire.functions.predicates import edge_gap, pieces_meet, side
 from galewire.operators.periods import so_far
 from galewire.operators.sizing import checkpoint, measure, spread
 from galewire.operators.skew import balanced_join
-from galewire.operators.spatial_join import OTHER, OWN, ShapeIndex, index_shapes, nearby_pieces
+from galewire.operators.spatial_join import (
+    OTHER,
+    OWN,
+    ShapeIndex,
+    index_shapes,
+    nearby_pieces,
+    own_pieces,
+    weigh_evidence,
+)
 
 # Edges of two polygons are paired within horizontal bands of this height, in degrees.
 _BAND = 1 / 16
@@ -36,51 +44,40 @@ def with_length(lines: DataFrame, name: str) -> DataFrame:
     return lines.withColumn("_edges", signed_edges("geometry")).selectExpr(*lines.columns, total)
 
 
-def lengths_inside(lines: DataFrame, index: ShapeIndex, key: str) -> DataFrame:
-    """Each line and indexed polygon that intersect, with the ``inside_km`` of the line; the boundary is inside.
-
-    The winding number is integrated along every segment, cell by cell. Positions on a segment are
-    given as shares of its length: it is in the cell from ``enter`` to ``leave``, and beside an edge
-    of the polygon from ``low`` to ``high``.
-    """
-    kept = [*lines.drop("geometry").columns, *index.columns]
-    west, south = index.grid.corner_sql("_cell")
-    wholly_inside = f"({OWN}touched & ~{OTHER}filled) = 0"
-    piece_pairs = nearby_pieces(lines, index, key).selectExpr(
-        *kept,
-        f"{pieces_meet(OWN, OTHER)} AS meets",
-        f"{west} AS x0",
-        f"{south} AS y0",
-        f"if({wholly_inside}, NULL, {OTHER}edges) AS rims",
-        f"{OWN}edges AS segments",
-    )
+def _share_at(axis: str, value: str) -> str:
+    """The share of segment ``s`` after which it reaches a coordinate; null if it keeps level along that axis."""
+    return f"try_divide({value} - s.{axis}1, s.{axis}2 - s.{axis}1)"
 
-    def reaches(axis: str, value: str) -> str:
-        return f"try_divide({value} - s.{axis}1, s.{axis}2 - s.{axis}1)"
 
-    crossings = [f"{reaches(axis, f'{axis}0')}, {reaches(axis, f'{axis}0 + {index.grid.size}D')}" for axis in "xy"]
+def _with_segments(pieces: DataFrame, grid: Grid) -> DataFrame:
+    """Add the piece's ``segments`` and their ``cell_km``. Each is in the cell from share ``enter`` to ``leave``."""
+    limits = {axis: (low, f"{low} + {grid.size}D") for axis, low in zip("xy", grid.corner_sql("_cell"))}
+    by_x, by_y = (", ".join(_share_at(axis, limit) for limit in limits[axis]) for axis in "xy")
     in_cell = " AND ".join(
-        f"(s.{axis}1 != s.{axis}2 OR s.{axis}1 >= {axis}0 AND s.{axis}1 < {axis}0 + {index.grid.size}D)" for axis in "xy"
-    )
-    segments = piece_pairs.withColumn("s", F.explode("segments")).selectExpr(
-        "*",
-        f"if({in_cell}, {great_circle_km('s')}, 0) AS km",
-        "greatest(0, least({}), least({})) AS enter".format(*crossings),
-        "greatest(enter, least(1, greatest({}), greatest({}))) AS leave".format(*crossings),
+        f"(s.{axis}1 != s.{axis}2 OR s.{axis}1 >= {low} AND s.{axis}1 < {high})" for axis, (low, high) in limits.items()
     )
+    enter = f"greatest(0, least({by_x}), least({by_y}))"
+    segments = f"""transform({OWN}edges, s -> struct(
+        s.x1 AS x1, s.y1 AS y1, s.x2 AS x2, s.y2 AS y2,
+        if({in_cell}, {great_circle_km("s")}, 0) AS km,
+        {enter} AS enter,
+        greatest({enter}, least(1, greatest({by_x}), greatest({by_y}))) AS leave))"""
+    total = "aggregate(segments, 0D, (km, s) -> km + s.km * (s.leave - s.enter))"
+    return pieces.selectExpr("*", f"{segments} AS segments", f"{total} AS cell_km")
 
-    def south_of(y: str) -> str:
-        return _clamp(f"coalesce({reaches('y', y)}, if(s.y1 < {y}, 1, 0))", "enter", "leave")
 
-    terms = segments.select("*", F.explode_outer("rims").alias("e")).selectExpr(
-        "*",
-        f"{south_of('e.y1')} AS low",
-        f"{south_of('e.y2')} AS high",
-        f"{side('e', 's.x1', 's.y1')} AS side1",
-        f"{side('e', 's.x2', 's.y2')} AS side2",
-        f"{_clamp('try_divide(side1, side1 - side2)', 'low', 'high')} AS crossing",
+def _winding_integrals(rows: DataFrame) -> DataFrame:
+    """Add ``km``: what a polygon's edge ``e`` adds to the winding number, integrated along a segment ``s``.
+
+    The segment is level with the edge from share ``low`` to ``high``, and changes sides at ``crossing``.
+    Where it runs along the edge, it counts as being on the inner side.
+    """
+    low, high = (
+        _clamp(f"coalesce({_share_at('y', y)}, if(s.y1 < {y}, 1, 0))", "s.enter", "s.leave") for y in ("e.y1", "e.y2")
     )
-    level_overlap = " - ".join(_clamp(reaches("x", f"e.x{end}"), "enter", "leave") for end in (2, 1))
+    sides = f"{side('e', 's.x1', 's.y1')}, {side('e', 's.x2', 's.y2')}"
+    placed = rows.selectExpr("*", f"stack(1, {low}, {high}, {sides}) AS (low, high, side1, side2)")
+    level_overlap = " - ".join(_clamp(_share_at("x", x), "s.enter", "s.leave") for x in ("e.x1", "e.x2"))
     beside = f"""CASE
         WHEN side1 > side2 THEN (crossing - low) * e.west + (high - crossing) * e.east
         WHEN side1 < side2 THEN (crossing - low) * e.east + (high - crossing) * e.west
@@ -89,8 +86,23 @@ def lengths_inside(lines: DataFrame, index: ShapeIndex, key: str) -> DataFrame:
         WHEN (e.west - e.east) * (e.x2 - e.x1) < 0 THEN abs({level_overlap})
         ELSE 0
     END"""
-    share = f"if(e IS NULL, leave - enter, (low - enter) * e.south + (leave - high) * e.north + {beside})"
-    totals = terms.groupBy(*kept).agg(F.max("meets").alias("meets"), F.expr(f"sum(km * ({share})) AS inside_km"))
+    return placed.selectExpr(
+        "*",
+        f"{_clamp('try_divide(side1, side1 - side2)', 'low', 'high')} AS crossing",
+        f"s.km * ((low - s.enter) * e.south + (s.leave - high) * e.north + {beside}) AS km",
+    )
+
+
+def lengths_inside(lines: DataFrame, index: ShapeIndex, key: str) -> DataFrame:
+    """Each line and indexed polygon that intersect, with the ``inside_km`` of the line; the boundary is inside."""
+    kept = [*lines.drop("geometry").columns, *index.columns]
+    candidates = nearby_pieces(_with_segments(own_pieces(lines, index, key), index.grid), index)
+    edge_pairs = candidates.selectExpr(
+        "*", f"explode_outer(if(({OWN}touched & ~{OTHER}filled) = 0, NULL, {OTHER}edges)) AS e"
+    ).selectExpr("*", "explode_outer(if(e IS NULL, NULL, segments)) AS s")
+    lengths = _winding_integrals(edge_pairs).groupBy(*kept).agg(F.expr("sum(if(e IS NULL, cell_km, km)) AS inside_km"))
+    both = lengths.unionByName(weigh_evidence(candidates, kept), allowMissingColumns=True)
+    totals = both.groupBy(*kept).agg(F.max("_meets").alias("meets"), F.max("inside_km").alias("inside_km"))
     return totals.where("meets").drop("meets")
 
 
@@ -99,7 +111,7 @@ def near_misses(left: DataFrame, right: DataFrame, key: str, reach: float) -> Da
     index = index_shapes(right, reach=reach)
     kept = [*left.drop("geometry").columns, *index.columns]
     edge_pairs = (
-        nearby_pieces(left, index, key)
+        nearby_pieces(own_pieces(left, index, key), index)
         .selectExpr(*kept, f"{pieces_meet(OWN, OTHER)} AS meets", f"{OWN}edges", f"{OTHER}edges")
         .selectExpr("*", f"explode_outer(if(meets, NULL, {OWN}edges)) AS e")
         .selectExpr("*", f"explode_outer(if(meets, NULL, {OTHER}edges)) AS f")

@@ -19,7 +19,7 @@ TASK_EDGES = "spark.galewire.taskEdges"
 
 _BROADCAST_CEILING = 256 * 2**20
 _HEAP_PER_BROADCAST = 32
-_SMALL_BYTES = 256 * 2**20
+_SMALL_BYTES = 128 * 2**20
 _WORD = 8
 
 

@@ -202,10 +202,14 @@ def summarize_partners(
     return matches.groupBy(*left.drop("geometry").columns).agg(*aggregates)
 
 
-def nearby_pieces(left: DataFrame, index: ShapeIndex, key: Key) -> DataFrame:
-    """The untested pairs of pieces that share a square, for measures that go beyond yes or no."""
+def own_pieces(left: DataFrame, index: ShapeIndex, key: Key) -> DataFrame:
+    """The left rows, once per key, cut along the index's grid: for measures that go beyond yes or no."""
     cut = left.withColumn("geometry", cutter(index.grid, window=index.extent)("geometry"))
-    pieces = with_pieces(once_per_key(cut, key), "geometry", OWN, outer=True).drop("geometry")
+    return with_pieces(once_per_key(cut, key), "geometry", OWN, outer=True).drop("geometry")
+
+
+def nearby_pieces(pieces: DataFrame, index: ShapeIndex) -> DataFrame:
+    """Each of :func:`own_pieces` with every indexed piece that it shares a square with."""
     return balanced_join(pieces, index.pieces, "_cell", where=F.expr(predicates.share_a_square(OWN, OTHER)))
 
 

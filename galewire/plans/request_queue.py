@@ -39,7 +39,8 @@ def summarize_requests(sources: Sources, requests: DataFrame, rejects: str) -> D
 
     wanted_warnings = measure(_each(valid, state_code="regions", warning_type="warning_types"))
     archive = scope.as_warnings(sources["weather_warnings"]).where("sig = 'W'")
-    rows = archive.join(wanted_warnings.frame, ["vtec_year", "warning_type"], "semi").select(*archive.columns)
+    wanted_kinds = wanted_warnings.frame.select("vtec_year", "warning_type").distinct()
+    rows = balanced_join(archive, wanted_warnings.viewed_as(wanted_kinds), wanted_kinds.columns, "semi")
     placed = scope.with_state_codes(rows, boundaries)
     kept = balanced_join(placed, wanted_warnings, ["vtec_year", "state_code", "warning_type"])
     chosen = scope.latest(kept.select("request_id", *archive.columns), within=["request_id"])
@@ -47,7 +48,8 @@ def summarize_requests(sources: Sources, requests: DataFrame, rejects: str) -> D
 
     wanted_assets = measure(_each(valid, state_code="regions", asset_class="asset_classes"))
     power = scope.assets(sources, None).select("asset_id", "asset_class", "asset_geometry", "geometry")
-    candidates = balanced_join(power, wanted_assets.frame.select("asset_class").distinct(), "asset_class", "semi")
+    wanted_classes = wanted_assets.viewed_as(wanted_assets.frame.select("asset_class").distinct())
+    candidates = balanced_join(power, wanted_classes, "asset_class", "semi")
     in_states = intersecting_pairs(candidates, boundaries, "asset_id")
     regional = in_states.groupBy("asset_id", "asset_class", F.col("asset_geometry").alias("geometry")).agg(
         F.sort_array(F.collect_set("state_code")).alias("states")

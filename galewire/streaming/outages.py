@@ -12,8 +12,8 @@ from galewire.functions.times import slot_of
 from galewire.operators.spatial_join import BOUNDARY_GRID, OTHER, OWN, with_pieces
 from galewire.plans import scope
 from galewire.session import working_folder
+from galewire.sources.catalog import working_table
 from galewire.sources.tables import Sources, as_schema
-from galewire.sources.versioned import VersionedTable
 from galewire.streaming.feeds import replay
 
 _MATCH = {
@@ -34,11 +34,14 @@ class OutageMatches:
 
     def __init__(self, infrastructure: DataFrame, folder: str):
         self.spark, self.folder = infrastructure.sparkSession, folder
-        self.shapes = VersionedTable(self.spark, f"{folder}/assets", "asset_id string, geometry binary")
-        self.shapes.replace(0, scope.as_assets(infrastructure).select(*self.shapes.columns).distinct())
+        # Stored in buckets by id, the assets are never shuffled again, however many batches there are.
+        buckets, table = int(self.spark.conf.get("spark.sql.shuffle.partitions")), working_table(self.spark, "shapes")
+        shapes = scope.as_assets(infrastructure).select("asset_id", "geometry").dropDuplicates(["asset_id"])
+        shapes.write.bucketBy(buckets, "asset_id").saveAsTable(table, format="parquet")
+        self.shapes = self.spark.table(table)
 
     def writer(self, outage_feed: DataFrame, warning_feed: DataFrame) -> DataStreamWriter:
-        located = outage_feed.drop("restored_at", "cause").join(self.shapes.read(), "asset_id")
+        located = outage_feed.drop("restored_at", "cause").join(self.shapes, "asset_id")
         outages = located.withColumn("slot", slot_of("started_at"))
         warned = scope.in_time_slots(scope.select_warnings(warning_feed, year=None), "warning_id")
         cut = cutter(BOUNDARY_GRID)("geometry")
