@@ -184,9 +184,9 @@ def state_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     return _home_state(spark, data_dir).assets()
 
 
-def state_exposure_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the home state's pairs with run metadata, and return the stored table."""
-    return _home_state(spark, data_dir).store(working_table(spark, "exposure"))
+def state_exposure_job(spark: SparkSession, data_dir: str, table: str | None = None, **choices) -> DataFrame:
+    """Store one state's pairs with run metadata, and return the table. ``choices`` are those of the analysis."""
+    return StateAnalysis(Sources(spark, data_dir), **choices).store(table or working_table(spark, "exposure"))
 
 
 def warning_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,19 +25,29 @@ def catch_up(job: DataStreamWriter) -> None:
     job.trigger(availableNow=True).start().awaitTermination()
 
 
+def _with_batch(rows: DataFrame, batches: int) -> DataFrame:
+    """Divide rows, in their stored order, into batches of about equal size."""
+    placed = rows.withColumn("place", F.monotonically_increasing_id())
+    limits = placed.approxQuantile("place", [number / batches for number in range(1, batches)], 0.01)
+    batch = sum(((F.col("place") > limit).cast("int") for limit in limits), F.lit(0))
+    return placed.withColumn("batch", batch).drop("place")
+
+
 def replay(
-    sources: Sources, tables: Sequence[str], folder: str, job: Callable[..., DataStreamWriter], batches: int = REPLAY_BATCHES
+    sources: Sources,
+    tables: Sequence[str],
+    folder: str,
+    job: Callable[..., DataStreamWriter],
+    batches: int = REPLAY_BATCHES,
 ) -> None:
     """Backfill a streaming job from archived tables, stopping and resuming it between batches.
 
-    ``job`` takes one stream per table. Rows are dealt to the batches by a hash of their content, so
-    the versions of a product arrive in any order, and many rows arrive late.
+    ``job`` takes one stream per table. The feeds are left in ``folder``, where live files can follow.
     """
     spark, root = sources.spark, Location(sources.spark, folder)
     with root.staging() as staging:
         for table in tables:
-            dealt = sources[table].withColumn("batch", F.pmod(F.xxhash64("*"), F.lit(batches)))
-            dealt.write.parquet(f"{staging.path}/{table}", partitionBy="batch")
+            _with_batch(sources[table], batches).write.parquet(f"{staging.path}/{table}", partitionBy="batch")
             (root / table).create_folder()
         writer = job(*(read_feed(spark, table, f"{folder}/{table}") for table in tables))
         for batch in range(batches):
