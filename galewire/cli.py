@@ -53,7 +53,7 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, run, purpose: str, output: str | None = None) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=purpose, description=purpose)
         options.set_defaults(run=run)
-        options.add_argument("--data-dir", required=run is _report, help="folder with one NAME.parquet per source table")
+        options.add_argument("--data-dir", required=run is _report, help="folder with a NAME.parquet for each source")
         if run is not _report:
             for table in ("infrastructure", "weather_warnings", "division_areas"):
                 options.add_argument(f"--{table.replace('_', '-')}", help="this source's table name or Parquet path")

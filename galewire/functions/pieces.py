@@ -112,6 +112,11 @@ class Grid(NamedTuple):
         """SQL for the south-western corner of a cell."""
         return tuple(f"(({cell} {part} {self.width}) * {self.size}D - {_HALF_SPAN}D)" for part in ("div", "%"))
 
+    def enclosing_sql(self, cell: str, coarser: Grid) -> str:
+        """SQL for the cell of a coarser grid that holds a cell of this one."""
+        ratio = self.width // coarser.width
+        return f"({cell} div {self.width * ratio}) * {coarser.width} + ({cell} % {self.width}) div {ratio}"
+
     def squares(self) -> Grid:
         """The grid whose cells are the 8 by 8 squares of this one's."""
         return Grid(self.level + 3)

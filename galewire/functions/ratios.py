@@ -1,4 +1,4 @@
-"""Ratios of counts, rounded in integer arithmetic so that a half always rounds up."""
+"""Ratios of counts, rounded in integer arithmetic so that a half always goes up."""
 
 from __future__ import annotations
 

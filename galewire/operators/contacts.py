@@ -75,7 +75,9 @@ def touching_pairs(rows: DataFrame, key: str, grid: Grid = CONTACT_GRID) -> Data
     return _meet(pieces, left, right, f"left_{key} < right_{key}", columns)
 
 
-def dense_pairs(left: DataFrame, left_key: str, right: DataFrame, right_key: str, grid: Grid = CONTACT_GRID) -> DataFrame:
+def dense_pairs(
+    left: DataFrame, left_key: str, right: DataFrame, right_key: str, grid: Grid = CONTACT_GRID
+) -> DataFrame:
     """Every left key and right key whose geometries intersect, with the attributes of both."""
     both = once_per_key(left, left_key).unionByName(once_per_key(right, right_key), allowMissingColumns=True)
     pieces = _bucketed_pieces(both, grid)

@@ -50,7 +50,8 @@ def cut_off_nodes(edges: DataFrame, failures: DataFrame) -> DataFrame:
     ``edges`` has the text columns ``edge``, ``src`` and ``dst``, and connects all nodes to the root.
     ``failures`` lists the ``edge`` names that each ``scenario`` takes away.
     """
-    numbered = number_within(failures.select("scenario", F.lit(0).alias("all")).distinct(), "all", ["scenario"], "number")
+    names = failures.select("scenario").distinct().withColumn("all", F.lit(0))
+    numbered = number_within(names, "all", ["scenario"], "number")
     scenarios = measure(numbered.selectExpr("scenario", "number - 1 AS number"))
     steps = math.ceil(math.log(max(scenarios.rows, 2), _MOST_SUBGROUPS))
     subgroups = math.floor(scenarios.rows ** (1 / steps)) + 1
@@ -63,8 +64,8 @@ def cut_off_nodes(edges: DataFrame, failures: DataFrame) -> DataFrame:
     failing = _contracted(balanced_join(whole, broken, "edge"), history[0])
     for group in groups[1:]:
         breakers = failing.groupBy("group", "edge", "src", "dst").agg(F.collect_set(group).alias("breaking"))
-        spared = f"explode(array_except(sequence(group * {subgroups}, (group + 1) * {subgroups} - 1), breaking)) AS group"
-        history.append(_merges(breakers.selectExpr(spared, "src", "dst")))
+        sparing = f"array_except(sequence(group * {subgroups}, (group + 1) * {subgroups} - 1), breaking)"
+        history.append(_merges(breakers.selectExpr(f"explode({sparing}) AS group", "src", "dst")))
         failing = _contracted(failing.withColumn("group", group), history[-1])
 
     # With a group for each scenario, every node that remains is cut off, and so is all that was merged into it.

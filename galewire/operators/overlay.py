@@ -116,7 +116,9 @@ def near_misses(left: DataFrame, right: DataFrame, key: str, reach: float) -> Da
         .selectExpr("*", f"explode_outer(if(meets, NULL, {OWN}edges)) AS e")
         .selectExpr("*", f"explode_outer(if(meets, NULL, {OTHER}edges)) AS f")
     )
-    gaps = edge_pairs.groupBy(*kept).agg(F.max("meets").alias("meets"), F.expr(f"min({edge_gap('e', 'f')}) AS distance"))
+    gaps = edge_pairs.groupBy(*kept).agg(
+        F.max("meets").alias("meets"), F.expr(f"min({edge_gap('e', 'f')}) AS distance")
+    )
     return gaps.where(~F.col("meets") & (F.col("distance") <= reach)).drop("meets")
 
 
@@ -203,7 +205,9 @@ def covered_shares(areas: DataFrame, covers: DataFrame, groups: Sequence[str], s
         "*", f"greatest({first_line}, first) AS low", f"least({last_line}, last) AS high"
     )
     crossings = spans.where("low <= high").selectExpr("*", "explode(sequence(low, high)) AS line")
-    crossings = crossings.selectExpr("job", "line", "own", "cover", f"{_x_at('e', 'south + (line + 0.5D) * spacing')} AS x")
+    crossings = crossings.selectExpr(
+        "job", "line", "own", "cover", f"{_x_at('e', 'south + (line + 0.5D) * spacing')} AS x"
+    )
 
     eastwards = so_far(Window.partitionBy("job", "line").orderBy("x"))
     swept = crossings.withColumns({"in_area": F.sum("own").over(eastwards), "in_cover": F.sum("cover").over(eastwards)})

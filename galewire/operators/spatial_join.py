@@ -41,10 +41,7 @@ class ShapeIndex:
     pieces: Measured
     columns: list[str]
     grid: Grid
-
-    @property
-    def extent(self) -> Box | None:
-        return tuple(self.pieces.figures[bound] for bound in BOUNDS) if self.pieces.rows else None
+    extent: Box | None
 
 
 def with_pieces(
@@ -55,20 +52,21 @@ def with_pieces(
     return rows.select("*", (F.inline_outer if outer else F.inline)(pieces).alias(*names))
 
 
-def index_shapes(
-    shapes: DataFrame, grid: Grid = STORM_GRID, geometry: str = "geometry", reach: float = 0.0, exact: bool = True
-) -> ShapeIndex:
+def index_shapes(shapes: DataFrame, grid: Grid = STORM_GRID, reach: float = 0.0, exact: bool = True) -> ShapeIndex:
     """Prepare the right side of any number of joins. Every column but the geometry is carried along.
 
-    An index that isn't ``exact`` holds no edges: each shape is rounded outwards to whole squares.
+    One with a ``reach`` serves :func:`nearby_pieces` only, and finds everything within that distance.
+    One that isn't ``exact`` holds no edges: each shape is widened to whole squares.
     """
     numbered = shapes.withColumn(PARTNER, F.monotonically_increasing_id())
-    pieces = with_pieces(numbered, cutter(grid, reach, for_points=exact and not reach)(geometry), OTHER).drop(geometry)
+    cut = cutter(grid, reach, for_points=exact and not reach)
+    pieces = with_pieces(numbered, cut("geometry"), OTHER).drop("geometry")
     if not exact:
         emptied = {OTHER + name: F.array().cast(PIECE[name].dataType) for name in ("edges", "lone")}
         pieces = pieces.withColumns({OTHER + "filled": F.col(OTHER + "touched"), **emptied})
-    extent = {bound: F.expr(f"{bound[1:]}({OTHER}{bound})") for bound in BOUNDS}
-    return ShapeIndex(measure(pieces, **extent), [name for name in shapes.columns if name != geometry], grid)
+    stored = measure(pieces, **{bound: F.expr(f"{bound[1:]}({OTHER}{bound})") for bound in BOUNDS})
+    extent = tuple(stored.figures[bound] for bound in BOUNDS) if stored.rows else None
+    return ShapeIndex(stored, [name for name in shapes.columns if name != "geometry"], grid, extent)
 
 
 def _names(key: Key) -> list[str]:
@@ -96,71 +94,93 @@ def weigh_evidence(candidates: DataFrame, pair: Sequence[str | Column], keep_see
 
 
 class _Join:
-    """One join of kind ``how``. A left join keeps failed candidates too, as rows without a partner."""
+    """One join, whose ``how`` is inner, semi or left. A left join keeps failed candidates as rows without partner."""
 
     def __init__(
-        self, left: DataFrame, index: ShapeIndex, how: str, key: Key, where: Column | None = None, on: Sequence[str] = ()
+        self,
+        left: DataFrame,
+        index: ShapeIndex,
+        how: str,
+        key: Key,
+        where: Column | None = None,
+        on: Sequence[str] = (),
     ):
-        self.left, self.index, self.how, self.key, self.where, self.on = left, index, how, _names(key), where, list(on)
-        self.outer, self.small = how == "left", is_small(left)
-        self.window = None if self.outer else index.extent
-        self.own = [quoted(name) for name in left.columns if name != "geometry" or how == "semi"]
-        self.other = [] if how == "semi" else [quoted(name) for name in (*index.columns, PARTNER) if name not in on]
+        self.left, self.index, self.where = left, index, where
+        self.key, self.on = _names(key), list(on)
+        self.is_semi, self.is_outer = how == "semi", how == "left"
+        self.is_small = is_small(left)
+        # Shapes outside the index's extent are dropped as they are decoded, unless every row has to remain.
+        self.window = None if self.is_outer else index.extent
+        self.left_columns = [quoted(name) for name in left.columns if name != "geometry" or self.is_semi]
+        partner_columns = [quoted(name) for name in (*index.columns, PARTNER) if name not in on]
+        self.right_columns = [] if self.is_semi else partner_columns
 
     def result(self, split_points: bool) -> DataFrame:
-        is_point = f"octet_length(geometry) <=> {_POINT_BYTES}"
-        matches = self._shape_matches(self.left.where(f"NOT {is_point}") if split_points else self.left)
         if split_points:
-            matches = self._point_matches(self.left.where(is_point)).union(matches)
-        if self.outer:
-            return matches.selectExpr(*self.own, HAS_SHAPE, *(f"if(_meets, {name}, NULL) AS {name}" for name in self.other))
-        return matches.where("_meets").drop("_meets", PARTNER, HAS_SHAPE)
-
-    def _candidates(self, placed: DataFrame, rows: DataFrame, place: Column, condition: str, how: str) -> DataFrame:
-        sample = None
-        if not self.index.pieces.fits_broadcast:
-            sample = sample_rows(rows).select(*self.on, F.explode(place["cell"]).alias("_cell"))
-        test = F.expr(condition) if self.where is None else self.where & F.expr(condition)
-        return balanced_join(placed, self.index.pieces, ["_cell", *self.on], how, test, sample)
-
-    def _sharing_squares(self, placed: DataFrame, rows: DataFrame, place: Column) -> DataFrame:
-        how = "left" if self.outer else "inner"
-        return self._candidates(placed, rows, place, predicates.share_a_square(OWN, OTHER), how)
-
-    @property
-    def _has_shape(self) -> str:
-        return f"{'_cell IS NOT NULL' if self.outer else 'true'} AS {HAS_SHAPE}"
+            is_point = F.octet_length("geometry").eqNullSafe(_POINT_BYTES)
+            points = self._point_matches(self.left.where(is_point))
+            matches = points.union(self._shape_matches(self.left.where(~is_point)))
+        else:
+            matches = self._shape_matches(self.left)
+        if self.is_outer:
+            partners = (f"if(_meets, {name}, NULL) AS {name}" for name in self.right_columns)
+            return matches.selectExpr(*self.left_columns, HAS_SHAPE, *partners)
+        return matches.where("_meets").drop("_meets", PARTNER)
+
+    def _pair_columns(self) -> list[str | Column]:
+        has_shape = [F.isnotnull("_cell").alias(HAS_SHAPE)] if self.is_outer else []
+        return [*self.left_columns, *self.right_columns, *has_shape]
+
+    def _join_cells(self, placed: DataFrame, sample: DataFrame | None, test: str, how: str) -> DataFrame:
+        condition = F.expr(test) if self.where is None else self.where & F.expr(test)
+        return balanced_join(placed, self.index.pieces, ["_cell", *self.on], how, condition, sample)
+
+    def _candidates(self, placed: DataFrame, sample: DataFrame | None) -> DataFrame:
+        how = "left" if self.is_outer else "inner"
+        return self._join_cells(placed, sample, predicates.share_a_square(OWN, OTHER), how)
+
+    def _sampled_cells(self, rows: DataFrame, pieces: Column) -> DataFrame | None:
+        """What a shuffled join needs to find its hot cells, taken before any decoding or shuffle."""
+        if self.index.pieces.fits_broadcast:
+            return None
+        return sample_rows(rows).select(*self.on, F.explode(pieces["cell"]).alias("_cell"))
 
     def _point_matches(self, rows: DataFrame) -> DataFrame:
-        place = locator(self.index.grid, self.window)("geometry")
-        spots = with_pieces(rows, place, OWN, SPOT.names, self.outer)
-        spots = spread(spots if self.how == "semi" else spots.drop("geometry"), *self.key[:1], small=self.small)
-        spots = spots.distinct() if self.key else spots
-        quick = predicates.point_verdict(OWN, OTHER)
-        if self.how == "semi":
-            meets = f"coalesce({quick}, {predicates.covers(OTHER + 'edges', OWN)})"
-            return self._candidates(spots, rows, place, meets, "semi").selectExpr(*self.own, self._has_shape, "true AS _meets")
-        # The generator keeps the slow test's lambda out of the join, which can then be compiled.
-        decided = self._sharing_squares(spots, rows, place).selectExpr("*", f"stack(1, {quick}) AS _verdict")
-        open_cases = decided.selectExpr("*", f"stack(1, if(_verdict IS NULL, {OTHER}edges, NULL)) AS _edges")
-        meets = f"coalesce(_verdict, {predicates.covers('_edges', OWN)}) AS _meets"
-        return open_cases.selectExpr(*self.own, *self.other, self._has_shape, meets)
+        located = locator(self.index.grid, self.window)("geometry")
+        spots = with_pieces(rows, located, OWN, SPOT.names, self.is_outer)
+        spots = spread(spots if self.is_semi else spots.drop("geometry"), *self.key[:1], small=self.is_small)
+        if self.key:
+            # Either way the rows end up partitioned by key, and the first needs no sort.
+            spots = spots.distinct() if self.is_small else spots.dropDuplicates(self.key)
+
+        sample, verdict = self._sampled_cells(rows, located), predicates.point_verdict(OWN, OTHER)
+        if self.is_semi:
+            meets = f"coalesce({verdict}, {predicates.covers(OTHER + 'edges', OWN)})"
+            return self._join_cells(spots, sample, meets, "semi").selectExpr(*self.left_columns, "true AS _meets")
+        # The generators keep the lambda of the last test out of the join, which Spark can then compile.
+        return (
+            self._candidates(spots, sample)
+            .selectExpr("*", f"stack(1, {verdict}) AS _verdict")
+            .selectExpr("*", f"stack(1, if(_verdict IS NULL, {OTHER}edges, NULL)) AS _edges")
+            .select(*self._pair_columns(), F.expr(f"coalesce(_verdict, {predicates.covers('_edges', OWN)}) AS _meets"))
+        )
 
     def _shape_matches(self, rows: DataFrame) -> DataFrame:
-        place = cutter(self.index.grid, window=self.window)("geometry")
-        # Rows without pieces leave before the shuffle; behind a generator, the test doesn't cut them twice.
-        cut = rows.select(*self.own, F.stack(F.lit(1), place).alias("_pieces"))
-        cut = cut if self.outer else cut.where("size(_pieces) > 0")
+        pieces = cutter(self.index.grid, window=self.window)("geometry")
+        # Rows without pieces leave before the shuffle; behind a generator, that test doesn't cut them twice.
+        cut = rows.select(*self.left_columns, F.stack(F.lit(1), pieces).alias("_pieces"))
+        cut = cut if self.is_outer else cut.where("size(_pieces) > 0")
+        pair = self._pair_columns()
         if self.key:
-            identity, cut = [], spread(cut, *self.key[:1], small=self.small).dropDuplicates(self.key)
+            cut = spread(cut, *self.key[:1], small=self.is_small).dropDuplicates(self.key)
         else:
             # Row numbers are stored before they are used, so a retried task sees the same ones.
-            identity, cut = ["_row"], checkpoint(cut.withColumn("_row", F.monotonically_increasing_id()))
-            cut = spread(cut, "_row", small=True) if self.small else cut.repartition("_row")
-
-        candidates = self._sharing_squares(with_pieces(cut, "_pieces", OWN, outer=True), rows, place)
-        pair = [*identity, *self.own, *self.other, F.expr(self._has_shape)]
-        return weigh_evidence(candidates, pair, keep_seeds=self.outer).drop(*identity)
+            cut = checkpoint(cut.withColumn("_row", F.monotonically_increasing_id()))
+            cut = spread(cut, "_row", small=True) if self.is_small else cut.repartition("_row")
+            pair.append("_row")
+        placed = with_pieces(cut, "_pieces", OWN, outer=True)
+        candidates = self._candidates(placed, self._sampled_cells(rows, pieces))
+        return weigh_evidence(candidates, pair, keep_seeds=self.is_outer).drop("_row")
 
 
 def intersecting_pairs(
@@ -215,11 +235,10 @@ def nearby_pieces(pieces: DataFrame, index: ShapeIndex) -> DataFrame:
 
 def fitting_grid(shapes: DataFrame) -> Grid:
     """The finest grid, up to the storm grid, on which an index of these shapes stays in proportion to them."""
-    boxes = shapes.select(describe("geometry").alias("shape")).selectExpr(
-        "least(shape.xmax - shape.xmin, 360) AS width", "least(shape.ymax - shape.ymin, 360) AS height", "shape.vertex_count"
-    )
-    sums = ("width * height", "width + height", f"{_PIECES_PER_SHAPE} + vertex_count / 2")
-    area, girth, allowed = boxes.selectExpr(*(f"coalesce(sum({term}) FILTER (WHERE vertex_count > 0), 0)" for term in sums)).first()
+    width, height = (f"least(shape.{axis}max - shape.{axis}min, 360)" for axis in "xy")
+    terms = (f"{width} * {height}", f"{width} + {height}", f"{_PIECES_PER_SHAPE} + shape.vertex_count / 2")
+    sums = (f"coalesce(sum({term}) FILTER (WHERE shape.vertex_count > 0), 0)" for term in terms)
+    area, girth, allowed = shapes.select(describe("geometry").alias("shape")).selectExpr(*sums).first()
     grids = (Grid(level) for level in range(STORM_GRID.level, WHOLE_PLANE.level, -1))
     return next((grid for grid in grids if area / grid.size**2 + girth / grid.size <= allowed), WHOLE_PLANE)
 

@@ -22,7 +22,8 @@ def with_rejection_reason(feed: DataFrame) -> DataFrame:
     """Add the ``reason`` why a change can't be applied, null if it can."""
     unknown_type = ~F.col("change_type").isin(*CHANGE_TYPES).eqNullSafe(True)
     unreadable = F.isnotnull("geometry") & F.isnull(describe("geometry")["type"])
-    return feed.withColumn("reason", F.when(unknown_type, "unknown_change_type").when(unreadable, "unreadable_geometry"))
+    reason = F.when(unknown_type, "unknown_change_type").when(unreadable, "unreadable_geometry")
+    return feed.withColumn("reason", reason)
 
 
 def deciding_changes(checked: DataFrame) -> DataFrame:

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import math
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from galewire.functions.times import slot_of
+from galewire.operators.chains import overlap_groups
 from galewire.operators.components import connected_components
 from galewire.operators.sizing import checkpoint, measure, spread
 from galewire.operators.skew import balanced_join
-from galewire.operators.spatial_join import index_shapes, intersecting_pairs
 from galewire.plans import scope
 from galewire.sources.tables import Sources
 
@@ -19,18 +21,11 @@ HOTSPOT_FACTOR = 2
 
 
 def assign_storms(warned: DataFrame) -> DataFrame:
-    """Add ``storm_id``: the least id among the warnings that overlaps in place and time connect.
-
-    Two periods overlap if one starts during the other, so a warning only looks at what is in force
-    when it is issued. Warnings with the same shape and period are represented there by one of them.
-    """
-    distinct = spread(warned, "geometry").groupBy("issued", "expired", "geometry").agg(F.min("warning_id").alias("dst"))
-    starting = warned.where(scope.EVER_IN_FORCE).select(
-        F.col("warning_id").alias("src"), F.col("issued").alias("began"), slot_of("issued").alias("slot"), "geometry"
+    """Add ``storm_id``: the least id among the warnings that overlaps in place and time connect."""
+    periods = warned.where(scope.EVER_IN_FORCE).selectExpr(
+        "warning_id AS node", "issued AS start", "expired AS end", "geometry"
     )
-    running = index_shapes(scope.in_time_slots(distinct, "dst"))
-    links = intersecting_pairs(starting, running, "src", where=scope.in_force_at("began"), on=["slot"], many_points=False)
-    storms = connected_components(links.where("src != dst")).toDF("warning_id", "storm_id")
+    storms = overlap_groups(periods).toDF("warning_id", "storm_id")
     return warned.join(storms, "warning_id", "left").withColumn("storm_id", F.coalesce("storm_id", "warning_id"))
 
 
@@ -39,7 +34,7 @@ def storm_outbreak_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = Sources(spark, data_dir)
     warned = checkpoint(scope.warnings(sources).select("warning_id", "issued", "expired", "geometry"))
     members = checkpoint(assign_storms(warned))
-    pairs = scope.exposure_pairs(scope.assets(sources), members, "storm_id")
+    pairs = scope.exposure_pairs(scope.assets(sources), spread(members), "storm_id")
     exposed = pairs.groupBy("storm_id").agg(F.count_distinct("asset_id").alias("storm_assets"))
     sizes = members.groupBy("storm_id").agg(F.count("*").alias("storm_warnings"), F.min("issued").alias("storm_start"))
     storms = sizes.join(exposed, "storm_id", "left").fillna({"storm_assets": 0})
@@ -56,9 +51,10 @@ def exposure_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = scope.exposure_pairs(placed, scope.warnings(sources).where(scope.IS_TORNADO), "x", "y")
     counts = pairs.groupBy(F.expr(cell).alias("node")).agg(F.count("*").alias("exposures"))
     cells = measure(counts, total=F.sum("exposures"))
-    threshold = -(-HOTSPOT_FACTOR * (cells.figures["total"] or 0) // max(cells.rows, 1))
-    hot = cells.frame.where(F.col("exposures") >= threshold)
+    mean = Fraction(cells.figures["total"] or 0, max(cells.rows, 1))
+    hot = cells.frame.where(F.col("exposures") >= math.ceil(HOTSPOT_FACTOR * mean))
 
+    # A cell links to itself, and to its neighbours in the north and in the next column.
     steps = F.explode(F.array(*(F.lit(step).cast("long") for step in (0, 1, column - 1, column, column + 1))))
     around = hot.select("node", steps.alias("step")).selectExpr("node AS src", "node + step AS dst")
     links = around.join(hot.selectExpr("node AS dst"), "dst", "semi")

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from galewire.operators.sizing import spread
 from galewire.operators.spatial_join import BOUNDARY_GRID, index_shapes, intersecting_pairs
 from galewire.plans import scope
 from galewire.sources.tables import Sources
@@ -84,7 +85,7 @@ def state_warning_counts(
     """Rank the states by the warning rows that touch them. One across a border counts on both sides."""
     sources = Sources(spark, data_dir)
     rows = scope.warning_rows(sources, year, types).selectExpr("warning_type AS phenom", "geometry")
-    states = index_shapes(scope.states(sources).drop("state_id"), BOUNDARY_GRID)
+    states = index_shapes(spread(scope.states(sources).drop("state_id")), BOUNDARY_GRID)
     matches = intersecting_pairs(rows, states, many_points=False)
     counts = matches.groupBy("state_name", "state_code", "phenom").agg(F.count("*").alias("warning_count"))
     return counts.orderBy(F.desc("warning_count"))

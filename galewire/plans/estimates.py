@@ -50,7 +50,9 @@ def approx_exposure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         exposure_by_state(Sources(spark, data_dir))
         .groupBy("state_code", "asset_class")
-        .agg(F.count("*").alias("total_assets"), *(quantiles[place].alias(name) for place, name in enumerate(QUANTILES)))
+        .agg(
+            F.count("*").alias("total_assets"), *(quantiles[place].alias(name) for place, name in enumerate(QUANTILES))
+        )
     )
 
 

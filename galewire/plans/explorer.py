@@ -53,7 +53,8 @@ def _features_of(files: DataFrame, name: str) -> DataFrame:
 def prepare_layers(files: DataFrame) -> DataFrame:
     """The drawable assets of every event folder, each with the warning of its folder."""
     first_warnings = _features_of(files, WARNING_FILE).where("feature_index = 0")
-    events = geojson.parse_features(first_warnings, {"warning_id": "string"}).select("folder", "warning_id")
+    by_folder = geojson.parse_features(first_warnings, {"warning_id": "string"}).groupBy("folder")
+    events = by_folder.agg(F.min_by("warning_id", "file_id").alias("warning_id"))
     drawn = with_details(with_map_layer(geojson.parse_features(_features_of(files, ASSET_FILE), ASSET_PROPERTIES)))
     return balanced_join(drawn, events, "folder", "left").select(
         "file_id",

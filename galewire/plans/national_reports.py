@@ -9,14 +9,7 @@ from galewire.functions.places import tile_x, tile_y
 from galewire.functions.ratios import percentage
 from galewire.functions.times import utc_month
 from galewire.operators.sizing import checkpoint, spread
-from galewire.operators.spatial_join import (
-    BOUNDARY_GRID,
-    HAS_SHAPE,
-    PARTNER,
-    index_shapes,
-    intersecting_pairs,
-    summarize_partners,
-)
+from galewire.operators.spatial_join import HAS_SHAPE, PARTNER, index_shapes, intersecting_pairs, summarize_partners
 from galewire.plans import scope
 from galewire.plans.scope import IS_TORNADO, count_where
 from galewire.sources.catalog import read_table, replace_table, working_table
@@ -24,6 +17,7 @@ from galewire.sources.tables import Sources
 
 TOP_ASSETS = 10
 HEATMAP_ZOOMS = (6, 9, 12)
+CUBE_AXES = ("issued_month", "asset_class", "warning_type")
 EVERYTHING = "ALL"
 
 
@@ -120,12 +114,44 @@ def warnings_without_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     warned = checkpoint(scope.warnings(sources).select("warning_id", "warning_type", "issued", "geometry"))
     with_assets = scope.exposure_pairs(scope.assets(sources), warned, "warning_id").select("warning_id").distinct()
     idle = warned.join(with_assets, "warning_id", "anti")
-    states = index_shapes(scope.states(sources).select("state_code", "geometry"), BOUNDARY_GRID)
     codes = F.array_join(F.sort_array(F.collect_set("state_code")), ",").alias("state_codes")
-    in_states = intersecting_pairs(idle, states, "warning_id", many_points=False)
+    in_states = scope.warnings_by_area(idle, scope.states(sources).select("state_code", "geometry"))
     return in_states.groupBy("warning_id", "warning_type", "issued").agg(codes)
 
 
+def _with_totals(rows: DataFrame, *axes: str) -> DataFrame:
+    """Repeat each row for every way of replacing some of these columns by ``ALL``."""
+    for axis in axes:
+        rows = rows.withColumn(axis, F.explode(F.array(axis, F.lit(EVERYTHING))))
+    return rows
+
+
+def _asset_figures(pairs: DataFrame) -> DataFrame:
+    """The cube's ``exposed_assets`` and ``emergency_assets``, still to be summed for the class ``ALL``."""
+    types, cell = [*scope.WARNING_TYPES, EVERYTHING], ["issued_month", "asset_class"]
+    # One column per type tells whether the asset had an emergency of it, and is null if it had no such pair.
+    flags = (F.expr(f"max(emergency) FILTER (WHERE '{name}' IN (warning_type, '{EVERYTHING}'))") for name in types)
+    monthly = pairs.groupBy("asset_id", *cell).agg(*(flag.alias(name) for flag, name in zip(flags, types)))
+    per_asset = (
+        _with_totals(monthly, "issued_month")
+        .groupBy("asset_id", *cell)
+        .agg(*(F.max(name).alias(name) for name in types))
+    )
+    counts = F.array(*(F.struct(F.lit(name), F.count(name), F.count_if(name)) for name in types))
+    per_class = per_asset.groupBy(*cell).agg(counts.alias("counts"))
+    figures = per_class.select(*cell, F.inline("counts").alias("warning_type", "exposed_assets", "emergency_assets"))
+    return _with_totals(figures.where("exposed_assets > 0"), "asset_class")
+
+
+def _warning_figures(pairs: DataFrame) -> DataFrame:
+    """The cube's ``exposures`` and ``distinct_warnings``."""
+    return (
+        _with_totals(pairs.groupBy("warning_id", *CUBE_AXES).count(), *CUBE_AXES)
+        .groupBy(*CUBE_AXES)
+        .agg(F.sum("count").alias("exposures"), F.count_distinct("warning_id").alias("distinct_warnings"))
+    )
+
+
 def dashboard_cube(sources: Sources) -> DataFrame:
     """Exact figures for every combination of month, class and type, with ``ALL`` for a column left out.
 
@@ -135,32 +161,10 @@ def dashboard_cube(sources: Sources) -> DataFrame:
     """
     month = F.coalesce(utc_month("issued"), F.lit("unknown"))
     warned = scope.warnings(sources).withColumns({"issued_month": month, "emergency": F.expr("is_emergency <=> true")})
-    axes = ["issued_month", "asset_class", "warning_type"]
-    pairs = scope.exposure_pairs(scope.assets(sources), warned, *axes, "warning_id", "emergency")
-
-    def with_totals(rows: DataFrame, *names: str) -> DataFrame:
-        for name in names:
-            rows = rows.withColumn(name, F.explode(F.array(name, F.lit(EVERYTHING))))
-        return rows
-
-    # Per asset, one column for each type tells whether it had an emergency, or is null if it had no such pair.
-    types = [*scope.WARNING_TYPES, EVERYTHING]
-    flags = (F.expr(f"max(if('{name}' IN (warning_type, '{EVERYTHING}'), emergency, NULL))").alias(name) for name in types)
-    monthly = pairs.groupBy("asset_id", *axes[:2]).agg(*flags)
-    per_asset = with_totals(monthly, "issued_month").groupBy("asset_id", *axes[:2]).agg(*(F.max(name).alias(name) for name in types))
-    counts = (
-        F.struct(F.lit(name).alias("warning_type"), F.count(name).alias("exposed_assets"), F.count_if(name).alias("emergency_assets"))
-        for name in types
-    )
-    per_class = per_asset.groupBy(*axes[:2]).agg(F.array(*counts).alias("counts")).select(*axes[:2], F.inline("counts"))
-
-    per_warning = with_totals(pairs.groupBy("warning_id", *axes).count(), *axes).groupBy(*axes)
-    by_warning = per_warning.agg(F.sum("count").alias("exposures"), F.count_distinct("warning_id").alias("distinct_warnings"))
-    # An asset has one class, so its figures simply add up over the classes.
-    by_asset = with_totals(per_class.where("exposed_assets > 0"), "asset_class")
+    pairs = scope.exposure_pairs(scope.assets(sources), warned, *CUBE_AXES, "warning_id", "emergency")
+    figures = _asset_figures(pairs).unionByName(_warning_figures(pairs), allowMissingColumns=True)
     names = ("exposures", "exposed_assets", "distinct_warnings", "emergency_assets")
-    figures = by_asset.unionByName(by_warning, allowMissingColumns=True)
-    return figures.groupBy(*axes).agg(*(F.sum(name).alias(name) for name in names))
+    return figures.groupBy(*CUBE_AXES).agg(*(F.sum(name).alias(name) for name in names))
 
 
 def exposure_dashboard_cube(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:

@@ -23,7 +23,7 @@ from galewire.sources.tables import Sources
 
 
 def line_ends(sources: Sources) -> DataFrame:
-    """Each ``line`` with each of its junctions: its name ``junction``, its ``x`` and ``y``, and the line's ``first``."""
+    """Each ``line`` with the name, ``x`` and ``y`` of each ``junction``, and with the name of its ``first`` one."""
     lines = once_per_key(scope.assets(sources, ["power_line"]).selectExpr("asset_id AS line", "geometry"), "line")
     paths = lines.withColumn("shape", decode("geometry")).selectExpr(
         "line",

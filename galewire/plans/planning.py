@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from galewire.functions.times import utc_date
@@ -12,6 +12,7 @@ from galewire.operators.sizing import checkpoint, measure
 from galewire.operators.spatial_join import index_shapes, intersecting_pairs
 from galewire.plans import scope
 from galewire.plans.scope import IS_THUNDERSTORM, IS_TORNADO, count_where
+from galewire.session import together
 from galewire.sources.tables import Sources
 
 SEGMENTS = 5
@@ -61,12 +62,18 @@ def monthly_history(sources: Sources, last_year: int) -> DataFrame:
     """Per state, class, ``year`` and ``month`` of issue: the ``exposures`` and the ``warnings`` behind them."""
     day = utc_date("issued")
     dated = scope.warnings(sources, year=None).withColumns({"year": F.year(day), "month": F.month(day)})
-    index = index_shapes(dated.where(F.col("year") <= last_year).select("warning_id", "year", "month", "geometry"))
-    placed = scope.assets(sources).select("asset_id", "asset_class", "asset_geometry", "geometry")
-    in_states = checkpoint(intersecting_pairs(placed, scope.state_index(sources), "asset_id"))
-    pairs = intersecting_pairs(in_states.withColumnRenamed("asset_geometry", "geometry"), index, ["asset_id", "state_code"])
-    return pairs.groupBy("state_code", "asset_class", "year", "month").agg(
-        F.count("*").alias("exposures"), F.count_distinct("warning_id").alias("warnings")
+    past = dated.where(F.col("year") <= last_year).select("warning_id", "year", "month", "geometry")
+    assets = scope.assets(sources).select("asset_id", "asset_class", "asset_geometry", "geometry")
+    index, in_states = together(
+        sources.spark,
+        lambda: index_shapes(past),
+        lambda: checkpoint(intersecting_pairs(assets, scope.state_index(sources), "asset_id")),
+    )
+    placed = in_states.withColumnRenamed("asset_geometry", "geometry")
+    return (
+        intersecting_pairs(placed, index, ["asset_id", "state_code"])
+        .groupBy("state_code", "asset_class", "year", "month")
+        .agg(F.count("*").alias("exposures"), F.count_distinct("warning_id").alias("warnings"))
     )
 
 
@@ -77,35 +84,35 @@ def forecast_next_year(history: DataFrame, last_year: int) -> DataFrame:
     do. The forecast is the latest year's national total, times the usual share of the state and
     class, times the usual share of the month. A state with few warnings borrows the nation's seasons.
     """
-    years = history.groupBy("year").agg(F.sum("exposures").alias("total"))
-    latest_total = years.agg(F.max_by("total", "year")).scalar()
-    weighted = history.withColumn("weight", F.col("exposures") * F.pow(F.lit(YEARLY_DECAY), last_year - F.col("year")))
-    months = [F.expr(f"sum(if(month = {month}, weight, 0))") for month in range(1, 13)]
-    series = weighted.groupBy("state_code", "asset_class").agg(
-        F.sum("weight").alias("weight"),
-        F.sum("warnings").alias("warnings"),
-        F.array(*months).alias("own"),
-        F.array(*(F.expr(f"sum(if((year, month) = ({last_year}, {month}), exposures, 0))") for month in range(1, 13))).alias("last"),
+    series = ["state_code", "asset_class"]
+    calendar = history.select(*series).distinct().withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
+    weight = F.sum(F.col("exposures") * F.pow(F.lit(YEARLY_DECAY), last_year - F.col("year")))
+    months = (
+        history.unionByName(calendar, allowMissingColumns=True)
+        .groupBy(*series, "month")
+        .agg(
+            weight.alias("weight"),
+            F.sum("warnings").alias("warnings"),
+            F.sum(F.when(F.col("year") == last_year, F.col("exposures"))).alias("last_year_exposures"),
+        )
+        .fillna(0)
     )
-    monthly = series.withColumns(
-        {"latest_total": latest_total, "nation": weighted.agg(F.array(*months)).scalar()}
-    ).withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
-
-    state = Window.partitionBy("state_code")
-    national_weight = F.aggregate("nation", F.lit(0.0), lambda total, weight: total + weight)
-    own_season = F.try_divide(
-        F.sum(F.element_at("own", F.col("month"))).over(Window.partitionBy("state_code", "month")),
-        F.sum(F.element_at("own", F.col("month"))).over(state),
-    )
-    trust = F.max("warnings").over(state) / (F.max("warnings").over(state) + SEASON_PRIOR_WARNINGS)
-    season = trust * own_season + (1 - trust) * F.try_divide(F.element_at("nation", F.col("month")), national_weight)
-    forecast = F.col("latest_total") * F.try_divide("weight", national_weight) * season
-    return monthly.select(
-        "state_code",
-        "asset_class",
+    years = history.groupBy("year").agg(F.sum("exposures").alias("total"))
+    national = {"all_weight": history.agg(weight).scalar(), "level": years.agg(F.max_by("total", "year")).scalar()}
+
+    def total(column: str, *within: str) -> Column:
+        return F.sum(column).over(Window.partitionBy(*within))
+
+    own_season = F.try_divide(total("weight", "state_code", "month"), total("weight", "state_code"))
+    national_season = F.try_divide(total("weight", "month"), "all_weight")
+    trust = total("warnings", *series) / (total("warnings", *series) + SEASON_PRIOR_WARNINGS)
+    yearly = F.col("level") * F.try_divide(total("weight", *series), "all_weight")
+    forecast = yearly * (trust * own_season + (1 - trust) * national_season)
+    return months.withColumns(national).select(
+        *series,
         F.format_string(f"{last_year + 1}-%02d", "month").alias("forecast_month"),
         F.coalesce(forecast, F.lit(0.0)).alias("forecast_exposures"),
-        F.element_at("last", F.col("month")).alias("last_year_exposures"),
+        "last_year_exposures",
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from galewire.functions.geometry import describe, is_shapeless, sql_type_name
 from galewire.functions.pieces import BOUNDS
 from galewire.functions.times import utc_date
-from galewire.operators.sizing import checkpoint
+from galewire.operators.sizing import checkpoint, spread
 from galewire.operators.skew import balanced_join
 from galewire.plans import scope
 from galewire.session import working_folder
@@ -52,7 +52,9 @@ def source_ingest(spark: SparkSession, data_dir: str, folder: str | None = None)
     """Ingest the three spatial sources, and report on the geometry of every row."""
     sources, folder = Sources(spark, data_dir), folder or working_folder(spark, "ingest")
     reports = (
-        ingest_source(sources, table, folder).selectExpr(f"'{table}' AS source_table", f"{key} AS record_id", *_FINDINGS)
+        ingest_source(sources, table, folder).selectExpr(
+            f"'{table}' AS source_table", f"{key} AS record_id", *_FINDINGS
+        )
         for table, key in RECORD_IDS.items()
     )
     return reduce(DataFrame.union, reports)
@@ -84,7 +86,8 @@ def product_dedup_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     shapes = checkpoint(rows.groupBy("warning_id", "geometry").agg(F.max("updated_at").alias("updated_at")))
     products = scope.latest(shapes, F.count("geometry").alias("polygons")).where("polygons > 1")
     products = checkpoint(products.selectExpr("warning_id", "polygons", "geometry AS latest_geometry"))
-    versions = balanced_join(shapes, products, "warning_id").withColumn("is_latest", F.expr("geometry <=> latest_geometry"))
+    is_latest = F.expr("geometry <=> latest_geometry")
+    versions = spread(balanced_join(shapes, products, "warning_id").withColumn("is_latest", is_latest))
     pairs = scope.exposure_pairs(scope.assets(sources), versions, "warning_id", "is_latest")
     counts = (
         pairs.groupBy("warning_id", "asset_id")

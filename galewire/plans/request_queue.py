@@ -1,71 +1,83 @@
-"""Serve a whole queue of exposure requests with one pass over the sources."""
+"""Serve a whole queue of exposure requests with one join for all of them.
+
+Assets of one class that touch the same states are alike to every request. So each distinct warning
+shape is joined once, its pairs are counted per such *kind* of asset, and a request only adds up the
+counts of its own shapes and kinds.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from galewire.operators.sizing import checkpoint, measure
+from galewire.operators.sizing import Measured, checkpoint, measure, spread
 from galewire.operators.skew import balanced_join
-from galewire.operators.spatial_join import intersecting_pairs
+from galewire.operators.spatial_join import ShapeIndex, intersecting_pairs
 from galewire.plans import scope
 from galewire.plans.requests import validate_requests
-from galewire.session import working_folder
+from galewire.session import together, working_folder
 from galewire.sources.tables import Sources
 
-_FIGURES = ("regional_warnings", "regional_assets", "exposures")
-
 
-def _each(requests: DataFrame, **lists: str) -> DataFrame:
+def _combinations(requests: DataFrame, **lists: str) -> Measured:
     """One row per request and combination of distinct list items, each item under the keyword's name."""
     for item, items in lists.items():
         requests = requests.withColumn(item, F.explode(F.array_distinct(items)))
-    return requests.select("request_id", "vtec_year", *lists)
+    return measure(requests.select("request_id", F.col("analysis_year").alias("vtec_year"), *lists))
 
 
-def summarize_requests(sources: Sources, requests: DataFrame, rejects: str) -> DataFrame:
-    """What the batch job would report for each valid request. The others are listed in ``rejects``.
+def _wanted_by_any(rows: DataFrame, wanted: Measured, *columns: str) -> DataFrame:
+    return balanced_join(rows, wanted.viewed_as(wanted.frame.select(*columns).distinct()), columns, "semi")
 
-    Assets of one class that touch the same states are alike to every request. So each distinct
-    warning shape is joined once, its pairs are counted per such *kind* of asset, and a request only
-    adds up the counts of its own shapes and kinds.
-    """
-    checked = checkpoint(validate_requests(requests, scope.states(sources)))
-    checked.where("status != 'ok'").selectExpr("request_id", "status AS reason", "bad_codes").write.parquet(
-        rejects, "overwrite"
-    )
-    valid = checked.where("status = 'ok'").withColumnRenamed("analysis_year", "vtec_year")
-    boundaries = scope.state_index(sources)
 
-    wanted_warnings = measure(_each(valid, state_code="regions", warning_type="warning_types"))
+def _warning_shapes(sources: Sources, requests: DataFrame, boundaries: ShapeIndex) -> DataFrame:
+    """One row per request and warning that it keeps, with the ``geometry`` and its digest, ``shape``."""
+    wanted = _combinations(requests, state_code="regions", warning_type="warning_types")
     archive = scope.as_warnings(sources["weather_warnings"]).where("sig = 'W'")
-    wanted_kinds = wanted_warnings.frame.select("vtec_year", "warning_type").distinct()
-    rows = balanced_join(archive, wanted_warnings.viewed_as(wanted_kinds), wanted_kinds.columns, "semi")
-    placed = scope.with_state_codes(rows, boundaries)
-    kept = balanced_join(placed, wanted_warnings, ["vtec_year", "state_code", "warning_type"])
+    placed = scope.with_state_codes(_wanted_by_any(archive, wanted, "vtec_year", "warning_type"), boundaries)
+    kept = balanced_join(placed, wanted, ["vtec_year", "state_code", "warning_type"])
     chosen = scope.latest(kept.select("request_id", *archive.columns), within=["request_id"])
-    chosen = checkpoint(chosen.select("request_id", F.unhex(F.sha2("geometry", 256)).alias("shape"), "geometry"))
+    return checkpoint(chosen.select("request_id", F.unhex(F.sha2("geometry", 256)).alias("shape"), "geometry"))
+
 
-    wanted_assets = measure(_each(valid, state_code="regions", asset_class="asset_classes"))
+def _asset_kinds(sources: Sources, requests: DataFrame, boundaries: ShapeIndex) -> tuple[DataFrame, Measured]:
+    """The assets with their ``kind``, and each request's kinds with their number of ``regional_assets``."""
+    wanted = _combinations(requests, state_code="regions", asset_class="asset_classes")
     power = scope.assets(sources, None).select("asset_id", "asset_class", "asset_geometry", "geometry")
-    wanted_classes = wanted_assets.viewed_as(wanted_assets.frame.select("asset_class").distinct())
-    candidates = balanced_join(power, wanted_classes, "asset_class", "semi")
-    in_states = intersecting_pairs(candidates, boundaries, "asset_id")
-    regional = in_states.groupBy("asset_id", "asset_class", F.col("asset_geometry").alias("geometry")).agg(
-        F.sort_array(F.collect_set("state_code")).alias("states")
+    placed = (
+        intersecting_pairs(_wanted_by_any(power, wanted, "asset_class"), boundaries, "asset_id")
+        .groupBy("asset_id", "asset_class", F.col("asset_geometry").alias("geometry"))
+        .agg(F.sort_array(F.collect_set("state_code")).alias("states"))
     )
-    regional = checkpoint(regional.withColumn("kind", F.to_json(F.array_prepend("states", F.col("asset_class")))))
-    kinds = regional.groupBy("kind", "asset_class", "states").agg(F.count("*").alias("regional_assets"))
-    owned = balanced_join(kinds.withColumn("state_code", F.explode("states")), wanted_assets, ["state_code", "asset_class"])
-    owned = measure(owned.select("request_id", "kind", "regional_assets").distinct())
+    assets = checkpoint(placed.withColumn("kind", F.to_json(F.array_prepend("states", F.col("asset_class")))))
+    kinds = assets.groupBy("kind", "asset_class", "states").agg(F.count("*").alias("regional_assets"))
+    owned = balanced_join(kinds.withColumn("state_code", F.explode("states")), wanted, ["state_code", "asset_class"])
+    return assets, measure(owned.select("request_id", "kind", "regional_assets").distinct())
 
-    pairs = scope.exposure_pairs(regional, chosen.select("shape", "geometry").distinct(), "shape", "kind")
+
+def summarize_requests(sources: Sources, requests: DataFrame, rejects: str) -> DataFrame:
+    """What the batch job would report for each valid request. The others are listed in the folder ``rejects``."""
+    checked = checkpoint(validate_requests(requests, scope.states(sources)))
+    invalid = checked.where("status != 'ok'").selectExpr("request_id", "status AS reason", "bad_codes")
+    invalid.write.parquet(rejects, "overwrite")
+
+    valid, boundaries = checked.where("status = 'ok'"), scope.state_index(sources)
+    shapes, (assets, kinds) = together(
+        sources.spark,
+        lambda: _warning_shapes(sources, valid, boundaries),
+        lambda: _asset_kinds(sources, valid, boundaries),
+    )
+    distinct_shapes = spread(shapes.drop("request_id"), "shape").distinct()
+    pairs = scope.exposure_pairs(assets, distinct_shapes, "shape", "kind")
     counts = pairs.groupBy("shape", "kind").agg(F.count("*").alias("exposures"))
-    exposures = balanced_join(balanced_join(counts, chosen.drop("geometry"), "shape"), owned, ["request_id", "kind"], "semi")
+    of_own_shapes = balanced_join(counts, shapes.drop("geometry"), "shape")
+    exposures = balanced_join(of_own_shapes, kinds, ["request_id", "kind"], "semi")
+
     figures = valid.select("request_id", F.size("regions").alias("regions"))
-    for part in (chosen.selectExpr("request_id", "1 AS regional_warnings"), owned.frame, exposures):
+    for part in (shapes.selectExpr("request_id", "1 AS regional_warnings"), kinds.frame, exposures):
         figures = figures.unionByName(part, allowMissingColumns=True)
-    totals = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _FIGURES)
+    names = ("regional_warnings", "regional_assets", "exposures")
+    totals = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in names)
     return figures.groupBy("request_id").agg(F.max("regions").alias("regions"), *totals)
 
 

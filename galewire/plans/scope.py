@@ -20,6 +20,7 @@ from galewire.operators.spatial_join import (
 from galewire.operators.versions import greatest_per_key
 from galewire.session import together
 from galewire.sources.tables import COLUMNS, Sources, as_schema
+from galewire.sources.tiled import TiledTable
 
 # What a run covers unless it is told otherwise.
 YEAR = 2026
@@ -156,6 +157,11 @@ def state_index(sources: Sources, codes: Sequence[str] | None = None) -> ShapeIn
     return index_shapes(spread(coded) if codes is None else coded, BOUNDARY_GRID)
 
 
+def warnings_by_area(warned: DataFrame, areas: DataFrame) -> DataFrame:
+    """Each product, given once, with every administrative area that it touches, and the attributes of both."""
+    return intersecting_pairs(warned, index_shapes(spread(areas), BOUNDARY_GRID), "warning_id", many_points=False)
+
+
 def with_state_codes(warned: DataFrame, boundaries: ShapeIndex) -> DataFrame:
     """Each distinct warning row once for every ``state_code`` that it touches."""
     rows = warned.withColumn("outline", F.col("geometry"))
@@ -171,8 +177,12 @@ def open_run(
     classes: Sequence[str] = ASSET_CLASSES,
 ) -> tuple[ShapeIndex, DataFrame, DataFrame]:
     """What a run over some states starts from: their boundaries, all its warning rows and all its asset rows."""
-    steps = lambda: state_index(sources, codes), lambda: warning_rows(sources, year, types), lambda: assets(sources, classes)
-    return tuple(together(sources.spark, *steps))
+    return together(
+        sources.spark,
+        lambda: state_index(sources, codes),
+        lambda: warning_rows(sources, year, types),
+        lambda: assets(sources, classes),
+    )
 
 
 def carrying(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -180,10 +190,16 @@ def carrying(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.select(*(name for name in rows.columns if name in columns), "geometry")
 
 
-def exposure_pairs(exposed: DataFrame, warned: DataFrame, *columns: str) -> DataFrame:
-    """One row per asset id and warning row that intersect: ``asset_id`` and the named columns of either."""
+def exposure_pairs(exposed: DataFrame | TiledTable, warned: DataFrame, *columns: str) -> DataFrame:
+    """One row per asset id and warning row that intersect: ``asset_id`` and the named columns of either.
+
+    Of a tiled table of assets, only the tiles under these warnings are read.
+    """
     index = index_shapes(carrying(warned, columns))
-    return intersecting_pairs(carrying(exposed, ["asset_id", *columns]), index, "asset_id")
+    candidates = exposed.near(index) if isinstance(exposed, TiledTable) else exposed
+    if unknown := set(columns) - {*candidates.columns, *warned.columns}:
+        raise ValueError(f"Neither the assets nor the warnings have the columns {sorted(unknown)}.")
+    return intersecting_pairs(carrying(candidates, ["asset_id", *columns]), index, "asset_id")
 
 
 def national_pairs(sources: Sources, *columns: str) -> DataFrame:

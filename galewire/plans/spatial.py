@@ -9,9 +9,9 @@ from galewire.functions.geometry import describe, register_sql_functions
 from galewire.operators import overlay
 from galewire.operators.contacts import touching_pairs
 from galewire.operators.nearest import nearest_outside
-from galewire.operators.sizing import checkpoint, spread
+from galewire.operators.sizing import checkpoint
 from galewire.operators.skew import balanced_join
-from galewire.operators.spatial_join import BOUNDARY_GRID, index_shapes, intersecting_pairs, once_per_key, spatial_join
+from galewire.operators.spatial_join import index_shapes, once_per_key, spatial_join
 from galewire.plans import scope
 from galewire.sources.tables import Sources
 
@@ -83,7 +83,7 @@ def warning_state_area_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = Sources(spark, data_dir)
     warned = checkpoint(scope.warnings(sources).select("warning_id", "geometry"))
     states = scope.states(sources).drop("state_name")
-    pairs = checkpoint(intersecting_pairs(warned, index_shapes(spread(states), BOUNDARY_GRID), "warning_id", many_points=False))
+    pairs = checkpoint(scope.warnings_by_area(warned, states))
     return overlay.area_shares(pairs, warned, states.drop("state_code")).select(
         *pairs.columns,
         F.count("*").over(Window.partitionBy("warning_id")).cast("int").alias("states_touched"),
@@ -96,7 +96,7 @@ def county_warned_area_share(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = Sources(spark, data_dir)
     counties = scope.counties(sources)
     warned = scope.warnings(sources).selectExpr("warning_id", "warning_type", "geometry AS cover", "geometry")
-    pairs = checkpoint(intersecting_pairs(warned, index_shapes(spread(counties), BOUNDARY_GRID), "warning_id", many_points=False))
+    pairs = checkpoint(scope.warnings_by_area(warned, counties))
     outlines = counties.drop("state_code")
     covers = pairs.selectExpr("county_id", "warning_type", "cover AS geometry")
     counts = pairs.groupBy("county_id", "state_code", "warning_type").agg(F.count("*").alias("warning_count"))

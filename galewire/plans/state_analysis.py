@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from galewire.functions.geometry import describe, sql_type_name
 from galewire.functions.ratios import percentage, to_one_decimal
-from galewire.operators.sizing import checkpoint
+from galewire.operators.sizing import checkpoint, measure
 from galewire.operators.spatial_join import ShapeIndex, index_shapes, intersecting_pairs, touching
 from galewire.plans import scope
 from galewire.plans.exposure_job import PAIR_COLUMNS, exposure_rows
@@ -62,7 +62,9 @@ class StateAnalysis:
         stored = checkpoint(self.assets().withColumn("asset_row", F.monotonically_increasing_id()))
         return stored.withColumn("asset_geometry", F.col("geometry"))
 
-    def _both_sides(self, choose: Callable[[DataFrame], DataFrame], columns: Sequence[str]) -> list:
+    def _both_sides(
+        self, choose: Callable[[DataFrame], DataFrame], columns: Sequence[str]
+    ) -> tuple[DataFrame, ShapeIndex]:
         """The stored assets, and an index of the chosen warnings with the named columns."""
         return together(
             self.spark,
@@ -83,11 +85,9 @@ class StateAnalysis:
         return read_table(self.spark, table)
 
     def warning_type_counts(self) -> DataFrame:
-        types = F.array(*map(F.lit, dict.fromkeys(self.warning_types)))
-        counts = self.warnings().groupBy("warning_type").count().withColumn("phenom", F.explode(types))
-        own = F.sum(F.expr("if(phenom = warning_type, count, NULL)")).alias("warning_count")
-        totals = counts.groupBy("phenom").agg(own, F.sum("count").alias("total_warnings"))
-        return totals.where("warning_count IS NOT NULL")
+        by_type = self.warnings().groupBy(F.col("warning_type").alias("phenom"))
+        counts = measure(by_type.agg(F.count("*").alias("warning_count")), total=F.sum("warning_count"))
+        return counts.frame.withColumn("total_warnings", F.lit(counts.figures["total"]).cast("long"))
 
     def asset_profile(self) -> DataFrame:
         typed = self.assets().select("asset_class", sql_type_name(describe("geometry")).alias("geometry_type"))
@@ -121,7 +121,8 @@ class StateAnalysis:
         return tagged.agg(F.count("*").alias("warning_count")).orderBy(F.desc("warning_count"))
 
     def thunderstorm_profile(self) -> DataFrame:
-        ranges = (f"{kind}({tag}) AS {kind}_{tag}" for tag in ("wind_tag", "hail_tag") for kind in ("min", "max", "avg"))
+        tags = ("wind_tag", "hail_tag")
+        ranges = (f"{kind}({tag}) AS {kind}_{tag}" for tag in tags for kind in ("min", "max", "avg"))
         return self._products_with_assets(IS_THUNDERSTORM).selectExpr("count(*) AS warnings", *ranges)
 
     def exposure_frequency(self) -> DataFrame:
@@ -157,8 +158,9 @@ class StateAnalysis:
         return _latest_observed(self._warnings)
 
     def observed_tornado_assets(self) -> DataFrame:
-        columns = ["asset_id", "asset_class", "asset_name", "asset_geometry", "warning_id", "damage_tag", "is_emergency"]
-        return self.pairs(*columns, choose=_latest_observed).withColumnRenamed("asset_geometry", "geometry")
+        asset = ["asset_id", "asset_class", "asset_name", "asset_geometry"]
+        pairs = self.pairs(*asset, "warning_id", "damage_tag", "is_emergency", choose=_latest_observed)
+        return pairs.withColumnRenamed("asset_geometry", "geometry")
 
     def assets_under_tornadoes(self) -> DataFrame:
         """The assets under any observed tornado, once each."""

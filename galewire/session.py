@@ -62,8 +62,8 @@ def working_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/galewire/{unique_name(purpose)}"
 
 
-def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+def together(spark: SparkSession, *steps: Callable[[], object]) -> tuple:
     """Run independent steps side by side, so that one's Spark jobs fill the gaps of another's."""
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [step.result() for step in running]
+        return tuple(step.result() for step in running)

@@ -54,7 +54,9 @@ def parse_features(rows: DataFrame, properties: Mapping[str, str]) -> DataFrame:
     parsed = rows.select("*", F.explode(F.array(F.from_json("feature", layout, _STRICT))).alias("_feature"))
     kind, text = F.col("_feature.geometry.type"), F.col("_feature.geometry.coordinates")
     geometry = encode(kind, _coordinates(kind, text))
-    return parsed.select(*rows.columns, "_feature.properties.*", kind.alias("geometry_type"), geometry.alias("geometry"))
+    return parsed.select(
+        *rows.columns, "_feature.properties.*", kind.alias("geometry_type"), geometry.alias("geometry")
+    )
 
 
 def _coordinates(kind: Column, text: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from galewire.functions.pieces import Grid, cell_lister
+from galewire.operators.spatial_join import ShapeIndex
 from galewire.sources.files import Location
 
 # Cells of two degrees. There are 65,536 of them, which bounds the list that a reader asks for.
@@ -18,17 +19,13 @@ class TiledTable:
     def __init__(self, rows: DataFrame, path: str):
         """Write the copy, unless an earlier run has already finished it."""
         spark = rows.sparkSession
-        tiled = self._with_tile(rows)
+        tiled = rows.withColumn("_tile", F.explode(cell_lister(TILES)("geometry")))
         if not Location(spark, path).matches("_SUCCESS"):
             # Rebalancing splits a crowded tile over several tasks.
             tiled.hint("rebalance", "_tile").sortWithinPartitions("_tile").write.parquet(path, "overwrite")
         self._stored = spark.read.schema(tiled.schema).parquet(path)
 
-    @staticmethod
-    def _with_tile(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_tile", F.explode(cell_lister(TILES)("geometry")))
-
-    def near(self, shapes: DataFrame) -> DataFrame:
-        """Every row that intersects one of the shapes, and others close by; some more than once."""
-        tiles = [tile for (tile,) in self._with_tile(shapes).select("_tile").distinct().collect()]
-        return self._stored.where(f"_tile IN ({', '.join(map(str, tiles)) or 'NULL'})").drop("_tile")
+    def near(self, index: ShapeIndex) -> DataFrame:
+        """Every row that intersects one of the indexed shapes, and others close by; some more than once."""
+        tiles = index.pieces.frame.selectExpr(index.grid.enclosing_sql("_cell", TILES)).distinct().collect()
+        return self._stored.where(f"_tile IN ({', '.join(str(tile) for (tile,) in tiles) or 'NULL'})").drop("_tile")

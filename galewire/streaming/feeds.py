@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from galewire.operators.sizing import is_small
 from galewire.sources.files import Location
 from galewire.sources.tables import COLUMNS, Sources, as_schema
 
 REPLAY_BATCHES = 3
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def read_feed(spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -33,6 +35,18 @@ def _with_batch(rows: DataFrame, batches: int) -> DataFrame:
     return placed.withColumn("batch", batch).drop("place")
 
 
+def _sized_for(spark: SparkSession, archives: list[DataFrame]) -> SparkSession:
+    """A session for the replay. State is never coalesced, so a small archive gets one partition per core."""
+    cores = spark.sparkContext.defaultParallelism
+    if int(spark.conf.get(_PARTITIONS)) <= cores or not all(map(is_small, archives)):
+        return spark
+    session = spark.newSession()
+    for name, value in {**spark.conf.getAll, _PARTITIONS: cores}.items():
+        if session.conf.isModifiable(name) or name.startswith("spark.galewire."):
+            session.conf.set(name, value)
+    return session
+
+
 def replay(
     sources: Sources,
     tables: Sequence[str],
@@ -44,7 +58,8 @@ def replay(
 
     ``job`` takes one stream per table. The feeds are left in ``folder``, where live files can follow.
     """
-    spark, root = sources.spark, Location(sources.spark, folder)
+    spark = _sized_for(sources.spark, [sources[table] for table in tables])
+    root = Location(spark, folder)
     with root.staging() as staging:
         for table in tables:
             _with_batch(sources[table], batches).write.parquet(f"{staging.path}/{table}", partitionBy="batch")

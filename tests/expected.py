@@ -145,14 +145,19 @@ def outline(row: Row) -> tuple:
 
 
 def warning_properties(w: Row) -> dict:
-    times = {name: moment and f"{moment:%Y-%m-%d %H:%M:%S}" for name, moment in (("issued", w.issued), ("expired", w.expired))}
+    times = {
+        name: moment and f"{moment:%Y-%m-%d %H:%M:%S}"
+        for name, moment in (("issued", w.issued), ("expired", w.expired))
+    }
     tags = {"tornado_tag": w.tornadotag, "damage_tag": w.damagetag, "is_emergency": w.is_emergency}
     return {"warning_id": w.product_id, **times, **tags}
 
 
 def feature(row: Row) -> dict:
     is_asset = hasattr(row, "id")
-    properties = {"asset_id": row.id, "asset_class": row.kind, "asset_name": row.name} if is_asset else warning_properties(row)
+    properties = (
+        {"asset_id": row.id, "asset_class": row.kind, "asset_name": row.name} if is_asset else warning_properties(row)
+    )
     geometry = {"type": row.shape.kind, "coordinates": row.shape.coordinates} if row.shape.vertices else None
     return {"type": "Feature", "geometry": geometry, "properties": properties}
 
@@ -165,7 +170,12 @@ class Expected:
     def __init__(self, data_dir: str):
         def load(table: str) -> list[Row]:
             return [
-                Row(**row, kind=row.get("class"), name=(row.get("names") or {}).get("primary"), shape=shapes.parse(row.get("geometry")))
+                Row(
+                    **row,
+                    kind=row.get("class"),
+                    name=(row.get("names") or {}).get("primary"),
+                    shape=shapes.parse(row.get("geometry")),
+                )
                 for row in pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
             ]
 
@@ -182,7 +192,9 @@ class Expected:
         return [w for w in self.archive if w.sig == sig and w.phenom in types and (year is None or w.vtec_year == year)]
 
     def areas(self, subtype: str = "region", level: int = 1) -> list[Row]:
-        return [d for d in self.divisions if (d.country, d.subtype, d.admin_level, d.kind) == ("US", subtype, level, "land")]
+        return [
+            d for d in self.divisions if (d.country, d.subtype, d.admin_level, d.kind) == ("US", subtype, level, "land")
+        ]
 
     def within(self, codes: list[str], rows: list[Row]) -> list[Row]:
         return touching(rows, [state for state in self.areas() if state.region in codes])
@@ -217,7 +229,9 @@ class Expected:
 
     def national_exposure_job(self):
         codes = {state.region for state in self.areas()} - {None}
-        return [(code, a.id, a.kind, w.product_id, w.phenom, w.issued) for code in codes for a, w in self.run([code])[2]]
+        return [
+            (code, a.id, a.kind, w.product_id, w.phenom, w.issued) for code in codes for a, w in self.run([code])[2]
+        ]
 
     def _checked_requests(self):
         def items(text: str | None, default: Iterable[str]) -> list[str]:
@@ -232,10 +246,17 @@ class Expected:
             named = r.output_table is None or [bool(part) for part in r.output_table.split(".")] == [True] * 3
             passed = {"no_regions": codes, "no_warning_types": types, "no_asset_classes": classes, "bad_year": year}
             passed |= {"bad_regions": not bad, "bad_table": named, "ok": False}
-            yield r.request_id, next(status for status in passed if not passed[status]), bad, (codes, year, types, classes)
+            yield (
+                r.request_id,
+                next(status for status in passed if not passed[status]),
+                bad,
+                (codes, year, types, classes),
+            )
 
     def run_request_validation(self):
-        return [(key, status, ",".join(run[0]), run[1], ",".join(bad)) for key, status, bad, run in self._checked_requests()]
+        return [
+            (key, status, ",".join(run[0]), run[1], ",".join(bad)) for key, status, bad, run in self._checked_requests()
+        ]
 
     def run_request_summaries(self):
         valid = ((key, run) for key, status, _, run in self._checked_requests() if status == "ok")
@@ -373,7 +394,12 @@ class Expected:
                 continue
             for index, item in enumerate(features if isinstance(features, list) else []):
                 geometry = item.get("geometry") or {}
-                yield file, index, item.get("properties") or {}, shapes.Shape(geometry.get("type"), geometry.get("coordinates", []))
+                yield (
+                    file,
+                    index,
+                    item.get("properties") or {},
+                    shapes.Shape(geometry.get("type"), geometry.get("coordinates", [])),
+                )
 
     def geojson_read(self):
         def instant(text: str | None) -> datetime | None:
@@ -389,7 +415,9 @@ class Expected:
             yield file.file_id, index, shape.kind, len(shape.vertices), *shape.bounds, *names, *times, *tags
 
     def explorer_layers(self):
-        events = {file.file_path: found.get("warning_id") for file, index, found, _ in self._file_features() if index == 0}
+        events = {
+            file.file_path: found.get("warning_id") for file, index, found, _ in self._file_features() if index == 0
+        }
         drawn = {"Polygon": "substation-fill", "Point": "substation-points"}
         for file, index, found, shape in self._file_features():
             folder, _, name = file.file_path.rpartition("/")
@@ -414,7 +442,9 @@ class Expected:
             yield w.product_id, len(under), sum(len(a.shape.vertices) for a in under), document
 
     def geoparquet_asset_layers(self):
-        return [(a.id, a.kind, a.name, len(ws), *outline(a), *a.shape.bounds) for a, ws in self.exposure if a.shape.vertices]
+        return [
+            (a.id, a.kind, a.name, len(ws), *outline(a), *a.shape.bounds) for a, ws in self.exposure if a.shape.vertices
+        ]
 
     # Geometry
 
@@ -485,7 +515,9 @@ class Expected:
         ends = [utc(2026, 4, 1), utc(2026, 7, 1), utc(2026, 10, 1), utc(2027, 1, 1)]
         snapshots = [{}, *map(self.known_at, ends)]
         for (number, end), kind in product(enumerate(ends), CLASSES):
-            old, new = ({key for key, (a, _) in held.items() if a.kind == kind} for held in snapshots[number : number + 2])
+            old, new = (
+                {key for key, (a, _) in held.items() if a.kind == kind} for held in snapshots[number : number + 2]
+            )
             yield end, kind, len(new), len(new - old), len(old - new)
 
     def exposure_merge_warning_updates(self):
@@ -502,12 +534,17 @@ class Expected:
         return [row for row in final if vars(row).get("change_type") != "removed"]
 
     def infrastructure_upsert(self):
-        return [(r.id, r.subtype, r.kind, r.name, r.operator_id, r.geometry, vars(r).get("change_id")) for r in self.changed_features]
+        return [
+            (r.id, r.subtype, r.kind, r.name, r.operator_id, r.geometry, vars(r).get("change_id"))
+            for r in self.changed_features
+        ]
 
     def exposure_refresh_asset_changes(self):
         sides = self.pairs, pairs(power(self.changed_features), self.warnings)
         old, new = ({(a.id, w.product_id): (a.kind, w.phenom) for a, w in found} for found in sides)
-        return [(*key, "lost" if key in old else "gained", *(old.get(key) or new[key])) for key in old.keys() ^ new.keys()]
+        return [
+            (*key, "lost" if key in old else "gained", *(old.get(key) or new[key])) for key in old.keys() ^ new.keys()
+        ]
 
     # Source quality
 
@@ -537,7 +574,9 @@ class Expected:
     def product_dedup_loss(self):
         for key, found in grouped(partners(self.warning_rows(), self.assets), lambda item: item[0].product_id).items():
             (last,), polygons = latest(w for w, _ in found), len({w.geometry for w, _ in found} - {None})
-            reached = len({a.id for _, under in found for a in under}), next(len(under) for w, under in found if w is last)
+            reached = (
+                len({a.id for _, under in found for a in under}), next(len(under) for w, under in found if w is last)
+            )
             if polygons > 1:
                 yield key, polygons, *reached, reached[0] - reached[1]
 
@@ -558,7 +597,9 @@ class Expected:
     def top_exposed_assets_per_state(self):
         for key, members in self.by_state_and_class().items():
             ranked = sorted((-len(ws), -tornadoes_in(ws), a.id) for a, ws in members if ws)[:10]
-            yield from ((*key, rank, name, -total, -tornadoes) for rank, (total, tornadoes, name) in enumerate(ranked, 1))
+            yield from (
+                (*key, rank, name, -total, -tornadoes) for rank, (total, tornadoes, name) in enumerate(ranked, 1)
+            )
 
     def county_exposure_rollup(self):
         areas = defaultdict(list)
@@ -567,7 +608,13 @@ class Expected:
                 areas[area].append(ws)
         for area, found in areas.items():
             if area[1] is not None:
-                yield *area, len(found), sum(map(bool, found)), sum(tornadoes_in(ws) > 0 for ws in found), sum(map(len, found))
+                yield (
+                    *area,
+                    len(found),
+                    sum(map(bool, found)),
+                    sum(tornadoes_in(ws) > 0 for ws in found),
+                    sum(map(len, found)),
+                )
 
     def unexposed_assets(self):
         spared = (a for a, ws in self.exposure if not ws)
@@ -582,7 +629,9 @@ class Expected:
     def exposure_dashboard_cube(self):
         cells = defaultdict(list)
         for a, w in self.pairs:
-            for cell in product((f"{w.issued:%Y-%m}" if w.issued else "unknown", "ALL"), (a.kind, "ALL"), (w.phenom, "ALL")):
+            for cell in product(
+                (f"{w.issued:%Y-%m}" if w.issued else "unknown", "ALL"), (a.kind, "ALL"), (w.phenom, "ALL")
+            ):
                 cells[cell].append((a, w))
         return [(*cell, *pair_figures(ps), len({a.id for a, w in ps if w.is_emergency})) for cell, ps in cells.items()]
 
@@ -593,7 +642,9 @@ class Expected:
                 if -180 <= x < 180 and -85 <= y <= 85:
                     row = 2**zoom * (1 - math.asinh(math.tan(math.radians(y))) / math.pi) / 2
                     tiles[zoom, math.floor(2**zoom * (x + 180) / 360), math.floor(row)].append(ws)
-        return [(*tile, len(f), sum(map(bool, f)), sum(map(len, f)), sum(map(tornadoes_in, f))) for tile, f in tiles.items()]
+        return [
+            (*tile, len(f), sum(map(bool, f)), sum(map(len, f)), sum(map(tornadoes_in, f))) for tile, f in tiles.items()
+        ]
 
     # Time
 
@@ -623,7 +674,11 @@ class Expected:
     def warning_escalations(self):
         for a, ws in self.exposure:
             for w in (w for w in ws if w.phenom == "TO"):
-                earlier = [(s.issued, s.product_id) for s in ws if s.phenom == "SV" and in_force(s, w.issued) and s.issued < w.issued]
+                earlier = [
+                    (s.issued, s.product_id)
+                    for s in ws
+                    if s.phenom == "SV" and in_force(s, w.issued) and s.issued < w.issued
+                ]
                 if earlier:
                     yield a.id, w.product_id, min(earlier)[1], minutes(min(earlier)[0], w.issued)
 
@@ -641,7 +696,13 @@ class Expected:
     def asset_priority_ranking(self):
         for operator, members in grouped(self.exposure, lambda item: item[0].operator_id).items():
             rows = [
-                (a.id, any(w.is_emergency for w in ws), any(map(observed, ws)), getattr(self._rating(a, bool), "tier", None), len(ws))
+                (
+                    a.id,
+                    any(w.is_emergency for w in ws),
+                    any(map(observed, ws)),
+                    getattr(self._rating(a, bool), "tier", None),
+                    len(ws),
+                )
                 for a, ws in members
                 if ws
             ]
@@ -651,8 +712,16 @@ class Expected:
     def customers_at_risk(self):
         for key, found in grouped(self.pairs, lambda pair: pair[1].product_id).items():
             issued = found[0][1].issued
-            rated = list(filter(None, (self._rating(a, lambda r, at=issued: at and r.valid_from <= at) for a, _ in found)))
-            yield key, len(found), len(rated), sum(r.tier == 1 for r in rated), sum(r.customers_served or 0 for r in rated)
+            rated = list(
+                filter(None, (self._rating(a, lambda r, at=issued: at and r.valid_from <= at) for a, _ in found))
+            )
+            yield (
+                key,
+                len(found),
+                len(rated),
+                sum(r.tier == 1 for r in rated),
+                sum(r.customers_served or 0 for r in rated),
+            )
 
     def _outage_warnings(self, warnings: list[Row]) -> list[tuple[Row, list[Row] | None]]:
         failed = {outage.asset_id for outage in self.outages}
@@ -672,7 +741,10 @@ class Expected:
 
     def hits(self, warnings: list[Row]) -> list[tuple[Row, Row, bool]]:
         outages = grouped(self.outages, lambda outage: outage.asset_id)
-        return [(a, w, any(in_force(w, o.started_at) for o in outages[a.id])) for a, w in pairs(self.assets, timed(warnings))]
+        return [
+            (a, w, any(in_force(w, o.started_at) for o in outages[a.id]))
+            for a, w in pairs(self.assets, timed(warnings))
+        ]
 
     def outage_rate_by_severity(self):
         groups = grouped(self.hits(self.warnings), lambda t: (t[0].kind, t[1].phenom, t[1].tornadotag, t[1].damagetag))
@@ -687,7 +759,9 @@ class Expected:
 
     def _junctions_of(self, kind: str) -> list[tuple[Row, set]]:
         junctions = [Row(at=end, shape=shapes.Shape("Point", end)) for end in {end for _, end in self._line_ends}]
-        return [(a, {junction.at for junction in found}) for a, found in partners(power(self.assets, [kind]), junctions)]
+        return [
+            (a, {junction.at for junction in found}) for a, found in partners(power(self.assets, [kind]), junctions)
+        ]
 
     def grid_components(self):
         exposed = {a.id for a in touching(power(self.assets, ["power_line"]), latest(self.warning_rows(types=["TO"])))}
@@ -716,7 +790,9 @@ class Expected:
             yield from ((w.product_id, station, station in under) for station in usual - supplied(under))
 
     def storm_outbreak_clusters(self):
-        issued, under = {w.product_id: w.issued for w in self.warnings}, grouped(self.pairs, lambda pair: pair[1].product_id)
+        issued, under = (
+            {w.product_id: w.issued for w in self.warnings}, grouped(self.pairs, lambda pair: pair[1].product_id)
+        )
         overlapping = pairs(timed(self.warnings), timed(self.warnings))
         links = [(v.product_id, w.product_id) for v, w in overlapping if v.issued < w.expired and w.issued < v.expired]
         for storm in components(issued, links):
@@ -725,7 +801,9 @@ class Expected:
             yield from ((member, *figures) for member in storm)
 
     def exposure_hotspots(self):
-        cells = Counter(tuple(math.floor(64 * axis) for axis in a.shape.vertices[0]) for a, w in self.pairs if w.phenom == "TO")
+        cells = Counter(
+            tuple(math.floor(64 * axis) for axis in a.shape.vertices[0]) for a, w in self.pairs if w.phenom == "TO"
+        )
         total = cells.total()
         hot = {cell for cell, count in cells.items() if count * len(cells) >= 2 * total}
         around = (((x, y), (x + dx, y + dy)) for x, y in hot for dx, dy in product((-1, 0, 1), repeat=2))
@@ -742,8 +820,12 @@ class Expected:
         return [(a.id, a.kind, w.product_id, w.phenom, w.expired, w.windtag, w.tornadotag) for a, w in self.pairs]
 
     def stream_state_warning_hours(self):
-        placed = pairs([w for w in self.warning_rows(None) if w.issued], [s for s in self.areas() if s.region is not None])
-        hours = grouped(placed, lambda p: (p[1].region, p[0].issued.replace(minute=0, second=0, microsecond=0), p[0].phenom))
+        placed = pairs(
+            [w for w in self.warning_rows(None) if w.issued], [s for s in self.areas() if s.region is not None]
+        )
+        hours = grouped(
+            placed, lambda p: (p[1].region, p[0].issued.replace(minute=0, second=0, microsecond=0), p[0].phenom)
+        )
         for key, found in hours.items():
             products = [{w.product_id for w, _ in found}, {w.product_id for w, _ in found if w.is_emergency}]
             yield *key, *map(len, products), greatest(w.windtag for w, _ in found)
@@ -752,15 +834,22 @@ class Expected:
         for a, ws in partners(self.assets, self.warning_rows()):
             products = [{w.product_id for w in ws}, {w.product_id for w in ws if w.phenom == "TO"}]
             if ws:
-                yield a.id, *map(len, products), *(greatest(vars(w)[name] for w in ws) for name in ("windtag", "hailtag", "issued"))
+                yield (
+                    a.id,
+                    *map(len, products),
+                    *(greatest(vars(w)[name] for w in ws) for name in ("windtag", "hailtag", "issued")),
+                )
 
     def stream_outage_warning_match(self):
         matches = ((o, w) for o, ws in self._outage_warnings(self.warning_rows(None)) for w in ws or ())
         return {(o.outage_id, w.product_id, o.asset_id, o.started_at, o.customers_out) for o, w in matches}
 
     def stream_operator_storm_sessions(self):
-        found = pairs([a for a in self.assets if a.operator_id is not None], [w for w in self.warning_rows() if w.issued])
-        for operator, own in grouped(sorted(found, key=lambda pair: pair[1].issued), lambda pair: pair[0].operator_id).items():
+        found = pairs(
+            [a for a in self.assets if a.operator_id is not None], [w for w in self.warning_rows() if w.issued]
+        )
+        found.sort(key=lambda pair: pair[1].issued)
+        for operator, own in grouped(found, lambda pair: pair[0].operator_id).items():
             sessions = []
             for a, w in own:
                 if not sessions or w.issued - sessions[-1][-1][1].issued > timedelta(hours=6):

@@ -132,7 +132,9 @@ def _warning(dice: random.Random, product: str) -> dict:
         "phenom": dice.choice(["SV"] * 7 + ["TO"] * 7 + ["FF", "to", "", None]),
         "sig": dice.choice(["W"] * 14 + ["A"] * 5 + [None]),
         "issued": dice.choice([issued] * 12 + [issued + timedelta(microseconds=999_999), None]),
-        "expired": dice.choice([None, *(issued + timedelta(minutes=30 * n) for n in (-1, 0, 1, 1, 2, 2, 3, 4, 30, 40000))]),
+        "expired": dice.choice(
+            [None, *(issued + timedelta(minutes=30 * n) for n in (-1, 0, 1, 1, 2, 2, 3, 4, 30, 40000))]
+        ),
         "updated_at": dice.choice([issued, issued, utc(2026, 7, 1), utc(2027, 1, 1), None]),
         "windtag": dice.choice([None, 0.0, 50.0, 60.0, 70.0, 80.0, 999.0]),
         "hailtag": dice.choice([None, 0.0, 0.75, 2.0]),
@@ -146,7 +148,9 @@ def _warning(dice: random.Random, product: str) -> dict:
 def _map_files(dice: random.Random) -> list[dict]:
     def feature(properties: dict) -> dict:
         shape = parse(_feature(dice)["geometry"])
-        kept = {name: dice.choice([value, value, value, None]) for name, value in properties.items() if dice.random() < 0.9}
+        kept = {
+            name: dice.choice([value, value, value, None]) for name, value in properties.items() if dice.random() < 0.9
+        }
         geometry = shape.kind and {"type": shape.kind, "coordinates": shape.coordinates}
         return {"type": "Feature", "geometry": geometry, "properties": dice.choice([kept] * 8 + [None])}
 
@@ -155,14 +159,18 @@ def _map_files(dice: random.Random) -> list[dict]:
         times = {"issued": dice.choice(["2026-03-08 02:30:00", "None", "2026-02-30 00:00:00"]), "expired": "2026-03-08"}
         warning = {"warning_id": dice.choice([f"event {number}", ""]), "is_emergency": True, "damage_tag": "", **times}
         asset = {"asset_id": dice.choice(["a", ""]), "asset_name": dice.choice([' "Zoë"\n', ""]), "extra": {"a": [1]}}
-        assets = [feature({**asset, "asset_class": dice.choice(["power_line", "substation", "pole"])}) for _ in range(number)]
+        assets = [
+            feature({**asset, "asset_class": dice.choice(["power_line", "substation", "pole"])}) for _ in range(number)
+        ]
         for name, features in (("warning", [feature(warning)] * (number % 3)), ("grid_assets", assets)):
             document = {"type": "FeatureCollection", "features": features, "name": "x"}
             style = {"sort_keys": number % 2, "ensure_ascii": number % 3, "indent": number % 4 or None}
             texts[f"year/event {number}/{name}.geojson"] = json.dumps(document, **style)
     # Deliberately broken files.
     whole = texts["year/event 5/grid_assets.geojson"]
-    broken = [None, "", whole[:-1], whole[:200], whole + "x", whole + "," + whole, f"[{whole}]", whole.replace('"', "'")]
+    broken = [
+        None, "", whole[:-1], whole[:200], whole + "x", whole + "," + whole, f"[{whole}]", whole.replace('"', "'")
+    ]
     broken += ['{"type": "Error"}', '{"type": "FeatureCollection"}', '{"type": "FeatureCollection", "features": {}}']
     texts |= {f"broken {number}/grid_assets.geojson": text for number, text in enumerate(broken)}
     texts |= {"alone/grid_assets.geojson": whole, "alone/old_grid_assets.geojson": whole}

@@ -67,7 +67,9 @@ class Shape:
 
 
 def _edges(paths: list) -> np.ndarray:
-    return np.array([(*a, *b) for path in paths for a, b in pairwise(path * 2 if len(path) == 1 else path)]).reshape(-1, 4)
+    return (
+        np.array([(*a, *b) for path in paths for a, b in pairwise(path * 2 if len(path) == 1 else path)]).reshape(-1, 4)
+    )
 
 
 @cache
@@ -108,10 +110,11 @@ def _side(edges: np.ndarray, x, y) -> np.ndarray:
 
 def encloses(shape: Shape, x: float, y: float) -> bool:
     """The even-odd rule, member by member. On the boundary it may say either."""
-    return any(
-        np.sum(((edges[:, 1] > y) != (edges[:, 3] > y)) & (_side(edges, x, y) == np.sign(edges[:, 3] - edges[:, 1]))) % 2
-        for edges in shape.polygons
-    )
+    for edges in shape.polygons:
+        level = (edges[:, 1] > y) != (edges[:, 3] > y)
+        if np.sum(level & (_side(edges, x, y) == np.sign(edges[:, 3] - edges[:, 1]))) % 2:
+            return True
+    return False
 
 
 def _near(edges: np.ndarray, low, high) -> np.ndarray:
@@ -185,7 +188,9 @@ def covered_area(area: Shape, covers: list[Shape]) -> float:
 
     def spans(shapes: list[Shape], height: float) -> list:
         found = []
-        for member in (member for shape in shapes if shape.bounds[1] < height < shape.bounds[3] for member in shape.polygons):
+        for member in (
+            member for shape in shapes if shape.bounds[1] < height < shape.bounds[3] for member in shape.polygons
+        ):
             x1, y1, x2, y2 = member[(member[:, 1] > height) != (member[:, 3] > height)].T
             found += np.sort(x1 + (x2 - x1) * (height - y1) / (y2 - y1)).reshape(-1, 2).tolist()
         return sorted(found)

@@ -29,7 +29,12 @@ def stormy_tables(stretch: int = 1) -> dict[str, list[dict]]:
     dice = random.Random(5)
     places = [(dice.uniform(-90, -88), dice.uniform(40, 41)) for _ in range(2500)]
     assets = [
-        {"id": f"asset {number}", "subtype": "power", "class": CLASSES[number % 10 % 7 % 4], "geometry": shapes.point(*place)}
+        {
+            "id": f"asset {number}",
+            "subtype": "power",
+            "class": CLASSES[number % 10 % 7 % 4],
+            "geometry": shapes.point(*place),
+        }
         for number, place in enumerate(places)
     ]
     warnings, outages = [], []
@@ -37,13 +42,21 @@ def stormy_tables(stretch: int = 1) -> dict[str, list[dict]]:
         for number in range(count):
             x, y, wind = dice.triangular(-90, -88, -90), dice.uniform(40, 41), dice.choice([50, 50, 60, 60, 70, 80, 90])
             issued = made_up.utc(year, *dice.choices(range(1, 13), SEASON), 1) + timedelta(hours=2 * number)
-            codes = {"product_id": f"{year} {number}", "vtec_year": year, "phenom": dice.choice(["SV"] * 4 + ["TO"]), "sig": "W"}
+            codes = {
+                "product_id": f"{year} {number}",
+                "vtec_year": year,
+                "phenom": dice.choice(["SV"] * 4 + ["TO"]),
+                "sig": "W",
+            }
             times = {"issued": issued, "expired": issued + timedelta(hours=1)}
-            warnings.append({**codes, **times, "windtag": wind, "geometry": shapes.box(x - 0.1, y - 0.1, x + 0.1, y + 0.1)})
+            warnings.append(
+                {**codes, **times, "windtag": wind, "geometry": shapes.box(x - 0.1, y - 0.1, x + 0.1, y + 0.1)}
+            )
             for asset, (east, north) in zip(assets, places):
                 if abs(east - x) < 0.1 and abs(north - y) < 0.1 and dice.random() < 1 / (1 + math.exp(9.5 - wind / 10)):
                     cause, customers = dice.choice(["animal", "wind", "Debris"]), dice.randrange(2000)
-                    length = {"animal": 10, "wind": 40, "Debris": 90}[cause] * (customers + 1) ** 0.2 * dice.lognormvariate(0, 0.3)
+                    usual = {"animal": 10, "wind": 40, "Debris": 90}[cause] * (customers + 1) ** 0.2
+                    length = usual * dice.lognormvariate(0, 0.3)
                     ended = issued + timedelta(minutes=length * (stretch if year == 2026 else 1))
                     report = {"asset_id": asset["id"], "cause": cause, "customers_out": customers}
                     outages.append({"outage_id": len(outages), "started_at": issued, "restored_at": ended, **report})
@@ -51,7 +64,9 @@ def stormy_tables(stretch: int = 1) -> dict[str, list[dict]]:
         "infrastructure": assets,
         "weather_warnings": warnings,
         "outage_reports": [row for row in outages if row["started_at"].year < 2026 or row["outage_id"] % stretch == 0],
-        "division_areas": [made_up.state(code, shapes.box(x, 40, x + 1, 41)) for code, x in (("US-IL", -90), ("US-IN", -89))],
+        "division_areas": [
+            made_up.state(code, shapes.box(x, 40, x + 1, 41)) for code, x in (("US-IL", -90), ("US-IN", -89))
+        ],
     }
 
 
@@ -71,7 +86,9 @@ def stormy(stormy_dir) -> Expected:
 
 
 def test_sketched_counts(spark, stormy_dir, stormy):
-    months = grouped(((a, w) for a, w in stormy.pairs if w.issued), lambda pair: (pair[0].kind, f"{pair[1].issued:%Y-%m}"))
+    months = grouped(
+        ((a, w) for a, w in stormy.pairs if w.issued), lambda pair: (pair[0].kind, f"{pair[1].issued:%Y-%m}")
+    )
     found = estimates.approx_exposed_assets(spark, stormy_dir).collect()
     assert_rows([row[:3] for row in found], [(*key, len(members)) for key, members in months.items()])
     for kind, month, _, in_month, to_date in found:
@@ -87,7 +104,9 @@ def test_quantiles(spark, made_up_dir, expected):
     for row in found:
         for share, value in zip((0.5, 0.9, 0.99), row[3:]):
             values = groups[row[:2]]
-            assert value in values and (values < value).mean() <= share + 0.01 and (values <= value).mean() >= share - 0.01
+            assert (
+                value in values and (values < value).mean() <= share + 0.01 and (values <= value).mean() >= share - 0.01
+            )
 
 
 def test_sampled_rates(spark, stormy_dir, stormy):
@@ -105,7 +124,9 @@ def test_sampled_rates(spark, stormy_dir, stormy):
 def test_the_screen_misses_nothing_and_adds_only_near_misses(spark, stormy_dir, stormy):
     close = candidates(stormy.assets, stormy.warnings, 0.01)
     near = Counter(a.id for a, w in close if shapes.distance(a.shape, w.shape) <= 0.01)
-    found = {row.asset_id: row.possible_warnings for row in estimates.coarse_exposure_screen(spark, stormy_dir).collect()}
+    found = {
+        row.asset_id: row.possible_warnings for row in estimates.coarse_exposure_screen(spark, stormy_dir).collect()
+    }
     assert found.keys() == {a.id for a in stormy.assets if a.shape.vertices}
     assert all(len(ws) <= found.get(a.id, 0) <= near[a.id] for a, ws in stormy.exposure)
 
@@ -126,10 +147,15 @@ def test_risk_ranks_and_is_calibrated_on_the_held_out_year(spark, stormy_dir, st
 
 def test_durations_beat_the_median_on_the_held_out_year(spark, stormy_dir, stormy):
     found = outage_models.outage_duration_model(spark, stormy_dir).collect()
-    lengths = {o.outage_id: (o.restored_at - o.started_at).total_seconds() / 60 for o in stormy.outages if o.restored_at}
+    lengths = {
+        o.outage_id: (o.restored_at - o.started_at).total_seconds() / 60 for o in stormy.outages if o.restored_at
+    }
     lengths = {key: length for key, length in lengths.items() if length > 0}
     past = {o.outage_id for o in stormy.outages if o.started_at.year < 2026}
-    assert_rows([row[:2] for row in found], [(o.outage_id, lengths.get(o.outage_id)) for o in stormy.outages if o.outage_id not in past])
+    assert_rows(
+        [row[:2] for row in found],
+        [(o.outage_id, lengths.get(o.outage_id)) for o in stormy.outages if o.outage_id not in past],
+    )
     actual, predicted = np.log([row[1:] for row in found if row.actual_minutes]).T
     median = np.log(np.median([lengths[key] for key in past & lengths.keys()]))
     assert np.abs(predicted - actual).mean() <= 0.7 * np.abs(median - actual).mean()
@@ -137,7 +163,9 @@ def test_durations_beat_the_median_on_the_held_out_year(spark, stormy_dir, storm
 
 @pytest.mark.parametrize("model", [outage_models.outage_risk_model, outage_models.outage_duration_model])
 def test_predictions_do_not_depend_on_the_scored_outcomes(spark, stormy_dir, distorted_dir, model):
-    usual, distorted = ({row[:-2]: row[-1] for row in model(spark, folder).collect()} for folder in (stormy_dir, distorted_dir))
+    usual, distorted = (
+        {row[:-2]: row[-1] for row in model(spark, folder).collect()} for folder in (stormy_dir, distorted_dir)
+    )
     assert distorted == pytest.approx({key: usual[key] for key in distorted})
 
 
@@ -147,7 +175,9 @@ def test_predictions_do_not_depend_on_the_scored_outcomes(spark, stormy_dir, dis
     ids=["usual", "no hits", "separable"],
 )
 def test_fragility_curves_maximize_their_objective(spark, trials):
-    rows = spark.createDataFrame([("tower", *trial) for trial in trials], "asset_class string, wind double, exposures long, hits long")
+    rows = spark.createDataFrame(
+        [("tower", *trial) for trial in trials], "asset_class string, wind double, exposures long, hits long"
+    )
     (curve,) = outage_models.fit_fragility(rows).collect()
     wind, exposures, hits = np.array(trials).T
     misses = hits - exposures / (1 + np.exp(-curve.intercept - curve.slope * wind))
@@ -155,7 +185,11 @@ def test_fragility_curves_maximize_their_objective(spark, trials):
 
 
 def test_fragility_uses_the_right_pairs(spark, made_up_dir, expected):
-    storms = [w for w in latest(expected.warning_rows(None)) if w.phenom == "SV" and w.windtag is not None and 0 <= w.windtag <= 200]
+    storms = [
+        w
+        for w in latest(expected.warning_rows(None))
+        if w.phenom == "SV" and w.windtag is not None and 0 <= w.windtag <= 200
+    ]
     classes = grouped(expected.hits(storms), lambda trial: trial[0].kind)
     found = outage_models.wind_fragility_curves(spark, made_up_dir).collect()
     assert_rows([row[:3] for row in found], [(kind, len(ts), sum(t[2] for t in ts)) for kind, ts in classes.items()])
@@ -168,7 +202,12 @@ def test_fragility_uses_the_right_pairs(spark, made_up_dir, expected):
 def test_segments_are_compact(spark, made_up_dir, expected):
     found = planning.asset_exposure_segments(spark, made_up_dir).collect()
     profiles = [
-        (a.id, len(ws) - tornadoes_in(ws), tornadoes_in(ws), *(greatest(vars(w)[tag] for w in ws) or 0.0 for tag in ("windtag", "hailtag")))
+        (
+            a.id,
+            len(ws) - tornadoes_in(ws),
+            tornadoes_in(ws),
+            *(greatest(vars(w)[tag] for w in ws) or 0.0 for tag in ("windtag", "hailtag")),
+        )
         for a, ws in expected.exposure
         if ws
     ]
@@ -186,11 +225,16 @@ def test_segments_are_compact(spark, made_up_dir, expected):
 def test_the_forecast_beats_repeating_last_year(spark, stormy_dir, stormy):
     states = grouped(pairs(stormy.assets, stormy.areas()), lambda pair: pair[0].id)
     dated = pairs(stormy.assets, [w for w in latest(stormy.warning_rows(None)) if w.issued])
-    actual = Counter((code, a.kind, f"{w.issued:%Y-%m}") for a, w in dated for code in {s.region for _, s in states[a.id]})
+    actual = Counter(
+        (code, a.kind, f"{w.issued:%Y-%m}") for a, w in dated for code in {s.region for _, s in states[a.id]}
+    )
     found = planning.seasonal_exposure_forecast(spark, stormy_dir, last_year=2025).collect()
     assert Counter(row[:2] for row in found) == {key[:2]: 12 for key in actual if key[2] < "2026"}
     assert all(row.last_year_exposures == actual[*row[:2], row[2].replace("2026", "2025")] for row in found)
-    errors = [sum(abs(row[column] - actual[row[:3]]) for row in found) for column in ("forecast_exposures", "last_year_exposures")]
+    errors = [
+        sum(abs(row[column] - actual[row[:3]]) for row in found)
+        for column in ("forecast_exposures", "last_year_exposures")
+    ]
     assert errors[0] < errors[1]
 
 
@@ -217,7 +261,9 @@ def test_tile_parts_match_their_geometry_within_the_tolerance(spark, zoom):
         assert bool(drawn) == bool(shape.vertices)
         assert sum(len(piece.vertices) for piece in drawn.values()) < 1000
 
-        scattered = ([dice.uniform(*whole.bounds[::2]), dice.uniform(*whole.bounds[1::2])] for _ in range(40 * bool(drawn)))
+        scattered = (
+            [dice.uniform(*whole.bounds[::2]), dice.uniform(*whole.bounds[1::2])] for _ in range(40 * bool(drawn))
+        )
         for place in (*whole.vertices, *scattered):
             probe, tile = shapes.Shape("Point", place), drawn.get(tuple(int(axis // EXTENT) for axis in place))
             if shapes.intersects(probe, whole):

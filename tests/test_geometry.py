@@ -20,7 +20,9 @@ _vertices = some.tuples(*[some.floats(allow_nan=False, allow_infinity=False)] *
 _paths = some.lists(_vertices, min_size=1, max_size=4)
 _members = {"Point": _vertices, "LineString": _paths, "Polygon": some.lists(_paths, min_size=1, max_size=3)}
 _coordinates = _members | {f"Multi{kind}": some.lists(member, max_size=3) for kind, member in _members.items()}
-geometries = some.one_of(some.builds(wkb, some.just(kind), _coordinates[kind], some.sampled_from("<>")) for kind in KINDS)
+geometries = some.one_of(
+    some.builds(wkb, some.just(kind), _coordinates[kind], some.sampled_from("<>")) for kind in KINDS
+)
 
 FRAME = wkb("Polygon", [ring(0, 0, 10, 10), ring(4, 4, 6, 6)])
 AGAINST_THE_FRAME = {
@@ -97,7 +99,8 @@ def cases(spark):
 def test_sql_functions(spark, cases):
     register_sql_functions(spark)
     calls = "ST_Intersects(shape, frame), ST_Intersects(frame, shape), ST_GeometryType(shape), ST_AsGeoJSON(shape)"
-    for name, forwards, backwards, kind, text in spark.sql(f"SELECT name, {calls} FROM {{cases}}", cases=cases).collect():
+    found = spark.sql(f"SELECT name, {calls} FROM {{cases}}", cases=cases)
+    for name, forwards, backwards, kind, text in found.collect():
         value, meets = AGAINST_THE_FRAME[name]
         shape = parse(value)
         assert forwards is backwards is meets, name

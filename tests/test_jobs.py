@@ -16,7 +16,7 @@ from galewire.plans.exposure_job import PAIR_COLUMNS, run_exposure_job
 from galewire.plans.quality import ingest_source
 from galewire.plans.warning_updates import CurrentExposure
 from galewire.sources.catalog import read_table
-from galewire.streaming.exposure import Alerts, AssetCounters
+from galewire.streaming.exposure import Alerts, AssetCounters, StormSessions
 from galewire.streaming.feeds import catch_up, read_feed
 from tests.compare import assert_rows
 from tests.expected import asset_values, pairs, power, warning_values
@@ -68,7 +68,9 @@ def test_a_second_run_replaces_the_table_and_events_come_from_it(spark, command,
     assert list(report["seconds"]) == ["validate", "filter", "join_and_write", "total"]
     stored = read_table(spark, TABLE)
     assert stored.select("run_timestamp").distinct().count() == 1
-    assert_rows(stored.drop("run_timestamp"), [("US-IN,US-IL", 2026, *asset_values(a), *warning_values(w)) for a, w in found])
+    assert_rows(
+        stored.drop("run_timestamp"), [("US-IN,US-IL", 2026, *asset_values(a), *warning_values(w)) for a, w in found]
+    )
 
     (chosen, under), *_ = Counter(w.product_id for a, w in found if a.kind == "substation").most_common()
     for warning_id, sizes in ((chosen, [1, under]), ("no such event", [0, 0])):
@@ -136,10 +138,10 @@ def test_broken_map_files_are_set_aside_with_a_reason(spark, sources, tmp_path):
 
 def test_repeated_and_outdated_warning_updates_change_nothing(spark, sources, expected, tmp_path):
     rows, table = scope.warning_rows(sources), CurrentExposure(spark, str(tmp_path))
-    table.merge(0, rows, lambda _: scope.assets(sources))
+    table.merge(0, rows, scope.assets(sources))
     before = contents(tmp_path)
     for version, update in enumerate([rows, rows.where("updated_at IS NULL")], 1):
-        assert table.merge(version, update, lambda _: scope.assets(sources)).isEmpty()
+        assert table.merge(version, update, scope.assets(sources)).isEmpty()
     assert contents(tmp_path) == before
     assert_rows(table.pairs.read(), [(*asset_values(a), *warning_values(w)) for a, w in expected.pairs])
 
@@ -150,8 +152,12 @@ def test_the_change_feed_may_come_in_any_order_and_twice(spark, sources, expecte
     assert table.apply(feed.where("change_id >= 70")) > 0
     assert table.apply(feed.where("change_id < 70")) > 0
     assert table.apply(feed) == 0
-    assert_rows(table.read().select("id", "geometry", "change_id"), [(r[0], *r[-2:]) for r in expected.infrastructure_upsert()])
-    unreadable = {c.change_id: "unreadable_geometry" for c in expected.changes if c.geometry is not None and not c.shape.kind}
+    assert_rows(
+        table.read().select("id", "geometry", "change_id"), [(r[0], *r[-2:]) for r in expected.infrastructure_upsert()]
+    )
+    unreadable = {
+        c.change_id: "unreadable_geometry" for c in expected.changes if c.geometry is not None and not c.shape.kind
+    }
     unknown = {c.change_id: "unknown_change_type" for c in expected.changes if c.change_type in ("Changed", None)}
     assert_rows(table.quarantine.read().select("change_id", "reason"), (unreadable | unknown).items())
 
@@ -167,9 +173,15 @@ def test_a_refreshed_table_equals_a_full_rebuild(spark, sources, expected, tmp_p
 
 @pytest.mark.parametrize(
     ("job_type", "classes", "report"),
-    [(Alerts, scope.GRID_CLASSES, "stream_exposure_alerts"), (AssetCounters, scope.ASSET_CLASSES, "stream_asset_exposure_counters")],
+    [
+        (Alerts, scope.GRID_CLASSES, "stream_exposure_alerts"),
+        (AssetCounters, scope.ASSET_CLASSES, "stream_asset_exposure_counters"),
+        (StormSessions, scope.ASSET_CLASSES, "stream_operator_storm_sessions"),
+    ],
 )
-def test_a_stream_that_dies_after_storing_a_batch_repeats_nothing(spark, sources, expected, tmp_path, job_type, classes, report):
+def test_a_stream_that_dies_after_storing_a_batch_repeats_nothing(
+    spark, sources, expected, tmp_path, job_type, classes, report
+):
     class Dying(job_type):
         def process(self, batch, number):
             super().process(batch, number)

@@ -5,11 +5,13 @@ from __future__ import annotations
 import math
 import random
 from datetime import timedelta
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
 from galewire.operators.asof import as_of_join
+from galewire.operators.chains import overlap_groups
 from galewire.operators.components import connected_components
 from galewire.operators.failures import ROOT, cut_off_nodes
 from galewire.operators.nearest import nearest_outside
@@ -20,7 +22,8 @@ from galewire.operators.skew import balanced_join
 from galewire.operators.versions import greatest_per_key
 from tests.compare import assert_rows
 from tests.expected import components, grouped, reachable
-from tests.made_up import utc
+from tests.made_up import random_shape, utc
+from tests.shapes import intersects, parse, point
 
 
 @pytest.fixture
@@ -100,6 +103,21 @@ def test_components_of_a_chain_a_star_and_scraps_that_no_task_can_hold(spark, di
     assert_rows(connected_components(spark.createDataFrame(links, "src long, dst long")), wanted)
 
 
+@pytest.mark.parametrize("crowd", [2, 1000])
+def test_overlap_groups_are_exact_however_thinly_crowds_are_sampled(spark, dice, crowd):
+    rows = []
+    for node in range(250):
+        start = utc(2026, 5, 1) + timedelta(hours=dice.randrange(40))
+        shape = random_shape(dice, dice.choice(["Polygon", "LineString", "Point"]), (0, 0), spread=4, size=2)
+        rows.append((node, start, start + timedelta(hours=dice.choice([1, 1, 2])), shape))
+    rows.append((250, utc(1990, 1, 1), utc(9000, 1, 1), point(0.25, 0.25)))
+    meeting = ((a, b) for a, b in combinations(rows, 2) if a[1] < b[2] and b[1] < a[2])
+    links = [(a[0], b[0]) for a, b in meeting if intersects(parse(a[3]), parse(b[3]))]
+    frame = spark.createDataFrame(rows, "node int, start timestamp, end timestamp, geometry binary")
+    wanted = [(node, min(group)) for group in components(range(len(rows)), links) for node in group]
+    assert_rows(overlap_groups(frame, crowd), wanted)
+
+
 def test_distances_along_paths_that_leave_and_reenter_blocks(spark, dice, small_tasks):
     links = [(n, n + 1) for n in range(230) if n != 200] + [(3, 150), (150, 70), (140, 20), (5, 5), (6, 7)]
     edges = spark.createDataFrame(dice.sample(links, len(links)), "src int, dst int")
@@ -115,7 +133,9 @@ def test_cut_off_nodes_for_more_scenarios_than_one_step_divides(spark, dice):
     broken = {f"storm {number}": {f"edge {dice.randrange(135)}" for _ in range(number % 9 + 1)} for number in range(90)}
     found = cut_off_nodes(
         spark.createDataFrame(edges, "edge string, src string, dst string"),
-        spark.createDataFrame([(name, edge) for name in broken for edge in broken[name]], "scenario string, edge string"),
+        spark.createDataFrame(
+            [(name, edge) for name in broken for edge in broken[name]], "scenario string, edge string"
+        ),
     )
     live = {name: reachable((edge[1:] for edge in edges if edge[0] not in broken[name]), [ROOT]) for name in broken}
     assert_rows(found, [(name, node) for name in broken for node in nodes if node not in live[name]])
@@ -143,4 +163,6 @@ def test_nearest_outside_a_city_a_stack_and_everything(spark, request, dice, shu
         square, other = min(squares, default=(None, None))
         return other, square and math.sqrt(square)
 
-    assert_rows(found, [(name, site, *nearest(site, sites.keys() - own)) for name, own in groups.items() for site in own])
+    assert_rows(
+        found, [(name, site, *nearest(site, sites.keys() - own)) for name, own in groups.items() for site in own]
+    )

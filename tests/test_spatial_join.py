@@ -117,7 +117,10 @@ def test_contacts_in_a_crowd_that_has_to_be_split(spark):
     assert_rows(touching_pairs(table(spark, rows + rows[:5], "id"), "id"), wanted)
 
 
-def test_a_small_index_is_broadcast_and_no_pair_is_shuffled(sources):
+@pytest.mark.parametrize("many_assets", [False, True])
+def test_a_small_index_is_broadcast_and_no_pair_is_shuffled(sources, monkeypatch, many_assets):
+    if many_assets:
+        monkeypatch.setattr("galewire.operators.sizing._SMALL_BYTES", 0)
     plan = executed_plan(scope.exposure_counts(scope.assets(sources), scope.warnings(sources)))
     assert plan.count("BroadcastHashJoin") == 2
     assert not re.search("NestedLoop|Cartesian|BatchEvalPython", plan)

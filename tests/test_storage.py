@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from galewire.operators.spatial_join import index_shapes
 from galewire.sources import geojson, geoparquet
 from galewire.sources.catalog import read_table, replace_table
 from galewire.sources.partitioned import PartitionedTable
@@ -27,7 +28,9 @@ def contents(folder: Path, pattern: str = "**/*.parquet") -> dict[Path, bytes]:
 
 def test_a_source_is_read_by_name_or_path_into_its_declared_columns(spark, sources, tmp_path):
     archive = sources["weather_warnings"].drop("wfo", "updated_at").limit(1)
-    foreign = archive.withColumns({"issued": F.expr("TIMESTAMP_NTZ '2026-03-08 02:30:00'"), "windtag": F.lit(60), "x": F.lit(1)})
+    foreign = archive.withColumns(
+        {"issued": F.expr("TIMESTAMP_NTZ '2026-03-08 02:30:00'"), "windtag": F.lit(60), "x": F.lit(1)}
+    )
     foreign = foreign.toDF(*map(str.upper, foreign.columns))
     replace_table(foreign, "spark_catalog.open_data.archive")
     foreign.write.parquet(str(tmp_path / "archive"))
@@ -106,8 +109,8 @@ def test_a_tiled_table_offers_only_what_is_near(spark, tmp_path):
     rows = [("near", point(-89, 41)), ("far", point(10, 10)), ("passing", line((-120, 41), (-60, 41))), ("lost", None)]
     table = TiledTable(spark.createDataFrame(rows, "name string, geometry binary"), str(tmp_path / "tiles"))
     question = spark.createDataFrame([(box(-89.5, 40.5, -88.5, 41.5),)], "geometry binary")
-    assert {row.name for row in table.near(question).collect()} == {"near", "passing"}
-    assert table.near(question.limit(0)).isEmpty()
+    assert {row.name for row in table.near(index_shapes(question)).collect()} == {"near", "passing"}
+    assert table.near(index_shapes(question.limit(0))).isEmpty()
 
 
 def assert_true_metadata(folder: Path) -> None:
@@ -173,7 +176,10 @@ def test_a_large_collection_is_stored_in_parts_and_read_whole(spark, tmp_path):
     geojson.write_keyed_collections(features, spark.createDataFrame([("big",), ("none",)], "key string"), str(tmp_path))
     assert spark.read.parquet(str(tmp_path)).where("key = 'big'").count() > 1
     found = geojson.read_keyed_collections(spark, str(tmp_path), "key").collect()
-    assert_rows([(*row[:3], len(json.loads(row.document)["features"])) for row in found], [("big", 60, 300, 60), ("none", 0, 0, 0)])
+    assert_rows(
+        [(*row[:3], len(json.loads(row.document)["features"])) for row in found],
+        [("big", 60, 300, 60), ("none", 0, 0, 0)],
+    )
 
 
 def test_odd_features_do_not_spoil_their_file(spark):
@@ -185,11 +191,17 @@ def test_odd_features_do_not_spoil_their_file(spark):
         {"type": "LineString", "coordinates": [[1], None]},
         {"type": "MultiPolygon", "coordinates": []},
     ]
-    features = [{"type": "Feature", "geometry": geometry, "properties": {"flag": "no", "name": "x"}} for geometry in geometries]
+    features = [
+        {"type": "Feature", "geometry": geometry, "properties": {"flag": "no", "name": "x"}} for geometry in geometries
+    ]
     text = json.dumps({"type": "FeatureCollection", "features": [*features, None, 5]})
     collections = geojson.parse_collections(spark.createDataFrame([(text,)], "content_text string"))
-    found = geojson.parse_features(geojson.explode_features(collections), {"flag": "boolean", "name": "string"}).collect()
+    found = (
+        geojson.parse_features(geojson.explode_features(collections), {"flag": "boolean", "name": "string"}).collect()
+    )
     shapes = [(parse(row.geometry).kind, parse(row.geometry).coordinates) for row in found]
     assert [row.name for row in found] == ["x"] * 5 + [None] * 2
     assert [row.geometry_type for row in found[:5]] == [geometry["type"] for geometry in geometries]
-    assert (shapes[0], shapes[1], shapes[2], shapes[4]) == (("Point", [1, 2]), (None, []), (None, []), ("MultiPolygon", []))
+    assert (shapes[0], shapes[1], shapes[2], shapes[4]) == (
+        ("Point", [1, 2]), (None, []), (None, []), ("MultiPolygon", [])
+    )
