@@ -131,7 +131,7 @@ class Grid(NamedTuple):
 WHOLE_PLANE = Grid(level=-9)
 
 
-class _Edges(NamedTuple):
+class Edges(NamedTuple):
     """``turn`` is 1 where a polygon lies west of the edge, -1 where it lies east, else 0."""
 
     row: np.ndarray
@@ -143,7 +143,7 @@ class _Edges(NamedTuple):
     opens_path: np.ndarray
 
 
-def _edges(shapes: Shapes) -> _Edges:
+def edges_of(shapes: Shapes) -> Edges:
     """Northward edges, signed as if shells ran counter-clockwise and holes clockwise."""
     x, y = shapes.x, shapes.y
     path, step = expand(shapes.size)
@@ -161,7 +161,7 @@ def _edges(shapes: Shapes) -> _Edges:
     southward = y[tail] > y[head]
     low, high = np.where(southward, head, tail), np.where(southward, tail, head)
     turn = np.where(southward, -turn, turn).astype(np.int32)
-    return _Edges(shapes.row[path[wanted]], x[low], y[low], x[high], y[high], turn, step[wanted] == 0)
+    return Edges(shapes.row[path[wanted]], x[low], y[low], x[high], y[high], turn, step[wanted] == 0)
 
 
 class _Outline(NamedTuple):
@@ -174,7 +174,7 @@ class _Outline(NamedTuple):
     edge: np.ndarray  # the slots' edges, one slot after another
 
 
-def _trace(edges: _Edges, grid: Grid, reach: float) -> _Outline:
+def _trace(edges: Edges, grid: Grid, reach: float) -> _Outline:
     """Follow every edge through the cells within ``reach`` of it.
 
     An edge that crosses the eastern limit of a column changes the winding from its lowest cell in
@@ -217,7 +217,7 @@ def _masks(slots: np.ndarray, grid: Grid, first: np.ndarray, length: np.ndarray)
     return masks
 
 
-def _edge_records(edges: _Edges, outline: _Outline, grid: Grid) -> dict[str, np.ndarray]:
+def _edge_records(edges: Edges, outline: _Outline, grid: Grid) -> dict[str, np.ndarray]:
     """The fields of every edge of an outline, as seen from its cell."""
     _, x1, y1, x2, y2, turn, opens_path = (field[outline.edge] for field in edges)
     place, step = expand(outline.edge_counts)
@@ -229,7 +229,7 @@ def _edge_records(edges: _Edges, outline: _Outline, grid: Grid) -> dict[str, np.
     return dict(zip(EDGE.names, (x1, y1, x2, y2, *sides, opens_path & (grid.cell(x1, y1) == cell))))
 
 
-def _lone_edges(edges: _Edges, outline: _Outline, squares: _Outline, grid: Grid) -> np.ndarray:
+def _lone_edges(edges: Edges, outline: _Outline, squares: _Outline, grid: Grid) -> np.ndarray:
     """The 64 ``lone`` numbers of each cell of an outline."""
     single = squares.edge_counts == 1
     edge = squares.edge[offsets(squares.edge_counts)[:-1][single]]
@@ -252,7 +252,7 @@ def _cut(values: pa.Array, grid: Grid, reach: float, window: Box | None, for_poi
     if window:
         in_window = (xmax >= window[0]) & (ymax >= window[1]) & (xmin <= window[2]) & (ymin <= window[3])
         shapes = shapes.keep_paths(in_window[shapes.row])
-    edges = _edges(shapes)
+    edges = edges_of(shapes)
     # The extra slack makes sure that every square found lies in a cell found.
     outline, squares = _trace(edges, grid, reach + _SLACK), _trace(edges, grid.squares(), reach)
     below, step = expand(outline.inner + 1)
@@ -294,7 +294,7 @@ def cell_lister(grid: Grid):
     """A column function from WKB to the keys of the cells that it has pieces in."""
 
     def list_cells(values):
-        outline = _trace(_edges(read_shapes(values)), grid, _SLACK)
+        outline = _trace(edges_of(read_shapes(values)), grid, _SLACK)
         below, step = expand(outline.inner + 1)
         row, cell = np.divmod(outline.slot[below] + step, grid.width**2)
         return nest(np.bincount(row, minlength=len(values)), pa.array(cell))
@@ -322,5 +322,5 @@ def locator(grid: Grid, window: Box | None = None):
 @F.arrow_udf(ArrayType(StructType([*doubles(*ENDS), StructField("turn", IntegerType())])))
 def signed_edges(values):
     """All edges of a WKB value, pointing north, with the side on which a polygon lies as ``turn``."""
-    row, *fields = _edges(read_shapes(values))
+    row, *fields = edges_of(read_shapes(values))
     return nest(np.bincount(row, minlength=len(values)), records(**dict(zip((*ENDS, "turn"), fields))))

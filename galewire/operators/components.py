@@ -76,8 +76,10 @@ def _contract(edges: Measured, task_edges: int, seed: int) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """For undirected edges ``src``, ``dst``: each ``node`` with its ``component``, the least node connected to it."""
     task_edges = task_edge_limit(edges.sparkSession)
+    # Sorted, a retried task divides its edges into the same runs as before.
+    ordered = edges.select("src", "dst").sortWithinPartitions("src", "dst")
     # A node has one head in each run that it occurs in, so the number of runs bounds this set.
-    heads = _stars(edges.select("src", "dst"), task_edges).groupBy("src").agg(F.collect_set("dst").alias("heads"))
+    heads = _stars(ordered, task_edges).groupBy("src").agg(F.collect_set("dst").alias("heads"))
     nodes = measure(
         heads.selectExpr("src AS node", "array_min(heads) AS component", "array_remove(heads, component) AS others"),
         links=F.sum(F.size("others")),

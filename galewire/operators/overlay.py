@@ -7,15 +7,12 @@ expect valid polygons, whose members don't overlap each other.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from galewire.functions.pieces import Grid, signed_edges
 from galewire.functions.places import great_circle_km
 from galewire.functions.predicates import edge_gap, pieces_meet, side
-from galewire.operators.periods import so_far
 from galewire.operators.sizing import checkpoint, measure, spread
 from galewire.operators.skew import balanced_join
 from galewire.operators.spatial_join import (
@@ -122,17 +119,19 @@ def near_misses(left: DataFrame, right: DataFrame, key: str, reach: float) -> Da
     return gaps.where(~F.col("meets") & (F.col("distance") <= reach)).drop("meets")
 
 
-def _ring_edges(shapes: DataFrame) -> DataFrame:
+def ring_edges(shapes: DataFrame) -> DataFrame:
+    """One row per edge ``e`` of the polygons, in place of their geometry."""
     return shapes.select("*", F.explode(signed_edges("geometry")).alias("e")).drop("geometry").where("e.turn != 0")
 
 
-def _area() -> Column:
+def planar_area() -> Column:
     """An aggregate over ring edges: their planar area, null if there is none."""
     area = F.expr("sum(e.turn * (e.x1 + e.x2) / 2 * (e.y2 - e.y1))")
     return F.when(area > _NO_WIDTH * F.expr("sum(e.y2 - e.y1)"), area)
 
 
-def _x_at(edge: str, y: str) -> str:
+def x_at(edge: str, y: str) -> str:
+    """SQL for where an edge that isn't level passes a height."""
     return f"({edge}.x1 + ({edge}.x2 - {edge}.x1) * try_divide({y} - {edge}.y1, {edge}.y2 - {edge}.y1))"
 
 
@@ -148,18 +147,18 @@ def area_shares(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFram
         bands = f"explode(sequence(floor(e.y1 / {_BAND}D), floor(e.y2 / {_BAND}D))) AS band"
         return edges.where("e.y1 < e.y2").selectExpr("*", bands)
 
-    left_edges = checkpoint(_ring_edges(spread(left, left_key)))
+    left_edges = checkpoint(ring_edges(spread(left, left_key)))
     partners = measure(pairs.select(left_key, right_key))
     edge_pairs = balanced_join(
         balanced_join(banded(left_edges), partners, left_key),
-        banded(_ring_edges(right)).withColumnRenamed("e", "f"),
+        banded(ring_edges(right)).withColumnRenamed("e", "f"),
         [right_key, "band"],
         where=F.expr("e.y1 < f.y2 AND f.y1 < e.y2"),
     ).selectExpr(
         "*",
         f"greatest(e.y1, f.y1, band * {_BAND}D) AS low",
         f"least(e.y2, f.y2, (band + 1) * {_BAND}D) AS high",
-        *(f"{_x_at('e', y)} - {_x_at('f', y)} AS {y}_gap" for y in ("low", "high")),
+        *(f"{x_at('e', y)} - {x_at('f', y)} AS {y}_gap" for y in ("low", "high")),
     )
     mean_gap = """if(
         low_gap * high_gap >= 0,
@@ -168,57 +167,7 @@ def area_shares(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFram
     common = edge_pairs.groupBy(left_key, right_key).agg(
         F.expr(f"-sum(e.turn * f.turn * (high - low) * {mean_gap}) / 2 AS common")
     )
-    areas = left_edges.groupBy(left_key).agg(_area().alias("area"))
+    areas = left_edges.groupBy(left_key).agg(planar_area().alias("area"))
     measured = pairs.join(common, [left_key, right_key], "left").join(areas, left_key, "left")
     share = f"if(area IS NULL, NULL, {_clamp('coalesce(common, 0) / area', '0', '1')}) AS share"
     return measured.selectExpr(*pairs.columns, share)
-
-
-def covered_shares(areas: DataFrame, covers: DataFrame, groups: Sequence[str], scanlines: int = 1000) -> DataFrame:
-    """Estimate the ``share`` of each area under the union of its covers, per value of ``groups``.
-
-    ``areas`` holds a key and a geometry; ``covers`` holds that key, ``groups`` and a geometry. The
-    covered width is exact on each horizontal scanline, and scanlines are spaced so that one of full
-    width stands for ``1 / scanlines`` of the area. Groups that cover nothing have no row.
-    """
-    (key,) = areas.drop("geometry").columns
-    outlines = checkpoint(_ring_edges(spread(areas, key)))
-    frames = outlines.groupBy(key).agg(
-        _area().alias("area"),
-        F.expr("min(e.y1) AS south"),
-        F.expr("max(e.y2) - min(e.y1) AS height"),
-        F.expr("sum(abs(e.x2 - e.x1)) / 2 AS width"),
-    )
-    frames = frames.where("area IS NOT NULL").selectExpr(
-        key, "area", "south", f"ceil({scanlines} * width * height / area) AS lines", "height / lines AS spacing"
-    )
-    first_line, last_line = "ceil((e.y1 - south) / spacing - 0.5D)", "ceil((e.y2 - south) / spacing - 0.5D) - 1"
-    cover_edges = checkpoint(balanced_join(_ring_edges(spread(covers)), frames, key))
-    jobs = cover_edges.groupBy(key, *groups, "area", "south", "spacing").agg(
-        F.expr(f"greatest(min({first_line}), 0) AS first"), F.expr(f"least(max({last_line}), max(lines) - 1) AS last")
-    )
-    jobs = measure(jobs.withColumn("job", F.monotonically_increasing_id()))
-
-    own = balanced_join(outlines, jobs, key).selectExpr("*", "-e.turn AS own", "0 AS cover")
-    other = balanced_join(cover_edges.select(key, *groups, "e"), jobs, [key, *groups])
-    spans = own.unionByName(other.selectExpr("*", "0 AS own", "-e.turn AS cover")).selectExpr(
-        "*", f"greatest({first_line}, first) AS low", f"least({last_line}, last) AS high"
-    )
-    crossings = spans.where("low <= high").selectExpr("*", "explode(sequence(low, high)) AS line")
-    crossings = crossings.selectExpr(
-        "job", "line", "own", "cover", f"{_x_at('e', 'south + (line + 0.5D) * spacing')} AS x"
-    )
-
-    eastwards = so_far(Window.partitionBy("job", "line").orderBy("x"))
-    swept = crossings.withColumns({"in_area": F.sum("own").over(eastwards), "in_cover": F.sum("cover").over(eastwards)})
-    closes = "int(in_area > own AND in_cover > cover) - int(in_area > 0 AND in_cover > 0)"
-    widths = swept.groupBy("job").agg(F.expr(f"sum(x * ({closes})) AS width"))
-    return balanced_join(widths, jobs, "job").selectExpr(
-        key, *groups, f"{_clamp('width * spacing / area', '0', '1')} AS share"
-    )
-
-
-def planar_areas(shapes: DataFrame) -> DataFrame:
-    """The other columns of each polygon with its ``area``; those without area have no row."""
-    areas = _ring_edges(shapes).groupBy(*shapes.drop("geometry").columns).agg(_area().alias("area"))
-    return areas.where("area IS NOT NULL")

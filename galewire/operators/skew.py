@@ -52,7 +52,8 @@ def balanced_join(
 
     ``right`` is stored and measured first, and broadcast only if it proves small. Otherwise both
     sides are shuffled: the left rows of each hot key are dealt over several salts by a hash of their
-    content, which a retried task repeats, and that key's right rows are copied to each salt.
+    content, which a retried task repeats, and that key's right rows are copied to each salt. Exact
+    copies share a salt; those, and hot keys on the right, are left to Spark's adaptive skew handling.
     ``left_sample`` may supply the sampled keys more cheaply than ``left`` itself would.
     """
     keys = [on] if isinstance(on, str) else list(on)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from galewire.functions.geometry import describe, register_sql_functions
 from galewire.operators import overlay
 from galewire.operators.contacts import touching_pairs
+from galewire.operators.coverage import covered_shares
 from galewire.operators.nearest import nearest_outside
 from galewire.operators.sizing import checkpoint
 from galewire.operators.skew import balanced_join
@@ -96,14 +97,11 @@ def county_warned_area_share(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = Sources(spark, data_dir)
     counties = scope.counties(sources)
     warned = scope.warnings(sources).selectExpr("warning_id", "warning_type", "geometry AS cover", "geometry")
-    pairs = checkpoint(scope.warnings_by_area(warned, counties))
     outlines = counties.drop("state_code")
-    covers = pairs.selectExpr("county_id", "warning_type", "cover AS geometry")
-    counts = pairs.groupBy("county_id", "state_code", "warning_type").agg(F.count("*").alias("warning_count"))
-    return (
-        counts.join(overlay.covered_shares(outlines, covers, ["warning_type"]), ["county_id", "warning_type"], "left")
-        .join(overlay.planar_areas(outlines), "county_id", "left")
-        .selectExpr(*counts.columns, "if(area IS NULL, NULL, coalesce(share, 0)) AS warned_share")
+    covers = scope.warnings_by_area(warned, outlines).selectExpr("county_id", "warning_type", "cover AS geometry")
+    shares = covered_shares(outlines, checkpoint(covers), ["warning_type"])
+    return shares.join(counties.drop("geometry"), "county_id").selectExpr(
+        "county_id", "state_code", "warning_type", "covers AS warning_count", "share AS warned_share"
     )
 
 

@@ -15,7 +15,7 @@ from tests.expected import Expected
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
-    """The session's time zone is far from UTC, so that any reliance on it shows."""
+    """The session's time zone is far from UTC, so that any reliance on it shows. Tasks get one retry."""
     chosen = {
         "spark.driver.memory": "4g",
         "spark.default.parallelism": "2",
@@ -25,7 +25,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
-    return build_session("local[*]", chosen)
+    return build_session("local[*,2]", chosen)
 
 
 @pytest.fixture(scope="session")

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -147,6 +148,21 @@ def test_geoparquet_layers_round_trip_and_overwrite(spark, tmp_path):
         assert_true_metadata(folder / layer)
 
 
+def test_a_task_that_dies_halfway_leaves_no_rows_behind(spark, settings, tmp_path):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 100})
+
+    def die_once(batches):
+        for number, batch in enumerate(batches):
+            if number == 150 and TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("made-up loss of an executor")
+            yield batch
+
+    rows = spark.range(40_000, numPartitions=2).withColumn("geometry", F.lit(point(1, 2)))
+    assert geoparquet.write_layer(rows.mapInArrow(die_once, rows.schema), str(tmp_path)) == 40_000
+    assert geoparquet.read_layers(spark, str(tmp_path)).count() == 40_000
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["layer-00000.parquet", "layer-00001.parquet"]
+
+
 def test_a_failed_layer_write_leaves_the_old_layer_and_other_files_alone(spark, tmp_path):
     geoparquet.write_layer(spark.createDataFrame([(point(1, 2),)], "geometry binary"), str(tmp_path))
     (tmp_path / "notes.txt").write_text("someone else's")
