@@ -157,11 +157,13 @@ def exposure_scale_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def regional_warnings(spark: SparkSession, data_dir: str, regions: Sequence[str] = scope.EAST_COAST) -> DataFrame:
     """The warnings that touch a set of states, one row per product."""
     sources = Sources(spark, data_dir)
-    warned = warnings_in(scope.state_index(sources, regions), scope.warning_rows(sources))
-    return scope.with_archive_names(scope.carrying(warned, PAIR_COLUMNS))
+    boundaries = scope.state_index(sources, regions)
+    rows = scope.select_warnings(sources.around("weather_warnings", boundaries.extent))
+    return scope.with_archive_names(scope.carrying(warnings_in(boundaries, rows), PAIR_COLUMNS))
 
 
 def regional_assets(spark: SparkSession, data_dir: str, regions: Sequence[str] = scope.MIDWEST) -> DataFrame:
     """The power assets that touch a set of states, once each."""
     sources = Sources(spark, data_dir)
-    return assets_in(scope.state_index(sources, regions), scope.assets(sources))
+    boundaries = scope.state_index(sources, regions)
+    return assets_in(boundaries, scope.select_assets(sources.around("infrastructure", boundaries.extent)))

@@ -176,13 +176,14 @@ def open_run(
     types: Sequence[str] = WARNING_TYPES,
     classes: Sequence[str] = ASSET_CLASSES,
 ) -> tuple[ShapeIndex, DataFrame, DataFrame]:
-    """What a run over some states starts from: their boundaries, all its warning rows and all its asset rows."""
-    return together(
+    """What a run over some states starts from: their boundaries, and the warning and asset rows around them."""
+    boundaries, _ = together(
         sources.spark,
         lambda: state_index(sources, codes),
-        lambda: warning_rows(sources, year, types),
-        lambda: assets(sources, classes),
+        lambda: (sources["weather_warnings"], sources["infrastructure"]),
     )
+    archive, features = (sources.around(table, boundaries.extent) for table in ("weather_warnings", "infrastructure"))
+    return boundaries, select_warnings(archive, year, types), select_assets(features, classes)
 
 
 def carrying(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from galewire.functions.geometry import describe, register_sql_functions
+from galewire.functions.pieces import Grid
 from galewire.operators import overlay
 from galewire.operators.contacts import touching_pairs
 from galewire.operators.coverage import covered_shares
@@ -16,6 +17,8 @@ from galewire.operators.spatial_join import index_shapes, once_per_key, spatial_
 from galewire.plans import scope
 from galewire.sources.tables import Sources
 
+# Measuring a piece costs more than testing it, so smaller cells pay off.
+LENGTH_GRID = Grid(level=4)
 NEAR_MISS_DEGREES = 0.05
 # Lengths and shares below this are a mere touch, and are reported as 0.
 NEGLIGIBLE = 0.000001
@@ -65,7 +68,7 @@ def line_exposed_length(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = Sources(spark, data_dir)
     lines = scope.assets(sources, ["power_line"]).select("asset_id", "geometry")
     lines = overlay.with_length(lines.where(describe("geometry")["type"].endswith("LineString")), "line_km")
-    index = index_shapes(scope.warnings(sources).select("warning_id", "geometry"))
+    index = index_shapes(scope.warnings(sources).select("warning_id", "geometry"), LENGTH_GRID)
     exposed_km = _zero_if_negligible(F.least("inside_km", "line_km")).alias("exposed_km")
     return overlay.lengths_inside(lines, index, "asset_id").select("asset_id", "warning_id", "line_km", exposed_km)
 

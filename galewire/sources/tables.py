@@ -6,6 +6,10 @@ import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from galewire.functions.pieces import BOUNDS, Box
 
 _FEATURE = {
     "subtype": "string",
@@ -97,34 +101,55 @@ def _conformed(name: str, declared: str, found: str | None) -> str:
     return f"CAST({name} AS {declared})"
 
 
-def read_source(spark: SparkSession, table: str, location: str) -> DataFrame:
-    """Read a source with exactly its declared columns, whatever their case, order and company.
+def _open(spark: SparkSession, location: str) -> DataFrame:
+    return spark.read.parquet(location) if re.search(r"[/\\]|\.parquet$", location) else spark.table(location)
 
-    ``location`` is a Parquet path if it has a slash or ends in ``.parquet``, else a table name.
-    Timestamps without a zone are taken as UTC.
-    """
-    is_path = re.search(r"[/\\]|\.parquet$", location)
-    frame = spark.read.parquet(location) if is_path else spark.table(location)
+
+def _declared_columns(frame: DataFrame, table: str) -> DataFrame:
     found = {name.lower(): kind for name, kind in frame.dtypes}
     if missing := [name for name in COLUMNS[table] if name not in found and name not in OPTIONAL_COLUMNS]:
-        raise ValueError(f"{table} at {location} lacks the required columns: {', '.join(missing)}")
+        raise ValueError(f"The source {table} lacks the required columns: {', '.join(missing)}")
     return frame.selectExpr(
         *(f"{_conformed(name, kind, found.get(name))} AS {name}" for name, kind in COLUMNS[table].items())
     )
 
 
+def _bounds_prefix(frame: DataFrame) -> str | None:
+    """Where a table stores its rows' bounds: in a ``bbox`` struct as GeoParquet does, or in plain columns."""
+    box = frame.schema["bbox"].dataType if "bbox" in frame.columns else None
+    if isinstance(box, StructType) and set(BOUNDS) <= set(box.names):
+        return "bbox."
+    return "" if set(BOUNDS) <= set(frame.columns) else None
+
+
 class Sources:
-    """Where one run finds its source tables: ``NAME.parquet`` in a folder, unless located otherwise."""
+    """Where one run finds its source tables: ``NAME.parquet`` in a folder, unless located otherwise.
+
+    A location is a Parquet path if it has a slash or ends in ``.parquet``, and else a table name.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str | None = None, locations: Mapping[str, str] | None = None):
         self.spark = spark
         in_folder = {table: f"{data_dir}/{table}.parquet" for table in COLUMNS} if data_dir else {}
         self._locations = {**in_folder, **(locations or {})}
-        self._frames: dict[str, DataFrame] = {}
+        self._opened: dict[str, DataFrame] = {}
 
-    def __getitem__(self, table: str) -> DataFrame:
+    def _stored(self, table: str) -> DataFrame:
         if table not in self._locations:
             raise ValueError(f"No location was given for the source table {table}.")
-        if table not in self._frames:
-            self._frames[table] = read_source(self.spark, table, self._locations[table])
-        return self._frames[table]
+        if table not in self._opened:
+            self._opened[table] = _open(self.spark, self._locations[table])
+        return self._opened[table]
+
+    def __getitem__(self, table: str) -> DataFrame:
+        """A source with exactly its declared columns, whatever their case. Times without a zone are taken as UTC."""
+        return _declared_columns(self._stored(table), table)
+
+    def around(self, table: str, extent: Box | None) -> DataFrame:
+        """A source with at least the rows that touch ``extent``. If it stores bounds, Spark skips the others unread."""
+        stored = self._stored(table)
+        if extent and (prefix := _bounds_prefix(stored)) is not None:
+            xmin, ymin, xmax, ymax = (F.col(prefix + bound) for bound in BOUNDS)
+            west, south, east, north = extent
+            stored = stored.where(xmin.isNull() | (xmax >= west) & (ymax >= south) & (xmin <= east) & (ymin <= north))
+        return _declared_columns(stored, table)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
+from galewire.operators.sizing import checkpoint, measure
 from galewire.operators.skew import balanced_join
 from galewire.sources.files import Location
 
@@ -18,9 +19,9 @@ class VersionedTable:
     """Each commit is one Parquet write to a folder of its own, visible once its ``_SUCCESS`` exists.
 
     So readers never see half a commit, old versions never change, and committing a version number
-    again does nothing, which makes retries and stream replays safe. A commit costs only the rows
-    that it changes; after ``compact_after`` of them, the next one writes the table out in full.
-    ``key`` names the non-null columns by which :meth:`merge` replaces rows.
+    again does nothing, which makes retries and stream replays safe. A commit writes only the rows
+    that it changes. Once at least ``compact_after`` commits have outgrown the last full copy, the
+    next one writes a new copy. ``key`` names the non-null columns by which :meth:`merge` replaces rows.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = (), compact_after: int = 32):
@@ -28,22 +29,6 @@ class VersionedTable:
         self.columns = StructType.fromDDL(schema).names
         self.folder = Location(spark, path)
 
-    def _commits(self) -> dict[int, str]:
-        names = (marker.split("/")[0].split("-") for marker in self.folder.matches("[0-9]*-*/_SUCCESS"))
-        return {int(version): kind for version, kind in names}
-
-    def _path(self, version: int, kind: str) -> str:
-        return f"{self.folder.path}/{version:020d}-{kind}"
-
-    def _since_full(self, as_of: int | None = None) -> dict[int, str]:
-        commits = {version: kind for version, kind in self._commits().items() if as_of is None or version <= as_of}
-        base = max((version for version, kind in commits.items() if kind == _FULL), default=0)
-        return {version: kind for version, kind in commits.items() if version >= base}
-
-    def _scan(self, commits: dict[int, str]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, _version bigint, _cleared boolean")
-        return reader.parquet(*(self._path(*commit) for commit in commits.items())).where(F.lit(bool(commits)))
-
     def versions(self) -> list[int]:
         return sorted(self._commits())
 
@@ -52,12 +37,18 @@ class VersionedTable:
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table as it was after version ``as_of``, or as it is now. Before any commit it is empty."""
-        commits = self._since_full(as_of)
-        rows = self._scan(commits).where("NOT _cleared")
-        if merges := {version: kind for version, kind in commits.items() if kind == _MERGE and version > min(commits)}:
-            newest = self._scan(merges).groupBy(*self.key).agg(F.max("_version").alias("_newest"))
-            rows = balanced_join(rows, newest, self.key, "anti", F.expr("_version < _newest"))
-        return rows.select(*self.columns)
+        return self._current(as_of, lambda rows: rows)
+
+    def look_up(self, rows: DataFrame, column: str, as_of: int | None = None) -> DataFrame:
+        """The stored rows whose ``column`` has a value that occurs in ``rows``. Files out of range are skipped.
+
+        In a table that takes merges, the column must be part of the key.
+        """
+        if not self._since_full(as_of):
+            return self.read(as_of)
+        wanted = measure(rows.select(column).distinct(), least=F.min(column), greatest=F.max(column))
+        in_range = F.col(column).between(F.lit(wanted.figures["least"]), F.lit(wanted.figures["greatest"]))
+        return self._current(as_of, lambda stored: balanced_join(stored.where(in_range), wanted, column, "semi"))
 
     def written(self, version: int) -> DataFrame:
         """The rows that one commit wrote."""
@@ -65,10 +56,11 @@ class VersionedTable:
 
     def superseded(self, version: int) -> DataFrame:
         """The rows that one commit took out of the table."""
-        kind, previous = self._commits()[version], self.read(version - 1)
-        if kind == _MERGE:
-            return balanced_join(previous, self._scan({version: kind}).select(*self.key).distinct(), self.key, "semi")
-        return previous.where(F.lit(kind == _FULL))
+        kind = self._commits()[version]
+        if kind != _MERGE:
+            return self.read(version - 1).where(F.lit(kind == _FULL))
+        keys = measure(self._scan({version: kind}).select(*self.key).distinct())
+        return self._current(version - 1, lambda stored: balanced_join(stored, keys, self.key, "semi"))
 
     def replace(self, version: int, rows: DataFrame) -> None:
         self._commit(version, _FULL, rows)
@@ -80,6 +72,40 @@ class VersionedTable:
         """Let ``rows`` replace all stored rows with the same key. Keys in ``cleared`` lose theirs too."""
         self._commit(version, _MERGE, rows, cleared)
 
+    def _commits(self) -> dict[int, str]:
+        names = (marker.split("/")[0].split("-") for marker in self.folder.matches("[0-9]*-*/_SUCCESS"))
+        return {int(version): kind for version, kind in names}
+
+    def _location(self, version: int, kind: str) -> Location:
+        return self.folder / f"{version:020d}-{kind}"
+
+    def _since_full(self, as_of: int | None = None) -> dict[int, str]:
+        commits = {version: kind for version, kind in self._commits().items() if as_of is None or version <= as_of}
+        base = max((version for version, kind in commits.items() if kind == _FULL), default=0)
+        return {version: kind for version, kind in commits.items() if version >= base}
+
+    def _scan(self, commits: dict[int, str]) -> DataFrame:
+        schema = f"{self.schema}, _version bigint, _cleared boolean"
+        if not commits:
+            return self.spark.range(0).select(F.inline(F.array().cast(ArrayType(StructType.fromDDL(schema))))).limit(0)
+        return self.spark.read.schema(schema).parquet(*(self._location(*commit).path for commit in commits.items()))
+
+    def _current(self, as_of: int | None, of_keys: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The rows that no later merge replaced, among those of the keys that ``of_keys`` lets through."""
+        commits = self._since_full(as_of)
+        rows = of_keys(self._scan(commits).where("NOT _cleared"))
+        if merges := {version: kind for version, kind in commits.items() if kind == _MERGE and version > min(commits)}:
+            newest = of_keys(self._scan(merges)).groupBy(*self.key).agg(F.max("_version").alias("_newest"))
+            rows = balanced_join(rows, newest, self.key, "anti", F.expr("_version < _newest"))
+        return rows.select(*self.columns)
+
+    def _is_due_for_a_copy(self) -> bool:
+        commits = self._since_full()
+        if len(commits) < self.compact_after:
+            return False
+        base, *changes = (self._location(*commit).size() for commit in sorted(commits.items()))
+        return sum(changes) > base
+
     def _commit(self, version: int, kind: str, rows: DataFrame, cleared: DataFrame | None = None) -> None:
         versions = self.versions()
         if version in versions:
@@ -89,12 +115,11 @@ class VersionedTable:
         change = rows.selectExpr(*self.columns, "false AS _cleared")
         if cleared is not None:
             change = change.unionByName(cleared.selectExpr(*self.key, "true AS _cleared"), allowMissingColumns=True)
-        if kind != _FULL and len(self._since_full()) >= self.compact_after:
-            kept = self.read()
+        if kind != _FULL and self._is_due_for_a_copy():
+            change, kept = checkpoint(change), self.read().withColumn("_cleared", F.lit(False))
             if kind == _MERGE:
                 kept = balanced_join(kept, change.select(*self.key).distinct(), self.key, "anti")
-            self.replace(version, kept.union(rows.select(*self.columns)))
-        else:
-            writer = change.withColumn("_version", F.lit(version).cast("long")).write
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet(self._path(version, kind), "overwrite")
+            kind, change = _FULL, kept.union(change.where("NOT _cleared"))
+        writer = change.withColumn("_version", F.lit(version).cast("long")).write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(self._location(version, kind).path, "overwrite")

@@ -1,4 +1,4 @@
-"""Compare a DataFrame with expected rows as bags, allowing for rounding in doubles."""
+"""Checks that several test modules share: rows as bags, executed plans and stored files."""
 
 from __future__ import annotations
 
@@ -6,9 +6,13 @@ import json
 import math
 from collections.abc import Iterable
 from datetime import datetime, timezone
+from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from tests.shapes import parse
+
 _JSON_COLUMNS = ("feature", "geojson", "document")
 
 
@@ -48,3 +52,26 @@ def assert_rows(found: DataFrame | Iterable[tuple], wanted: Iterable[tuple]) ->
             f"found {one}, wanted {other} ({len(found)} and {len(wanted)} rows)"
         )
     assert len(found) == len(wanted)
+
+
+def executed_plan(frame: DataFrame, mode: str = "simple") -> str:
+    frame.collect()
+    text = frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), mode)
+    return text.split("== Initial Plan ==")[0]
+
+
+def contents(folder: Path, pattern: str = "**/*.parquet") -> dict[Path, bytes]:
+    return {path: path.read_bytes() for path in folder.glob(pattern)}
+
+
+def assert_true_metadata(folder: Path) -> None:
+    files = [path for path in folder.iterdir() if not path.name.startswith(".")]
+    assert files
+    for path in files:
+        geo = json.loads(pq.read_metadata(path).metadata[b"geo"])
+        column = geo["columns"][geo["primary_column"]]
+        shapes = [parse(value) for value in pq.read_table(path)[geo["primary_column"]].to_pylist()]
+        axes = list(zip(*(vertex for shape in shapes for vertex in shape.vertices)))
+        assert (geo["version"], column["encoding"]) == ("1.1.0", "WKB")
+        assert set(column["geometry_types"]) == {shape.kind for shape in shapes} - {None}
+        assert column.get("bbox", []) == [*map(min, axes), *map(max, axes)]

@@ -18,9 +18,8 @@ from galewire.plans.warning_updates import CurrentExposure
 from galewire.sources.catalog import read_table
 from galewire.streaming.exposure import Alerts, AssetCounters, StormSessions
 from galewire.streaming.feeds import catch_up, read_feed
-from tests.compare import assert_rows
+from tests.compare import assert_rows, assert_true_metadata, contents
 from tests.expected import asset_values, pairs, power, warning_values
-from tests.test_storage import assert_true_metadata, contents
 
 TABLE = "spark_catalog.storm_season.exposure"
 

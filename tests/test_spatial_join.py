@@ -22,7 +22,7 @@ from galewire.operators.spatial_join import (
 )
 from galewire.plans import scope
 from galewire.plans.exposure_job import PAIR_COLUMNS
-from tests.compare import assert_rows
+from tests.compare import assert_rows, executed_plan
 from tests.made_up import SHAPELESS, random_shape
 from tests.shapes import KINDS, box, intersects, line, parse, point, wkb
 
@@ -44,12 +44,6 @@ def all_pairs(left: list[tuple], right: list[tuple]) -> list[tuple]:
     return [(i, j) for (i, a), (j, b) in product(left, right) if intersects(parse(a), parse(b))]
 
 
-def executed_plan(frame: DataFrame, mode: str = "simple") -> str:
-    frame.collect()
-    text = frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), mode)
-    return text.split("== Initial Plan ==")[0]
-
-
 LEFT, RIGHT = shapes_around(1, (0, 0)), shapes_around(2, (0, 0))
 
 

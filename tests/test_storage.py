@@ -3,30 +3,26 @@
 from __future__ import annotations
 
 import json
-from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from galewire.operators.spatial_join import index_shapes
+from galewire.plans.quality import ingest_source
+from galewire.plans.state_analysis import StateAnalysis
 from galewire.sources import geojson, geoparquet
 from galewire.sources.catalog import read_table, replace_table
 from galewire.sources.partitioned import PartitionedTable
-from galewire.sources.tables import COLUMNS, Sources, read_source
+from galewire.sources.tables import COLUMNS, Sources
 from galewire.sources.tiled import TiledTable
 from galewire.sources.versioned import VersionedTable
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, assert_true_metadata, contents, executed_plan, rows_of
 from tests.made_up import utc
 from tests.shapes import box, line, parse, point, wkb
 
 
-def contents(folder: Path, pattern: str = "**/*.parquet") -> dict[Path, bytes]:
-    return {path: path.read_bytes() for path in folder.glob(pattern)}
-
-
 def test_a_source_is_read_by_name_or_path_into_its_declared_columns(spark, sources, tmp_path):
     archive = sources["weather_warnings"].drop("wfo", "updated_at").limit(1)
     foreign = archive.withColumns(
@@ -36,18 +32,31 @@ def test_a_source_is_read_by_name_or_path_into_its_declared_columns(spark, sourc
     replace_table(foreign, "spark_catalog.open_data.archive")
     foreign.write.parquet(str(tmp_path / "archive"))
     for location in ("spark_catalog.open_data.archive", str(tmp_path / "archive")):
-        found = read_source(spark, "weather_warnings", location)
+        found = Sources(spark, locations={"weather_warnings": location})["weather_warnings"]
         assert found.dtypes == list(COLUMNS["weather_warnings"].items())
         assert rows_of(found.select("issued", "windtag", "wfo")) == [(utc(2026, 3, 8, 2, 30), 60.0, None)]
 
 
 def test_missing_columns_and_locations_are_named(spark, made_up_dir):
     with pytest.raises(ValueError, match="lacks the required columns: country, region, admin_level"):
-        read_source(spark, "division_areas", f"{made_up_dir}/infrastructure.parquet")
+        Sources(spark, made_up_dir, {"division_areas": f"{made_up_dir}/infrastructure.parquet"})["division_areas"]
     with pytest.raises(ValueError, match="infrastructure"):
         Sources(spark)["infrastructure"]
 
 
+def test_stored_bounds_reach_the_scan_and_change_no_result(spark, sources, made_up_dir, expected, tmp_path):
+    usable = ingest_source(sources, "infrastructure", str(tmp_path)).where("outcome = 'usable'")
+    geoparquet.write_layer(usable.select(*COLUMNS["infrastructure"]), f"{tmp_path}/layer")
+    for location, pushed in (
+        ("infrastructure", "GreaterThanOrEqual(xmax,"), ("layer", "GreaterThanOrEqual(bbox.xmax,")
+    ):
+        bounded = Sources(spark, made_up_dir, {"infrastructure": f"{tmp_path}/{location}"})
+        nearby = bounded.around("infrastructure", (-90.0, 40.0, -89.0, 41.0))
+        assert pushed in executed_plan(nearby, "formatted")
+        assert 0 < nearby.count() < usable.count()
+        assert_rows(StateAnalysis(bounded).assets(), expected.state_assets())
+
+
 def test_a_catalog_table_is_replaced_even_after_the_catalog_forgot_it(spark):
     name = "spark_catalog.forgetful.numbers"
     replace_table(spark.range(5), name)
@@ -86,8 +95,8 @@ def test_versions_stay_readable_and_replays_change_nothing(spark, tmp_path, comp
         return spark.createDataFrame(values, table.schema)
 
     assert table.read().isEmpty()
-    table.replace(0, rows(("a", 1), ("a", 2), ("b", 3)))
-    table.append(1, rows(("c", 4)))
+    table.replace(0, rows(("a", 1)).coalesce(1))
+    table.append(1, rows(("a", 2), ("b", 3), ("c", 4)))
     table.merge(3, rows(("a", 5)), cleared=rows(("b", None), ("unknown", None)))
     table.merge(3, rows(("c", 99)))
     table.append(4, rows(("b", 6)))
@@ -97,6 +106,8 @@ def test_versions_stay_readable_and_replays_change_nothing(spark, tmp_path, comp
 
     assert table.versions() == [0, 1, 3, 4]
     assert_rows(table.read(2), [("a", 1), ("a", 2), ("b", 3), ("c", 4)])
+    assert (tmp_path / f"{3:020d}-full").exists() == (compact_after == 2)
+    assert_rows(table.look_up(rows(("a", 0), ("b", 0)), "key", as_of=3), [("a", 5)])
     assert_rows(table.read(3), [("a", 5), ("c", 4)])
     assert_rows(table.read(2).exceptAll(table.superseded(3)).union(table.written(3)), [("a", 5), ("c", 4)])
     assert_rows(table.read(), [("a", 5), ("b", 6), ("c", 4)])
@@ -114,19 +125,6 @@ def test_a_tiled_table_offers_only_what_is_near(spark, tmp_path):
     assert table.near(index_shapes(question.limit(0))).isEmpty()
 
 
-def assert_true_metadata(folder: Path) -> None:
-    files = [path for path in folder.iterdir() if not path.name.startswith(".")]
-    assert files
-    for path in files:
-        geo = json.loads(pq.read_metadata(path).metadata[b"geo"])
-        column = geo["columns"][geo["primary_column"]]
-        shapes = [parse(value) for value in pq.read_table(path)[geo["primary_column"]].to_pylist()]
-        axes = list(zip(*(vertex for shape in shapes for vertex in shape.vertices)))
-        assert (geo["version"], column["encoding"]) == ("1.1.0", "WKB")
-        assert set(column["geometry_types"]) == {shape.kind for shape in shapes} - {None}
-        assert column.get("bbox", []) == [*map(min, axes), *map(max, axes)]
-
-
 def test_geoparquet_layers_round_trip_and_overwrite(spark, tmp_path):
     folder = tmp_path / "my layers"
     rows = [
