@@ -25,13 +25,14 @@ from galewire.operators.spatial_join import (
     weigh_evidence,
 )
 
-# Edges of two polygons are paired within horizontal bands of this height, in degrees.
+# Edges of two polygons are paired within horizontal bands of this height. Those at the poles are endless.
 _BAND = 1 / 16
+_LAST_BAND = int(90 / _BAND)
 # An area below this, per degree of the outline's height, is rounding error.
 _NO_WIDTH = 1e-12
 
 
-def _clamp(value: str, low: str, high: str) -> str:
+def _clamp(value: str, low: str | int, high: str | int) -> str:
     return f"least(greatest({value}, {low}), {high})"
 
 
@@ -144,8 +145,8 @@ def area_shares(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFram
     (left_key,), (right_key,) = left.drop("geometry").columns, right.drop("geometry").columns
 
     def banded(edges: DataFrame) -> DataFrame:
-        bands = f"explode(sequence(floor(e.y1 / {_BAND}D), floor(e.y2 / {_BAND}D))) AS band"
-        return edges.where("e.y1 < e.y2").selectExpr("*", bands)
+        first, last = (f"floor({_clamp(f'e.{y} / {_BAND}D', -_LAST_BAND, _LAST_BAND)})" for y in ("y1", "y2"))
+        return edges.where("e.y1 < e.y2").selectExpr("*", f"explode(sequence({first}, {last})) AS band")
 
     left_edges = checkpoint(ring_edges(spread(left, left_key)))
     partners = measure(pairs.select(left_key, right_key))
@@ -156,8 +157,8 @@ def area_shares(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFram
         where=F.expr("e.y1 < f.y2 AND f.y1 < e.y2"),
     ).selectExpr(
         "*",
-        f"greatest(e.y1, f.y1, band * {_BAND}D) AS low",
-        f"least(e.y2, f.y2, (band + 1) * {_BAND}D) AS high",
+        f"greatest(e.y1, f.y1, nullif(band, {-_LAST_BAND}) * {_BAND}D) AS low",
+        f"least(e.y2, f.y2, (nullif(band, {_LAST_BAND}) + 1) * {_BAND}D) AS high",
         *(f"{x_at('e', y)} - {x_at('f', y)} AS {y}_gap" for y in ("low", "high")),
     )
     mean_gap = """if(
@@ -169,5 +170,5 @@ def area_shares(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFram
     )
     areas = left_edges.groupBy(left_key).agg(planar_area().alias("area"))
     measured = pairs.join(common, [left_key, right_key], "left").join(areas, left_key, "left")
-    share = f"if(area IS NULL, NULL, {_clamp('coalesce(common, 0) / area', '0', '1')}) AS share"
+    share = f"if(area IS NULL, NULL, {_clamp('coalesce(common, 0) / area', 0, 1)}) AS share"
     return measured.selectExpr(*pairs.columns, share)

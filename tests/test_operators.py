@@ -15,6 +15,7 @@ from galewire.operators.chains import overlap_groups
 from galewire.operators.components import connected_components
 from galewire.operators.failures import ROOT, cut_off_nodes
 from galewire.operators.nearest import nearest_outside
+from galewire.operators.overlay import area_shares
 from galewire.operators.paths import distances_from
 from galewire.operators.ranking import number_within
 from galewire.operators.sizing import measure
@@ -23,7 +24,7 @@ from galewire.operators.versions import greatest_per_key
 from tests.compare import assert_rows
 from tests.expected import components, grouped, reachable
 from tests.made_up import random_shape, utc
-from tests.shapes import intersects, parse, point
+from tests.shapes import box, intersects, parse, point, wkb
 
 
 @pytest.fixture
@@ -94,6 +95,19 @@ def test_as_of_join_around_midnight_ties_and_1970(spark, request, dice, shuffled
     assert_rows(found, [(*event, *max(options, default=(None,) * 3)) for event, options in zip(events, held)])
 
 
+def test_area_shares_of_touching_flat_and_endless_polygons(spark):
+    shapes = {
+        "half": (box(-1, 0, 1, 1), 0.5),
+        "beside": (box(-1, 0, 0, 1), 0.0),
+        "flat": (wkb("Polygon", [[(0.1, 0.1), (0.7, 0.7), (0.3, 0.3), (0.1, 0.1)]]), None),
+        "endless": (box(0, -4e9, 1, 4e9), 0.25),
+    }
+    left = spark.createDataFrame([(name, shape) for name, (shape, _) in shapes.items()], "name string, geometry binary")
+    right = spark.createDataFrame([(1, box(0, 0, 5, 2e9))], "area_id int, geometry binary")
+    found = area_shares(left.selectExpr("name", "1 AS area_id"), left, right)
+    assert_rows(found, [(name, 1, share) for name, (_, share) in shapes.items()])
+
+
 def test_components_of_a_chain_a_star_and_scraps_that_no_task_can_hold(spark, dice, small_tasks):
     names = dice.sample(range(10_000), 900)
     links = [*zip(names[:300], names[1:301]), *((names[400], name) for name in names[400:600])]
