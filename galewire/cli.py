@@ -22,13 +22,15 @@ def _exposure(sources: Sources, options: argparse.Namespace) -> dict:
 
 
 def _national(sources: Sources, options: argparse.Namespace) -> dict:
-    return {"states": backfills.run_national_job(sources, options.output, options.year, options.stop_after)}
+    pace = options.per_commit, options.stop_after
+    return {"states": backfills.run_national_job(sources, options.output, options.year, *pace)}
 
 
 def _history(sources: Sources, options: argparse.Namespace) -> dict:
     if options.rerun:
         backfills.store_years(sources, options.output, options.rerun)
-    return {"years": options.rerun or backfills.backfill_history(sources, options.output, options.stop_after)}
+        return {"years": options.rerun}
+    return {"years": backfills.backfill_history(sources, options.output, options.per_commit, options.stop_after)}
 
 
 def _layers(sources: Sources, options: argparse.Namespace) -> dict:
@@ -73,7 +75,8 @@ def _parser() -> argparse.ArgumentParser:
     history.add_argument("--rerun", type=int, nargs="+", metavar="YEAR", help="replace only these years")
     layers = command("layers", _layers, "Write a state's observed tornadoes as GeoParquet.", "folder for both layers")
     layers.add_argument("--state", default=scope.HOME_STATE)
-    for options in (national, history):
+    for options, step in ((national, backfills.STATES_PER_COMMIT), (history, backfills.YEARS_PER_COMMIT)):
+        options.add_argument("--per-commit", type=int, default=step, metavar="N", help="partitions written at a time")
         options.add_argument("--stop-after", type=int, metavar="N", help="stop after this many partitions")
     for options in (national, layers):
         options.add_argument("--year", type=int, default=scope.YEAR)

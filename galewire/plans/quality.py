@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from galewire.functions.times import utc_date
 from galewire.operators.sizing import checkpoint, spread
 from galewire.operators.skew import balanced_join
 from galewire.plans import scope
-from galewire.session import working_folder
+from galewire.session import together, working_folder
 from galewire.sources.tables import COLUMNS, Sources, as_schema
 
 # The spatial sources and the column that identifies a record in each.
@@ -51,11 +51,10 @@ def ingest_source(sources: Sources, table: str, folder: str) -> DataFrame:
 def source_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Ingest the three spatial sources, and report on the geometry of every row."""
     sources, folder = Sources(spark, data_dir), folder or working_folder(spark, "ingest")
+    stored = together(spark, *(partial(ingest_source, sources, table, folder) for table in RECORD_IDS))
     reports = (
-        ingest_source(sources, table, folder).selectExpr(
-            f"'{table}' AS source_table", f"{key} AS record_id", *_FINDINGS
-        )
-        for table, key in RECORD_IDS.items()
+        rows.selectExpr(f"'{table}' AS source_table", f"{key} AS record_id", *_FINDINGS)
+        for rows, (table, key) in zip(stored, RECORD_IDS.items())
     )
     return reduce(DataFrame.union, reports)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -53,6 +53,17 @@ class PartitionedTable:
         for marker in markers:
             marker.write_text("finished")
 
+    def fill(self, values: Sequence, rows_of: Callable[[list], DataFrame], per_commit: int, limit: int | None) -> list:
+        """Write the unfinished ones among these partitions, or the first ``limit`` of them, and return their values.
+
+        Each commit is one Spark job for ``per_commit`` partitions, and the most that a crash can cost.
+        """
+        pending = self.unfinished(values)[:limit]
+        for start in range(0, len(pending), per_commit):
+            step = pending[start : start + per_commit]
+            self.replace(step, rows_of(step))
+        return pending
+
     def read(self) -> DataFrame:
         if not self.folder.matches(f"{self.column}=*"):
             return self.spark.createDataFrame([], self.schema)

@@ -111,7 +111,7 @@ def test_a_restart_spares_finished_states_and_replaces_half_written_ones(spark,
 
 def test_history_skips_finished_years_and_a_rerun_touches_only_its_own(command, tmp_path):
     assert command("history", "--output", tmp_path, "--stop-after", 1) == {"years": [2024]}
-    assert command("history", "--output", tmp_path) == {"years": [2025, 2026]}
+    assert command("history", "--output", tmp_path, "--per-commit", 1) == {"years": [2025, 2026]}
     before = contents(tmp_path)
     command("history", "--output", tmp_path, "--rerun", 2025)
     assert {path.parent.name for path in before.keys() ^ contents(tmp_path).keys()} == {"analysis_year=2025"}
