@@ -15,10 +15,11 @@ from galewire.operators.components import connected_components
 from galewire.operators.contacts import dense_pairs
 from galewire.operators.failures import ROOT, cut_off_nodes
 from galewire.operators.paths import distances_from
-from galewire.operators.sizing import checkpoint, measure
+from galewire.operators.sizing import Measured, checkpoint, measure
 from galewire.operators.skew import balanced_join
 from galewire.operators.spatial_join import index_shapes, once_per_key, touching
 from galewire.plans import scope
+from galewire.session import together
 from galewire.sources.tables import Sources
 
 
@@ -81,23 +82,30 @@ def substation_hops_to_generator(spark: SparkSession, data_dir: str) -> DataFram
     return exposure.join(hops, "asset_id", "left").select("asset_id", "hops", "tornado_exposures")
 
 
-def tornado_islanding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Indirect exposure: the substations whose every path to generation runs through one observed tornado."""
-    sources = Sources(spark, data_dir)
+def _live_grid(sources: Sources) -> tuple[DataFrame, Measured]:
+    """The edges that have a path to generation, which is the root, and each substation with its nodes among them."""
     ends = line_ends(sources)
     stations = stations_at_junctions(sources, ends)
     feeds = stations.where("asset_class = 'generator'").select(F.lit(None), "junction", F.lit(ROOT))
     edges = ends.where("first != junction").selectExpr("line AS edge", "first AS src", "junction AS dst").union(feeds)
     live = measure(connected_components(edges).where(F.col("component") == ROOT).select("node"))
     live_edges = balanced_join(edges.withColumn("node", F.col("src")), live, "node", "semi").drop("node")
+    served = stations.where("asset_class = 'substation'").selectExpr("asset_id", "junction AS node")
+    return live_edges, measure(balanced_join(served, live, "node", "semi"))
+
 
+def tornado_islanding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Indirect exposure: the substations whose every path to generation runs through one observed tornado."""
+    sources = Sources(spark, data_dir)
     grid_assets, tornadoes = scope.assets(sources, scope.GRID_CLASSES), scope.observed_tornadoes(sources)
-    under = checkpoint(scope.exposure_pairs(grid_assets, tornadoes, "asset_class", "warning_id"))
+    (edges, supplies), under = together(
+        spark,
+        lambda: _live_grid(sources),
+        lambda: checkpoint(scope.exposure_pairs(grid_assets, tornadoes, "asset_class", "warning_id")),
+    )
     failures = under.where("asset_class = 'power_line'").selectExpr("warning_id AS scenario", "asset_id AS edge")
-    dead = cut_off_nodes(live_edges, failures).withColumnRenamed("scenario", "warning_id")
-
-    served = stations.where("asset_class = 'substation'").selectExpr("asset_id", "junction AS node")
-    supplies = measure(balanced_join(served, live, "node", "semi"))
+    dead = cut_off_nodes(edges, failures).withColumnRenamed("scenario", "warning_id")
+    # A substation is an island once it has lost as many nodes as it had.
     lost = balanced_join(dead, supplies, "node").groupBy("warning_id", "asset_id").count()
     islanded = lost.join(supplies.frame.groupBy("asset_id").count(), ["asset_id", "count"])
     return islanded.join(under, ["warning_id", "asset_id"], "left").selectExpr(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -39,10 +41,8 @@ def assign_segments(rows: DataFrame, features: list[str]) -> DataFrame:
     if points.rows < 2:
         return stored.frame.withColumn("segment", F.lit(0))
     training = assembler.transform(points.frame.withColumns(scaled))
-    starts = (
-        KMeans(k=SEGMENTS, seed=seed, maxIter=100, tol=1e-3, weightCol="count", predictionCol="segment").fit(training)
-        for seed in _SEGMENT_SEEDS
-    )
+    learner = partial(KMeans, k=SEGMENTS, maxIter=100, tol=1e-3, weightCol="count", predictionCol="segment")
+    starts = together(rows.sparkSession, *(partial(learner(seed=seed).fit, training) for seed in _SEGMENT_SEEDS))
     model = min(starts, key=lambda fitted: fitted.summary.trainingCost)
     return model.transform(assembler.transform(stored.frame.withColumns(scaled))).select(*rows.columns, "segment")
 

@@ -13,6 +13,7 @@ from galewire.reports import all_reports
 from galewire.sources.tables import COLUMNS
 from tests.compare import assert_rows, rows_of
 from tests.expected import Expected
+from tests.made_up import write_tables
 
 REPORTS = all_reports()
 IN_SQL = {
@@ -76,6 +77,20 @@ def test_report_is_exact_along_boundaries_of_many_thousand_vertices(name, spark,
     assert_rows(REPORTS[name](spark, sample_dir).drop("run_timestamp"), getattr(Expected(sample_dir), name)())
 
 
+@pytest.mark.parametrize("name", ["state_exposure_job", "outage_warning_attribution", "asset_contacts"])
+def test_report_is_the_same_when_nothing_fits_a_broadcast(name, spark, made_up_dir, expected, no_broadcast):
+    assert_rows(REPORTS[name](spark, made_up_dir).drop("run_timestamp"), getattr(expected, name)())
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["thunderstorm_profile", "event_export", "exposure_snapshots", "tornado_islanding", "stream_exposure_upsert"],
+)
+def test_report_on_empty_tables(name, spark, tmp_path):
+    data_dir = write_tables({}, tmp_path)
+    assert_rows(REPORTS[name](spark, data_dir), getattr(Expected(data_dir), name)())
+
+
 @pytest.mark.parametrize("folder", ["made_up_dir", "sample_dir"])
 @pytest.mark.parametrize("name", IN_SQL)
 def test_report_equals_its_sql(name, folder, spark, request):
@@ -86,4 +101,7 @@ def test_report_equals_its_sql(name, folder, spark, request):
         wanted = engine.sql(IN_SQL[name])
         found = REPORTS[name](spark, data_dir)
         assert found.columns == wanted.columns
-        assert_rows(found, wanted.fetchall())
+        rows, wanted_rows = rows_of(found), wanted.fetchall()
+    assert_rows(rows, wanted_rows)
+    if name in ("warning_inventory", "division_levels", "division_sample", "region_list"):
+        assert [row[0] for row in rows] == [row[0] for row in wanted_rows]
