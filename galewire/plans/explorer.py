@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from galewire.functions.geometry import describe
 from galewire.functions.pieces import BOUNDS
 from galewire.functions.times import parse_utc
-from galewire.operators.sizing import checkpoint, spread
+from galewire.operators.sizing import measure, spread
 from galewire.operators.skew import balanced_join
 from galewire.plans.events import ASSET_FILE, ASSET_PROPERTIES, WARNING_FILE, WARNING_PROPERTIES
 from galewire.session import working_folder
@@ -17,6 +17,8 @@ from galewire.sources.tables import Sources
 
 # What the explorer shows for a missing name and for a missing id.
 NO_NAME, NO_ID = "Unnamed asset", "\N{EM DASH}"
+# The Features of a larger file are dealt out before they are decoded.
+_FEATURES_PER_TASK = 10_000
 
 
 def _shown(name: str, placeholder: str) -> Column:
@@ -69,10 +71,13 @@ def prepare_layers(files: DataFrame) -> DataFrame:
 
 def load_features(files: DataFrame, quarantine: str) -> DataFrame:
     """Typed rows with WKB for the Features of all good files. The other files are listed in ``quarantine``."""
-    collections = checkpoint(geojson.parse_collections(spread(files, "file_path")))
-    faulty = collections.where("fault IS NOT NULL").drop("features").withColumnRenamed("fault", "reason")
+    collections = measure(geojson.parse_collections(spread(files, "file_path")), most=F.max(F.size("features")))
+    faulty = collections.frame.where("fault IS NOT NULL").drop("features").withColumnRenamed("fault", "reason")
     faulty.write.parquet(quarantine, "overwrite")
-    features = geojson.parse_features(geojson.explode_features(collections), ASSET_PROPERTIES | WARNING_PROPERTIES)
+    texts = geojson.explode_features(collections.frame)
+    if (collections.figures["most"] or 0) > _FEATURES_PER_TASK:
+        texts = texts.repartition("file_path", "feature_index")
+    features = geojson.parse_features(texts, ASSET_PROPERTIES | WARNING_PROPERTIES)
     return features.drop("feature").withColumns({name: parse_utc(F.col(name)) for name in ("issued", "expired")})
 
 

@@ -14,8 +14,10 @@ from galewire.plans.asset_updates import InfrastructureTable, exposure_by_asset_
 from galewire.plans.explorer import load_features
 from galewire.plans.exposure_job import PAIR_COLUMNS, run_exposure_job
 from galewire.plans.quality import ingest_source
-from galewire.plans.warning_updates import CurrentExposure
+from galewire.plans.request_queue import summarize_requests
+from galewire.plans.warning_updates import QUARTER_ENDS, CurrentExposure, commit_snapshots, snapshot_table
 from galewire.sources.catalog import read_table
+from galewire.streaming.dashboard import HourlyCounts
 from galewire.streaming.exposure import Alerts, AssetCounters, StormSessions
 from galewire.streaming.feeds import catch_up, read_feed
 from tests.compare import assert_rows, assert_true_metadata, contents
@@ -135,6 +137,19 @@ def test_broken_map_files_are_set_aside_with_a_reason(spark, sources, tmp_path):
     assert reasons == {"no_content": 1, "malformed": 7, "not_a_feature_collection": 1, "no_features_array": 2}
 
 
+def test_invalid_requests_are_set_aside_with_their_reason(spark, sources, expected, tmp_path):
+    invalid = [row[:2] for row in expected.run_request_validation() if row[1] != "ok"]
+    summarize_requests(sources, sources["run_requests"], str(tmp_path))
+    assert_rows(spark.read.parquet(str(tmp_path)).select("request_id", "reason"), invalid)
+
+
+def test_every_snapshot_holds_what_was_known_at_its_time(spark, sources, expected, tmp_path):
+    table = snapshot_table(spark, str(tmp_path))
+    commit_snapshots(sources, table)
+    for version, instant in enumerate(QUARTER_ENDS):
+        assert_rows(table.read(version).select("asset_id", "warning_id"), expected.known_at(instant))
+
+
 def test_repeated_and_outdated_warning_updates_change_nothing(spark, sources, expected, tmp_path):
     rows, table = scope.warning_rows(sources), CurrentExposure(spark, str(tmp_path))
     table.merge(0, rows, scope.assets(sources))
@@ -194,3 +209,19 @@ def test_a_stream_that_dies_after_storing_a_batch_repeats_nothing(
     job = job_type(assets, str(tmp_path))
     catch_up(job.writer(feed))
     assert_rows(job.read(), getattr(expected, report)())
+
+
+def test_hourly_counts_survive_a_batch_that_is_stored_twice(spark, sources, expected, tmp_path):
+    class Dying(HourlyCounts):
+        def _store(self, changed, number):
+            super()._store(changed, number)
+            if number == 1:
+                raise RuntimeError("made-up failure before the progress is saved")
+
+    sources["weather_warnings"].repartition(3).write.parquet(f"{tmp_path}/feed")
+    feed = read_feed(spark, "weather_warnings", f"{tmp_path}/feed", 1)
+    with pytest.raises(Exception, match="made-up failure"):
+        catch_up(Dying(sources, str(tmp_path)).writer(feed))
+    job = HourlyCounts(sources, str(tmp_path))
+    catch_up(job.writer(feed))
+    assert_rows(job.read(), expected.stream_state_warning_hours())
