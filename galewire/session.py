@@ -16,6 +16,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Unlike the default, this encoding has statistics, so filters on stored times skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Jobs run many small plans that can share their generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",
