@@ -35,21 +35,32 @@ class _Master:
         self.costs = np.array([padded_length(total, capacity) + 1.0 for total in range(capacity + 1)])
         # Slightly uneven demands keep ties from stalling the method.
         self.demand = counts + 1e-4 * np.random.default_rng(0).random(len(lengths))
-        self.basis = _greedy_basis(lengths, self.demand, capacity)
+        self.basis, self.inverse = np.eye(len(lengths)), np.eye(len(lengths))
         self.refresh()
+        # At first each piece is alone. Patterns of the longest pieces that fit then take over, length by length.
+        alone = np.arange(len(lengths))
+        while len(alone):
+            column, room = np.zeros(len(lengths)), capacity
+            while fitting := np.searchsorted(lengths[alone], room, "right"):
+                column[alone[fitting - 1]], room = divmod(room, lengths[alone[fitting - 1]])
+            alone = alone[alone != self.pivot(column)]
 
     def refresh(self) -> None:
-        """Solve the basis anew, which sheds the rounding errors of earlier pivots."""
-        self.inverse = np.linalg.inv(self.basis)
+        """Shed the rounding errors of earlier pivots with a Newton step.
+
+        Inverting anew would need an LU factorization, which OpenBLAS can hang in once PySpark has forked.
+        """
+        self.inverse += self.inverse @ (np.eye(len(self.basis)) - self.basis @ self.inverse)
         self.uses, self.prices = self.demand @ self.inverse, self.inverse @ self.cost_of(self.basis)
 
     def cost_of(self, columns: np.ndarray) -> np.ndarray:
         return self.costs[(columns @ self.lengths).astype(int)]
 
-    def offer(self, column: np.ndarray) -> None:
-        """Let a pattern into the basis if it is worth more than it costs."""
-        if (gain := column @ self.prices - self.cost_of(column)) <= _TINY:
-            return
+    def gain_of(self, columns: np.ndarray) -> np.ndarray:
+        return columns @ self.prices - self.cost_of(columns)
+
+    def pivot(self, column: np.ndarray) -> int:
+        """Use a pattern as often as possible, and return the place of the one that it displaces."""
         held = np.flatnonzero(column)
         direction = column[held] @ self.inverse[held]
         shrinking = np.flatnonzero(direction > _TINY)
@@ -59,23 +70,9 @@ class _Master:
         touched = np.flatnonzero(np.abs(change) > 1e-13)
         self.inverse[touched] -= np.outer(change[touched], direction)
         self.uses -= amount * direction
-        self.prices -= gain * change
+        self.prices -= self.gain_of(column) * change
         self.basis[leaving] = column
-
-
-def _greedy_basis(lengths: np.ndarray, demand: np.ndarray, capacity: int) -> np.ndarray:
-    """Patterns of the longest pieces that fit. Each is used until one length runs out, so they are independent."""
-    basis, left = np.zeros((len(lengths), len(lengths))), demand.copy()
-    remaining = np.arange(len(lengths))
-    for column in basis:
-        room = capacity
-        while fitting := np.searchsorted(lengths[remaining], room, "right"):
-            column[remaining[fitting - 1]], room = divmod(room, lengths[remaining[fitting - 1]])
-        held = np.flatnonzero(column)
-        spent = held[(left[held] / column[held]).argmin()]
-        left -= column * left[spent] / column[spent]
-        remaining = remaining[remaining != spent]
-    return basis
+        return leaving
 
 
 def _best_columns(lengths: np.ndarray, prices: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, float]:
@@ -109,9 +106,9 @@ def fractional_patterns(histogram: Mapping[int, int], capacity: int, gap: float)
         for _ in range(_PRICINGS_PER_SERIES):
             columns, best_ratio = _best_columns(lengths, master.prices, master.costs)
             bound = max(bound, master.demand @ master.prices / best_ratio)
-            gains = columns @ master.prices - master.cost_of(columns)
-            for column in columns[np.argsort(-gains / (columns**2).sum(axis=1), kind="stable")]:
-                master.offer(column)
+            for column in columns[np.argsort(-master.gain_of(columns) / (columns**2).sum(axis=1), kind="stable")]:
+                if master.gain_of(column) > _TINY:
+                    master.pivot(column)
         master.refresh()
     patterns = (tuple(np.repeat(lengths, column)[::-1].tolist()) for column in master.basis.astype(int))
     return {pattern: use for pattern, use in zip(patterns, (counts @ master.inverse).tolist()) if use > _TINY}

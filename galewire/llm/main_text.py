@@ -95,8 +95,8 @@ def fit_extractor(labelled: DataFrame, sample_size: int = 1000, penalty: float =
     observed = np.eye(len(STATES) ** 2)[parent_states * len(STATES) + states]
 
     # The search runs over decorrelated features, where it needs far fewer steps.
-    gram = (features.T @ features).astype(float) + len(sample["html"]) / 10 * np.eye(features.shape[1])
-    whitening = np.linalg.inv(np.linalg.cholesky(gram)).T
+    spreads, axes = np.linalg.eigh((features.T @ features).astype(float))
+    whitening = axes / np.sqrt(spreads + len(sample["html"]) / 10)
 
     def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights = whitening @ point.reshape(len(whitening), -1)
