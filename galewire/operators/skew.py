@@ -6,16 +6,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, TimestampType
+from pyspark.sql.types import DataType, NumericType, StringType, StructType, TimestampType
 
-from galewire.operators.sizing import Measured, measure, quoted
+from galewire.operators.sizing import Measured, checkpoint, measure, quoted
 
 _SAMPLED_SHARE = 0.02
 _SAMPLE_SEED = 17
 
 
-def hot_keys(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The keys whose pairs would overfill a shuffle partition, with the ``_salts`` that each needs.
+def hot_keys(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame | None:
+    """The keys whose pairs would overfill a shuffle partition, if any, with the ``_salts`` that each needs.
 
     The work is divided into twice as many shares as there are partitions, and a key is hot if it
     holds more than one share. So there are fewer hot keys than shares, whatever the data.
@@ -24,8 +24,11 @@ def hot_keys(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     sampled = left.select(*on).groupBy(*on).agg(F.count("*").cast("double").alias("_left"))
     partners = right.groupBy(*on).agg(F.count("*").alias("_right"))
     load = F.expr("_left * (1 + coalesce(_right, 0))").alias("_load")
-    loads = measure(sampled.join(partners, list(on), "left").select(*on, load), total=F.sum("_load"))
-    salts = F.ceil(F.col("_load") * shares / (loads.figures["total"] or 1)).alias("_salts")
+    figures = {"total": F.sum("_load"), "any_hot": F.max("_load") * shares > F.sum("_load")}
+    loads = measure(sampled.join(partners, list(on), "left").select(*on, load), **figures)
+    if not loads.figures["any_hot"]:
+        return None
+    salts = F.ceil(F.col("_load") * shares / loads.figures["total"]).alias("_salts")
     return loads.frame.select(*on, salts).where("_salts > 1")
 
 
@@ -40,35 +43,60 @@ def _with_salts(frame: DataFrame, hot: DataFrame, on: Sequence[str], salt: str)
     return frame.join(hot, same_key, "left").withColumn("_salt", F.expr(salt)).drop(*hot.columns)
 
 
-def balanced_join(
+def _tells_rows_apart(kind: DataType) -> bool:
+    if isinstance(kind, StructType):
+        return all(_tells_rows_apart(field.dataType) for field in kind)
+    return isinstance(kind, (NumericType, StringType, TimestampType))
+
+
+def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str, where: Column | None) -> DataFrame:
+    right = right.withColumnsRenamed({key: f"_right_{key}" for key in keys})
+    condition = F.expr(" AND ".join(f"{key} = _right_{key}" for key in keys))
+    joined = left.join(right, condition if where is None else condition & where, how)
+    return joined.drop("_salt", *(f"_right_{key}" for key in keys))
+
+
+def salted_join(
     left: DataFrame,
-    right: DataFrame | Measured,
+    right: DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
     where: Column | None = None,
     left_sample: DataFrame | None = None,
 ) -> DataFrame:
-    """Join on the columns ``on`` and the condition ``where``; ``how`` is inner, left, semi or anti.
+    """Shuffle and join on the columns ``on`` and the condition ``where``; ``how`` is inner, left, semi or anti.
+
+    The left rows of each hot key are dealt over several salts by a hash of their content, which a
+    retried task repeats, and that key's right rows are copied to each salt. Exact copies share a salt;
+    those, and hot keys on the right, are left to Spark's adaptive skew handling.
 
-    ``right`` is stored and measured first, and broadcast only if it proves small. Otherwise both
-    sides are shuffled: the left rows of each hot key are dealt over several salts by a hash of their
-    content, which a retried task repeats, and that key's right rows are copied to each salt. Exact
-    copies share a salt; those, and hot keys on the right, are left to Spark's adaptive skew handling.
-    ``left_sample`` may supply the sampled keys more cheaply than ``left`` itself would.
+    Finding the hot keys reads both sides once more. So ``right`` should be stored, and unless ``left``
+    is stored too, ``left_sample`` should supply sampled keys from before its costly steps.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    measured = right if isinstance(right, Measured) else measure(right)
-    other = measured.frame
-    if not (measured.fits_broadcast or left.isStreaming):
-        hot = hot_keys(sample_rows(left) if left_sample is None else left_sample, other, keys)
-        plain = (NumericType, StringType, TimestampType)
-        content = ", ".join(["0", *(quoted(field.name) for field in left.schema if isinstance(field.dataType, plain))])
+    if (hot := hot_keys(sample_rows(left) if left_sample is None else left_sample, right, keys)) is not None:
+        content = ", ".join(["0", *(quoted(field.name) for field in left.schema if _tells_rows_apart(field.dataType))])
         left = _with_salts(left, hot, keys, f"coalesce(pmod(xxhash64({content}), _salts), 0)")
-        other = _with_salts(other, hot, keys, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+        right = _with_salts(right, hot, keys, "explode(sequence(0, coalesce(_salts, 1) - 1))")
         keys.append("_salt")
+    return _join(left, right.hint("merge"), keys, how, where)
 
-    other = other.withColumnsRenamed({key: f"_right_{key}" for key in keys})
-    condition = F.expr(" AND ".join(f"{key} = _right_{key}" for key in keys))
-    strategy = "broadcast" if measured.fits_broadcast else "merge"
-    joined = left.join(other.hint(strategy), condition if where is None else condition & where, how)
-    return joined.drop("_salt", *(f"_right_{key}" for key in keys))
+
+def balanced_join(
+    left: DataFrame,
+    right: DataFrame | Measured,
+    on: str | Sequence[str],
+    how: str = "inner",
+    where: Column | None = None,
+    left_sample: DataFrame | None = None,
+    costly_left: bool = False,
+) -> DataFrame:
+    """Store and measure ``right``, and broadcast it if it proves small. Otherwise this is :func:`salted_join`.
+
+    A ``costly_left`` is then stored first, so that it is computed only once.
+    """
+    measured = right if isinstance(right, Measured) else measure(right)
+    if not (measured.fits_broadcast or left.isStreaming):
+        return salted_join(checkpoint(left) if costly_left else left, measured.frame, on, how, where, left_sample)
+    hinted = measured.frame.hint("broadcast" if measured.fits_broadcast else "merge")
+    return _join(left, hinted, [on] if isinstance(on, str) else list(on), how, where)
