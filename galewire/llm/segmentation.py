@@ -23,10 +23,10 @@ from galewire.llm.piece_lattice import Lattice, PieceModel, PieceTrie
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-_SEGMENTED_BYTES = 2**23
+_SEGMENTED_BYTES = 2**22
 _EDIT = pa.struct([("at", pa.int32()), ("replaces", pa.int32()), ("ids", pa.list_(pa.int32()))])
 _ALTERNATIVES = pa.list_(pa.struct([("score", pa.float64()), ("edits", pa.list_(_EDIT))]))
-_SEGMENTED = """ids array<int>, score double,
+_SEGMENTED = """ids array<int>, score double, decoded binary,
     alternatives array<struct<score: double, edits: array<struct<at: int, replaces: int, ids: array<int>>>>>"""
 
 
@@ -41,7 +41,14 @@ def _alternatives(lattice: Lattice, words: range, places: list[int], score: floa
     return [(score + other_score - best_score, edits(other)) for other_score, other in others]
 
 
-def _segment(trie: PieceTrie, texts: pa.Array, n: int) -> pa.StructArray:
+def _spell(ids: pa.ListArray, spellings: pa.Array, unknown_id: int) -> pa.Array:
+    flat = ids.flatten().fill_null(unknown_id).to_numpy()
+    data, offsets = utf8(spellings.take(np.where((flat >= 0) & (flat < len(spellings)), flat, unknown_id)))
+    texts = cut(data, offsets[offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy())])
+    return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
+
+
+def _segment(trie: PieceTrie, texts: pa.Array, n: int) -> tuple[pa.ListArray, pa.Array, pa.ListArray]:
     data, offsets = utf8(texts)
     words, occurrences, offsets = distinct_words(data, offsets, trie.word_starts(data))
     parts = (Lattice(trie, some).best_paths() for some in [*in_slices([words])] or [words])
@@ -57,16 +64,16 @@ def _segment(trie: PieceTrie, texts: pa.Array, n: int) -> pa.StructArray:
         _alternatives(lattice, range(*span), (places[chosen] - places[first]).tolist(), score, n)
         for span, chosen, first, score in zip(spans, closest, offsets, scores)
     ]
-    columns = [rejoined(pieces, occurrences, offsets), pa.array(scores), pa.array(alternatives, _ALTERNATIVES)]
-    return pa.StructArray.from_arrays(columns, ["ids", "score", "alternatives"])
+    return rejoined(pieces, occurrences, offsets), pa.array(scores), pa.array(alternatives, _ALTERNATIVES)
 
 
-def with_segmentations(docs: DataFrame, model: PieceModel, n: int = 4) -> DataFrame:
+def with_segmentations(docs: DataFrame, model: PieceModel, n: int = 4, decode: bool = False) -> DataFrame:
     """Add the best ``ids`` of each ``text``, their log probability ``score``, and up to ``n - 1`` ``alternatives``.
 
     Alternatives are in falling order of their own ``score``, with ties in a fixed order. They differ in
     a few pieces only, so they are stored as ``edits``, which :func:`alternative_ids` applies. A space is
     put before the text, as SentencePiece does, and nothing is normalized, so every text decodes exactly.
+    With ``decode``, the best ids are also ``decoded`` again before they leave the task.
 
     Every row is encoded by itself. A null or empty text has no ids and no alternatives, and scores 0.
     Columns with the names of the results are replaced, and others are kept.
@@ -76,13 +83,19 @@ def with_segmentations(docs: DataFrame, model: PieceModel, n: int = 4) -> DataFr
 
     @F.arrow_udf(_SEGMENTED)
     def segment(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        trie = PieceTrie(model)
+        trie, spellings = PieceTrie(model), pa.array(model.spellings, pa.binary())
         for texts in in_slices(batches, _SEGMENTED_BYTES):
-            yield _segment(trie, texts, n)
+            ids, scores, alternatives = _segment(trie, texts, n)
+            again = _spell(ids, spellings, model.unknown_id) if decode else pa.nulls(len(ids), pa.binary())
+            found = {"ids": ids, "score": scores, "decoded": again, "alternatives": alternatives}
+            yield pa.record_batch(found).to_struct_array()
 
     spaced = F.concat(F.when(F.octet_length("text") > 0, " ").otherwise(""), text_of("text"))
     segmented = boxed(docs, segment(spaced).alias("found"))
-    return unboxed(segmented, **{name: F.col("found")[name] for name in ("ids", "score", "alternatives")})
+    results = {name: F.col("found")[name] for name in ("ids", "score", "alternatives")}
+    if decode:
+        results["decoded"] = F.col("found.decoded").cast("string")
+    return unboxed(segmented, **results)
 
 
 def alternative_ids(ids: Column | str, alternative: Column) -> Column:
@@ -105,13 +118,8 @@ def decoded(ids: Column | str, model: PieceModel) -> Column:
     def spell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         spellings = pa.array(model.spellings, pa.binary())
         for batch in batches:
-            sizes = pc.list_value_length(batch).fill_null(0).to_numpy()
-            for rows in stretches(sizes):
-                flat = batch[rows].flatten().fill_null(model.unknown_id).to_numpy()
-                known = np.where((flat >= 0) & (flat < len(spellings)), flat, model.unknown_id)
-                data, offsets = utf8(spellings.take(known))
-                texts = cut(data, offsets[offsets_of(sizes[rows])])
-                yield pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
+            for rows in stretches(pc.list_value_length(batch).fill_null(0).to_numpy()):
+                yield _spell(batch[rows], spellings, model.unknown_id)
 
     return F.make_valid_utf8(spell(ids).cast("string"))
 
@@ -119,6 +127,6 @@ def decoded(ids: Column | str, model: PieceModel) -> Column:
 def document_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four best segmentations of every document, and whether the best decodes to the text again."""
     model = PieceModel.load(vocabulary_path(DEFAULT_MODEL))
-    segmented = with_segmentations(read_table(spark, data_dir, "documents").select("doc_id", "text"), model)
-    round_trip = decoded("ids", model) == text_of("text")
-    return segmented.withColumns({"n_pieces": F.size("ids"), "round_trip": round_trip}).drop("text")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    figures = {"n_pieces": F.size("ids"), "round_trip": F.col("decoded") == text_of("text")}
+    return with_segmentations(docs, model, decode=True).withColumns(figures).drop("text", "decoded")
