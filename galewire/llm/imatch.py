@@ -42,9 +42,9 @@ class Lexicon:
 
     @cached_property
     def shared(self) -> Broadcast:
-        """The terms as a sorted array on every executor. Only for a lexicon that was measured to fit."""
-        frame = self.terms.frame
-        return frame.sparkSession.sparkContext.broadcast(np.sort(frame.toArrow()["term"].to_numpy()))
+        """The sorted terms, and a number above all hashes, on every executor. Only for a lexicon that fits."""
+        terms = np.sort(self.terms.frame.toArrow()["term"].to_numpy())
+        return self.terms.frame.sparkSession.sparkContext.broadcast(np.append(terms, np.iinfo(np.int64).max))
 
 
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,18 +93,18 @@ def _signatures(texts: int, rows: np.ndarray, terms: np.ndarray, known: np.ndarr
     return lists(np.arange(texts + 1) * len(SUBSET_SHARES), signatures.view(np.int64).ravel())
 
 
-def _signed_in_place(rows: DataFrame, text: Column, lexicon: Broadcast) -> DataFrame:
+def _signed_in_place(text: Column, lexicon: Broadcast) -> Column:
+    def sign_slice(texts: pa.Array) -> pa.Array:
+        rows, terms, _ = term_counts(texts)
+        order, known = np.argsort(terms), np.empty(len(terms), bool)
+        known[order] = lexicon.value[np.searchsorted(lexicon.value, terms[order])] == terms[order]
+        return _signatures(len(texts), rows, terms, known)
+
     @F.arrow_udf("array<long>")
-    def sign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = np.append(lexicon.value, np.iinfo(np.int64).max)
-        for texts in in_slices(batches):
-            rows, terms, _ = term_counts(texts)
-            order = np.argsort(terms)
-            is_known = np.empty(len(terms), bool)
-            is_known[order] = known[np.searchsorted(known, terms[order])] == terms[order]
-            yield _signatures(len(texts), rows, terms, is_known)
+    def sign(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([sign_slice(some) for some in in_slices([texts])])
 
-    return rows.withColumn("signatures", sign(text))
+    return sign(text)
 
 
 def _signed_by_join(rows: DataFrame, text: Column, lexicon: Measured) -> DataFrame:
@@ -140,12 +140,9 @@ def with_fingerprint(docs: DataFrame, lexicon: Lexicon, text: str = "text", name
     A lexicon that is measured to be small goes to every executor, and texts aren't shuffled. A larger
     one is joined to the texts' terms, with the same result.
     """
-    rows, whole_text = boxed(docs), text_of(f"row.{text}")
     if lexicon.terms.fits_broadcast:
-        signed = _signed_in_place(rows, whole_text, lexicon.shared)
-    else:
-        signed = _signed_by_join(rows, whole_text, lexicon.terms)
-    return unboxed(signed, **{name: F.col("signatures")})
+        return docs.withColumn(name, _signed_in_place(text_of(text), lexicon.shared))
+    return unboxed(_signed_by_join(boxed(docs), text_of(f"row.{text}"), lexicon.terms), **{name: F.col("signatures")})
 
 
 def likeness(first: Column | str, second: Column | str) -> Column:
