@@ -5,8 +5,8 @@ is lower than at the two words on either side (Bjørner, Blass and Gurevich, 201
 least three words and five on average. A cut depends only on the text around it, and an insertion
 moves no others. Chunks are deduplicated by digest, and long runs of duplicates are cut out.
 
-Digests are shuffled, not chunks. A passage's first and last few words share their chunks with
-other text, and stay.
+Chunks are compared by their digests alone, and texts are shuffled once, to meet the verdicts. A
+passage's first and last few words share their chunks with other text, and stay.
 """
 
 from __future__ import annotations
@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from galewire.llm.batches import byte_lengths, cut, offsets_of, scramble, stretches, utf8
 from galewire.llm.frames import boxed, read_table, text_of, unboxed
-from galewire.operators.skew import balanced_join
+from galewire.operators.sizing import checkpoint
+from galewire.operators.skew import salted_join
 
 _GEAR = scramble(np.arange(256)).astype(np.uint16)
 _RIVAL_WORDS = 2
@@ -140,8 +141,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 25) -> DataFrame:
     # A document's own length bounds its set of digests.
     per_document = duplicate_chunks(docs).groupBy("doc_id")
     found = per_document.agg(F.sort_array(F.collect_set("digest")).alias("duplicates"), F.sum("words").alias("words"))
-    suspects = found.where(F.col("words") >= min_words).drop("words")
-    marked = balanced_join(boxed(docs, "doc_id"), suspects, "doc_id", "left")
+    suspects = checkpoint(found.where(F.col("words") >= min_words).drop("words"))
+    marked = salted_join(boxed(docs, "doc_id"), suspects, "doc_id", "left")
     suspect_text = F.when(F.col("duplicates").isNull(), "").otherwise(text_of("row.text")).cast("binary")
     return unboxed(
         marked.withColumn("trimmed", trim(suspect_text, "duplicates")),
