@@ -17,33 +17,40 @@ from galewire.operators.spatial_join import OTHER, OWN, once_per_key, weigh_evid
 
 CONTACT_GRID = Grid(level=5)
 _CROWD = 256
-_MOST_SPLITS = 4
 _PIECE_COLUMNS = ("_cell", "_bucket", *(OWN + name for name in PIECE.names[1:]))
 
 
-def _split_crowds(pieces: Measured, size: float) -> Measured:
-    """Divide crowded buckets into 8 by 8 until candidates are near neighbours, whatever the density.
+def _divisible_crowds(pieces: DataFrame) -> DataFrame:
+    """The crowded buckets, with the powers of two ``_dx`` and ``_dy`` that divide their pieces about 8 by 8.
 
-    A bucket is left alone if its pieces are so large that dividing it would mostly copy them.
+    Left out are those where dividing can't help: all pieces overlap, or most would only be copied.
     """
-    for _ in range(_MOST_SPLITS):
-        size /= 8
-        west, south, east, north = (f"floor(_{bound} / {size}D)" for bound in BOUNDS)
-        copies = F.avg(F.expr(f"(double({east}) - {west} + 1) * (double({north}) - {south} + 1)"))
-        counts = pieces.frame.groupBy("_bucket").agg(((F.count("*") > _CROWD) & (copies < 8)).alias("_split"))
-        crowded = measure(counts.where("_split"))
-        if not crowded.rows:
-            break
-        divided = (
-            balanced_join(pieces.frame, crowded, "_bucket", "left")
-            .withColumn("_x", F.explode_outer(F.expr(f"if(_split, sequence({west}, {east}), NULL)")))
-            .withColumn("_y", F.explode_outer(F.expr(f"if(_split, sequence({south}, {north}), NULL)")))
-        )
-        narrowed = {
-            **{f"_{axis}min": F.expr(f"greatest(_{axis}min, _{axis} * {size}D)") for axis in "xy"},
-            **{f"_{axis}max": F.expr(f"least(_{axis}max, (_{axis} + 1) * {size}D)") for axis in "xy"},
-            "_bucket": F.xxhash64("_bucket", "_x", "_y"),
-        }
+    spans = {axis: f"(max(_{axis}max) - min(_{axis}min))" for axis in "xy"}
+    finest = {axis: f"max(abs(_{axis}min) + abs(_{axis}max)) * 1e-15D + 1e-30D" for axis in "xy"}
+    steps = (f"pow(2, ceil(log2(greatest({spans[axis]} / 8, {finest[axis]})))) AS _d{axis}" for axis in "xy")
+    figures = (
+        "count(*) AS pieces",
+        "avg(_xmax - _xmin) AS width",
+        "avg(_ymax - _ymin) AS height",
+        "avg((_xmax - _xmin) * (_ymax - _ymin)) AS area",
+        *(f"max(_{axis}min) - min(_{axis}max) > 4 * ({finest[axis]}) AS apart_in_{axis}" for axis in "xy"),
+    )
+    buckets = pieces.groupBy("_bucket").agg(*map(F.expr, (*steps, *figures)))
+    copies = "1 + width / _dx + height / _dy + area / _dx / _dy"
+    worthwhile = f"pieces > {_CROWD} AND (apart_in_x OR apart_in_y) AND {copies} < 4"
+    return buckets.where(worthwhile).select("_bucket", "_dx", "_dy")
+
+
+def _split_crowds(pieces: Measured) -> Measured:
+    """Divide crowded buckets until candidates are near neighbours, whatever the density."""
+    while (crowded := measure(_divisible_crowds(pieces.frame))).rows:
+        divided, narrowed = balanced_join(pieces.frame, crowded, "_bucket", "left"), {}
+        for axis in "xy":
+            first, last = (f"floor(_{axis}{end} / _d{axis})" for end in ("min", "max"))
+            divided = divided.withColumn(f"_{axis}", F.explode_outer(F.expr(f"sequence({first}, {last})")))
+            narrowed[f"_{axis}min"] = F.expr(f"greatest(_{axis}min, _{axis} * _d{axis})")
+            narrowed[f"_{axis}max"] = F.expr(f"least(_{axis}max, (_{axis} + 1) * _d{axis})")
+        narrowed["_bucket"] = F.xxhash64("_bucket", "_x", "_y")
         pieces = measure(divided.withColumns(narrowed).select(*pieces.frame.columns))
     return pieces
 
@@ -51,13 +58,15 @@ def _split_crowds(pieces: Measured, size: float) -> Measured:
 def _bucketed_pieces(rows: DataFrame, grid: Grid) -> Measured:
     cut = with_pieces(rows, cutter(grid)("geometry"), OWN).drop("geometry")
     bucketed = cut.selectExpr("*", "_cell AS _bucket", *(f"{OWN}{bound} AS _{bound}" for bound in BOUNDS))
-    return _split_crowds(measure(bucketed), grid.size)
+    # A piece that lies just outside its cell has crossed bounds. Its contacts are found in the next cell.
+    return _split_crowds(measure(bucketed.where("_xmin <= _xmax AND _ymin <= _ymax")))
 
 
 def _meet(pieces: Measured, left: DataFrame, right: DataFrame, condition: str, columns: list[str]) -> DataFrame:
     right = right.withColumnsRenamed({OWN + name: OTHER + name for name in PIECE.names})
     near = F.expr(f"{share_a_square(OWN, OTHER)} AND {boxes_meet(OWN, OTHER)} AND {condition}")
-    candidates = balanced_join(left, pieces.viewed_as(right), ["_cell", "_bucket"], where=near)
+    # A bucket that couldn't be divided is salted by its exact load. A broadcast leaves it spread by key.
+    candidates = balanced_join(left, pieces.viewed_as(right), ["_cell", "_bucket"], where=near, left_sample=left)
     return weigh_evidence(candidates, columns).where("_meets").drop("_meets")
 
 

@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from galewire.functions.pieces import edges_of
 from galewire.functions.wkb import expand, read_shapes
 from galewire.operators.overlay import planar_area, ring_edges, x_at
-from galewire.operators.periods import so_far
+from galewire.operators.periods import before, so_far
 from galewire.operators.sizing import checkpoint, measure, spread
 from galewire.operators.skew import balanced_join
 
-# A scanline of an area's full width stands for this share of it. A slanted sliver gets the most lines.
-_LINE_SHARE, _MOST_LINES = 0.001, 64_000
+# A scanline through an area's widest part stands for this share of it.
+_LINE_SHARE = 0.001
+_LINES_PER_JOB = 4096
 _POLYGONS_PER_MERGE = 1000
 
 
@@ -49,13 +50,50 @@ def _merge_covers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _outline_crossings(edges: DataFrame) -> DataFrame:
     """Where each job's scanlines enter (``own`` 1) and leave (-1) its area."""
-    spans = edges.selectExpr(
-        "*", "ceil((e.y1 - south) / spacing - 0.5D) AS first", "ceil((e.y2 - south) / spacing - 0.5D) - 1 AS last"
-    )
+    first, end = (f"ceil(least(greatest((e.{y} - south) / spacing - 0.5D, 0), lines))" for y in ("y1", "y2"))
+    spans = edges.selectExpr("*", f"{first} AS first", f"{end} - 1 AS last")
     crossings = spans.where("first <= last").selectExpr("*", "explode(sequence(first, last)) AS line")
     return crossings.selectExpr("job", "line", f"{x_at('e', 'south + (line + 0.5D) * spacing')} AS x", "-e.turn AS own")
 
 
+def _bands(outlines: DataFrame, key: str) -> DataFrame:
+    """The stretches of latitude that each area occupies, from ``south`` to ``north``, and its greatest ``width``.
+
+    Northwards, the width jumps where an edge starts or ends, and in between follows the edges' slants.
+    """
+    ends = outlines.where("e.y1 < e.y2").selectExpr(
+        key,
+        "e.turn",
+        "(e.x2 - e.x1) / (e.y2 - e.y1) AS slant",
+        "stack(2, 1, e.x1, e.y1, -1, e.x2, e.y2) AS (step, x, y)",
+    )
+    changes = {"opened": "step", "jump": "step * turn * x", "bend": "step * turn * slant"}
+    levels = ends.groupBy(key, "y").agg(*(F.expr(f"sum({change}) AS {name}") for name, change in changes.items()))
+    northwards = Window.partitionBy(key).orderBy("y")
+    growth = F.sum("bend").over(before(northwards)) * (F.col("y") - F.lag("y").over(northwards))
+    opens_band = F.sum("opened").over(northwards) == F.col("opened")
+    levels = levels.withColumns({"change": F.col("jump") + F.coalesce(growth, F.lit(0)), "opens_band": opens_band})
+    running = {"width": F.sum("change").over(northwards), "band": F.count_if("opens_band").over(northwards)}
+    extent = (F.min("y").alias("south"), F.max("y").alias("north"), F.max("width").alias("width"))
+    bands = levels.withColumns(running).groupBy(key, "band").agg(*extent)
+    return bands.select(key, "south", "north", F.max("width").over(Window.partitionBy(key)).alias("width"))
+
+
+def _strips(outlines: DataFrame, key: str) -> DataFrame:
+    """Lay scanlines over each area as densely as the error bound asks, in strips that one task can sweep."""
+    areas = outlines.groupBy(key).agg(planar_area().alias("area"), F.expr("sum(abs(e.x2 - e.x1)) / 2 AS breadth"))
+    bands = _bands(outlines, key).join(areas.where("area IS NOT NULL"), key)
+    dense = f"greatest(ceil(least(width, breadth) * (north - south) / area / {_LINE_SHARE}D), 1)"
+    spaced = bands.selectExpr("*", f"{dense} AS band_lines", "(north - south) / band_lines AS spacing")
+    return spaced.selectExpr("*", f"explode(sequence(0L, band_lines - 1, {_LINES_PER_JOB}L)) AS skipped").selectExpr(
+        key,
+        "area",
+        "spacing",
+        "south + skipped * spacing AS south",
+        f"least(band_lines - skipped, {_LINES_PER_JOB}) AS lines",
+    )
+
+
 def covered_shares(areas: DataFrame, covers: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Per area and value of ``groups``: the number of ``covers`` and the ``share`` under them, null without area.
 
@@ -63,21 +101,8 @@ def covered_shares(areas: DataFrame, covers: DataFrame, groups: Sequence[str]) -
     """
     (key,) = areas.drop("geometry").columns
     outlines = checkpoint(ring_edges(spread(areas, key)))
-    frames = outlines.groupBy(key).agg(
-        planar_area().alias("area"),
-        F.expr("min(e.y1) AS south"),
-        F.expr("max(e.y2) - min(e.y1) AS height"),
-        F.expr("sum(abs(e.x2 - e.x1)) / 2 AS width"),
-    )
     counts = covers.groupBy(key, *groups).agg(F.count("*").alias("covers"))
-    jobs = measure(
-        counts.join(frames, key, "left").selectExpr(
-            "*",
-            "monotonically_increasing_id() AS job",
-            f"least(ceil(width * height / area / {_LINE_SHARE}D), {_MOST_LINES}) AS lines",
-            "height / lines AS spacing",
-        )
-    )
+    jobs = measure(counts.join(_strips(outlines, key), key, "left").withColumn("job", F.monotonically_increasing_id()))
     with_area = jobs.viewed_as(jobs.frame.where("area IS NOT NULL"))
 
     placed = balanced_join(spread(covers, key), with_area, [key, *groups]).sortWithinPartitions("job")
@@ -88,5 +113,5 @@ def covered_shares(areas: DataFrame, covers: DataFrame, groups: Sequence[str]) -
     # A covered stretch adds the x where it ends and takes away the x where it starts.
     ends = "int(in_area > own AND in_cover > cover) - int(in_area > 0 AND in_cover > 0)"
     widths = swept.groupBy("job").agg(F.expr(f"sum(x * ({ends})) AS covered"))
-    share = "least(greatest(covered * spacing, 0), area) / area AS share"
-    return jobs.frame.join(widths, "job", "left").selectExpr(key, *groups, "covers", share)
+    share = F.expr("least(greatest(sum(covered * spacing), 0), max(area)) / max(area) AS share")
+    return jobs.frame.join(widths, "job", "left").groupBy(key, *groups, "covers").agg(share)

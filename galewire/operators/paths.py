@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import heapq
 import math
 
 import numpy as np
@@ -11,61 +10,64 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from galewire.functions.wkb import offsets
+from galewire.functions.wkb import expand, offsets
 from galewire.operators.sizing import checkpoint, measure, task_edge_limit
-from galewire.operators.skew import balanced_join
 
+_UNREACHED = np.iinfo(np.int64).max
 
-def _search_block(edges: pa.Table, starts: pa.Table) -> pa.Table:
+
+def _search_block(edges: pa.Table, ports: pa.Table) -> pa.Table:
+    """Breadth first, a whole frontier at a time. Each port joins the frontier at its known distance."""
     ends = pa.chunked_array(edges["src"].chunks + edges["dst"].chunks, edges["src"].type)
     nodes = ends.unique()
     tails = pc.index_in(ends, nodes).to_numpy()
-    neighbours = np.roll(tails, len(edges))[np.argsort(tails)].tolist()
-    first = offsets(np.bincount(tails)).tolist()
-    queue = sorted(zip(starts["distance"].to_pylist(), pc.index_in(starts["node"], nodes).to_pylist()))
-    reached = {}
-    while queue:
-        distance, node = heapq.heappop(queue)
-        if node not in reached:
-            reached[node] = distance
-            for neighbour in neighbours[first[node] : first[node + 1]]:
-                heapq.heappush(queue, (distance + 1, neighbour))
-    found, distances = (pa.array(list(part), pa.int64()) for part in (reached, reached.values()))
-    return pa.table({"node": nodes.take(found), "distance": distances})
-
+    neighbours, degree = np.roll(tails, len(edges))[np.argsort(tails)], np.bincount(tails)
+    first, known = offsets(degree), ports.drop_null().sort_by("distance")
+    starts, start_distances = pc.index_in(known["node"], nodes).to_numpy(), known["distance"].to_numpy()
 
-def _least_distance(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("node").agg(F.min("distance").alias("distance"))
+    distances, frontier, level, joined = np.full(len(nodes), _UNREACHED), starts[:0], 0, 0
+    while len(frontier) or joined < len(starts):
+        level = level + 1 if len(frontier) else start_distances[joined]
+        node, step = expand(degree[frontier])
+        earlier, joined = joined, np.searchsorted(start_distances, level, "right")
+        reached = np.concatenate([neighbours[first[frontier[node]] + step], starts[earlier:joined]])
+        frontier = np.unique(reached[distances[reached] == _UNREACHED])
+        distances[frontier] = level
+    found = pa.table({"node": nodes, "distance": distances, "is_port": pc.is_in(nodes, ports["node"].combine_chunks())})
+    return found.filter(distances != _UNREACHED)
 
 
 def distances_from(edges: DataFrame, sources: DataFrame, locality: str) -> DataFrame:
     """The ``distance`` of every ``node`` that undirected edges ``src``, ``dst`` connect to a source ``node``.
 
-    Edges are sorted by the column ``locality`` and cut into blocks of bounded size. A pass searches
-    whole blocks from their known distances, and only the nodes that blocks share are exchanged
-    between passes. So the number of passes follows the blocks that a path crosses, not its edges.
+    Edges are sorted by the column ``locality`` and cut into blocks of bounded size, at least one per
+    core. A pass searches whole blocks from their *ports*: the sources, and the nodes that blocks share.
+    Passes go on until no port gets nearer, so their number follows the blocks that a path crosses.
     """
-    stored = measure(edges)
-    count = max(1, math.ceil(stored.rows / task_edge_limit(edges.sparkSession)))
+    spark, stored = edges.sparkSession, measure(edges)
+    count = max(spark.sparkContext.defaultParallelism, math.ceil(stored.rows / task_edge_limit(spark)))
     ranged = stored.frame.repartitionByRange(count, locality, "src", "dst")
     blocks = checkpoint(ranged.select(F.spark_partition_id().alias("block"), "src", "dst"))
-    members = checkpoint(blocks.selectExpr("block", "explode(array(src, dst)) AS node").distinct())
-    result = f"node {edges.schema['src'].dataType.simpleString()}, distance bigint"
+    result = f"node {edges.schema['src'].dataType.simpleString()}, distance bigint, is_port boolean"
 
-    def search(starts: DataFrame, searched: DataFrame) -> DataFrame:
-        seeds = starts.selectExpr("block AS seed_block", "node", "distance").groupBy("seed_block")
-        return _least_distance(searched.groupBy("block").cogroup(seeds).applyInArrow(_search_block, result))
+    def search(chosen: DataFrame, known: DataFrame) -> DataFrame:
+        offered = known.selectExpr("explode(blocks) AS port_block", "node", "distance")
+        searched = chosen.repartition(count, "block").groupBy("block")
+        return searched.cogroup(offered.groupBy("port_block")).applyInArrow(_search_block, result)
 
-    known = sources.select("node", F.lit(0).cast("long").alias("distance")).distinct()
-    if count > 1:
-        shared = measure(members.groupBy("node").count().where("count > 1").select("node"))
-        news = measure(known)
-        known = news.frame
-        while news.rows:
-            starts = checkpoint(balanced_join(members, news, "node"))
-            active = balanced_join(blocks, starts.select("block").distinct(), "block", "semi")
-            border = balanced_join(search(starts, active), shared, "node", "semi")
-            earlier = known.withColumnRenamed("distance", "earlier")
-            news = measure(balanced_join(border, earlier, "node", "anti", F.expr("earlier <= distance")))
-            known = checkpoint(_least_distance(known.unionByName(news.frame)))
-    return search(balanced_join(members, known, "node"), blocks)
+    members = blocks.selectExpr("block", "explode(array(src, dst)) AS node")
+    marked = members.unionByName(sources.selectExpr("node", "0L AS distance"), allowMissingColumns=True)
+    # The number of blocks bounds a node's set of them, and the list of those with news.
+    nodes = marked.groupBy("node").agg(F.collect_set("block").alias("blocks"), F.min("distance").alias("distance"))
+    ports = nodes.where("size(blocks) > 1 OR distance = 0").selectExpr("*", "distance = 0 AS is_news")
+    while True:
+        ports = checkpoint(ports)
+        active = [block for (block,) in ports.where("is_news").select(F.explode("blocks")).distinct().collect()]
+        if not active:
+            return search(blocks, ports).groupBy("node").agg(F.min("distance").alias("distance"))
+        in_active = ports.withColumn("blocks", F.filter("blocks", lambda block: block.isin(active)))
+        reached = search(blocks.where(F.col("block").isin(active)), in_active).where("is_port")
+        offers = reached.groupBy("node").agg(F.min("distance").alias("offer"))
+        ports = ports.join(offers, "node", "left").selectExpr(
+            "node", "blocks", "least(distance, offer) AS distance", "offer < coalesce(distance, offer + 1) AS is_news"
+        )

@@ -70,8 +70,9 @@ def summarize_requests(sources: Sources, requests: DataFrame, rejects: str) -> D
     distinct_shapes = spread(shapes.drop("request_id"), "shape").distinct()
     pairs = scope.exposure_pairs(assets, distinct_shapes, "shape", "kind")
     counts = pairs.groupBy("shape", "kind").agg(F.count("*").alias("exposures"))
-    of_own_shapes = balanced_join(counts, shapes.drop("geometry"), "shape")
-    exposures = balanced_join(of_own_shapes, kinds, ["request_id", "kind"], "semi")
+    of_own_shapes = balanced_join(counts, shapes.drop("geometry"), "shape", costly_left=True)
+    per_kind = of_own_shapes.groupBy("request_id", "kind").agg(F.sum("exposures").alias("exposures"))
+    exposures = per_kind.join(kinds.frame, ["request_id", "kind"], "semi")
 
     figures = valid.select("request_id", F.size("regions").alias("regions"))
     for part in (shapes.selectExpr("request_id", "1 AS regional_warnings"), kinds.frame, exposures):

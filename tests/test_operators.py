@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from galewire.operators.asof import as_of_join
 from galewire.operators.chains import overlap_groups
 from galewire.operators.components import connected_components
+from galewire.operators.coverage import covered_shares
 from galewire.operators.failures import ROOT, cut_off_nodes
 from galewire.operators.nearest import nearest_outside
 from galewire.operators.overlay import area_shares
@@ -24,7 +25,7 @@ from galewire.operators.versions import greatest_per_key
 from tests.compare import assert_rows
 from tests.expected import components, grouped, reachable
 from tests.made_up import random_shape, utc
-from tests.shapes import box, intersects, parse, point, wkb
+from tests.shapes import box, intersects, parse, point, ring, wkb
 
 
 @pytest.fixture
@@ -95,6 +96,35 @@ def test_as_of_join_around_midnight_ties_and_1970(spark, request, dice, shuffled
     assert_rows(found, [(*event, *max(options, default=(None,) * 3)) for event, options in zip(events, held)])
 
 
+def test_the_as_of_join_computes_its_events_once(spark, no_broadcast):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    events = spark.range(3000).selectExpr("id % 5 AS key", "timestamp_seconds(id * 999) AS at")
+    counted, versions = events.mapInArrow(count, events.schema), events.toDF("key", "since")
+    found = as_of_join(counted, F.col("at"), versions, "key", "since")
+    assert all(row.at == row.since for row in found.collect())
+    assert computed.value == 3000
+
+
+def test_covered_shares_of_far_apart_members_and_a_slanted_sliver(spark):
+    islands = wkb("MultiPolygon", [[ring(0, 0, 0.02, 0.02)], [ring(0, 10, 0.001, 10.001)]])
+    sliver = wkb("Polygon", [[(0, 0), (1e-7, 0), (9 + 1e-7, 9), (9, 9), (0, 0)]])
+    mast = wkb("MultiPolygon", [[ring(0, 0, 1, 0.1)], [ring(2, 0, 2.01, 10)]])
+    cases = [(islands, box(-1, 0.00493, 1, 0.01022), 0.26384), (sliver, box(-1, 1, 4, 20), 1 / 3)]
+    cases.append((mast, box(0.5, 0.05, 3, 7), (0.025 + 0.0695) / 0.2))
+    areas, covers = (
+        spark.createDataFrame([(number, case[side]) for number, case in enumerate(cases)], "id int, geometry binary")
+        for side in (0, 1)
+    )
+    found = covered_shares(areas, covers, []).orderBy("id").collect()
+    assert [row.share for row in found] == pytest.approx([share for *_, share in cases], abs=0.002)
+
+
 def test_area_shares_of_touching_flat_and_endless_polygons(spark):
     shapes = {
         "half": (box(-1, 0, 1, 1), 0.5),
