@@ -22,6 +22,8 @@ _SEGMENT_SEEDS = (1, 2)
 
 # Each year of history weighs this much relative to the one after it.
 YEARLY_DECAY = 0.7
+# A year with less than this share of the latest one's exposures is taken to be incomplete.
+COMPLETE_SHARE = 0.5
 # A state's own seasons count as much as the nation's once it has seen this many warnings.
 SEASON_PRIOR_WARNINGS = 200
 
@@ -77,12 +79,20 @@ def monthly_history(sources: Sources, last_year: int) -> DataFrame:
     )
 
 
+def _national_level(history: DataFrame, last_year: int) -> DataFrame:
+    """The weighted mean of the yearly totals, without the years in which the archive is plainly thinner."""
+    years = history.groupBy("year").agg(F.sum("exposures").alias("total"))
+    complete = years.where(F.col("total") >= COMPLETE_SHARE * years.agg(F.max_by("total", "year")).scalar())
+    weight = F.pow(F.lit(YEARLY_DECAY), last_year - F.col("year"))
+    return complete.agg(F.sum(F.col("total") * weight) / F.sum(weight))
+
+
 def forecast_next_year(history: DataFrame, last_year: int) -> DataFrame:
     """Forecast the twelve months after ``last_year`` for each state and class of a monthly history.
 
-    Older years of an archive are less complete, so their totals say little, but their shares still
-    do. The forecast is the latest year's national total, times the usual share of the state and
-    class, times the usual share of the month. A state with few warnings borrows the nation's seasons.
+    Older years of an archive may be less complete, so their totals say little, but their shares still
+    do. The forecast is the usual national total of a complete year, times the usual share of the state
+    and class, times the usual share of the month. A state with few warnings borrows the nation's seasons.
     """
     series = ["state_code", "asset_class"]
     calendar = history.select(*series).distinct().withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
@@ -97,8 +107,7 @@ def forecast_next_year(history: DataFrame, last_year: int) -> DataFrame:
         )
         .fillna(0)
     )
-    years = history.groupBy("year").agg(F.sum("exposures").alias("total"))
-    national = {"all_weight": history.agg(weight).scalar(), "level": years.agg(F.max_by("total", "year")).scalar()}
+    national = {"all_weight": history.agg(weight).scalar(), "level": _national_level(history, last_year).scalar()}
 
     def total(column: str, *within: str) -> Column:
         return F.sum(column).over(Window.partitionBy(*within))

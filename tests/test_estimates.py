@@ -238,6 +238,54 @@ def test_the_forecast_beats_repeating_last_year(spark, stormy_dir, stormy):
     assert errors[0] < errors[1]
 
 
+def test_the_forecast_s_level_follows_complete_years_however_unequal(spark):
+    totals = {2020: 30, 2021: 900, 2022: 1400, 2023: 800, 2024: 1000, 2025: 1500}
+    history = spark.createDataFrame(
+        [("US-IL", "substation", year, 6, total, 50) for year, total in totals.items()],
+        "state_code string, asset_class string, year int, month int, exposures long, warnings long",
+    )
+    usual = np.average(list(totals.values())[1:], weights=planning.YEARLY_DECAY ** np.arange(4, -1, -1))
+    found = planning.forecast_next_year(history, 2025).collect()
+    assert sum(row.forecast_exposures for row in found) == pytest.approx(usual)
+
+
+def test_the_rarest_of_many_causes_has_its_own_duration(spark, tmp_path):
+    def outage(cause: int, year: int) -> dict:
+        started = made_up.utc(year, 6, 1)
+        ended = started + timedelta(minutes=3000 if cause == 29 else 30)
+        return {"started_at": started, "restored_at": ended, "cause": f"cause {cause}"}
+
+    rows = [outage(cause, 2025) for cause in range(30) for _ in range(40 - cause)]
+    rows += [outage(cause, 2026) for cause in (29, 28, 99)]
+    made_up.write_tables({"outage_reports": [{"outage_id": key, **row} for key, row in enumerate(rows)]}, tmp_path)
+    found = outage_models.outage_duration_model(spark, str(tmp_path)).orderBy("outage_id").collect()
+    assert [row.predicted_minutes for row in found] == pytest.approx([3000, 30, 30], rel=0.2)
+
+
+def assert_drawable(kind: str, paths: list[list[int]]) -> None:
+    assert paths
+    for place, path in enumerate(paths):
+        x, y = np.reshape(path, (-1, 2)).T
+        assert len(set(zip(x, y))) >= {"Point": 1, "LineString": 2, "Polygon": 3}[kind]
+        area = x @ np.roll(y, -1) - y @ np.roll(x, -1)
+        assert kind != "Polygon" or area > 0 or (place > 0 and area < 0)
+
+
+def test_small_shapes_become_points_and_the_map_has_an_edge(spark):
+    values = [
+        shapes.box(10, 10, 10.0001, 10.0001),
+        shapes.line((10, 10), (10.0001, 10)),
+        shapes.wkb("Polygon", [shapes.ring(5, 5, 20, 20), shapes.ring(10, 10, 10.0001, 10.0001)]),
+        shapes.point(10, 89),
+        shapes.line((10, 80), (110, 180)),
+    ]
+    rows = spark.createDataFrame([(value,) for value in values], "geometry binary").select(tiler(0)("geometry"))
+    (speck,), (stub,), (holed,), beyond, (leaving,) = (parts for (parts,) in rows.collect())
+    assert speck[2:] == stub[2:] == ("Point", [np.rint(projected(10, 10, 0)).tolist()])
+    assert (holed.geometry_type, len(holed.paths), beyond) == ("Polygon", 1, [])
+    assert leaving.paths[0][2:] == np.rint(projected(15.0511, 85.0511, 0)).tolist()
+
+
 def projected(x: float, y: float, zoom: int) -> np.ndarray:
     return np.array([x / 360 + 0.5, 0.5 - math.log(math.tan(math.radians(45 + y / 2))) / math.tau]) * 2**zoom * EXTENT
 
@@ -277,6 +325,7 @@ def test_every_warning_and_exposed_asset_is_in_the_tiles_of_every_zoom(spark, ma
     features = {(a.id, len(ws)) for a, ws in expected.exposure if ws}
     features |= {(w.product_id, None) for w in expected.warnings if w.shape.vertices}
     assert len({row[:5] for row in found}) == len(found)
-    assert all(json.loads(row.paths) for row in found)
+    for row in found:
+        assert_drawable(row.geometry_type, json.loads(row.paths))
     for zoom in map_exports.TILE_ZOOMS:
         assert {(row.feature_id, row.exposures) for row in found if row.zoom == zoom} == features
