@@ -31,6 +31,12 @@ def deciding_changes(checked: DataFrame) -> DataFrame:
     return greatest_per_key(checked.where("reason IS NULL").drop("reason"), ["id"], ["changed_at", "change_id"])
 
 
+def _newer_than(changes: DataFrame, applied: DataFrame) -> DataFrame:
+    """The changes that come after whatever has been applied to their asset."""
+    known = applied.where("change_id IS NOT NULL").selectExpr("id AS known_id", "(changed_at, change_id) AS known")
+    return changes.join(known, F.expr("id = known_id AND (changed_at, change_id) <= known"), "anti")
+
+
 class InfrastructureTable:
     """The infrastructure with changes applied.
 
@@ -54,10 +60,7 @@ class InfrastructureTable:
         """Upsert and delete by id, quarantine what can't be applied, and count the assets that changed."""
         checked = checkpoint(with_rejection_reason(feed.dropDuplicates(["change_id"])))
         self.quarantine.merge(self.quarantine.next_version(), checked.where("reason IS NOT NULL"))
-        applied = self.rows.read().where("change_id IS NOT NULL")
-        applied = applied.selectExpr("id AS known_id", "struct(changed_at, change_id) AS known")
-        outdated = F.expr("id = known_id AND struct(changed_at, change_id) <= known")
-        fresh = measure(deciding_changes(checked).join(applied, outdated, "anti"))
+        fresh = measure(_newer_than(deciding_changes(checked), self.rows.look_up(checked, "id")))
         if fresh.rows:
             self.rows.merge(self.rows.next_version(), fresh.frame)
         return fresh.rows
@@ -84,9 +87,17 @@ def pairs_of(features: DataFrame, warned: ShapeIndex) -> DataFrame:
 
 
 def refresh_exposure(table: VersionedTable, feed: DataFrame, warned: ShapeIndex) -> int:
-    """Join the assets that the feed changes, replace their pairs, and return the new version."""
-    changes, version = checkpoint(deciding_changes(with_rejection_reason(feed))), table.next_version()
+    """Join the assets that the feed changes, replace their pairs, and return the new version.
+
+    Each asset's deciding change is remembered beside the table, so the feed may come in any order.
+    It is noted last, so a refresh that fails can be run again.
+    """
+    schema = "id string, changed_at timestamp, change_id bigint"
+    applied = VersionedTable(table.spark, f"{table.folder.path}/applied_changes", schema, ["id"])
+    deciding = deciding_changes(with_rejection_reason(feed))
+    changes, version = checkpoint(_newer_than(deciding, applied.look_up(feed, "id"))), table.next_version()
     table.merge(version, pairs_of(changes.where("change_type != 'removed'"), warned), scope.as_assets(changes))
+    applied.merge(version, changes)
     return version
 
 

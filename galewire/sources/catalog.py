@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from galewire.operators.sizing import quoted
-from galewire.session import working_folder
+from galewire.operators.sizing import checkpoint, quoted
+from galewire.session import unique_name, working_folder
 
 SESSION_CATALOG = "spark_catalog"
 TABLE_NAME_PATTERN = r"[^.]+\.[^.]+\.[^.]+"
@@ -23,22 +26,41 @@ def _identifier(parts: list[str]) -> str:
     return ".".join(map(quoted, parts))
 
 
-def replace_table(rows: DataFrame, table: str) -> None:
-    """Create or replace a table, and its database if that is missing.
+def _point_at(spark: SparkSession, table: str, folder: str, schema: StructType) -> None:
+    """Let a table of the built-in catalog show a folder: in one step, unless its layout has to change."""
+    if spark.catalog.tableExists(table):
+        details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE EXTENDED {table}").collect()}
+        is_plain = not {"# Partition Information", "Num Buckets"} & details.keys()
+        is_alike = spark.table(table).schema.simpleString() == schema.simpleString()
+        if is_plain and is_alike and (details.get("Type"), details.get("Provider")) == ("EXTERNAL", "parquet"):
+            spark.sql(f"ALTER TABLE {table} SET LOCATION {{folder}}", folder=folder)
+            return
+        spark.sql(f"DROP TABLE {table}")
+    spark.catalog.createTable(table, folder, "parquet", schema.toNullable())
+
+
+def prepare_table(rows: DataFrame, table: str) -> Callable[[], None]:
+    """Compute the rows of a table without touching it, and return the step that creates or replaces it.
 
-    A plugged-in catalog replaces the table atomically, in its own default format. Spark's built-in
-    catalog overwrites Parquet files in place. Their folder is named explicitly, so that a rerun
-    also works where the catalog is forgotten between sessions and the files are not.
+    In Spark's built-in catalog each version has a folder of its own, at which the table is then pointed.
+    Earlier folders stay, so running readers can finish. A plugged-in catalog replaces the table in its
+    own way. The database is created if it is missing.
     """
     spark = rows.sparkSession
     catalog, _, name = parts = name_parts(table)
     database = _identifier(parts[:2])
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    if catalog == SESSION_CATALOG:
-        folder = f"{spark.catalog.getDatabase(database).locationUri}/{name.lower()}"
-        rows.write.mode("overwrite").option("path", folder).saveAsTable(_identifier(parts), format="parquet")
-    else:
-        rows.writeTo(_identifier(parts)).createOrReplace()
+    if catalog != SESSION_CATALOG:
+        return checkpoint(rows).writeTo(_identifier(parts)).createOrReplace
+    folder = f"{spark.catalog.getDatabase(database).locationUri}/{name.lower()}.versions/{unique_name('version')}"
+    rows.write.parquet(folder)
+    return partial(_point_at, spark, _identifier(parts), folder, rows.schema)
+
+
+def replace_table(rows: DataFrame, table: str) -> None:
+    """Create or replace a table. If computing the rows fails, the old ones stay readable."""
+    publish = prepare_table(rows, table)
+    publish()
 
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:

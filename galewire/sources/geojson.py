@@ -106,14 +106,14 @@ def write_keyed_collections(features: DataFrame, keys: DataFrame, folder: str) -
     parts = sized.groupBy(key, F.expr("pmod(xxhash64(feature), coalesce(parts, 1)) AS part")).agg(
         F.count("feature").alias("feature_count"),
         F.expr("coalesce(sum(vertex_count), 0) AS vertex_count"),
-        F.array_join(F.sort_array(F.collect_list("feature")), ",").alias("features"),
+        F.array_join(F.collect_list("feature"), ",").alias("features"),
     )
     parts.sortWithinPartitions(key, "part").write.parquet(folder, "overwrite")
 
 
 def read_keyed_collections(spark: SparkSession, folder: str, key: str) -> DataFrame:
     """Each key with its counts and its whole ``document``. A filter on the key reaches the scan."""
-    features = F.array_join(F.sort_array(F.collect_list(F.nullif("features", F.lit("")))), ",")
+    features = F.array_join(F.collect_list(F.nullif("features", F.lit(""))), ",")
     return (
         spark.read.parquet(folder)
         .groupBy(key)
@@ -142,7 +142,7 @@ def write_collection_file(features: DataFrame, folder: str, name: str) -> int:
     spark = features.sparkSession
     brackets = spark.range(1, numPartitions=1).select(F.stack(*map(F.lit, (2, 0, _OPENING, 2, _CLOSING))))
     lines = features.select(F.lit(1).alias("place"), "feature").union(brackets)
-    ordered = lines.repartition(1).sortWithinPartitions("place", "feature")
+    ordered = lines.repartition(1).sortWithinPartitions("place")
     numbered = ordered.withColumn("line", F.monotonically_increasing_id())
     text = numbered.selectExpr("concat(if(place = 1 AND line > 1, ',', ''), feature)")
     target = Location(spark, folder)

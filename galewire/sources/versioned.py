@@ -13,6 +13,8 @@ from galewire.operators.skew import balanced_join
 from galewire.sources.files import Location
 
 _FULL, _APPEND, _MERGE = "full", "append", "merge"
+# Up to this many values of a lookup are handed to the scan one by one, and more as a range.
+_LISTED_VALUES = 1000
 
 
 class VersionedTable:
@@ -20,14 +22,15 @@ class VersionedTable:
 
     So readers never see half a commit, old versions never change, and committing a version number
     again does nothing, which makes retries and stream replays safe. A commit writes only the rows
-    that it changes. Once at least ``compact_after`` commits have outgrown the last full copy, the
-    next one writes a new copy. ``key`` names the non-null columns by which :meth:`merge` replaces rows.
+    that it changes. Every ``compact_after`` commits one writes a full copy, so no reader opens more
+    folders than that. ``key`` names the non-null columns by which :meth:`merge` replaces rows. Files
+    are sorted by them, or else by the first columns, so a lookup by the leading one skips most of their pages.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = (), compact_after: int = 32):
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = (), compact_after: int = 64):
         self.spark, self.schema, self.key, self.compact_after = spark, schema, list(key), compact_after
         self.columns = StructType.fromDDL(schema).names
-        self.folder = Location(spark, path)
+        self.folder, self._order = Location(spark, path), self.key or self.columns[:2]
 
     def versions(self) -> list[int]:
         return sorted(self._commits())
@@ -40,13 +43,16 @@ class VersionedTable:
         return self._current(as_of, lambda rows: rows)
 
     def look_up(self, rows: DataFrame, column: str, as_of: int | None = None) -> DataFrame:
-        """The stored rows whose ``column`` has a value that occurs in ``rows``. Files out of range are skipped.
+        """The stored rows whose ``column`` has a value that occurs in ``rows``.
 
         In a table that takes merges, the column must be part of the key.
         """
         if not self._since_full(as_of):
             return self.read(as_of)
         wanted = measure(rows.select(column).distinct(), least=F.min(column), greatest=F.max(column))
+        if wanted.rows <= _LISTED_VALUES:
+            listed = F.col(column).isin([value for (value,) in wanted.frame.collect()])
+            return self._current(as_of, lambda stored: stored.where(listed))
         in_range = F.col(column).between(F.lit(wanted.figures["least"]), F.lit(wanted.figures["greatest"]))
         return self._current(as_of, lambda stored: balanced_join(stored.where(in_range), wanted, column, "semi"))
 
@@ -99,13 +105,6 @@ class VersionedTable:
             rows = balanced_join(rows, newest, self.key, "anti", F.expr("_version < _newest"))
         return rows.select(*self.columns)
 
-    def _is_due_for_a_copy(self) -> bool:
-        commits = self._since_full()
-        if len(commits) < self.compact_after:
-            return False
-        base, *changes = (self._location(*commit).size() for commit in sorted(commits.items()))
-        return sum(changes) > base
-
     def _commit(self, version: int, kind: str, rows: DataFrame, cleared: DataFrame | None = None) -> None:
         versions = self.versions()
         if version in versions:
@@ -115,11 +114,11 @@ class VersionedTable:
         change = rows.selectExpr(*self.columns, "false AS _cleared")
         if cleared is not None:
             change = change.unionByName(cleared.selectExpr(*self.key, "true AS _cleared"), allowMissingColumns=True)
-        if kind != _FULL and self._is_due_for_a_copy():
+        if kind != _FULL and len(self._since_full()) >= self.compact_after:
             change, kept = checkpoint(change), self.read().withColumn("_cleared", F.lit(False))
             if kind == _MERGE:
                 kept = balanced_join(kept, change.select(*self.key).distinct(), self.key, "anti")
-            kind, change = _FULL, kept.union(change.where("NOT _cleared"))
-        writer = change.withColumn("_version", F.lit(version).cast("long")).write
+            kind, change = _FULL, kept.union(change.where("NOT _cleared")).repartitionByRange(*self._order)
+        writer = change.withColumn("_version", F.lit(version).cast("long")).sortWithinPartitions(*self._order).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(self._location(version, kind).path, "overwrite")

@@ -15,7 +15,7 @@ from galewire.plans import scope
 from galewire.session import working_folder
 from galewire.sources.tables import Sources
 from galewire.sources.versioned import VersionedTable
-from galewire.streaming.feeds import replay
+from galewire.streaming.feeds import keep_state_on_disk, replay
 
 _KEY = ("state_code", "hour_start", "warning_type")
 _SCHEMA = """state_code string, hour_start timestamp, warning_type string,
@@ -31,6 +31,7 @@ class HourlyCounts:
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         """Streams have no exact distinct count, so each row is split into facts that are deduplicated first."""
+        keep_state_on_disk(feed.sparkSession)
         dated = scope.select_warnings(feed, year=None).where("issued IS NOT NULL")
         cut = cutter(self.boundaries.grid)("geometry")
         pieces = with_pieces(dated.withColumn("hour_start", hour_start("issued")), cut, OWN)

@@ -14,6 +14,13 @@ from galewire.sources.tables import COLUMNS, Sources, as_schema
 
 REPLAY_BATCHES = 3
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # A batch then uploads only what it has changed.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def read_feed(spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -22,6 +29,13 @@ def read_feed(spark: SparkSession, table: str, folder: str, files_per_batch: int
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Let new streams keep their state in RocksDB rather than on the heap, unless the session has chosen."""
+    for name, value in _STATE_ON_DISK.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def catch_up(job: DataStreamWriter) -> None:
     """Start a job from its saved progress, process all that has arrived, and stop."""
     job.trigger(availableNow=True).start().awaitTermination()

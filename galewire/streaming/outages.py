@@ -13,8 +13,9 @@ from galewire.operators.spatial_join import BOUNDARY_GRID, OTHER, OWN, with_piec
 from galewire.plans import scope
 from galewire.session import working_folder
 from galewire.sources.catalog import working_table
+from galewire.sources.files import Location
 from galewire.sources.tables import Sources, as_schema
-from galewire.streaming.feeds import replay
+from galewire.streaming.feeds import keep_state_on_disk, replay
 
 _MATCH = {
     "outage_id": "bigint",
@@ -25,29 +26,45 @@ _MATCH = {
 }
 
 
+def _stored_shapes(infrastructure: DataFrame, path: str) -> DataFrame:
+    """The assets in buckets by id, so that no batch shuffles them. A restart finds them as they were stored."""
+    spark = infrastructure.sparkSession
+    table, folder = working_table(spark, "shapes"), Location(spark, path)
+    if finished := folder.matches("[0-9]*/_SUCCESS"):
+        buckets = finished[0].split("/")[0]
+        layout = f"(asset_id string, geometry binary) USING parquet CLUSTERED BY (asset_id) INTO {buckets} BUCKETS"
+        spark.sql(f"CREATE TABLE {table} {layout} LOCATION {{folder}}", folder=(folder / buckets).uri())
+    else:
+        buckets = spark.conf.get("spark.sql.shuffle.partitions")
+        shapes = scope.as_assets(infrastructure).select("asset_id", "geometry").dropDuplicates(["asset_id"])
+        writer = shapes.write.bucketBy(int(buckets), "asset_id")
+        writer.saveAsTable(table, "parquet", "overwrite", path=(folder / buckets).uri())
+    return spark.table(table)
+
+
 class OutageMatches:
     """A log with each outage and product whose warning was in force over the asset when it failed.
 
-    The join's state is keyed by cell and day, so a crowded place is spread over many keys. There is
-    no watermark, since a row counts however late it is: on a cluster, use the RocksDB state store.
+    The join's state is keyed by cell and day. A city's outages on a stormy day are further dealt over
+    ``salts`` keys, each with a copy of the warnings; that number must stay the same across restarts.
+    There is no watermark, since a row counts however late it is, so the state is kept on disk.
     """
 
-    def __init__(self, infrastructure: DataFrame, folder: str):
-        self.spark, self.folder = infrastructure.sparkSession, folder
-        # Stored in buckets by id, the assets are never shuffled again, however many batches there are.
-        buckets, table = int(self.spark.conf.get("spark.sql.shuffle.partitions")), working_table(self.spark, "shapes")
-        shapes = scope.as_assets(infrastructure).select("asset_id", "geometry").dropDuplicates(["asset_id"])
-        shapes.write.bucketBy(buckets, "asset_id").saveAsTable(table, format="parquet")
-        self.shapes = self.spark.table(table)
+    def __init__(self, infrastructure: DataFrame, folder: str, salts: int = 4):
+        self.spark, self.folder, self.salts = infrastructure.sparkSession, folder, salts
+        self.shapes = _stored_shapes(infrastructure, f"{folder}/assets")
 
     def writer(self, outage_feed: DataFrame, warning_feed: DataFrame) -> DataStreamWriter:
+        keep_state_on_disk(outage_feed.sparkSession)
         located = outage_feed.drop("restored_at", "cause").join(self.shapes, "asset_id")
-        outages = located.withColumn("slot", slot_of("started_at"))
+        salt = F.pmod(F.xxhash64("outage_id"), F.lit(self.salts)).cast("int")
+        outages = located.withColumns({"slot": slot_of("started_at"), "salt": salt})
         warned = scope.in_time_slots(scope.select_warnings(warning_feed, year=None), "warning_id")
         cut = cutter(BOUNDARY_GRID)("geometry")
         own, other = (with_pieces(rows, cut, side).drop("geometry") for rows, side in ((outages, OWN), (warned, OTHER)))
+        other = other.withColumn("salt", F.explode(F.lit(list(range(self.salts)))))
         meet = scope.in_force_at("started_at") & F.expr(pieces_meet(OWN, OTHER))
-        matches = own.join(other, ["_cell", "slot"]).where(meet).select(*_MATCH)
+        matches = own.join(other, ["_cell", "slot", "salt"]).where(meet).select(*_MATCH)
         writer = matches.dropDuplicates(["outage_id", "warning_id"]).writeStream.format("parquet")
         return writer.options(path=f"{self.folder}/matches", checkpointLocation=f"{self.folder}/progress")
 

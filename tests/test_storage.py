@@ -67,6 +67,28 @@ def test_a_catalog_table_is_replaced_even_after_the_catalog_forgot_it(spark):
     assert_rows(read_table(spark, name), [(0,), (1,)])
 
 
+def test_a_failed_rerun_leaves_the_old_table_and_a_good_one_adds_nothing(spark):
+    name = "spark_catalog.careful.numbers"
+    replace_table(spark.range(2), name)
+    with pytest.raises(PySparkException):
+        replace_table(spark.range(9).selectExpr("if(id < 8, id, raise_error('made-up failure')) AS id"), name)
+    assert_rows(read_table(spark, name), [(0,), (1,)])
+    replace_table(spark.range(5, 7), name)
+    assert_rows(read_table(spark, name), [(5,), (6,)])
+
+
+def test_a_large_table_keeps_few_live_folders_and_lookups_reach_the_scan(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "key bigint, value bigint", ["key"], compact_after=3)
+    table.replace(0, spark.range(100_000).selectExpr("id AS key", "0L AS value"))
+    for version in range(1, 5):
+        table.merge(version, spark.createDataFrame([(version, 7)], table.schema))
+    found = table.look_up(spark.createDataFrame([(2,), (99_999,)], "key bigint"), "key")
+    assert_rows(found, [(2, 7), (99_999, 0)])
+    assert len({name.rsplit("/", 1)[0] for name in found.inputFiles()}) <= 3
+    assert "In(key, [" in executed_plan(found)
+    assert table.look_up(spark.range(0, 9000, 3).toDF("key"), "key").count() == 3000
+
+
 def test_partitions_are_replaced_one_by_one_even_with_nothing(spark, tmp_path):
     table = PartitionedTable(spark, str(tmp_path), "value int, part string", "part")
     assert table.read().isEmpty()
