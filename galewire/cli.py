@@ -7,7 +7,7 @@ import json
 from collections.abc import Sequence
 from dataclasses import asdict
 
-from galewire.plans import backfills, events, map_exports, scope
+from galewire.plans import backfills, events, map_exports, scope, state_reports
 from galewire.plans.exposure_job import run_exposure_job
 from galewire.plans.requests import DEFAULT_TABLE
 from galewire.reports import all_reports
@@ -37,6 +37,12 @@ def _layers(sources: Sources, options: argparse.Namespace) -> dict:
     return map_exports.write_tornado_layers(sources, options.output, options.state, options.year)
 
 
+def _state(sources: Sources, options: argparse.Namespace) -> dict:
+    choices = (options.state, options.year, options.warning_types, options.asset_classes)
+    stored = state_reports.store_state_reports(sources, options.output, *choices)
+    return {name: rows.count() for name, rows in stored.items()}
+
+
 def _event(sources: Sources, options: argparse.Namespace) -> dict:
     spark = sources.spark
     exposure = spark.read.parquet(options.exposure) if "/" in options.exposure else read_table(spark, options.exposure)
@@ -48,6 +54,12 @@ def _report(sources: Sources, options: argparse.Namespace) -> dict:
     return {"report": options.name, "rows": sources.spark.read.parquet(options.output).count()}
 
 
+def _listed(text: str) -> list[str]:
+    if items := [item.strip() for item in text.split(",") if item.strip()]:
+        return items
+    raise argparse.ArgumentTypeError("name at least one")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="galewire", description="Severe-weather exposure of power infrastructure.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -74,11 +86,15 @@ def _parser() -> argparse.ArgumentParser:
     history = command("history", _history, "Store every year's exposure, resuming earlier work.", "table folder")
     history.add_argument("--rerun", type=int, nargs="+", metavar="YEAR", help="replace only these years")
     layers = command("layers", _layers, "Write a state's observed tornadoes as GeoParquet.", "folder for both layers")
-    layers.add_argument("--state", default=scope.HOME_STATE)
+    state = command("state", _state, "Replace all reports on one state.", "folder for the reports")
+    for option, default in (("--warning-types", scope.WARNING_TYPES), ("--asset-classes", scope.ASSET_CLASSES)):
+        state.add_argument(option, type=_listed, default=default, help=f"{','.join(default)} if not given")
+    for options in (layers, state):
+        options.add_argument("--state", default=scope.HOME_STATE, help="%(default)s if not given")
     for options, step in ((national, backfills.STATES_PER_COMMIT), (history, backfills.YEARS_PER_COMMIT)):
         options.add_argument("--per-commit", type=int, default=step, metavar="N", help="partitions written at a time")
         options.add_argument("--stop-after", type=int, metavar="N", help="stop after this many partitions")
-    for options in (national, layers):
+    for options in (national, layers, state):
         options.add_argument("--year", type=int, default=scope.YEAR)
 
     event = command("event", _event, "Export one warning and its grid assets as GeoJSON.", "folder for both files")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, IntegerType, StringType, StructField, StructType
 
-from galewire.functions.pieces import BOUNDS, WHOLE_PLANE, cutter, doubles
+from galewire.functions.pieces import BOUNDS, PIECE, STORM_GRID, WHOLE_PLANE, cutter, doubles
 from galewire.functions.predicates import pieces_meet
 from galewire.functions.wkb import LINE, POINT, POLYGON, TYPE_NAMES, Shapes, nest, offsets, read_shapes, records
 
@@ -113,15 +113,24 @@ def is_shapeless(geometry: Column | str) -> Column:
 
 
 def register_sql_functions(spark: SparkSession) -> None:
-    """Offer ``ST_Intersects``, ``ST_GeometryType`` and ``ST_AsGeoJSON`` on WKB in this session's SQL.
+    """Offer ``ST_Intersects``, ``ST_GeometryType``, ``ST_AsGeoJSON`` and a join on WKB in this session's SQL.
 
     ``ST_Intersects`` is null for a null geometry and false for an empty or unreadable one. It tests
-    pairs that are already side by side; to find the pairs, use the spatial join.
+    pairs that are already side by side; to find the pairs, cut both sides along a grid with
+    ``ST_Pieces`` and join on the cell. That is an equi-join, and as exact as ``ST_Intersects``::
+
+        WITH a AS (SELECT id, explode_outer(ST_Pieces(geometry)) AS piece FROM roads),
+             b AS (SELECT id, explode_outer(ST_Pieces(geometry)) AS piece FROM floods)
+        SELECT DISTINCT a.id, b.id
+        FROM a JOIN b ON a.piece.cell = b.piece.cell AND ST_PiecesMeet(a.piece, b.piece)
     """
     spark.udf.register("galewire_describe", describe)
     spark.udf.register("galewire_decode", decode)
     spark.udf.register("galewire_pieces", cutter(WHOLE_PLANE))
+    spark.udf.register("ST_Pieces", cutter(STORM_GRID))
+    piece = PIECE.simpleString()
     definitions = [
+        f"ST_PiecesMeet(p {piece}, q {piece}) RETURNS BOOLEAN RETURN {pieces_meet('p.', 'q.')}",
         f"""ST_Intersects(a BINARY, b BINARY) RETURNS BOOLEAN RETURN CASE WHEN a IS NOT NULL AND b IS NOT NULL THEN
             array_max(zip_with(galewire_pieces(a), galewire_pieces(b), (p, q) -> {pieces_meet("p.", "q.")})) <=> true
         END""",

@@ -129,6 +129,8 @@ class Grid(NamedTuple):
 
 # A single cell: its piece is the whole geometry.
 WHOLE_PLANE = Grid(level=-9)
+# Cells of about half a typical shape's width keep both an index and the edge tests small.
+STORM_GRID = Grid(level=3)
 
 
 class Edges(NamedTuple):

@@ -94,7 +94,7 @@ def _winding_integrals(rows: DataFrame) -> DataFrame:
 def lengths_inside(lines: DataFrame, index: ShapeIndex, key: str) -> DataFrame:
     """Each line and indexed polygon that intersect, with the ``inside_km`` of the line; the boundary is inside."""
     kept = [*lines.drop("geometry").columns, *index.columns]
-    candidates = nearby_pieces(_with_segments(own_pieces(lines, index, key), index.grid), index)
+    candidates = nearby_pieces(_with_segments(own_pieces(lines, index, key), index.grid), index, lines)
     edge_pairs = candidates.selectExpr(
         "*", f"explode_outer(if(({OWN}touched & ~{OTHER}filled) = 0, NULL, {OTHER}edges)) AS e"
     ).selectExpr("*", "explode_outer(if(e IS NULL, NULL, segments)) AS s")
@@ -109,7 +109,7 @@ def near_misses(left: DataFrame, right: DataFrame, key: str, reach: float) -> Da
     index = index_shapes(right, reach=reach)
     kept = [*left.drop("geometry").columns, *index.columns]
     edge_pairs = (
-        nearby_pieces(own_pieces(left, index, key), index)
+        nearby_pieces(own_pieces(left, index, key), index, left)
         .selectExpr(*kept, f"{pieces_meet(OWN, OTHER)} AS meets", f"{OWN}edges", f"{OTHER}edges")
         .selectExpr("*", f"explode_outer(if(meets, NULL, {OWN}edges)) AS e")
         .selectExpr("*", f"explode_outer(if(meets, NULL, {OTHER}edges)) AS f")

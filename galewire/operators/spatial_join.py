@@ -1,27 +1,39 @@
 """The intersection join: an equi-join on grid cells, a test of bit masks, and an exact test of the rest.
 
-The side with fewer shapes is cut into pieces once (:func:`index_shapes`). The other side goes
-through in two parts. A point lies in exactly one cell, so its matches are final as they leave the
-join. Other shapes can meet a partner in several cells; their edge pairs become rows, and one
-aggregate both sums the evidence and leaves a single row per pair.
+The side with fewer shapes is cut into pieces once (:func:`index_shapes`). The other side is read,
+decoded and rid of its copies once, and then goes through in two parts. A point lies in exactly one
+cell, so its matches are final as they leave the join. Other shapes can meet a partner in several
+cells; their edge pairs become rows, and one aggregate both sums the evidence and leaves a single
+row per pair.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from galewire.functions import predicates
 from galewire.functions.geometry import describe
-from galewire.functions.pieces import BOUNDS, PIECE, SPOT, WHOLE_PLANE, Box, Grid, cutter, locator
+from galewire.functions.pieces import (
+    BOUNDS,
+    PIECE,
+    SPOT,
+    STORM_GRID,
+    WHOLE_PLANE,
+    Box,
+    Grid,
+    cell_lister,
+    cutter,
+    locator,
+)
 from galewire.operators.sizing import Measured, checkpoint, is_small, measure, quoted, spread
 from galewire.operators.skew import balanced_join, sample_rows
 
-# Cells of about half a typical shape's width keep both the index and the edge tests small.
-STORM_GRID = Grid(level=3)
+# Administrative areas are larger than storms, and so are their cells.
 BOUNDARY_GRID = Grid(level=2)
 
 # The prefixes of the left and right piece's fields in a join.
@@ -93,6 +105,15 @@ def weigh_evidence(candidates: DataFrame, pair: Sequence[str | Column], keep_see
     return terms.groupBy(*pair).agg(F.expr("sum(_term) != 0 AS _meets"))
 
 
+def _row_digest(rows: DataFrame, names: Sequence[str], *more: str) -> dict[str, Column]:
+    """Two columns with 128 bits that stand for the named ones. A hash skips nulls, so they are marked apart."""
+    kinds, values = dict(rows.dtypes), list(more)
+    for name in names:
+        values.append(f"to_json({quoted(name)})" if "map<" in kinds[name] else quoted(name))
+        values.append(f"string({quoted(name)})" if "<" in kinds[name] else f"isnull({quoted(name)})")
+    return {f"_row_{seed}": F.expr(f"xxhash64({seed}, {', '.join(values)})") for seed in (1, 2)}
+
+
 class _Join:
     """One join, whose ``how`` is inner, semi or left. A left join keeps failed candidates as rows without partner."""
 
@@ -102,85 +123,111 @@ class _Join:
         index: ShapeIndex,
         how: str,
         key: Key,
+        many_points: bool,
         where: Column | None = None,
         on: Sequence[str] = (),
     ):
-        self.left, self.index, self.where = left, index, where
-        self.key, self.on = _names(key), list(on)
-        self.is_semi, self.is_outer = how == "semi", how == "left"
+        self.index, self.where, self.on, self.many_points = index, where, list(on), many_points
+        self.is_semi, self.is_outer, self.keeps_copies = how == "semi", how == "left", not key
         self.is_small = is_small(left)
+        self.is_point = F.octet_length("geometry").eqNullSafe(_POINT_BYTES) & F.lit(many_points)
         # Shapes outside the index's extent are dropped as they are decoded, unless every row has to remain.
-        self.window = None if self.is_outer else index.extent
-        self.left_columns = [quoted(name) for name in left.columns if name != "geometry" or self.is_semi]
+        window = None if self.is_outer else index.extent
+        self.locate, self.cut = locator(index.grid, window), cutter(index.grid, window=window)
+
+        carried = {quoted(name): kind for name, kind in left.dtypes if name != "geometry" or self.is_semi}
+        self.left_columns = [*carried, *["_copies"] * self.keeps_copies]
+        self.carries_bytes = "binary" in carried.values()
         partner_columns = [quoted(name) for name in (*index.columns, PARTNER) if name not in on]
         self.right_columns = [] if self.is_semi else partner_columns
-
-    def result(self, split_points: bool) -> DataFrame:
-        if split_points:
-            is_point = F.octet_length("geometry").eqNullSafe(_POINT_BYTES)
-            points = self._point_matches(self.left.where(is_point))
-            matches = points.union(self._shape_matches(self.left.where(~is_point)))
+        if isinstance(key, str):
+            self.left, self.ids = left.where(F.isnotnull(key)), {quoted(key): F.col(key)}
         else:
-            matches = self._shape_matches(self.left)
+            # Copies that are to be kept are counted within their own task, so they stay spread out.
+            digest = _row_digest(left, key) if key else _row_digest(left, left.columns, "spark_partition_id()")
+            self.left, self.ids = left, {name: value.alias(name) for name, value in digest.items()}
+        self.attributes = [name for name in self.left_columns if name not in self.ids]
+
+    def result(self, unique: bool = False) -> DataFrame:
+        points, shapes = self._stored_sides() if unique else self._distinct_sides()
+        matches = self._shape_matches(shapes)
+        if self.many_points:
+            matches = self._point_matches(points).union(matches)
+        if self.keeps_copies:
+            matches = matches.withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies")))
         if self.is_outer:
             partners = (f"if(_meets, {name}, NULL) AS {name}" for name in self.right_columns)
-            return matches.selectExpr(*self.left_columns, HAS_SHAPE, *partners)
-        return matches.where("_meets").drop("_meets", PARTNER)
-
-    def _pair_columns(self) -> list[str | Column]:
-        has_shape = [F.isnotnull("_cell").alias(HAS_SHAPE)] if self.is_outer else []
-        return [*self.left_columns, *self.right_columns, *has_shape]
-
-    def _join_cells(self, placed: DataFrame, sample: DataFrame | None, test: str, how: str) -> DataFrame:
+            return matches.selectExpr(*self.left_columns, HAS_SHAPE, *partners).drop("_copies")
+        return matches.where("_meets").drop("_meets", "_copies", PARTNER)
+
+    def _distinct_sides(self) -> tuple[DataFrame, DataFrame]:
+        """The points with their ``_spots`` and the shapes with their ``_pieces``, from one scan and one shuffle."""
+        spots = self.locate(F.when(self.is_point, F.col("geometry"))) if self.many_points else F.array()
+        pieces = self.cut(F.when(~self.is_point, F.col("geometry")))
+        values = [name for name in self.attributes if name != "_copies"]
+        # Behind a generator, the test for rows without pieces doesn't decode them a second time.
+        decoded = F.stack(F.lit(1), spots, pieces).alias("_spots", "_pieces")
+        rows = self.left.select(*self.ids.values(), *values, decoded)
+        rows = rows if self.is_outer else rows.where("size(_spots) + size(_pieces) > 0")
+        values += ["_spots", "_pieces"]
+        firsts = (F.expr(f"first({name}) AS {name}") for name in values)
+        copies = spread(rows, *self.ids, small=self.is_small).groupBy(*self.ids)
+        once = self._shared(copies.agg(*firsts, F.count("*").alias("_copies")))
+        return once.drop("_pieces"), once.where("size(_spots) = 0").drop("_spots")
+
+    def _stored_sides(self) -> tuple[DataFrame, DataFrame]:
+        """The same for stored rows without copies. Only the shapes are shuffled."""
+        points = self.left.where(self.is_point).select(*self.left_columns, self.locate("geometry").alias("_spots"))
+        shapes = self.left.where(~self.is_point).select(*self.left_columns, self.cut("geometry").alias("_pieces"))
+        shapes = spread(shapes, *self.ids, small=True) if self.is_small else shapes.repartition(*self.ids)
+        return points, self._shared(shapes)
+
+    def _shared(self, shuffled: DataFrame) -> DataFrame:
+        """A generator keeps each reader's filters and projections above the shuffle, so that all reuse it."""
+        values = ", ".join(map(quoted, shuffled.drop(*map(F.col, self.ids)).columns))
+        return shuffled.selectExpr(*self.ids, f"stack(1, {values}) AS ({values})")
+
+    def _partner_columns(self) -> list[str | Column]:
+        return [*self.right_columns, *[F.isnotnull("_cell").alias(HAS_SHAPE)] * self.is_outer]
+
+    @cached_property
+    def _sampled_cells(self) -> DataFrame:
+        """What a shuffled join needs to find its hot cells, drawn before any decoding or shuffle."""
+        cells = F.explode(cell_lister(self.index.grid)("geometry")).alias("_cell")
+        return checkpoint(sample_rows(self.left).select(*self.on, self.is_point.alias("_of_point"), cells))
+
+    def _join_cells(self, placed: DataFrame, of_points: bool, test: str, how: str) -> DataFrame:
         condition = F.expr(test) if self.where is None else self.where & F.expr(test)
-        return balanced_join(placed, self.index.pieces, ["_cell", *self.on], how, condition, sample)
+        pieces = self.index.pieces
+        sample = None if pieces.fits_broadcast else self._sampled_cells.where(F.col("_of_point") == of_points)
+        return balanced_join(placed, pieces, ["_cell", *self.on], how, condition, sample)
 
-    def _candidates(self, placed: DataFrame, sample: DataFrame | None) -> DataFrame:
+    def _candidates(self, placed: DataFrame, of_points: bool) -> DataFrame:
         how = "left" if self.is_outer else "inner"
-        return self._join_cells(placed, sample, predicates.share_a_square(OWN, OTHER), how)
-
-    def _sampled_cells(self, rows: DataFrame, pieces: Column) -> DataFrame | None:
-        """What a shuffled join needs to find its hot cells, taken before any decoding or shuffle."""
-        if self.index.pieces.fits_broadcast:
-            return None
-        return sample_rows(rows).select(*self.on, F.explode(pieces["cell"]).alias("_cell"))
-
-    def _point_matches(self, rows: DataFrame) -> DataFrame:
-        located = locator(self.index.grid, self.window)("geometry")
-        spots = with_pieces(rows, located, OWN, SPOT.names, self.is_outer)
-        spots = spread(spots if self.is_semi else spots.drop("geometry"), *self.key[:1], small=self.is_small)
-        if self.key:
-            # Either way the rows end up partitioned by key, and the first needs no sort.
-            spots = spots.distinct() if self.is_small else spots.dropDuplicates(self.key)
-
-        sample, verdict = self._sampled_cells(rows, located), predicates.point_verdict(OWN, OTHER)
+        return self._join_cells(placed, of_points, predicates.share_a_square(OWN, OTHER), how)
+
+    def _point_matches(self, points: DataFrame) -> DataFrame:
+        spots, verdict = with_pieces(points, "_spots", OWN, SPOT.names), predicates.point_verdict(OWN, OTHER)
         if self.is_semi:
             meets = f"coalesce({verdict}, {predicates.covers(OTHER + 'edges', OWN)})"
-            return self._join_cells(spots, sample, meets, "semi").selectExpr(*self.left_columns, "true AS _meets")
+            return self._join_cells(spots, True, meets, "semi").selectExpr(*self.left_columns, "true AS _meets")
         # The generators keep the lambda of the last test out of the join, which Spark can then compile.
+        meets = F.expr(f"coalesce(_verdict, {predicates.covers('_edges', OWN)}) AS _meets")
         return (
-            self._candidates(spots, sample)
+            self._candidates(spots, of_points=True)
             .selectExpr("*", f"stack(1, {verdict}) AS _verdict")
             .selectExpr("*", f"stack(1, if(_verdict IS NULL, {OTHER}edges, NULL)) AS _edges")
-            .select(*self._pair_columns(), F.expr(f"coalesce(_verdict, {predicates.covers('_edges', OWN)}) AS _meets"))
+            .select(*self.left_columns, *self._partner_columns(), meets)
         )
 
-    def _shape_matches(self, rows: DataFrame) -> DataFrame:
-        pieces = cutter(self.index.grid, window=self.window)("geometry")
-        # Rows without pieces leave before the shuffle; behind a generator, that test doesn't cut them twice.
-        cut = rows.select(*self.left_columns, F.stack(F.lit(1), pieces).alias("_pieces"))
-        cut = cut if self.is_outer else cut.where("size(_pieces) > 0")
-        pair = self._pair_columns()
-        if self.key:
-            cut = spread(cut, *self.key[:1], small=self.is_small).dropDuplicates(self.key)
-        else:
-            # Row numbers are stored before they are used, so a retried task sees the same ones.
-            cut = checkpoint(cut.withColumn("_row", F.monotonically_increasing_id()))
-            cut = spread(cut, "_row", small=True) if self.is_small else cut.repartition("_row")
-            pair.append("_row")
-        placed = with_pieces(cut, "_pieces", OWN, outer=True)
-        candidates = self._candidates(placed, self._sampled_cells(rows, pieces))
-        return weigh_evidence(candidates, pair, keep_seeds=self.is_outer).drop("_row")
+    def _shape_matches(self, shapes: DataFrame) -> DataFrame:
+        candidates = self._candidates(with_pieces(shapes, "_pieces", OWN, outer=True), of_points=False)
+        # Narrow attributes ride in the aggregate's key. Geometries would be hashed for every edge, and rejoin later.
+        riding = [] if self.carries_bytes else self.attributes
+        pairs = weigh_evidence(candidates, [*self.ids, *riding, *self._partner_columns()], keep_seeds=self.is_outer)
+        if self.carries_bytes:
+            pairs = pairs.join(shapes.select(*self.ids, *self.attributes).hint("merge"), pairs.columns[: len(self.ids)])
+        return pairs.select(*self.left_columns, *self.right_columns, *[HAS_SHAPE] * self.is_outer, "_meets")
 
 
 def intersecting_pairs(
@@ -190,19 +237,23 @@ def intersecting_pairs(
     where: Column | None = None,
     on: Sequence[str] = (),
     many_points: bool = True,
+    unique: bool = False,
 ) -> DataFrame:
     """One row for each left row and indexed row that intersect, with the attributes of both.
 
-    With ``key``, left rows that agree in it are copies and count once. Without, repeats are kept.
+    ``key`` is a column that is never null, or a list of any columns. Left rows that agree in it are
+    copies, and one of them stands for all. Without a key, repeats are kept. Stored rows whose key is
+    ``unique`` can say so, which saves a shuffle.
+
     Pairs must also agree in the columns ``on`` and satisfy ``where``, which is tested first.
-    ``many_points`` never changes the result: turn it off to save a scan of a table with few points.
+    ``many_points`` never changes the result: turn it off for a simpler plan where points are few.
     """
-    return _Join(left, index, "inner", key, where, on).result(many_points)
+    return _Join(left, index, "inner", key, many_points, where, on).result(unique and isinstance(key, str))
 
 
 def touching(left: DataFrame, index: ShapeIndex, key: Key = None, many_points: bool = True) -> DataFrame:
     """The left rows that intersect any indexed row, however many. The options are as for pairs."""
-    return _Join(left, index, "semi", key).result(many_points)
+    return _Join(left, index, "semi", key, many_points).result()
 
 
 def summarize_partners(
@@ -218,7 +269,7 @@ def summarize_partners(
 
     The aggregates may also see rows of nulls, so they must skip nulls as ``count(column)`` does.
     """
-    matches = _Join(left, index, "left", key, where, on).result(many_points)
+    matches = _Join(left, index, "left", key, many_points, where, on).result()
     return matches.groupBy(*left.drop("geometry").columns).agg(*aggregates)
 
 
@@ -228,9 +279,10 @@ def own_pieces(left: DataFrame, index: ShapeIndex, key: Key) -> DataFrame:
     return with_pieces(once_per_key(cut, key), "geometry", OWN, outer=True).drop("geometry")
 
 
-def nearby_pieces(pieces: DataFrame, index: ShapeIndex) -> DataFrame:
-    """Each of :func:`own_pieces` with every indexed piece that it shares a square with."""
-    return balanced_join(pieces, index.pieces, "_cell", where=F.expr(predicates.share_a_square(OWN, OTHER)))
+def nearby_pieces(pieces: DataFrame, index: ShapeIndex, left: DataFrame) -> DataFrame:
+    """Each of the :func:`own_pieces` of ``left`` with every indexed piece that it shares a square with."""
+    sample = sample_rows(left).select(F.explode(cell_lister(index.grid)("geometry")).alias("_cell"))
+    return balanced_join(pieces, index.pieces, "_cell", "inner", F.expr(predicates.share_a_square(OWN, OTHER)), sample)
 
 
 def fitting_grid(shapes: DataFrame) -> Grid:

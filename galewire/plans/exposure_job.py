@@ -16,7 +16,7 @@ from galewire.operators.spatial_join import ShapeIndex, index_shapes, intersecti
 from galewire.plans import scope
 from galewire.plans.requests import RunRequest, parse_request
 from galewire.session import together
-from galewire.sources.catalog import read_table, replace_table, working_table
+from galewire.sources.catalog import prepare_table, read_table, working_table
 from galewire.sources.tables import Sources, as_schema
 
 log = logging.getLogger(__name__)
@@ -88,7 +88,7 @@ def _counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
 def store_exposure(sources: Sources, request: RunRequest, run_timestamp: datetime | None = None) -> RunSummary:
     """Narrow both inputs to the request's regions, join them and replace its output table.
 
-    Pairs stream from the join into the table, so these two steps are timed together.
+    Pairs stream from the ``join`` into new files. Only when they are whole does the ``write`` replace the table.
     """
     started = time.perf_counter()
     boundaries, warning_rows, asset_rows = scope.open_run(
@@ -102,10 +102,13 @@ def store_exposure(sources: Sources, request: RunRequest, run_timestamp: datetim
     )
     filtered = time.perf_counter()
 
-    pairs = intersecting_pairs(regional.frame.withColumn("asset_geometry", F.col("geometry")), index, "asset_id")
+    exposed = regional.frame.withColumn("asset_geometry", F.col("geometry"))
+    pairs = intersecting_pairs(exposed, index, "asset_id", unique=True)
     rows, pair_count = _counted(exposure_rows(pairs, ",".join(request.regions), request.analysis_year, run_timestamp))
-    replace_table(rows, request.output_table)
-    seconds = {"filter": filtered - started, "join_and_write": time.perf_counter() - filtered}
+    publish = prepare_table(rows, request.output_table)
+    joined = time.perf_counter()
+    publish()
+    seconds = {"filter": filtered - started, "join": joined - filtered, "write": time.perf_counter() - joined}
     counts = (len(request.regions), warning_count.get["rows"], regional.rows, pair_count.get["rows"])
     return RunSummary(request.output_table, *counts, seconds)
 
@@ -131,6 +134,8 @@ def run_exposure_job(
 
 def stored_exposure(sources: Sources, regions: Sequence[str] = scope.MIDWEST) -> DataFrame:
     """Store the default exposure of whichever of these states exist, and read that table by name."""
+    if unmatched := scope.unmatched_codes(sources, regions):
+        log.warning("These codes don't match exactly one state, but as many as shown: %s", unmatched)
     request = RunRequest(regions, output_table=working_table(sources.spark, "exposure"))
     return read_table(sources.spark, store_exposure(sources, request).output_table)
 

@@ -147,6 +147,22 @@ def states(sources: Sources, codes: Sequence[str] | None = None) -> DataFrame:
     return rows.selectExpr("id AS state_id", "names.primary AS state_name", "region AS state_code", "geometry")
 
 
+def unmatched_codes(sources: Sources, codes: Sequence[str]) -> dict[str, int]:
+    """Those of the codes that don't name exactly one state, with the number that they do name."""
+    found = dict(states(sources, codes).groupBy("state_code").count().collect())
+    return {code: found.get(code, 0) for code in codes if found.get(code) != 1}
+
+
+class UnknownState(ValueError):
+    """No state has the code that a job was given."""
+
+
+def require_state(sources: Sources, code: str) -> None:
+    """Stop a job before a mistyped code can replace good output with empty output."""
+    if states(sources, [code]).isEmpty():
+        raise UnknownState(f"No state has the code {code!r}.")
+
+
 def counties(sources: Sources) -> DataFrame:
     return _land_areas(sources, "county", 2).selectExpr("id AS county_id", "region AS state_code", "geometry")
 

@@ -5,7 +5,7 @@ Unlike the batch job, this analysis keeps every polygon of a product and every r
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from galewire.functions.ratios import percentage, to_one_decimal
 from galewire.operators.sizing import checkpoint, measure
 from galewire.operators.spatial_join import ShapeIndex, index_shapes, intersecting_pairs, touching
 from galewire.plans import scope
-from galewire.plans.exposure_job import PAIR_COLUMNS, exposure_rows
+from galewire.plans.exposure_job import PAIR_COLUMNS, exposure_rows, warnings_in
 from galewire.plans.scope import IS_OBSERVED_TORNADO, IS_THUNDERSTORM, IS_TORNADO, count_where
 from galewire.session import together
 from galewire.sources.catalog import check_write_path, read_table, replace_table, working_table
@@ -25,12 +25,8 @@ from galewire.sources.tables import Sources
 TORNADO_COLUMNS = ("warning_id", "issued", "expired", "tornado_tag", "damage_tag", "is_emergency", "geometry")
 
 
-def _latest_observed(rows: DataFrame) -> DataFrame:
-    return scope.latest(rows.where(IS_OBSERVED_TORNADO)).select(*TORNADO_COLUMNS)
-
-
 class StateAnalysis:
-    """The state's assets and warnings are found once and stored, so further reports only pay for their join."""
+    """The state's assets are found once and stored, so further reports only pay for their warnings and their join."""
 
     def __init__(
         self,
@@ -51,32 +47,33 @@ class StateAnalysis:
 
     def assets(self) -> DataFrame:
         """Every asset row that touches the state."""
-        return touching(self._all_assets.select("asset_id", "asset_class", "asset_name", "geometry"), self._boundary)
+        return touching(self._asset_rows(), self._boundary)
+
+    def _asset_rows(self) -> DataFrame:
+        return self._all_assets.select("asset_id", "asset_class", "asset_name", "geometry")
 
     @cached_property
-    def _warnings(self) -> DataFrame:
-        return checkpoint(self.warnings().withColumn("warning_row", F.monotonically_increasing_id()))
+    def _tornadoes(self) -> DataFrame:
+        observed = warnings_in(self._boundary, self._all_warnings.where(IS_OBSERVED_TORNADO))
+        return checkpoint(observed.select(*TORNADO_COLUMNS))
 
     @cached_property
     def _assets(self) -> DataFrame:
         stored = checkpoint(self.assets().withColumn("asset_row", F.monotonically_increasing_id()))
         return stored.withColumn("asset_geometry", F.col("geometry"))
 
-    def _both_sides(
-        self, choose: Callable[[DataFrame], DataFrame], columns: Sequence[str]
-    ) -> tuple[DataFrame, ShapeIndex]:
-        """The stored assets, and an index of the chosen warnings with the named columns."""
-        return together(
+    def pairs(self, *columns: str, warned: DataFrame | None = None) -> DataFrame:
+        """The named columns of each asset row and warning row that intersect, even outside the state.
+
+        The warning rows are all those of the state, unless ``warned`` holds others.
+        """
+        exposed, index = together(
             self.spark,
             lambda: self._assets,
-            lambda: index_shapes(scope.carrying(choose(self._warnings), columns)),
+            lambda: index_shapes(scope.carrying(self.warnings() if warned is None else warned, columns)),
         )
-
-    def pairs(self, *columns: str, choose: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The named columns of each asset row and chosen warning row that intersect, even outside the state."""
-        exposed, index = self._both_sides(choose, columns)
-        key = ["asset_id", "asset_row"]
-        return intersecting_pairs(scope.carrying(exposed, [*key, *columns]), index, key).select(*columns)
+        rows = scope.carrying(exposed, ["asset_row", *columns])
+        return intersecting_pairs(rows, index, "asset_row", unique=True).select(*columns)
 
     def store(self, table: str) -> DataFrame:
         """Replace ``table`` with the state's exposure rows, and read it back."""
@@ -113,8 +110,10 @@ class StateAnalysis:
 
     def _products_with_assets(self, condition: str) -> DataFrame:
         """Of the warning rows that meet the condition and hit an asset, each product's latest."""
-        hit = self.pairs("warning_row", choose=lambda rows: rows.where(condition)).distinct()
-        return scope.latest(self._warnings.join(hit, "warning_row", "semi").drop("warning_row"))
+        rows = touching(self._all_warnings.where(condition), self._boundary, many_points=False)
+        rows = checkpoint(rows.withColumn("warning_row", F.monotonically_increasing_id()))
+        hit = self.pairs("warning_row", warned=rows).distinct()
+        return scope.latest(rows.join(hit, "warning_row", "semi").drop("warning_row"))
 
     def tornado_characteristics(self) -> DataFrame:
         tagged = self._products_with_assets(IS_TORNADO).groupBy("tornado_tag", "damage_tag", "is_emergency")
@@ -155,17 +154,17 @@ class StateAnalysis:
         )
 
     def observed_tornadoes(self) -> DataFrame:
-        return _latest_observed(self._warnings)
+        return self._tornadoes
 
     def observed_tornado_assets(self) -> DataFrame:
         asset = ["asset_id", "asset_class", "asset_name", "asset_geometry"]
-        pairs = self.pairs(*asset, "warning_id", "damage_tag", "is_emergency", choose=_latest_observed)
+        pairs = self.pairs(*asset, "warning_id", "damage_tag", "is_emergency", warned=self._tornadoes)
         return pairs.withColumnRenamed("asset_geometry", "geometry")
 
     def assets_under_tornadoes(self) -> DataFrame:
-        """The assets under any observed tornado, once each."""
-        exposed, index = self._both_sides(_latest_observed, ())
-        return touching(exposed.drop("asset_row", "asset_geometry"), index, "asset_id")
+        """The assets under any observed tornado, once each. The tornadoes are tested first, as they leave fewest."""
+        under = touching(self._asset_rows(), index_shapes(self._tornadoes.select("geometry")), "asset_id")
+        return touching(under, self._boundary, "asset_id", many_points=False)
 
     def observed_asset_counts(self) -> DataFrame:
         by_class = self.assets_under_tornadoes().groupBy("asset_class")

@@ -14,6 +14,12 @@ from pyspark.sql import DataFrame
 from tests.shapes import parse
 
 _JSON_COLUMNS = ("feature", "geojson", "document")
+# The names and types of every report's columns.
+RESULT_COLUMNS = {
+    report: [tuple(column.split()) for column in columns.split(", ")]
+    for line in Path(__file__).with_name("result_columns.txt").read_text().splitlines()
+    for report, columns in [line.split(": ")]
+}
 
 
 def canonical(value) -> str:

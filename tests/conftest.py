@@ -76,3 +76,9 @@ def no_broadcast(settings) -> None:
 def small_tasks(settings) -> None:
     """Make a small graph too large for one task."""
     settings({TASK_EDGES: 60})
+
+
+@pytest.fixture
+def large_inputs(monkeypatch) -> None:
+    """Make every input count as one that fills the cluster."""
+    monkeypatch.setattr("galewire.operators.sizing._SMALL_BYTES", 0)

@@ -167,7 +167,9 @@ def power(features: Iterable[Row], classes: Iterable[str] = CLASSES) -> list[Row
 
 
 class Expected:
-    def __init__(self, data_dir: str):
+    def __init__(self, data_dir: str, home: tuple = (HOME, 2026, TYPES, CLASSES)):
+        self.data_dir, (self.home, self.home_year, self.home_types, self.home_classes) = data_dir, home
+
         def load(table: str) -> list[Row]:
             return [
                 Row(
@@ -207,6 +209,9 @@ class Expected:
     def pairs(self) -> list[tuple[Row, Row]]:
         return pairs(self.assets, self.warnings)
 
+    def national_pairs(self):
+        return [(*asset_values(a), *warning_values(w)) for a, w in self.pairs]
+
     # The batch job and its requests
 
     def run(self, codes: list[str], year: int = 2026, types: Iterable[str] = TYPES, classes: Iterable[str] = CLASSES):
@@ -266,11 +271,11 @@ class Expected:
 
     @cached_property
     def _home_warnings(self) -> list[Row]:
-        return self.within(HOME, self.warning_rows())
+        return self.within(self.home, self.warning_rows(self.home_year, self.home_types))
 
     @cached_property
     def _home_assets(self) -> list[Row]:
-        return self.within(HOME, power(self.features))
+        return self.within(self.home, power(self.features, self.home_classes))
 
     @cached_property
     def _home_pairs(self) -> list[tuple[Row, Row]]:
@@ -280,6 +285,13 @@ class Expected:
     def _home_tornadoes(self) -> list[Row]:
         return latest(filter(observed, self._home_warnings))
 
+    def sql_warning_impact_areas(self):
+        towns = [d for d in self.divisions if (d.country, d.subtype, d.kind) == ("US", "locality", "land")]
+        for area, assets in partners(self.areas("county", 2) + towns, self.assets):
+            for w in touching(self.warnings, [area]):
+                counts = len(assets), len(touching(assets, [w]))
+                yield w.product_id, w.phenom, area.id, area.subtype, area.name, area.region, *counts
+
     def state_warning_counts(self):
         return counted((state.name, state.region, w.phenom) for w, state in pairs(self.warning_rows(), self.areas()))
 
@@ -326,7 +338,7 @@ class Expected:
     def exposure_frequency(self):
         for (asset_id, kind), found in grouped(self._home_pairs, lambda pair: (pair[0].id, pair[0].kind)).items():
             ws = [w for _, w in found]
-            counts = len(ws), len(ws) - tornadoes_in(ws), tornadoes_in(ws)
+            counts = len(ws), sum(w.phenom == "SV" for w in ws), tornadoes_in(ws)
             flags = int(any(w.tornadotag == "OBSERVED" for w in ws)), int(any(w.is_emergency for w in ws))
             yield asset_id, kind, *counts, greatest(w.windtag for w in ws), greatest(w.hailtag for w in ws), *flags
 

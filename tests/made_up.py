@@ -95,6 +95,7 @@ def _divisions() -> list[dict]:
         state("US-IL", box(-91, 39, -89, 41), id="sea", **{"class": "maritime"}),
         state("US-IN", box(-90, 40, -88, 42), id="no level", admin_level=None),
         state("US-IL", box(-90, 40, -87, 44), id="abroad", country="XA"),
+        state(None, box(-89.125, 40.875, -89, 41), id="town", subtype="locality", admin_level=None, names=None),
         state("US-IL", flat, id="flat county", subtype="county", admin_level=2),
     ]
 

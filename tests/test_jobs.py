@@ -12,16 +12,17 @@ from galewire.operators.spatial_join import index_shapes
 from galewire.plans import backfills, scope
 from galewire.plans.asset_updates import InfrastructureTable, exposure_by_asset_table, pairs_of, refresh_exposure
 from galewire.plans.explorer import load_features
-from galewire.plans.exposure_job import PAIR_COLUMNS, run_exposure_job
+from galewire.plans.exposure_job import PAIR_COLUMNS, run_exposure_job, stored_exposure
 from galewire.plans.quality import ingest_source
 from galewire.plans.request_queue import summarize_requests
 from galewire.plans.warning_updates import QUARTER_ENDS, CurrentExposure, commit_snapshots, snapshot_table
 from galewire.sources.catalog import read_table
 from galewire.streaming.dashboard import HourlyCounts
-from galewire.streaming.exposure import Alerts, AssetCounters, StormSessions
+from galewire.streaming.exposure import Alerts, AssetCounters, ExposureUpsert, StormSessions
 from galewire.streaming.feeds import catch_up, read_feed
+from galewire.streaming.outages import OutageMatches
 from tests.compare import assert_rows, assert_true_metadata, contents
-from tests.expected import asset_values, pairs, power, warning_values
+from tests.expected import Expected, asset_values, pairs, power, warning_values
 
 TABLE = "spark_catalog.storm_season.exposure"
 
@@ -66,7 +67,7 @@ def test_a_second_run_replaces_the_table_and_events_come_from_it(spark, command,
     warnings, assets, found = expected.run(["US-IN", "US-IL"], 2026, ["TO", "FF"], ["substation", "power_pole"])
     counts = [report[name] for name in ("regions", "regional_warnings", "regional_assets", "exposures")]
     assert counts == [2, len(warnings), len(assets), len(found)]
-    assert list(report["seconds"]) == ["validate", "filter", "join_and_write", "total"]
+    assert list(report["seconds"]) == ["validate", "filter", "join", "write", "total"]
     stored = read_table(spark, TABLE)
     assert stored.select("run_timestamp").distinct().count() == 1
     assert_rows(
@@ -92,6 +93,27 @@ def test_tornado_layers_are_reported_and_overwritten_by_empty_ones(spark, comman
         assert_true_metadata(tmp_path / layer)
 
 
+@pytest.mark.parametrize("name", ["layers", "state"])
+def test_an_unknown_state_leaves_the_output_alone(command, capsys, tmp_path, name):
+    with pytest.raises(SystemExit, match="2"):
+        command(name, "--state", "US-QQ", "--output", tmp_path)
+    assert "US-QQ" in capsys.readouterr().err and not list(tmp_path.iterdir())
+
+
+def test_codes_without_exactly_one_state_are_reported(sources, caplog):
+    stored_exposure(sources, ["US-IL", "US-QQ", "US-XI"])
+    assert "{'US-QQ': 0, 'US-XI': 2}" in caplog.text
+
+
+def test_the_state_command_passes_on_its_choices_and_replaces_its_reports(spark, command, made_up_dir, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/exposure_rate")
+    choices = ("--state", "US-IN", "--year", 2025, "--warning-types", "FF, TO", "--asset-classes", "substation")
+    report = command("state", *choices, "--output", tmp_path)
+    wanted = Expected(made_up_dir, (["US-IN"], 2025, ["FF", "TO"], ["substation"])).exposure_rate()
+    assert report["exposure_rate"] == len(wanted) > 0 and len(report) == 8
+    assert_rows(spark.read.parquet(f"{tmp_path}/exposure_rate"), wanted)
+
+
 def test_any_report_can_be_saved(command, tmp_path):
     assert command("report", "division_sample", "--output", tmp_path / "sample")["rows"] == 5
 
@@ -176,11 +198,13 @@ def test_the_change_feed_may_come_in_any_order_and_twice(spark, sources, expecte
     assert_rows(table.quarantine.read().select("change_id", "reason"), (unreadable | unknown).items())
 
 
-def test_a_refreshed_table_equals_a_full_rebuild(spark, sources, expected, tmp_path):
+@pytest.mark.parametrize("first_half", ["change_id < 70", "change_id >= 70"])
+def test_a_refreshed_table_equals_a_full_rebuild(spark, sources, expected, tmp_path, first_half):
     table = exposure_by_asset_table(spark, str(tmp_path))
     warned = index_shapes(scope.carrying(scope.warnings(sources), PAIR_COLUMNS))
     table.replace(0, pairs_of(sources["infrastructure"], warned))
-    refresh_exposure(table, sources["infrastructure_changes"], warned)
+    for half in (first_half, f"NOT {first_half}"):
+        refresh_exposure(table, sources["infrastructure_changes"].where(half), warned)
     rebuilt = pairs(power(expected.changed_features), expected.warnings)
     assert_rows(table.read(), [(*asset_values(a), *warning_values(w)) for a, w in rebuilt])
 
@@ -189,6 +213,7 @@ def test_a_refreshed_table_equals_a_full_rebuild(spark, sources, expected, tmp_p
     ("job_type", "classes", "report"),
     [
         (Alerts, scope.GRID_CLASSES, "stream_exposure_alerts"),
+        (ExposureUpsert, scope.ASSET_CLASSES, "national_pairs"),
         (AssetCounters, scope.ASSET_CLASSES, "stream_asset_exposure_counters"),
         (StormSessions, scope.ASSET_CLASSES, "stream_operator_storm_sessions"),
     ],
@@ -225,3 +250,19 @@ def test_hourly_counts_survive_a_batch_that_is_stored_twice(spark, sources, expe
     job = HourlyCounts(sources, str(tmp_path))
     catch_up(job.writer(feed))
     assert_rows(job.read(), expected.stream_state_warning_hours())
+
+
+def test_outage_matches_restart_from_their_stored_assets_and_state(spark, sources, expected, tmp_path):
+    tables = ("outage_reports", "weather_warnings")
+    for table in tables:
+        sources[table].repartition(2).write.parquet(f"{tmp_path}/{table}")
+    feeds = [read_feed(spark, table, f"{tmp_path}/{table}", 1) for table in tables]
+    catch_up(OutageMatches(sources["infrastructure"], str(tmp_path)).writer(*feeds))
+    # As if the job had died after storing its last batch, but before noting that.
+    for note in (tmp_path / "progress" / "commits").glob("*1*"):
+        note.unlink()
+    job = OutageMatches(sources["infrastructure"].limit(0), str(tmp_path))
+    catch_up(job.writer(*feeds))
+    assert_rows(job.read(), expected.stream_outage_warning_match())
+    assert job.shapes.count() == len({row.id for row in expected.features})
+    assert "RocksDB" in (tmp_path / "progress" / "offsets" / "1").read_text()

@@ -8,10 +8,10 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import duckdb
 import pytest
 
-from galewire.plans import discovery
+from galewire.plans import discovery, state_reports
 from galewire.reports import all_reports
 from galewire.sources.tables import COLUMNS
-from tests.compare import assert_rows, rows_of
+from tests.compare import RESULT_COLUMNS, assert_rows, rows_of
 from tests.expected import Expected
 from tests.made_up import write_tables
 
@@ -39,7 +39,7 @@ INEXACT = {
     "seasonal_exposure_forecast",
     "wind_fragility_curves",
 }
-BY_BRUTE_FORCE = sorted(REPORTS.keys() - IN_SQL.keys() - INEXACT)
+BY_BRUTE_FORCE = sorted(REPORTS.keys() - IN_SQL.keys() - INEXACT - {"state_report_job"})
 # What each sorted report is sorted by.
 ORDERS = {
     "asset_profile": lambda row: -row[-1],
@@ -55,31 +55,58 @@ ORDERS = {
 @pytest.fixture(scope="module")
 def results(request, spark, made_up_dir) -> Iterator[dict[str, Future]]:
     """Start the selected reports side by side: on so few rows each keeps little more than one core busy."""
-    tests = (item for item in request.session.items if item.originalname == "test_report_equals_brute_force")
+
+    def run(name: str) -> tuple[list, list]:
+        frame = REPORTS[name](spark, made_up_dir)
+        return frame.dtypes, rows_of(frame.drop("run_timestamp"))
+
+    tests = (item for item in request.session.items if "results" in item.fixturenames)
     with ThreadPoolExecutor(4) as pool:
-        yield {
-            name: pool.submit(lambda report: rows_of(report(spark, made_up_dir).drop("run_timestamp")), REPORTS[name])
-            for name in (test.callspec.params["name"] for test in tests)
-        }
+        yield {name: pool.submit(run, name) for name in dict.fromkeys(test.callspec.params["name"] for test in tests)}
         pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", BY_BRUTE_FORCE)
 def test_report_equals_brute_force(name, results, expected):
-    found, wanted = results[name].result(), list(getattr(expected, name)())
+    found, wanted = results[name].result()[1], list(getattr(expected, name)())
     assert wanted, "the made-up world should give every report something to find"
     assert_rows(found, wanted)
     assert found == sorted(found, key=ORDERS.get(name, lambda row: 0))
 
 
+@pytest.mark.parametrize("name", REPORTS)
+def test_report_has_its_columns_and_types(name, results):
+    assert results[name].result()[0] == RESULT_COLUMNS[name]
+
+
+def test_the_stored_state_reports_follow_their_arguments(spark, made_up_dir):
+    choices = (2025, ("SV", "TO", "FF"), ("power_line", "substation", "power_pole"))
+    chosen, wanted = Expected(made_up_dir, (["US-IN"], *choices)), []
+    for name in (report.__name__ for report in state_reports.REPORTS):
+        for row in getattr(chosen, name)():
+            cells = [(*column, value) for column, value in zip(RESULT_COLUMNS[name], row)]
+            labels = [value for _, kind, value in cells if kind in ("string", "boolean")]
+            groups = [{True: "true", False: "false"}.get(label, label) for label in (*labels, None, None, None)][:3]
+            numbers = ((column, value) for column, kind, value in cells if kind not in ("string", "boolean"))
+            wanted += [(name, *groups, column, None if value is None else float(value)) for column, value in numbers]
+    assert_rows(state_reports.state_report_job(spark, made_up_dir, "US-IN", *choices), wanted)
+    assert state_reports.state_report_job(spark, made_up_dir, "US-QQ").collect() == []
+
+
 @pytest.mark.parametrize("name", ["exposure_job", "features_by_division", "warning_state_area_shares"])
 def test_report_is_exact_along_boundaries_of_many_thousand_vertices(name, spark, sample_dir):
     assert_rows(REPORTS[name](spark, sample_dir).drop("run_timestamp"), getattr(Expected(sample_dir), name)())
 
 
-@pytest.mark.parametrize("name", ["state_exposure_job", "outage_warning_attribution", "asset_contacts"])
-def test_report_is_the_same_when_nothing_fits_a_broadcast(name, spark, made_up_dir, expected, no_broadcast):
-    assert_rows(REPORTS[name](spark, made_up_dir).drop("run_timestamp"), getattr(expected, name)())
+def test_reports_are_the_same_with_the_plans_for_large_inputs(spark, made_up_dir, expected, no_broadcast, large_inputs):
+    def check(name: str) -> None:
+        assert_rows(REPORTS[name](spark, made_up_dir).drop("run_timestamp"), getattr(expected, name)())
+
+    names = """exposure_job state_exposure_job features_by_division state_exposure_rates outage_warning_attribution
+        asset_contacts customers_at_risk outage_rate_by_severity line_exposed_length tornado_near_misses
+        geoparquet_asset_layers run_request_summaries"""
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(check, names.split()))
 
 
 @pytest.mark.parametrize(

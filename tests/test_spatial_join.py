@@ -11,8 +11,11 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from galewire.functions.geometry import register_sql_functions
 from galewire.functions.pieces import WHOLE_PLANE, Grid
+from galewire.operators import contacts
 from galewire.operators.contacts import touching_pairs
+from galewire.operators.sizing import checkpoint
 from galewire.operators.spatial_join import (
     index_shapes,
     intersecting_pairs,
@@ -111,21 +114,69 @@ def test_contacts_in_a_crowd_that_has_to_be_split(spark):
     assert_rows(touching_pairs(table(spark, rows + rows[:5], "id"), "id"), wanted)
 
 
-@pytest.mark.parametrize("many_assets", [False, True])
-def test_a_small_index_is_broadcast_and_no_pair_is_shuffled(sources, monkeypatch, many_assets):
-    if many_assets:
-        monkeypatch.setattr("galewire.operators.sizing._SMALL_BYTES", 0)
+def test_a_pile_is_told_from_its_very_near_neighbours(spark, monkeypatch):
+    monkeypatch.setattr("galewire.operators.contacts._CROWD", 20)
+    rows = list(enumerate([point(1, 1)] * 30 + [point(1 + step * 2.0**-40, 1) for step in range(1, 300)]))
+    pieces = contacts._bucketed_pieces(table(spark, rows, "id"), contacts.CONTACT_GRID).frame
+    assert max(row["count"] for row in pieces.groupBy("_bucket").count().collect()) == 30
+    assert_rows(touching_pairs(table(spark, rows, "id"), "id"), combinations(range(30), 2))
+
+
+def test_the_sql_join_on_cells_finds_the_same_pairs(spark):
+    register_sql_functions(spark)
+    joined = spark.sql(
+        """WITH a AS (SELECT i, explode_outer(ST_Pieces(geometry)) AS piece FROM {left}),
+                b AS (SELECT j, explode_outer(ST_Pieces(geometry)) AS piece FROM {right})
+        SELECT DISTINCT i, j FROM a JOIN b ON a.piece.cell = b.piece.cell AND ST_PiecesMeet(a.piece, b.piece)""",
+        left=table(spark, LEFT, "i"),
+        right=table(spark, RIGHT, "j"),
+    )
+    assert_rows(joined, set(all_pairs(LEFT, RIGHT)))
+    assert not re.search("NestedLoop|Cartesian", executed_plan(joined))
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_one_row_stands_for_its_key_at_every_size(spark, request, large):
+    if large:
+        request.getfixturevalue("large_inputs")
+    left = table(spark, [(1, point(0, 0)), (1, point(1, 1)), (1, line((0, 0), (1, 0)))], "i")
+    assert_rows(intersecting_pairs(left, index_shapes(table(spark, [(2, box(0, 0, 1, 1))], "j")), "i"), [(1, 2)])
+
+
+def test_rows_that_differ_only_in_where_their_nulls_are_stay_apart(spark):
+    rows = [("x", None, ["x", None]), (None, "x", ["x", None]), ("x", None, [None, "x"]), ("x", None, [None, "x"])]
+    left = spark.createDataFrame(rows, "a string, b string, c array<string>").withColumn("geometry", F.lit(point(0, 0)))
+    assert_rows(spatial_join(left.coalesce(1), table(spark, [(2, point(0, 0))], "j")), [(*row, 2) for row in rows])
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_a_small_index_is_broadcast_and_no_pair_is_shuffled(sources, request, large):
+    if large:
+        request.getfixturevalue("large_inputs")
     plan = executed_plan(scope.exposure_counts(scope.assets(sources), scope.warnings(sources)))
     assert plan.count("BroadcastHashJoin") == 2
     assert not re.search("NestedLoop|Cartesian|BatchEvalPython", plan)
-    assert plan.count("ArrowEvalPython") == 2, "each geometry is decoded once"
-    assert plan.count("Exchange hashpartitioning") == 2, "only the assets move, to drop their copies"
-    assert plan.count("EqualTo(subtype,power)") == 2
-    assert plan.count("ReadSchema: struct<id:string,subtype:string,class:string,geometry:binary>") == 2
-
-
-def test_a_large_index_is_joined_on_salted_cells(sources, no_broadcast):
-    plan = executed_plan(scope.national_pairs(sources, "warning_id"))
+    assert plan.count("ArrowEvalPython") == 1, "each geometry is decoded once"
+    assert plan.count("- Exchange hashpartitioning") == 1, "only the assets move, to drop their copies"
+    assert plan.count("FileScan") == plan.count("EqualTo(subtype,power)") == 1
+    assert "ReadSchema: struct<id:string,subtype:string,class:string,geometry:binary>" in plan
+
+
+def test_unique_points_are_not_shuffled_and_no_geometry_is_a_grouping_key(sources):
+    assets = scope.assets(sources).select("asset_id", "asset_name", "asset_geometry", "geometry")
+    index = index_shapes(scope.warnings(sources).select("warning_id", "geometry"))
+    stored = checkpoint(assets.dropDuplicates(["asset_id"]))
+    for pairs in (intersecting_pairs(assets, index), intersecting_pairs(stored, index, "asset_id", unique=True)):
+        plan = executed_plan(pairs)
+        assert plan.count("- Exchange hashpartitioning") == 1 and plan.count("FileScan") <= 1
+        assert not re.search(r"Aggregate\(keys?=\[[^]]*geometry", plan)
+    assert plan.index("locate(") < plan.index("Exchange hashpartitioning"), "only the shapes' branch shuffles"
+
+
+def test_a_large_index_is_joined_on_salted_cells(spark, no_broadcast):
+    city = [(number, [point(0.1, 0.1), box(0.05, 0.05, 0.1, 0.1)][number % 2]) for number in range(100, 2100)]
+    left, index = table(spark, LEFT + city, "i"), index_shapes(table(spark, RIGHT, "j"))
+    plan = executed_plan(intersecting_pairs(left, index, "i"))
     assert len(re.findall(r"SortMergeJoin \[_cell#\w+, _salt#", plan)) == 2
     assert not re.search("NestedLoop|Cartesian", plan)
 
