@@ -48,6 +48,11 @@ def _merge_covers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield _merged_crossings(batch.slice(start, _POLYGONS_PER_MERGE))
 
 
+def cover_crossings(placed: DataFrame) -> DataFrame:
+    """Cross polygons with the ``lines`` of their ``job``, which lie ``spacing`` apart from ``south`` on."""
+    return placed.sortWithinPartitions("job").mapInArrow(_merge_covers, "job long, line long, x double, cover long")
+
+
 def _outline_crossings(edges: DataFrame) -> DataFrame:
     """Where each job's scanlines enter (``own`` 1) and leave (-1) its area."""
     first, end = (f"ceil(least(greatest((e.{y} - south) / spacing - 0.5D, 0), lines))" for y in ("y1", "y2"))
@@ -56,7 +61,7 @@ def _outline_crossings(edges: DataFrame) -> DataFrame:
     return crossings.selectExpr("job", "line", f"{x_at('e', 'south + (line + 0.5D) * spacing')} AS x", "-e.turn AS own")
 
 
-def _bands(outlines: DataFrame, key: str) -> DataFrame:
+def occupied_bands(outlines: DataFrame, key: str) -> DataFrame:
     """The stretches of latitude that each area occupies, from ``south`` to ``north``, and its greatest ``width``.
 
     Northwards, the width jumps where an edge starts or ends, and in between follows the edges' slants.
@@ -82,7 +87,7 @@ def _bands(outlines: DataFrame, key: str) -> DataFrame:
 def _strips(outlines: DataFrame, key: str) -> DataFrame:
     """Lay scanlines over each area as densely as the error bound asks, in strips that one task can sweep."""
     areas = outlines.groupBy(key).agg(planar_area().alias("area"), F.expr("sum(abs(e.x2 - e.x1)) / 2 AS breadth"))
-    bands = _bands(outlines, key).join(areas.where("area IS NOT NULL"), key)
+    bands = occupied_bands(outlines, key).join(areas.where("area IS NOT NULL"), key)
     dense = f"greatest(ceil(least(width, breadth) * (north - south) / area / {_LINE_SHARE}D), 1)"
     spaced = bands.selectExpr("*", f"{dense} AS band_lines", "(north - south) / band_lines AS spacing")
     return spaced.selectExpr("*", f"explode(sequence(0L, band_lines - 1, {_LINES_PER_JOB}L)) AS skipped").selectExpr(
@@ -105,8 +110,7 @@ def covered_shares(areas: DataFrame, covers: DataFrame, groups: Sequence[str]) -
     jobs = measure(counts.join(_strips(outlines, key), key, "left").withColumn("job", F.monotonically_increasing_id()))
     with_area = jobs.viewed_as(jobs.frame.where("area IS NOT NULL"))
 
-    placed = balanced_join(spread(covers, key), with_area, [key, *groups]).sortWithinPartitions("job")
-    merged = placed.mapInArrow(_merge_covers, "job bigint, line bigint, x double, cover bigint")
+    merged = cover_crossings(balanced_join(spread(covers, key), with_area, [key, *groups]))
     crossings = _outline_crossings(balanced_join(outlines, with_area, key)).unionByName(merged, True).fillna(0)
     eastwards = so_far(Window.partitionBy("job", "line").orderBy("x"))
     swept = crossings.withColumns({"in_area": F.sum("own").over(eastwards), "in_cover": F.sum("cover").over(eastwards)})

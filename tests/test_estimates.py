@@ -7,6 +7,7 @@ import math
 import random
 from collections import Counter
 from datetime import timedelta
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -136,6 +137,20 @@ def test_county_shares(spark, made_up_dir, expected):
     assert found == pytest.approx({row[:4]: row[4] for row in expected.county_warned_area_share()}, abs=0.002)
 
 
+@pytest.mark.parametrize("folder", ["made_up_dir", "stormy_dir", "sample_dir"])
+def test_footprints_match_the_union_by_the_geometry_library_that_ships_with_spark(spark, request, folder):
+    data_dir, read = request.getfixturevalue(folder), spark._jvm.org.locationtech.jts.io.WKBReader().read
+    polygons = (w for w in Expected(data_dir).warnings if w.shape.polygons and read(w.geometry).getArea() > 0)
+    offices = grouped(polygons, lambda w: (w.wfo, w.phenom))
+    found = map_exports.warning_footprint_layer(spark, data_dir).collect()
+    assert_rows([row[:3] for row in found], [(*key, len(members)) for key, members in offices.items()])
+    for row in found:
+        footprint = read(row.footprint)
+        union = reduce(lambda so_far, shape: so_far.union(shape), (read(w.geometry) for w in offices[row[:2]]))
+        assert footprint.isValid() and row.area_deg2 == pytest.approx(footprint.getArea())
+        assert footprint.symDifference(union).getArea() <= 0.005 * union.getArea()
+
+
 def test_risk_ranks_and_is_calibrated_on_the_held_out_year(spark, stormy_dir, stormy):
     found = outage_models.outage_risk_model(spark, stormy_dir).collect()
     current = [w for w in latest(stormy.warning_rows(None)) if w.vtec_year == 2026]

@@ -37,6 +37,7 @@ INEXACT = {
     "outage_risk_model",
     "sampled_exposure_rate",
     "seasonal_exposure_forecast",
+    "warning_footprint_layer",
     "wind_fragility_curves",
 }
 BY_BRUTE_FORCE = sorted(REPORTS.keys() - IN_SQL.keys() - INEXACT - {"state_report_job"})
