@@ -7,6 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -17,6 +19,17 @@ def text_of(column: str) -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
+def text_for_python(column: str) -> Column:
+    """The same, for a Python function. Unless the session has chosen, this also bounds its Arrow batches.
+
+    Ten thousand documents at once would cost each executor several hundred megabytes beside its heap.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES, None) is None:
+        settings.set(_BATCH_BYTES, 2**22)
+    return text_of(column)
+
+
 def boxed(rows: DataFrame, *working: Column | str) -> DataFrame:
     """Put the caller's columns into the struct ``row``, where no working column can clash with them."""
     return rows.select(F.struct("*").alias("row"), *working)

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from galewire.llm.batches import cut, in_slices, lists, scramble, term_counts
-from galewire.llm.frames import boxed, text_of, unboxed
+from galewire.llm.frames import boxed, text_for_python, unboxed
 from galewire.operators.sizing import Measured, checkpoint, measure
 from galewire.operators.skew import balanced_join
 
@@ -67,7 +67,7 @@ def build_lexicon(docs: DataFrame, min_idf: float = 3.0, max_idf: float = 10.0)
     Terms are runs of letters and digits in lower case. Null texts and repeated rows count as rows. However
     large the corpus, the band holds at most ``exp(max_idf)`` times the distinct terms of an average text.
     """
-    texts = docs.select(text_of("text").alias("text"))
+    texts = docs.select(text_for_python("text").alias("text"))
     counts = texts.mapInArrow(_document_counts, "term long, documents long").groupBy("term")
     rows = texts.count()
     in_band = F.sum("documents").between(rows * math.exp(-max_idf), rows * math.exp(-min_idf))
@@ -141,8 +141,9 @@ def with_fingerprint(docs: DataFrame, lexicon: Lexicon, text: str = "text", name
     one is joined to the texts' terms, with the same result.
     """
     if lexicon.terms.fits_broadcast:
-        return docs.withColumn(name, _signed_in_place(text_of(text), lexicon.shared))
-    return unboxed(_signed_by_join(boxed(docs), text_of(f"row.{text}"), lexicon.terms), **{name: F.col("signatures")})
+        return docs.withColumn(name, _signed_in_place(text_for_python(text), lexicon.shared))
+    signed = _signed_by_join(boxed(docs), text_for_python(f"row.{text}"), lexicon.terms)
+    return unboxed(signed, **{name: F.col("signatures")})
 
 
 def likeness(first: Column | str, second: Column | str) -> Column:

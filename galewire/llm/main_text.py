@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from galewire.llm.batches import in_slices
 from galewire.llm.fitting import minimize
-from galewire.llm.frames import text_of
+from galewire.llm.frames import text_for_python
 from galewire.llm.page_features import Forest, node_features
 
 BOILERPLATE, FRAME, CONTENT = STATES = range(3)
@@ -136,4 +136,4 @@ def with_main_text(pages: DataFrame, weights: np.ndarray) -> DataFrame:
         for some in in_slices(batches):
             yield pa.array(_main_texts(some.to_pylist(), weights), pa.string())
 
-    return pages.withColumn("text", extract(text_of("html")))
+    return pages.withColumn("text", extract(text_for_python("html")))

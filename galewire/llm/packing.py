@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from galewire.llm.batches import byte_lengths, cut, offsets_of, places_within, stretches
 from galewire.llm.byte_pairs import DEFAULT_VOCABULARY, ENCODED_BYTES, BytePairEncoder
 from galewire.llm.cutting_stock import plan_patterns
-from galewire.llm.frames import boxed, read_table, text_of, unboxed, vocabulary_path
+from galewire.llm.frames import boxed, read_table, text_for_python, unboxed, vocabulary_path
 from galewire.operators.ranking import number_within
 from galewire.operators.sizing import checkpoint
 
@@ -56,7 +56,7 @@ def token_pieces(docs: DataFrame, capacity: int = 1024, end_id: int = 0, vocabul
                     }
                 )
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of("text").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_for_python("text").alias("text"))
     return texts.mapInArrow(pieces, "doc_id long, start long, length long, doc_tokens long, ids binary")
 
 

@@ -5,7 +5,7 @@ is lower than at the two words on either side (Bjørner, Blass and Gurevich, 201
 least three words and five on average. A cut depends only on the text around it, and an insertion
 moves no others. Chunks are deduplicated by digest, and long runs of duplicates are cut out.
 
-Chunks are compared by their digests alone, and texts are shuffled once, to meet the verdicts. A
+Chunks are compared by their digests alone, and texts are shuffled once, to be trimmed. A
 passage's first and last few words share their chunks with other text, and stay.
 """
 
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from galewire.llm.batches import byte_lengths, cut, offsets_of, scramble, stretches, utf8
-from galewire.llm.frames import boxed, read_table, text_of, unboxed
+from galewire.llm.frames import boxed, read_table, text_for_python, unboxed
 from galewire.operators.sizing import checkpoint
 from galewire.operators.skew import salted_join
 
@@ -97,7 +97,7 @@ def duplicate_chunks(docs: DataFrame) -> DataFrame:
     Of a digest that many documents share, only one per batch is compared with the others. The rest are
     settled already and spread out by document, so a passage may stand in every text.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of("text").alias("text")).dropna()
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_for_python("text").alias("text")).dropna()
     chunks = texts.mapInArrow(_digest_rows, "doc_id long, digest long, words int, settled boolean")
     rivals = Window.partitionBy("digest", F.when(F.col("settled"), F.col("doc_id")))
     judged = chunks.withColumn("earliest", F.min("doc_id").over(rivals))
@@ -143,7 +143,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 25) -> DataFrame:
     found = per_document.agg(F.sort_array(F.collect_set("digest")).alias("duplicates"), F.sum("words").alias("words"))
     suspects = checkpoint(found.where(F.col("words") >= min_words).drop("words"))
     marked = salted_join(boxed(docs, "doc_id"), suspects, "doc_id", "left")
-    suspect_text = F.when(F.col("duplicates").isNull(), "").otherwise(text_of("row.text")).cast("binary")
+    suspect_text = F.when(F.col("duplicates").isNull(), "").otherwise(text_for_python("row.text")).cast("binary")
     return unboxed(
         marked.withColumn("trimmed", trim(suspect_text, "duplicates")),
         text=F.coalesce("trimmed.text", "row.text"),

@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from galewire.llm.batches import in_slices, lists, offsets_of
 from galewire.llm.byte_pairs import DEFAULT_VOCABULARY, ENCODED_BYTES, BytePairEncoder
-from galewire.llm.frames import text_of, vocabulary_path
+from galewire.llm.frames import text_for_python, vocabulary_path
 from galewire.operators.sizing import checkpoint
 from galewire.operators.skew import balanced_join
 
@@ -28,8 +28,9 @@ _SIDES = ("chosen", "rejected")
 
 
 def _messages(turns: DataFrame, side: str, part_turns: int) -> DataFrame:
-    role = F.when(F.col("role").isNull(), "unknown").otherwise(text_of("role"))
-    message = F.struct(F.col("turn").cast("long").alias("turn"), role.alias("role"), text_of("text").alias("text"))
+    role = F.when(F.col("role").isNull(), "unknown").otherwise(text_for_python("role"))
+    turn, text = F.col("turn").cast("long"), text_for_python("text")
+    message = F.struct(turn.alias("turn"), role.alias("role"), text.alias("text"))
     part = F.expr(f"greatest(turn, 0) DIV {part_turns} AS part")
     return turns.where("conv_id IS NOT NULL").select("conv_id", part, message.alias(side))
 

@@ -18,12 +18,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galewire.llm.batches import cut, distinct_words, in_slices, offsets_of, rejoined, stretches, utf8
-from galewire.llm.frames import boxed, read_table, text_of, unboxed, vocabulary_path
+from galewire.llm.frames import boxed, read_table, text_for_python, unboxed, vocabulary_path
 from galewire.llm.piece_lattice import Lattice, PieceModel, PieceTrie
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-_SEGMENTED_BYTES = 2**22
+_SEGMENTED_BYTES = 5 * 2**20
 _EDIT = pa.struct([("at", pa.int32()), ("replaces", pa.int32()), ("ids", pa.list_(pa.int32()))])
 _ALTERNATIVES = pa.list_(pa.struct([("score", pa.float64()), ("edits", pa.list_(_EDIT))]))
 _SEGMENTED = """ids array<int>, score double, decoded binary,
@@ -90,7 +90,7 @@ def with_segmentations(docs: DataFrame, model: PieceModel, n: int = 4, decode: b
             found = {"ids": ids, "score": scores, "decoded": again, "alternatives": alternatives}
             yield pa.record_batch(found).to_struct_array()
 
-    spaced = F.concat(F.when(F.octet_length("text") > 0, " ").otherwise(""), text_of("text"))
+    spaced = F.concat(F.when(F.octet_length("text") > 0, " ").otherwise(""), text_for_python("text"))
     segmented = boxed(docs, segment(spaced).alias("found"))
     results = {name: F.col("found")[name] for name in ("ids", "score", "alternatives")}
     if decode:
@@ -128,5 +128,5 @@ def document_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four best segmentations of every document, and whether the best decodes to the text again."""
     model = PieceModel.load(vocabulary_path(DEFAULT_MODEL))
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    figures = {"n_pieces": F.size("ids"), "round_trip": F.col("decoded") == text_of("text")}
+    figures = {"n_pieces": F.size("ids"), "round_trip": F.col("decoded") == text_for_python("text")}
     return with_segmentations(docs, model, decode=True).withColumns(figures).drop("text", "decoded")

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galewire.llm.batches import in_slices, scramble
-from galewire.llm.frames import boxed, read_table, text_of, unboxed
+from galewire.llm.frames import boxed, read_table, text_for_python, unboxed
 from galewire.operators.components import connected_components
 from galewire.operators.sizing import Measured, checkpoint, measure
 from galewire.operators.skew import balanced_join
@@ -56,7 +56,7 @@ def simhash(column: str, shingle_words: int = 4) -> Column:
         for texts in in_slices(batches):
             yield pa.array([_simhash(text, shingle_words) for text in texts.to_pylist()], pa.int64())
 
-    return fingerprint(text_of(column).cast("binary"))
+    return fingerprint(text_for_python(column).cast("binary"))
 
 
 def _block_masks(fingerprints: int, max_bits: int) -> list[int]:
@@ -131,7 +131,8 @@ def group_fingerprints(prints: DataFrame, max_bits: int = 4, tile_size: int = 51
     """
     row = F.expr("(doc_id IS NULL AS unnamed, doc_id, fingerprint)")
     distinct = measure(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")))
-    components = connected_components(_links(distinct, max_bits, tile_size)).toDF("fingerprint", "component")
+    links = checkpoint(_links(distinct, max_bits, tile_size))
+    components = connected_components(links).toDF("fingerprint", "component")
     members = checkpoint(balanced_join(distinct.frame, components, "fingerprint"))
     firsts = members.groupBy("component").agg(F.min(row).alias("first"))
     linked = balanced_join(members, firsts, "component").select("fingerprint", "first")
@@ -172,7 +173,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int
         # These ids name several rows, some of which stay. Only their fingerprints can tell which.
         contested = losing.viewed_as(losing.frame.where("contested"))
         winners = balanced_join(rows.where("wins"), contested, "key", "semi").select("key", "fingerprint").distinct()
-        rivals = balanced_join(boxed(docs, key, text_of("text").alias("text")), contested, "key", "semi")
+        rivals = balanced_join(boxed(docs, key, text_for_python("text").alias("text")), contested, "key", "semi")
         rivals = rivals.withColumn("fingerprint", simhash("text", shingle_words))
         rivals = balanced_join(checkpoint(rivals), winners, ["key", "fingerprint"], "semi")
         kept = kept.union(rivals.groupBy("fingerprint").agg(F.min_by("row", "text").alias("row")).select("row"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from galewire.llm.batches import in_slices, lists, term_counts
 from galewire.llm.fitting import minimize
-from galewire.llm.frames import boxed, read_table, text_of, unboxed
+from galewire.llm.frames import boxed, read_table, text_for_python, unboxed
 
 _FEATURES = 2**22
 # Rates are taken as if each text had this many more words, so that one word can't condemn a short text.
@@ -114,7 +114,7 @@ def fit_severity(
     labels = grades.select("doc_id", "grade").dropna().groupBy("doc_id").agg(F.max("grade").alias("grade"))
     labels = labels.join(docs.select("doc_id").distinct(), "doc_id")
     chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_size)
-    texts = docs.select("doc_id", text_of("text").alias("text")).join(F.broadcast(chosen), "doc_id")
+    texts = docs.select("doc_id", text_for_python("text").alias("text")).join(F.broadcast(chosen), "doc_id")
     texts = texts.groupBy("doc_id", "grade").agg(F.max("text").alias("text"))
     sample = texts.select("doc_id", "grade", describe("text").alias("terms")).select("doc_id", "grade", "terms.*")
     return _fit(sample.toArrow().sort_by("doc_id"), terms, penalty)
@@ -143,7 +143,7 @@ def with_severity(docs: DataFrame, model: SeverityModel, reject_above: float = 0
             yield pa.record_batch(results).to_struct_array()
 
     return unboxed(
-        boxed(docs, judge(text_of("text")).alias("judged")),
+        boxed(docs, judge(text_for_python("text")).alias("judged")),
         expected_severity=F.col("judged.severity"),
         grade=F.col("judged.grade"),
         toxic_probability=F.col("judged.probability"),
