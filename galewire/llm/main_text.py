@@ -78,7 +78,7 @@ def _log_potentials(features: np.ndarray, votes: np.ndarray, weights: np.ndarray
     return scores - discount * np.log(totals), potentials * (discount / totals)
 
 
-def fit_extractor(labelled: DataFrame, sample_size: int = 1000, penalty: float = 0.3) -> np.ndarray:
+def fit_extractor(labelled: DataFrame, sample_size: int = 2000, penalty: float = 0.3) -> np.ndarray:
     """Learn the weights of the potentials from pages' ``html`` and main ``text``, by maximum likelihood.
 
     At most ``sample_size`` pages are used, chosen by a hash of their content. Rows with a null in

@@ -228,8 +228,9 @@ class ProjectionIndex:
         asking = _usable(queries, "query_id").withColumn("to_beat", F.lit(-math.inf))
         at_home = checkpoint(self._searched(self._routed(asking, at_home=True)))
         everywhere = at_home.union(self._searched(self._routed(at_home, at_home=False)))
-        # A query has at most k hits from each shard.
+        # A shard adds at most k hits to a query, and none unless they beat those from its nearest shard.
         hits = F.expr("zip_with(score, vec_id, (score, vec_id) -> (-score AS distance, vec_id, score))")
+        hits = F.when(F.size("score") > 0, hits)
         nearest = F.slice(F.sort_array(F.flatten(F.collect_list(hits))), 1, self.k).alias("nearest")
         merged = everywhere.groupBy("id").agg(nearest, F.sum("verified").alias("verified"))
         ranked = merged.select("id", "verified", F.posexplode("nearest"))

@@ -116,10 +116,10 @@ def _trim(text: bytes, chunks: Chunks, duplicates: np.ndarray, min_words: int) -
     return {"text": "".join(parts[::2]), "spans": list(map(tuple, spans.tolist()))}
 
 
-def remove_repeated_passages(docs: DataFrame, min_words: int = 25) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, min_words: int = 30) -> DataFrame:
     """Cut from each ``text`` the runs of :func:`duplicate_chunks` that have at least ``min_words`` words.
 
-    The default catches passages of 50 words and spares stock sentences. ``removed_spans`` lists what
+    The default catches passages of over 50 words and spares stock sentences. ``removed_spans`` lists what
     went, as ``start`` and ``end`` in code points of the original, and replaces a column of that name.
     All rows and other columns stay. The least ``doc_id`` keeps a passage, and a later exact copy
     becomes empty. Rows with the same id don't trim each other, nor does a text trim itself. A null

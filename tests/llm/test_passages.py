@@ -36,7 +36,7 @@ def plainly_trimmed(rows: list[tuple]) -> list[tuple]:
 
     def trimmed(doc_id: int, text: str) -> str:
         runs = [(seen, b"".join(run)) for seen, run in groupby(chunks[text], lambda part: owners[part] < doc_id)]
-        return b"".join(run for seen, run in runs if not seen or len(WORD_START.findall(run)) < 25).decode()
+        return b"".join(run for seen, run in runs if not seen or len(WORD_START.findall(run)) < 30).decode()
 
     return [(doc_id, text if doc_id is None or not text else trimmed(doc_id, text)) for doc_id, text in rows]
 
