@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from galewire.functions.geometry import describe, sql_type_name
 from galewire.functions.ratios import percentage, to_one_decimal
 from galewire.operators.sizing import checkpoint, measure
-from galewire.operators.spatial_join import ShapeIndex, index_shapes, intersecting_pairs, touching
+from galewire.operators.spatial_join import index_shapes, intersecting_pairs, touching
 from galewire.plans import scope
 from galewire.plans.exposure_job import PAIR_COLUMNS, exposure_rows, warnings_in
 from galewire.plans.scope import IS_OBSERVED_TORNADO, IS_THUNDERSTORM, IS_TORNADO, count_where
