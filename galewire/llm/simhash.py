@@ -24,7 +24,7 @@ from galewire.llm.batches import in_slices, scramble
 from galewire.llm.frames import boxed, read_table, text_for_python, unboxed
 from galewire.operators.components import connected_components
 from galewire.operators.sizing import Measured, checkpoint, measure
-from galewire.operators.skew import balanced_join
+from galewire.operators.skew import balanced_join, salted_join
 
 _SEED = 42
 _PIVOTS = scramble(np.arange(32))
@@ -143,7 +143,7 @@ def group_fingerprints(prints: DataFrame, max_bits: int = 4, tile_size: int = 51
 
 def _grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
     prints = checkpoint(docs.select("doc_id", simhash("text", shingle_words).alias("fingerprint")))
-    return balanced_join(prints, group_fingerprints(prints, max_bits), "fingerprint")
+    return salted_join(prints, checkpoint(group_fingerprints(prints, max_bits)), "fingerprint")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
