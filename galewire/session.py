@@ -22,6 +22,8 @@ _DEFAULTS = {
     # Jobs run many small plans that can share their generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Noting the Python call site of every column costs several calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The first-level hash map is slower than the general one on long text keys.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
 }
