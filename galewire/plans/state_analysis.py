@@ -16,7 +16,7 @@ from galewire.functions.ratios import percentage, to_one_decimal
 from galewire.operators.sizing import checkpoint, measure
 from galewire.operators.spatial_join import index_shapes, intersecting_pairs, touching
 from galewire.plans import scope
-from galewire.plans.exposure_job import PAIR_COLUMNS, exposure_rows, warnings_in
+from galewire.plans.exposure_job import PAIR_COLUMNS, exposure_rows
 from galewire.plans.scope import IS_OBSERVED_TORNADO, IS_THUNDERSTORM, IS_TORNADO, count_where
 from galewire.session import together
 from galewire.sources.catalog import check_write_path, read_table, replace_table, working_table
@@ -40,22 +40,30 @@ class StateAnalysis:
         self._boundary, self._all_warnings, self._all_assets = scope.open_run(
             sources, [state], year, warning_types, asset_classes
         )
+        self._stored_warnings: DataFrame | None = None
 
-    def warnings(self) -> DataFrame:
-        """Every warning row that touches the state."""
-        return touching(self._all_warnings, self._boundary, many_points=False)
+    def warnings(self, condition: str = "true") -> DataFrame:
+        """Every warning row that touches the state and meets the condition."""
+        if self._stored_warnings is not None:
+            return self._stored_warnings.where(condition)
+        return touching(self._all_warnings.where(condition), self._boundary, many_points=False)
 
     def assets(self) -> DataFrame:
         """Every asset row that touches the state."""
         return touching(self._asset_rows(), self._boundary)
 
+    def prepare_for_many_reports(self) -> None:
+        """Find and store the state's warnings and assets now, so that reports can share them side by side."""
+        self._stored_warnings, self._all_assets = together(
+            self.spark, lambda: checkpoint(self.warnings()), lambda: self._assets
+        )
+
     def _asset_rows(self) -> DataFrame:
         return self._all_assets.select("asset_id", "asset_class", "asset_name", "geometry")
 
     @cached_property
     def _tornadoes(self) -> DataFrame:
-        observed = warnings_in(self._boundary, self._all_warnings.where(IS_OBSERVED_TORNADO))
-        return checkpoint(observed.select(*TORNADO_COLUMNS))
+        return checkpoint(scope.latest(self.warnings(IS_OBSERVED_TORNADO)).select(*TORNADO_COLUMNS))
 
     @cached_property
     def _assets(self) -> DataFrame:
@@ -110,8 +118,7 @@ class StateAnalysis:
 
     def _products_with_assets(self, condition: str) -> DataFrame:
         """Of the warning rows that meet the condition and hit an asset, each product's latest."""
-        rows = touching(self._all_warnings.where(condition), self._boundary, many_points=False)
-        rows = checkpoint(rows.withColumn("warning_row", F.monotonically_increasing_id()))
+        rows = checkpoint(self.warnings(condition).withColumn("warning_row", F.monotonically_increasing_id()))
         hit = self.pairs("warning_row", warned=rows).distinct()
         return scope.latest(rows.join(hit, "warning_row", "semi").drop("warning_row"))
 

@@ -46,7 +46,8 @@ def store_state_reports(
     """
     scope.require_state(sources, state)
     spark, analysis = sources.spark, StateAnalysis(sources, state, year, warning_types, asset_classes)
-    plans = [report(analysis) for report in REPORTS]
+    analysis.prepare_for_many_reports()
+    plans = together(spark, *(partial(report, analysis) for report in REPORTS))
     computed = together(spark, *(partial(checkpoint, plan) for plan in plans))
     for report, rows in zip(REPORTS, computed):
         rows.write.parquet(f"{folder}/{report.__name__}", "overwrite")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -42,7 +44,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder for checkpoints and working tables, and make sure that Spark uses it.
 
-    Only a single-machine session may leave ``spark.checkpoint.dir`` unset.
+    Only a single-machine session may leave ``spark.checkpoint.dir`` unset. It gets a temporary folder,
+    which is removed when the program ends.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -51,6 +54,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.split("[")[0] != "local":
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="galewire-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
