@@ -129,14 +129,16 @@ class Lattice:
         return pieces, self._forward[self._ends], np.minimum.reduceat(self._lead[nodes], offsets[:-1])
 
     @cached_property
-    def _graph(self) -> tuple[list, list, list]:
-        """The edges in order of their last node, each node's first edge, and its best score from the very start."""
-        nodes, sizes = np.nonzero(self._edges.T != _NO_PIECE)
-        pieces = self._edges[sizes, nodes]
-        edges = list(zip((nodes - sizes - 1).tolist(), pieces.tolist(), self._trie.scores[pieces].tolist()))
+    def _ahead(self) -> list[float]:
+        """Each node's best score from the start of the very first word."""
         earlier_words = np.cumsum(np.bincount(self._ends + 1, self._forward[self._ends], len(self._data)))
-        first_edges = offsets_of(np.bincount(nodes, minlength=len(self._data)))
-        return edges, first_edges.tolist(), (self._forward + earlier_words).tolist()
+        return (self._forward + earlier_words).tolist()
+
+    def _arrivals(self, node: int) -> list[tuple[int, int, float]]:
+        """The first node, piece and score of each edge into a node. A word's start leads on to the word before."""
+        pieces, score = enumerate(self._edges[:, node].tolist(), 1), self._trie.scores.item
+        edges = [(node - size, piece, score(piece)) for size, piece in pieces if piece != _NO_PIECE]
+        return edges or [(node - 1, _NO_PIECE, 0.0)]
 
     def ranked_paths(self, words: range) -> Iterator[tuple[float, list[list[int]]]]:
         """All paths through some consecutive words, best first, as their score and each word's pieces.
@@ -144,7 +146,7 @@ class Lattice:
         A* runs from the end to the start. The Viterbi score of a node is exactly the best that a
         partial path can still gain there, so no path is followed in vain (Nagata, 1994).
         """
-        edges, first_edges, ahead = self._graph
+        ahead = self._ahead
         start, end, order = int(self._starts[words[0]]), int(self._ends[words[-1]]), count()
         queue = [(-ahead[end], end, next(order), 0.0, ())]
         while queue:
@@ -159,6 +161,6 @@ class Lattice:
                         pieces[-1].append(piece)
                 yield score, pieces
                 continue
-            for earlier, piece, gain in edges[first_edges[node] : first_edges[node + 1]] or [(node - 1, _NO_PIECE, 0)]:
+            for earlier, piece, gain in self._arrivals(node):
                 if ahead[earlier] > _IMPOSSIBLE / 2:
                     heappush(queue, (-score - gain - ahead[earlier], earlier, next(order), score + gain, (piece, path)))

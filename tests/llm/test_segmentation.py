@@ -40,7 +40,7 @@ def all_ranks(segmented, model: PieceModel):
 @pytest.mark.parametrize("n", [1, 2, 7])
 def test_the_n_best_equal_an_exhaustive_search(spark, model, n):
     dice = random.Random(3)
-    texts = ["", " ", "a", "7", "Hello,   world", "the the the", "a" * 200, "Привет 😀\U0001fae0 漢字\n▁x"]
+    texts = ["", " ", "a", "7", "Hello,   world", "the the the", "a" * 200, " " * 3000, "Привет 😀\U0001fae0 漢字\n▁x"]
     texts += [prose(seed, seed) for seed in range(30)] + ["".join(dice.choices("the é  .", k=25)) for _ in range(30)]
     texts = list(set(texts))
     found = all_ranks(with_segmentations(table(spark, list(enumerate(texts))), model, n), model)
