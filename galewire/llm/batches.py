@@ -83,19 +83,29 @@ def scramble(numbers: np.ndarray) -> np.ndarray:
     return mixed ^ mixed >> 31
 
 
-def term_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, hash and count of each distinct term of each text in a slice, sorted by row and hash.
+class Terms:
+    """The runs of letters and digits in a slice of texts, in lower case: their ``rows``, and how many ``per_text``."""
+
+    def __init__(self, texts: pa.Array):
+        lowered = pc.utf8_lower(texts)
+        codes = np.frombuffer(" ".join([*lowered.to_pylist(), ""]).encode("utf-32-le"), "<u4")
+        inside = np.strings.isalnum(codes.view("<U1"))
+        starts, ends = np.flatnonzero(np.diff(inside, prepend=False)).reshape(-1, 2).T
+        sizes = ends - starts
+        weights = scramble(np.arange(sizes.max(initial=0)))[places_within(sizes)]
+        self._offsets, self._sums = offsets_of(sizes), offsets_of((weights * codes[inside]).view(np.int64))
+        self.per_text = np.diff(np.searchsorted(starts, offsets_of(pc.utf8_length(lowered).to_numpy() + 1)))
+        self.rows = np.repeat(np.arange(len(texts)), self.per_text)
+
+    def hashes(self, letters: int | None = None) -> np.ndarray:
+        """The hash of each term, or of at most its first ``letters`` letters."""
+        starts, ends = self._offsets[:-1], self._offsets[1:]
+        return scramble(self._sums[np.minimum(ends, starts + letters) if letters else ends] - self._sums[starts])
 
-    A term is a run of letters and digits, in lower case.
-    """
-    lowered = pc.utf8_lower(texts)
-    codes = np.frombuffer(" ".join([*lowered.to_pylist(), ""]).encode("utf-32-le"), "<u4")
-    inside = np.strings.isalnum(codes.view("<U1"))
-    starts, ends = np.flatnonzero(np.diff(inside, prepend=False)).reshape(-1, 2).T
-    sizes = ends - starts
-    weights = scramble(np.arange(sizes.max(initial=0)))[places_within(sizes)]
-    hashes = scramble(np.add.reduceat(weights * codes[inside], offsets_of(sizes)[:-1])) >> 64 - _TERM_BITS
-    per_text = np.diff(np.searchsorted(starts, offsets_of(pc.utf8_length(lowered).to_numpy() + 1)))
-    rows = np.repeat(np.arange(len(texts), dtype=np.uint64), per_text)
-    keys, counts = np.unique(rows << _TERM_BITS | hashes, return_counts=True)
+
+def term_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, hash and count of each distinct one of the :class:`Terms` of each text, sorted by row and hash."""
+    terms = Terms(texts)
+    keys = terms.rows.astype(np.uint64) << _TERM_BITS | terms.hashes() >> 64 - _TERM_BITS
+    keys, counts = np.unique(keys, return_counts=True)
     return (keys >> _TERM_BITS).astype(np.int64), (keys % 2**_TERM_BITS).astype(np.int64), counts

@@ -1,7 +1,7 @@
 """Grade the toxicity of texts by cumulative-link ordinal regression (McCullagh, 1980).
 
-One weight per term gives a text a single score. Ordered thresholds turn that score into the chance
-of exceeding each grade, ``sigmoid(score - threshold)``, and those chances into an expected severity.
+One weight per term and per stem gives a text a single score. Ordered thresholds turn that score into the
+chance of exceeding each grade, ``sigmoid(score - threshold)``, and those chances into an expected severity.
 The model is fitted to a bounded sample; scoring is one pass over the corpus, with no shuffle.
 """
 
@@ -12,18 +12,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from galewire.llm.batches import in_slices, lists, term_counts
+from galewire.llm.batches import Terms, in_slices, lists
 from galewire.llm.fitting import minimize
 from galewire.llm.frames import boxed, read_table, text_for_python, unboxed
+from galewire.operators.sizing import Measured, measure
 
 _FEATURES = 2**22
+# A term's first letters are features too, so that the forms of an insult that the labels lack are still known.
+_STEM_LETTERS = (3, 5, 7)
 # Rates are taken as if each text had this many more words, so that one word can't condemn a short text.
 _PRIOR_WORDS = 100
-# In standard errors, how far a term must stand out in toxic texts to be given a weight.
+# In standard errors, how far a feature must stand out in toxic texts to be given a weight.
 _LEAST_EVIDENCE = 1.5
 
 
@@ -41,36 +43,58 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
-def _term_rates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sparse features as row, hashed term and uses per hundred words."""
-    rows, terms, counts = term_counts(texts)
-    rates = 100 * counts / (np.bincount(rows, counts)[rows] + _PRIOR_WORDS)
-    return rows, (terms % _FEATURES).astype(np.int32), rates.astype(np.float32)
+def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row and the hashed features of each word, and what one use adds to each text's rate per hundred words."""
+    terms = Terms(texts)
+    hashes = np.stack([terms.hashes(), *(terms.hashes(letters) + letters for letters in _STEM_LETTERS)])
+    return terms.rows, (hashes % _FEATURES).view(np.int64), 100 / (terms.per_text + _PRIOR_WORDS)
 
 
-def _telling_terms(features: np.ndarray, is_toxic: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The features that toxic texts use most surely more than others, with the log of that ratio."""
-    candidates, toxic = np.unique(features[is_toxic], return_counts=True)
-    clean = np.bincount(features[~is_toxic], minlength=_FEATURES)[candidates]
-    expected = clean * is_toxic.sum() / max((~is_toxic).sum(), 1)
-    ratio = np.log((toxic + 0.5) / (expected + 0.5))
-    evidence = ratio * np.sqrt(toxic - 1)
-    chosen = np.argsort(-evidence, kind="stable")[:most]
-    chosen = np.sort(chosen[evidence[chosen] > _LEAST_EVIDENCE])
-    return candidates[chosen], ratio[chosen]
+def _labelled_rates(docs: DataFrame, grades: DataFrame, sample_size: int) -> Measured:
+    """The sample's ``doc_id``, ``grade`` and ``rates``, with how many rates its ``toxic`` and ``clean`` texts have."""
 
+    @F.arrow_udf("array<struct<feature: int, rate: float>>")
+    def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in in_slices(batches):
+            rows, features, per_use = _features(texts)
+            keys, uses = np.unique(rows * _FEATURES + features, return_counts=True)
+            rows, features = np.divmod(keys, _FEATURES)
+            rates = {"feature": features.astype(np.int32), "rate": (uses * per_use[rows]).astype(np.float32)}
+            yield lists(np.searchsorted(rows, np.arange(len(texts) + 1)), pa.record_batch(rates).to_struct_array())
+
+    labels = grades.select("doc_id", "grade").dropna().groupBy("doc_id").agg(F.max("grade").alias("grade"))
+    labels = labels.join(docs.select("doc_id").distinct(), "doc_id")
+    chosen = measure(labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_size), lowest=F.min("grade"))
+    texts = docs.select("doc_id", text_for_python("text").alias("text")).join(F.broadcast(chosen.frame), "doc_id")
+    texts = texts.groupBy("doc_id", "grade").agg(F.max("text").alias("text"))
+    is_toxic = F.col("grade") > F.lit(chosen.figures["lowest"])
+    return measure(
+        texts.select("doc_id", "grade", is_toxic.alias("is_toxic"), describe("text").alias("rates")),
+        toxic=F.expr("coalesce(sum(if(is_toxic, size(rates), 0)), 0)"),
+        clean=F.expr("coalesce(sum(if(is_toxic, 0, size(rates))), 0)"),
+    )
+
+
+def _telling_features(sample: Measured, most: int) -> Measured:
+    """Each ``feature`` that toxic texts use most surely more than others, with the log of that ``ratio``."""
+    uses = sample.frame.select("is_toxic", F.inline("rates")).groupBy("feature")
+    counts = uses.agg(F.count_if("is_toxic").alias("toxic"), F.count_if(~F.col("is_toxic")).alias("clean"))
+    expected = F.col("clean") * (sample.figures["toxic"] / max(sample.figures["clean"], 1))
+    rated = counts.withColumn("ratio", F.log((F.col("toxic") + 0.5) / (expected + 0.5)))
+    evidence = F.col("ratio") * F.sqrt(F.col("toxic") - 1)
+    telling = rated.where("toxic > 1").where(evidence > _LEAST_EVIDENCE)
+    return measure(telling.orderBy(evidence.desc(), "feature").limit(most).select("feature", "ratio"))
 
-def _fit(sample: pa.Table, terms: int, penalty: float) -> SeverityModel:
-    grades, level = np.unique(sample["grade"].to_numpy(), return_inverse=True)
+
+def _fit(graded: pa.Table, rates: pa.Table, penalty: float) -> SeverityModel:
+    grades, level = np.unique(graded["grade"].to_numpy(), return_inverse=True)
     if len(grades) < 2:
         return SeverityModel(grades if len(grades) else np.zeros(1), np.zeros(0), np.zeros(0, int), np.zeros(0))
-    rows = np.repeat(np.arange(len(sample), dtype=np.int32), pc.list_value_length(sample["features"]))
-    features, rates = (pc.list_flatten(sample[name]).to_numpy() for name in ("features", "rates"))
-    # Scaled by their ratios (Wang and Manning, 2012), telling terms are penalized less than chance ones.
-    kept, scale = _telling_terms(features, (level > 0)[rows], terms)
-    used = np.isin(features, kept, kind="table")
-    rows, columns = rows[used], np.searchsorted(kept, features[used])
-    values = rates[used] * scale[columns]
+    rows = np.searchsorted(graded["doc_id"].to_numpy(), rates["doc_id"].to_numpy())
+    kept, firsts, columns = np.unique(rates["feature"].to_numpy(), return_index=True, return_inverse=True)
+    # Scaled by their ratios (Wang and Manning, 2012), telling features are penalized less than chance ones.
+    scale = rates["ratio"].to_numpy()[firsts]
+    values = rates["rate"].to_numpy() * scale[columns]
 
     def unpack(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The weights, and the steps from threshold to threshold, which stay positive."""
@@ -79,7 +103,7 @@ def _fit(sample: pa.Table, terms: int, penalty: float) -> SeverityModel:
 
     def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, steps = unpack(point)
-        score = np.bincount(rows, values * weights[columns], len(sample))
+        score = np.bincount(rows, values * weights[columns], len(graded))
         cuts = np.concatenate([[-np.inf], np.cumsum(steps), [np.inf]])
         below, above = cuts[level] - score, cuts[level + 1] - score
         between = -np.expm1(-np.diff(cuts))[level]
@@ -100,24 +124,15 @@ def fit_severity(
     """Learn from ``grades`` (``doc_id``, ``grade``) of ``docs`` (``doc_id``, ``text``). The lowest grade means clean.
 
     At most ``sample_size`` labelled documents are used, chosen by a hash of their ids, and at most
-    ``terms`` features get a weight. Labels with a null in them are ignored. An id counts once, with its
-    highest grade and its greatest text. If there is only one grade, every text gets it; if none, 0.
+    ``terms`` features get a weight. Only the rates of those leave the cluster, however long the texts are.
+    Labels with a null in them are ignored. An id counts once, with its highest grade and its greatest
+    text. If there is only one grade, every text gets it; if none, 0.
     """
-
-    @F.arrow_udf("features array<int>, rates array<float>")
-    def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in in_slices(batches):
-            rows, *columns = _term_rates(texts)
-            offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
-            yield pa.StructArray.from_arrays([lists(offsets, column) for column in columns], ["features", "rates"])
-
-    labels = grades.select("doc_id", "grade").dropna().groupBy("doc_id").agg(F.max("grade").alias("grade"))
-    labels = labels.join(docs.select("doc_id").distinct(), "doc_id")
-    chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_size)
-    texts = docs.select("doc_id", text_for_python("text").alias("text")).join(F.broadcast(chosen), "doc_id")
-    texts = texts.groupBy("doc_id", "grade").agg(F.max("text").alias("text"))
-    sample = texts.select("doc_id", "grade", describe("text").alias("terms")).select("doc_id", "grade", "terms.*")
-    return _fit(sample.toArrow().sort_by("doc_id"), terms, penalty)
+    sample = _labelled_rates(docs, grades, sample_size)
+    telling = F.broadcast(_telling_features(sample, terms).frame)
+    rates = sample.frame.select("doc_id", F.inline("rates")).join(telling, "feature").toArrow()
+    graded = sample.frame.select("doc_id", "grade").toArrow()
+    return _fit(graded.sort_by("doc_id"), rates.sort_by("doc_id"), penalty)
 
 
 def with_severity(docs: DataFrame, model: SeverityModel, reject_above: float = 0.5) -> DataFrame:
@@ -133,8 +148,9 @@ def with_severity(docs: DataFrame, model: SeverityModel, reject_above: float = 0
         weights = np.zeros(_FEATURES, np.float32)
         weights[model.features] = model.weights
         for texts in in_slices(batches):
-            rows, features, rates = _term_rates(texts)
-            exceeds = _sigmoid(np.bincount(rows, rates * weights[features], len(texts))[:, None] - model.thresholds)
+            rows, features, per_use = _features(texts)
+            scores = np.bincount(rows, weights[features].sum(axis=0), len(texts)) * per_use
+            exceeds = _sigmoid(scores[:, None] - model.thresholds)
             results = {
                 "severity": model.grades[0] + (exceeds * np.diff(model.grades)).sum(axis=1),
                 "grade": model.grades[(exceeds > 0.5).sum(axis=1)].astype(np.int32),
