@@ -28,6 +28,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -49,6 +50,8 @@ BOUNDS = ("xmin", "ymin", "xmax", "ymax")
 _SLACK = 1e-12
 # The grid runs this many degrees from the origin: the first power of two beyond 180.
 _HALF_SPAN = 256.0
+# Primes just below the 32,768 bits of a Spark bitmap.
+_SIEVE_SIZES = (32749, 32713, 32687)
 
 
 def doubles(*names: str) -> list[StructField]:
@@ -133,6 +136,21 @@ WHOLE_PLANE = Grid(level=-9)
 STORM_GRID = Grid(level=3)
 
 
+class CellSieve(NamedTuple):
+    """A Bloom filter of cell keys, 12 KB at any size. It never loses a cell, but the more it holds, the more pass."""
+
+    bitmaps: list[bytes]
+
+    @staticmethod
+    def aggregates(cell: str) -> dict[str, Column]:
+        """Spark's aggregates for the bitmaps, by name."""
+        return {f"sieve_{size}": F.bitmap_construct_agg(F.col(cell) % size) for size in _SIEVE_SIZES}
+
+    def passes(self, cells: np.ndarray) -> np.ndarray:
+        bits = (np.unpackbits(np.frombuffer(bitmap, np.uint8), bitorder="little") for bitmap in self.bitmaps)
+        return np.logical_and.reduce([held[cells % size] for held, size in zip(bits, _SIEVE_SIZES)])
+
+
 class Edges(NamedTuple):
     """``turn`` is 1 where a polygon lies west of the edge, -1 where it lies east, else 0."""
 
@@ -248,7 +266,9 @@ def _lone_edges(edges: Edges, outline: _Outline, squares: _Outline, grid: Grid)
     return lone.ravel()
 
 
-def _cut(values: pa.Array, grid: Grid, reach: float, window: Box | None, for_points: bool) -> pa.Array:
+def _cut(
+    values: pa.Array, grid: Grid, reach: float, window: Box | None, for_points: bool, sieve: CellSieve | None
+) -> pa.Array:
     shapes = read_shapes(values)
     xmin, ymin, xmax, ymax = shapes.bounds() + np.array([[-reach], [-reach], [reach], [reach]])
     if window:
@@ -275,19 +295,25 @@ def _cut(values: pa.Array, grid: Grid, reach: float, window: Box | None, for_poi
         xmax=np.minimum(xmax[row], east),
         ymax=np.minimum(ymax[row], north),
     )
+    if sieve:
+        wanted = sieve.passes(cell)
+        row, pieces = row[wanted], pieces.filter(wanted)
     return nest(np.bincount(row, minlength=len(values)), pieces)
 
 
-def cutter(grid: Grid, reach: float = 0.0, window: Box | None = None, for_points: bool = False):
+def cutter(
+    grid: Grid, reach: float = 0.0, window: Box | None = None, for_points: bool = False, sieve: CellSieve | None = None
+):
     """A column function from WKB to its array of pieces, which is empty for a shapeless value.
 
     With ``reach``, pieces also cover everything within that distance of the geometry. Geometries
-    wholly outside ``window`` get no pieces. ``lone`` is only filled in if they are ``for_points``.
+    wholly outside ``window`` get no pieces, nor do the cells that ``sieve`` stops. ``lone`` is only
+    filled in if the pieces are ``for_points``.
     """
     margin = reach + _SLACK if reach else 0.0
 
     def cut(values):
-        return _cut(values, grid, margin, window, for_points)
+        return _cut(values, grid, margin, window, for_points, sieve)
 
     return F.arrow_udf(cut, ArrayType(PIECE))
 
@@ -304,16 +330,18 @@ def cell_lister(grid: Grid):
     return F.arrow_udf(list_cells, ArrayType(LongType()))
 
 
-def locator(grid: Grid, window: Box | None = None):
+def locator(grid: Grid, window: Box | None = None, sieve: CellSieve | None = None):
     """A column function from a WKB point to an array with its position, cell and square: all that a join needs.
 
-    The array is empty for a shapeless value, and for a point outside ``window``.
+    The array is empty for a shapeless value, and for a point outside ``window`` or in a cell that ``sieve`` stops.
     """
     west, south, east, north = window or (-np.inf, -np.inf, np.inf, np.inf)
 
     def locate(values):
         x, y = read_shapes(values).bounds()[:2]
         found = (x >= west) & (x <= east) & (y >= south) & (y <= north)
+        if sieve:
+            found[found] = sieve.passes(grid.cell(x[found], y[found]))
         x, y = x[found], y[found]
         square = grid.square(x, y)
         return nest(found, records(cell=grid.cell(x, y), touched=1 << square, square=square.astype(np.int32), x=x, y=y))

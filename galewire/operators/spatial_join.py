@@ -25,6 +25,7 @@ from galewire.functions.pieces import (
     STORM_GRID,
     WHOLE_PLANE,
     Box,
+    CellSieve,
     Grid,
     cell_lister,
     cutter,
@@ -54,6 +55,7 @@ class ShapeIndex:
     columns: list[str]
     grid: Grid
     extent: Box | None
+    cells: CellSieve
 
 
 def with_pieces(
@@ -76,9 +78,11 @@ def index_shapes(shapes: DataFrame, grid: Grid = STORM_GRID, reach: float = 0.0,
     if not exact:
         emptied = {OTHER + name: F.array().cast(PIECE[name].dataType) for name in ("edges", "lone")}
         pieces = pieces.withColumns({OTHER + "filled": F.col(OTHER + "touched"), **emptied})
-    stored = measure(pieces, **{bound: F.expr(f"{bound[1:]}({OTHER}{bound})") for bound in BOUNDS})
+    bitmaps = CellSieve.aggregates("_cell")
+    stored = measure(pieces, **bitmaps, **{bound: F.expr(f"{bound[1:]}({OTHER}{bound})") for bound in BOUNDS})
     extent = tuple(stored.figures[bound] for bound in BOUNDS) if stored.rows else None
-    return ShapeIndex(stored, [name for name in shapes.columns if name != "geometry"], grid, extent)
+    cells = CellSieve([stored.figures[name] for name in bitmaps])
+    return ShapeIndex(stored, [name for name in shapes.columns if name != "geometry"], grid, extent, cells)
 
 
 def _names(key: Key) -> list[str]:
@@ -131,9 +135,9 @@ class _Join:
         self.is_semi, self.is_outer, self.keeps_copies = how == "semi", how == "left", not key
         self.is_small = is_small(left)
         self.is_point = F.octet_length("geometry").eqNullSafe(_POINT_BYTES) & F.lit(many_points)
-        # Shapes outside the index's extent are dropped as they are decoded, unless every row has to remain.
-        window = None if self.is_outer else index.extent
-        self.locate, self.cut = locator(index.grid, window), cutter(index.grid, window=window)
+        # What lies outside the index's cells is dropped before any shuffle, unless every row has to remain.
+        near = {} if self.is_outer else {"window": index.extent, "sieve": index.cells}
+        self.locate, self.cut = locator(index.grid, **near), cutter(index.grid, **near)
 
         carried = {quoted(name): kind for name, kind in left.dtypes if name != "geometry" or self.is_semi}
         self.left_columns = [*carried, *["_copies"] * self.keeps_copies]

@@ -41,6 +41,7 @@ class StateAnalysis:
             sources, [state], year, warning_types, asset_classes
         )
         self._stored_warnings: DataFrame | None = None
+        self._stored_assets: DataFrame | None = None
 
     def warnings(self, condition: str = "true") -> DataFrame:
         """Every warning row that touches the state and meets the condition."""
@@ -55,7 +56,7 @@ class StateAnalysis:
     def prepare_for_many_reports(self) -> None:
         """Find and store the state's warnings and assets now, so that reports can share them side by side."""
         self._stored_warnings, self._all_assets = together(
-            self.spark, lambda: checkpoint(self.warnings()), lambda: self._assets
+            self.spark, lambda: checkpoint(self.warnings()), lambda: self._assets(named=True)
         )
 
     def _asset_rows(self) -> DataFrame:
@@ -65,10 +66,12 @@ class StateAnalysis:
     def _tornadoes(self) -> DataFrame:
         return checkpoint(scope.latest(self.warnings(IS_OBSERVED_TORNADO)).select(*TORNADO_COLUMNS))
 
-    @cached_property
-    def _assets(self) -> DataFrame:
-        stored = checkpoint(self.assets().withColumn("asset_row", F.monotonically_increasing_id()))
-        return stored.withColumn("asset_geometry", F.col("geometry"))
+    def _assets(self, named: bool = False) -> DataFrame:
+        """The state's stored assets. Names can be long, so they are read only once a report asks for them."""
+        if self._stored_assets is None or (named and "asset_name" not in self._stored_assets.columns):
+            rows = touching(self._asset_rows() if named else self._asset_rows().drop("asset_name"), self._boundary)
+            self._stored_assets = checkpoint(rows.withColumn("asset_row", F.monotonically_increasing_id()))
+        return self._stored_assets.withColumn("asset_geometry", F.col("geometry"))
 
     def pairs(self, *columns: str, warned: DataFrame | None = None) -> DataFrame:
         """The named columns of each asset row and warning row that intersect, even outside the state.
@@ -77,7 +80,7 @@ class StateAnalysis:
         """
         exposed, index = together(
             self.spark,
-            lambda: self._assets,
+            lambda: self._assets(named="asset_name" in columns),
             lambda: index_shapes(scope.carrying(self.warnings() if warned is None else warned, columns)),
         )
         rows = scope.carrying(exposed, ["asset_row", *columns])
@@ -95,7 +98,8 @@ class StateAnalysis:
         return counts.frame.withColumn("total_warnings", F.lit(counts.figures["total"]).cast("long"))
 
     def asset_profile(self) -> DataFrame:
-        typed = self.assets().select("asset_class", sql_type_name(describe("geometry")).alias("geometry_type"))
+        found = touching(self._asset_rows().drop("asset_name"), self._boundary)
+        typed = found.select("asset_class", sql_type_name(describe("geometry")).alias("geometry_type"))
         return typed.groupBy(*typed.columns).agg(F.count("*").alias("asset_count")).orderBy(F.desc("asset_count"))
 
     def exposure_summary(self) -> DataFrame:
@@ -105,7 +109,7 @@ class StateAnalysis:
         return counts.toDF(*kind, *names).orderBy(*kind)
 
     def asset_totals(self) -> DataFrame:
-        return self._assets.groupBy("asset_class").agg(F.count_distinct("asset_id").alias("total_assets"))
+        return self._assets().groupBy("asset_class").agg(F.count_distinct("asset_id").alias("total_assets"))
 
     def exposed_asset_counts(self) -> DataFrame:
         pairs = self.pairs("asset_class", "warning_type", "asset_id")

@@ -17,6 +17,7 @@ from galewire.operators import contacts
 from galewire.operators.contacts import touching_pairs
 from galewire.operators.sizing import checkpoint
 from galewire.operators.spatial_join import (
+    _Join,
     index_shapes,
     intersecting_pairs,
     spatial_join,
@@ -25,6 +26,7 @@ from galewire.operators.spatial_join import (
 )
 from galewire.plans import scope
 from galewire.plans.exposure_job import PAIR_COLUMNS
+from galewire.plans.state_analysis import StateAnalysis
 from tests.compare import assert_rows, executed_plan
 from tests.made_up import SHAPELESS, random_shape
 from tests.shapes import KINDS, box, intersects, line, parse, point, wkb
@@ -173,6 +175,16 @@ def test_unique_points_are_not_shuffled_and_no_geometry_is_a_grouping_key(source
     assert plan.index("locate(") < plan.index("Exchange hashpartitioning"), "only the shapes' branch shuffles"
 
 
+def test_rows_between_the_indexed_shapes_never_reach_the_shuffle(spark):
+    places = [(step / 2 + 0.01, step / 2 + 0.01) for step in range(41)]
+    left = list(enumerate([*(point(*place) for place in places), *(line((x, y), (x + 0.01, y)) for x, y in places)]))
+    right = [(0, box(0, 0, 0.1, 0.1)), (1, box(20, 20, 20.1, 20.1))]
+    join = _Join(table(spark, left, "i"), index_shapes(table(spark, right, "j")), "inner", "i", many_points=True)
+    assert_rows(join._distinct_sides()[0].select("i"), [(0,), (40,), (41,), (81,)])
+    assert_rows(join.result(), all_pairs(left, right))
+    assert_rows(intersecting_pairs(table(spark, left, "i"), index_shapes(table(spark, [], "j"))), [])
+
+
 def test_a_large_index_is_joined_on_salted_cells(spark, no_broadcast):
     city = [(number, [point(0.1, 0.1), box(0.05, 0.05, 0.1, 0.1)][number % 2]) for number in range(100, 2100)]
     left, index = table(spark, LEFT + city, "i"), index_shapes(table(spark, RIGHT, "j"))
@@ -184,3 +196,10 @@ def test_a_large_index_is_joined_on_salted_cells(spark, no_broadcast):
 def test_the_widest_join_is_still_compiled(sources):
     code = executed_plan(scope.national_pairs(sources, *PAIR_COLUMNS), "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < COMPILED_METHOD_BYTES
+
+
+def test_a_state_stores_asset_names_only_once_a_report_needs_them(sources):
+    analysis = StateAnalysis(sources)
+    plain = analysis.pairs("asset_id", "warning_id")
+    assert "asset_name" not in executed_plan(plain)
+    assert_rows(analysis.pairs("asset_id", "warning_id", "asset_name").drop("asset_name"), plain.collect())
