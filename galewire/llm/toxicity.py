@@ -51,25 +51,27 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _labelled_rates(docs: DataFrame, grades: DataFrame, sample_size: int) -> Measured:
-    """The sample's ``doc_id``, ``grade`` and ``rates``, with how many rates its ``toxic`` and ``clean`` texts have."""
+    """The sample's ``features`` and their ``rates``, with how many its ``toxic`` and ``clean`` texts have in all."""
 
-    @F.arrow_udf("array<struct<feature: int, rate: float>>")
+    @F.arrow_udf("features array<int>, rates array<float>")
     def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in in_slices(batches):
             rows, features, per_use = _features(texts)
             keys, uses = np.unique(rows * _FEATURES + features, return_counts=True)
             rows, features = np.divmod(keys, _FEATURES)
-            rates = {"feature": features.astype(np.int32), "rate": (uses * per_use[rows]).astype(np.float32)}
-            yield lists(np.searchsorted(rows, np.arange(len(texts) + 1)), pa.record_batch(rates).to_struct_array())
+            offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
+            columns = features.astype(np.int32), (uses * per_use[rows]).astype(np.float32)
+            yield pa.StructArray.from_arrays([lists(offsets, column) for column in columns], ["features", "rates"])
 
     labels = grades.select("doc_id", "grade").dropna().groupBy("doc_id").agg(F.max("grade").alias("grade"))
     labels = labels.join(docs.select("doc_id").distinct(), "doc_id")
     chosen = measure(labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_size), lowest=F.min("grade"))
     texts = docs.select("doc_id", text_for_python("text").alias("text")).join(F.broadcast(chosen.frame), "doc_id")
     texts = texts.groupBy("doc_id", "grade").agg(F.max("text").alias("text"))
+    described = texts.select("doc_id", "grade", describe("text").alias("described"))
     is_toxic = F.col("grade") > F.lit(chosen.figures["lowest"])
     return measure(
-        texts.select("doc_id", "grade", is_toxic.alias("is_toxic"), describe("text").alias("rates")),
+        described.select("doc_id", "grade", is_toxic.alias("is_toxic"), "described.*"),
         toxic=F.expr("coalesce(sum(if(is_toxic, size(rates), 0)), 0)"),
         clean=F.expr("coalesce(sum(if(is_toxic, 0, size(rates))), 0)"),
     )
@@ -77,7 +79,7 @@ def _labelled_rates(docs: DataFrame, grades: DataFrame, sample_size: int) -> Mea
 
 def _telling_features(sample: Measured, most: int) -> Measured:
     """Each ``feature`` that toxic texts use most surely more than others, with the log of that ``ratio``."""
-    uses = sample.frame.select("is_toxic", F.inline("rates")).groupBy("feature")
+    uses = sample.frame.select("is_toxic", F.explode("features").alias("feature")).groupBy("feature")
     counts = uses.agg(F.count_if("is_toxic").alias("toxic"), F.count_if(~F.col("is_toxic")).alias("clean"))
     expected = F.col("clean") * (sample.figures["toxic"] / max(sample.figures["clean"], 1))
     rated = counts.withColumn("ratio", F.log((F.col("toxic") + 0.5) / (expected + 0.5)))
@@ -130,7 +132,8 @@ def fit_severity(
     """
     sample = _labelled_rates(docs, grades, sample_size)
     telling = F.broadcast(_telling_features(sample, terms).frame)
-    rates = sample.frame.select("doc_id", F.inline("rates")).join(telling, "feature").toArrow()
+    entries = F.inline(F.arrays_zip("features", "rates")).alias("feature", "rate")
+    rates = sample.frame.select("doc_id", entries).join(telling, "feature").toArrow()
     graded = sample.frame.select("doc_id", "grade").toArrow()
     return _fit(graded.sort_by("doc_id"), rates.sort_by("doc_id"), penalty)
 
