@@ -8,8 +8,8 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import DataFrame
 
-from galewire.plans import consequences
-from galewire.sources.tables import COLUMNS, as_schema
+from galewire.plans import consequences, scope
+from galewire.sources.tables import COLUMNS, Sources, as_schema
 from tests.compare import assert_rows
 from tests.made_up import utc
 from tests.shapes import box, point
@@ -58,3 +58,10 @@ def test_ratings_are_found_in_a_long_history_without_shuffling_pairs(spark, town
     totals = consequences.customers_at_risk(spark, town_dir)
     assert largest_shuffle(totals) < PAIRS / 10
     assert_rows(totals, [(f"w{n}", ASSETS, min(n, 1), min(n, 1), n) for n in range(WARNINGS)])
+
+
+def test_outages_are_matched_without_shuffling_pairs(spark, town_dir, no_broadcast):
+    sources = Sources(spark, town_dir)
+    pairs = consequences.pairs_with_hits(sources, scope.warnings(sources), "warning_id")
+    assert largest_shuffle(pairs) < PAIRS / 10
+    assert_rows(pairs.where("hit"), [("a0", f"w{n}", True) for n in range(0, WARNINGS, 2)])
