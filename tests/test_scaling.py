@@ -8,7 +8,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import DataFrame
 
-from galewire.plans import consequences, scope
+from galewire.plans import consequences, outage_models, scope
 from galewire.sources.tables import COLUMNS, Sources, as_schema
 from tests.compare import assert_rows
 from tests.made_up import utc
@@ -65,3 +65,9 @@ def test_outages_are_matched_without_shuffling_pairs(spark, town_dir, no_broadca
     pairs = consequences.pairs_with_hits(sources, scope.warnings(sources), "warning_id")
     assert largest_shuffle(pairs) < PAIRS / 10
     assert_rows(pairs.where("hit"), [("a0", f"w{n}", True) for n in range(0, WARNINGS, 2)])
+
+
+def test_risks_are_scored_without_shuffling_pairs(spark, town_dir, no_broadcast):
+    scored = outage_models.outage_risk_model(spark, town_dir)
+    assert largest_shuffle(scored) < PAIRS / 10
+    assert [row.risk for row in scored.collect()] == [0.5] * PAIRS
