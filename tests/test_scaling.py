@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 from datetime import timedelta
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
+from galewire.functions.tiles import tiler
 from galewire.plans import consequences, outage_models, scope
 from galewire.sources.tables import COLUMNS, Sources, as_schema
 from tests.compare import assert_rows
@@ -71,3 +74,19 @@ def test_risks_are_scored_without_shuffling_pairs(spark, town_dir, no_broadcast)
     scored = outage_models.outage_risk_model(spark, town_dir)
     assert largest_shuffle(scored) < PAIRS / 10
     assert [row.risk for row in scored.collect()] == [0.5] * PAIRS
+
+
+def assert_cut_in_little_memory(cut) -> None:
+    shapes = [box(0.01, 0.01, 0.5, 0.5), None, point(3, 4)]
+    tracemalloc.start()
+    try:
+        found = cut(pa.array(shapes * 3000))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < found.nbytes + 40e6
+    assert found.equals(pa.concat_arrays([cut(pa.array(shapes))] * 3000))
+
+
+def test_a_full_batch_is_cut_into_tiles_in_little_memory(spark):
+    assert_cut_in_little_memory(tiler(12).func)
