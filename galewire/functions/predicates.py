@@ -81,12 +81,18 @@ def evidence(e: str, f: str) -> str:
     return f"if({edges_meet(e, f)}, {PROOF}, {' + '.join(seeds)})"
 
 
+def total_evidence(edges: str, others: str) -> str:
+    """The :func:`evidence` of two pieces' edges, summed over all their pairs."""
+    inner = f"aggregate({others}, sum, (part, f) -> part + {evidence('e', 'f')})"
+    return f"aggregate({edges}, 0L, (sum, e) -> {inner})"
+
+
 def pieces_meet(a: str, b: str) -> str:
     """Whether two pieces of one cell prove that their geometries intersect, as at least one common cell will.
 
     Unlike :func:`surely_meet`, it also holds good if ``b`` was cut with a reach.
     """
-    total = f"aggregate({a}edges, 0L, (sum, e) -> aggregate({b}edges, sum, (part, f) -> part + {evidence('e', 'f')}))"
+    total = total_evidence(f"{a}edges", f"{b}edges")
     return f"""CASE
         WHEN NOT {share_a_square(a, b)} THEN false
         WHEN ({a}touched & {b}filled) != 0 THEN true

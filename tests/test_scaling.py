@@ -11,11 +11,12 @@ import pytest
 from pyspark.sql import DataFrame
 
 from galewire.functions.tiles import tiler
+from galewire.operators.spatial_join import index_shapes, intersecting_pairs
 from galewire.plans import consequences, outage_models, scope
 from galewire.sources.tables import COLUMNS, Sources, as_schema
 from tests.compare import assert_rows
 from tests.made_up import utc
-from tests.shapes import box, point
+from tests.shapes import box, line, point
 
 ASSETS, WARNINGS = 150, 100
 PAIRS = ASSETS * WARNINGS
@@ -90,3 +91,13 @@ def assert_cut_in_little_memory(cut) -> None:
 
 def test_a_full_batch_is_cut_into_tiles_in_little_memory(spark):
     assert_cut_in_little_memory(tiler(12).func)
+
+
+@pytest.mark.parametrize("unique", [False, True])
+def test_pairs_of_shapes_within_one_cell_are_not_shuffled(spark, town_dir, no_broadcast, unique):
+    # Of the lines that end close to the warnings' western edge, every other one stops short of it.
+    lines = [(n, line((0.002, 0.05), (0.0099 if n % 2 else 0.01, 0.06))) for n in range(2 * ASSETS)]
+    index = index_shapes(scope.warnings(Sources(spark, town_dir)).select("warning_id", "geometry"))
+    pairs = intersecting_pairs(spark.createDataFrame(lines, "id int, geometry binary"), index, "id", unique=unique)
+    assert largest_shuffle(pairs) < PAIRS / 10
+    assert sorted(pairs.collect()) == sorted((n, f"w{w}") for n in range(0, 2 * ASSETS, 2) for w in range(WARNINGS))
