@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 
 from galewire.functions.tiles import tiler
 from galewire.operators.spatial_join import index_shapes, intersecting_pairs
-from galewire.plans import consequences, outage_models, scope
+from galewire.plans import backfills, consequences, outage_models, scope
+from galewire.sources.partitioned import PartitionedTable
 from galewire.sources.tables import COLUMNS, Sources, as_schema
 from tests.compare import assert_rows
 from tests.made_up import utc
@@ -101,3 +102,18 @@ def test_pairs_of_shapes_within_one_cell_are_not_shuffled(spark, town_dir, no_br
     pairs = intersecting_pairs(spark.createDataFrame(lines, "id int, geometry binary"), index, "id", unique=unique)
     assert largest_shuffle(pairs) < PAIRS / 10
     assert sorted(pairs.collect()) == sorted((n, f"w{w}") for n in range(0, 2 * ASSETS, 2) for w in range(WARNINGS))
+
+
+def repeated_outlines(spark) -> DataFrame:
+    """Made-up bytes that don't compress: 300 outlines of 16 kB, 4.8 MB in all, each in 40 rows in a row."""
+    outline = "unhex(array_join(transform(sequence(1, 500), part -> sha2(concat(id, ' ', part), 256)), ''))"
+    outlines = spark.range(300, numPartitions=1).selectExpr("int(id % 2) AS year", f"{outline} AS outline")
+    return outlines.selectExpr("explode(sequence(1, 40)) AS warning", "outline", "year")
+
+
+def test_partitions_are_written_unsorted_and_hold_each_outline_once(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path), "warning int, outline binary, year int", "year")
+    table.replace([0, 1], repeated_outlines(spark))
+    assert table.folder.size() < 6e6
+    assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > backfills.STATES_PER_COMMIT
+    assert_rows(table.read().groupBy("year").count(), [(0, 6000), (1, 6000)])
