@@ -9,12 +9,14 @@ from datetime import timedelta
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from galewire.functions.tiles import tiler
 from galewire.operators.spatial_join import index_shapes, intersecting_pairs
 from galewire.plans import backfills, consequences, outage_models, scope
 from galewire.sources.partitioned import PartitionedTable
 from galewire.sources.tables import COLUMNS, Sources, as_schema
+from galewire.streaming.exposure import AssetCounters
 from tests.compare import assert_rows
 from tests.made_up import utc
 from tests.shapes import box, line, point
@@ -117,3 +119,11 @@ def test_partitions_are_written_unsorted_and_hold_each_outline_once(spark, tmp_p
     assert table.folder.size() < 6e6
     assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > backfills.STATES_PER_COMMIT
     assert_rows(table.read().groupBy("year").count(), [(0, 6000), (1, 6000)])
+
+
+def test_counters_shuffle_no_pairs_of_products_with_one_shape(spark, town_dir, no_broadcast, tmp_path):
+    sources = Sources(spark, town_dir)
+    job = AssetCounters(scope.assets(sources), str(tmp_path))
+    gains = job._gains(scope.warning_rows(sources).withColumn("is_tornado", F.lit(False)), job.shapes.read())
+    assert largest_shuffle(gains) < PAIRS / 10
+    assert_rows(gains.select("products", "tornado_products"), [(WARNINGS, 0)] * ASSETS)
