@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from galewire.functions.tiles import tiler
 from galewire.operators.spatial_join import index_shapes, intersecting_pairs
-from galewire.plans import backfills, consequences, outage_models, scope
+from galewire.plans import backfills, consequences, outage_models, scope, warning_updates
 from galewire.sources.partitioned import PartitionedTable
 from galewire.sources.tables import COLUMNS, Sources, as_schema
 from galewire.streaming.exposure import AssetCounters
@@ -127,3 +127,9 @@ def test_counters_shuffle_no_pairs_of_products_with_one_shape(spark, town_dir, n
     gains = job._gains(scope.warning_rows(sources).withColumn("is_tornado", F.lit(False)), job.shapes.read())
     assert largest_shuffle(gains) < PAIRS / 10
     assert_rows(gains.select("products", "tornado_products"), [(WARNINGS, 0)] * ASSETS)
+
+
+def test_a_merge_compares_only_the_pairs_of_revised_products(spark, town_dir):
+    actions = warning_updates.exposure_merge_warning_updates(spark, town_dir, day(60)).groupBy("merge_action").count()
+    assert largest_shuffle(actions) < PAIRS / 10
+    assert_rows(actions, [("kept", 60 * ASSETS), ("inserted", 40 * ASSETS)])
