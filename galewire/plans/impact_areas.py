@@ -10,8 +10,9 @@ from galewire.sources.tables import Sources
 
 IMPACT_AREAS_SQL = """
 WITH assets AS (
-    SELECT DISTINCT id AS asset_id, geometry FROM {infrastructure}
+    SELECT id AS asset_id, max(geometry) AS geometry FROM {infrastructure}
     WHERE subtype = 'power' AND class IN ('power_tower', 'power_line', 'substation', 'generator')
+    GROUP BY id
 ), warnings AS (
     SELECT product_id AS warning_id, max((updated_at, geometry, wfo, phenom)) AS latest FROM {weather_warnings}
     WHERE vtec_year = {year} AND sig = 'W' AND phenom IN ('SV', 'TO')
@@ -28,15 +29,22 @@ warned_areas AS (
     SELECT DISTINCT warning_id, phenom AS warning_type, area_id
     FROM w JOIN d ON w.piece.cell = d.piece.cell AND ST_PiecesMeet(w.piece, d.piece)
 ), assets_in_areas AS (
-    SELECT DISTINCT asset_id, area_id
+    SELECT asset_id, sort_array(collect_set(area_id)) AS area_ids
     FROM a JOIN d ON a.piece.cell = d.piece.cell AND ST_PiecesMeet(a.piece, d.piece)
+    GROUP BY asset_id
+), placed AS (
+    -- Only an asset with several pieces can meet a warning twice. The others are counted without their ids.
+    SELECT area_ids, if(size(pieces) > 1, asset_id, NULL) AS spanning_id, explode_outer(pieces) AS piece
+    FROM (SELECT asset_id, area_ids, ST_Pieces(geometry) AS pieces FROM assets JOIN assets_in_areas USING (asset_id))
 ), warned_assets AS (
-    SELECT DISTINCT asset_id, warning_id
-    FROM a JOIN w ON a.piece.cell = w.piece.cell AND ST_PiecesMeet(a.piece, w.piece)
+    SELECT warning_id, area_ids, if(spanning_id IS NULL, count(*), 1) AS assets
+    FROM placed JOIN w ON placed.piece.cell = w.piece.cell AND ST_PiecesMeet(placed.piece, w.piece)
+    GROUP BY warning_id, area_ids, spanning_id
 ), totals AS (
-    SELECT area_id, count(*) AS assets FROM assets_in_areas GROUP BY area_id
+    SELECT area_id, count(*) AS assets FROM assets_in_areas LATERAL VIEW OUTER explode(area_ids) AS area_id
+    GROUP BY area_id
 ), exposed AS (
-    SELECT warning_id, area_id, count(*) AS assets FROM warned_assets JOIN assets_in_areas USING (asset_id)
+    SELECT warning_id, area_id, sum(assets) AS assets FROM warned_assets LATERAL VIEW OUTER explode(area_ids) AS area_id
     GROUP BY warning_id, area_id
 )
 SELECT warning_id, warning_type, area_id, area_subtype, area_name, state_code,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from galewire.functions.tiles import tiler
 from galewire.operators.spatial_join import index_shapes, intersecting_pairs
-from galewire.plans import backfills, consequences, outage_models, scope, warning_updates
+from galewire.plans import backfills, consequences, impact_areas, outage_models, scope, warning_updates
 from galewire.sources.partitioned import PartitionedTable
 from galewire.sources.tables import COLUMNS, Sources, as_schema
 from galewire.streaming.exposure import AssetCounters
@@ -133,3 +133,9 @@ def test_a_merge_compares_only_the_pairs_of_revised_products(spark, town_dir):
     actions = warning_updates.exposure_merge_warning_updates(spark, town_dir, day(60)).groupBy("merge_action").count()
     assert largest_shuffle(actions) < PAIRS / 10
     assert_rows(actions, [("kept", 60 * ASSETS), ("inserted", 40 * ASSETS)])
+
+
+def test_impact_areas_count_pairs_where_they_are_found(spark, town_dir, no_broadcast):
+    areas = impact_areas.sql_warning_impact_areas(spark, town_dir).select("area_id", "area_assets", "exposed_assets")
+    assert largest_shuffle(areas) < PAIRS / 10
+    assert_rows(areas, [("town", ASSETS, ASSETS)] * WARNINGS)
