@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType, StructType, TimestampType
 
-from galewire.operators.sizing import Measured, checkpoint, measure, quoted
+from galewire.operators.sizing import Measured, broadcast_limit, checkpoint, measure, quoted
 
 _SAMPLED_SHARE = 0.02
 _SAMPLE_SEED = 17
+# A filter of keys has a word of 64 bits for every two keys, and a word takes this much room in a broadcast.
+_KEYS_PER_WORD, _BYTES_PER_WORD = 2, 64
 
 
 def hot_keys(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame | None:
@@ -100,3 +102,18 @@ def balanced_join(
         return salted_join(checkpoint(left) if costly_left else left, measured.frame, on, how, where, left_sample)
     hinted = measured.frame.hint("broadcast" if measured.fits_broadcast else "merge")
     return _join(left, hinted, [on] if isinstance(on, str) else list(on), how, where)
+
+
+def with_listed_keys(rows: DataFrame, keys: Measured) -> DataFrame:
+    """The rows that agree with a row of ``keys`` in all of its columns, which must have the same types.
+
+    If the keys are too large to broadcast, a Bloom filter of them stops most other rows before the shuffle.
+    """
+    on = keys.frame.columns
+    if not keys.fits_broadcast:
+        words = min(keys.rows // _KEYS_PER_WORD, broadcast_limit(rows.sparkSession) // _BYTES_PER_WORD) + 1
+        digest = f"xxhash64({', '.join(map(quoted, on))})"
+        word, bit = F.expr(f"pmod(shiftright({digest}, 6), {words})"), f"shiftleft(1L, int({digest} & 63))"
+        bits = keys.frame.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+        rows = rows.join(F.broadcast(bits), (word == F.col("_word")) & F.expr(f"(_bits & {bit}) != 0"), "semi")
+    return balanced_join(rows, keys, on, "semi")

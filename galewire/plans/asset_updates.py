@@ -13,7 +13,7 @@ from galewire.plans import scope
 from galewire.plans.exposure_job import PAIR_COLUMNS, PAIR_SCHEMA
 from galewire.session import working_folder
 from galewire.sources.tables import COLUMNS, Sources, as_schema
-from galewire.sources.versioned import VersionedTable
+from galewire.sources.versioned import PairTable, VersionedTable
 
 CHANGE_TYPES = ("added", "changed", "removed")
 
@@ -78,7 +78,7 @@ def infrastructure_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exposure_by_asset_table(spark: SparkSession, folder: str) -> VersionedTable:
-    return VersionedTable(spark, folder, PAIR_SCHEMA, ["asset_id"])
+    return PairTable(spark, folder, PAIR_SCHEMA, ["asset_id"])
 
 
 def pairs_of(features: DataFrame, warned: ShapeIndex) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from galewire.operators.sizing import checkpoint, measure
-from galewire.operators.skew import balanced_join
+from galewire.operators.skew import balanced_join, with_listed_keys
 from galewire.sources.files import REPEATING_ROWS, Location
 
 _FULL, _APPEND, _MERGE = "full", "append", "merge"
@@ -66,7 +66,7 @@ class VersionedTable:
         if kind != _MERGE:
             return self.read(version - 1).where(F.lit(kind == _FULL))
         keys = measure(self._scan({version: kind}).select(*self.key).distinct())
-        return self._current(version - 1, lambda stored: balanced_join(stored, keys, self.key, "semi"))
+        return self._current(version - 1, lambda stored: with_listed_keys(stored, keys))
 
     def replace(self, version: int, rows: DataFrame) -> None:
         self._commit(version, _FULL, rows)

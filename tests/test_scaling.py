@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from galewire.functions.tiles import tiler
+from galewire.operators.sizing import BROADCAST_BYTES
 from galewire.operators.spatial_join import index_shapes, intersecting_pairs
 from galewire.plans import backfills, consequences, impact_areas, outage_models, scope, warning_updates
 from galewire.sources.partitioned import PartitionedTable
 from galewire.sources.tables import COLUMNS, Sources, as_schema
+from galewire.sources.versioned import PairTable
 from galewire.streaming.exposure import AssetCounters
 from tests.compare import assert_rows
 from tests.made_up import utc
@@ -139,3 +141,13 @@ def test_impact_areas_count_pairs_where_they_are_found(spark, town_dir, no_broad
     areas = impact_areas.sql_warning_impact_areas(spark, town_dir).select("area_id", "area_assets", "exposed_assets")
     assert largest_shuffle(areas) < PAIRS / 10
     assert_rows(areas, [("town", ASSETS, ASSETS)] * WARNINGS)
+
+
+def test_superseded_rows_are_found_without_shuffling_the_whole_table(spark, settings, tmp_path):
+    table = PairTable(spark, str(tmp_path), "asset bigint, pair bigint", ["asset"])
+    table.replace(0, spark.range(PAIRS).selectExpr("id div 2 AS asset", "id AS pair"))
+    table.merge(1, spark.range(300).selectExpr("id * 20 AS asset", "-id AS pair"))
+    settings({BROADCAST_BYTES: 2300})
+    superseded = table.superseded(1)
+    assert largest_shuffle(superseded) < PAIRS / 4
+    assert_rows(superseded, [(asset, 2 * asset + pair) for asset in range(0, 6000, 20) for pair in (0, 1)])
