@@ -151,3 +151,16 @@ def test_superseded_rows_are_found_without_shuffling_the_whole_table(spark, sett
     superseded = table.superseded(1)
     assert largest_shuffle(superseded) < PAIRS / 4
     assert_rows(superseded, [(asset, 2 * asset + pair) for asset in range(0, 6000, 20) for pair in (0, 1)])
+
+
+def test_snapshots_compare_only_the_pairs_of_revised_products(spark, town_dir, settings, tmp_path):
+    sources = Sources(spark, town_dir)
+    archive = sources["weather_warnings"]
+    revision = archive.where("product_id = 'w0'").withColumn("updated_at", F.lit(day(70)))
+    archive.union(revision).write.parquet(f"{tmp_path}/weather_warnings.parquet")
+    sources["infrastructure"].write.parquet(f"{tmp_path}/infrastructure.parquet")
+    settings({BROADCAST_BYTES: 4000})
+    snapshots = warning_updates.exposure_snapshots(spark, str(tmp_path))
+    assert largest_shuffle(snapshots) < PAIRS / 10
+    counts = snapshots.where("exposures > 0").select("exposures", "added", "removed")
+    assert_rows(counts, [(61 * ASSETS, 61 * ASSETS, 0), (PAIRS, 39 * ASSETS, 0), (PAIRS, 0, 0)])
