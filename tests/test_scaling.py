@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from galewire.functions.tiles import tiler
-from galewire.operators.sizing import BROADCAST_BYTES
+from galewire.operators.sizing import BROADCAST_BYTES, measure
 from galewire.operators.spatial_join import index_shapes, intersecting_pairs
 from galewire.plans import backfills, consequences, impact_areas, outage_models, scope, warning_updates
 from galewire.sources.partitioned import PartitionedTable
 from galewire.sources.tables import COLUMNS, Sources, as_schema
 from galewire.sources.versioned import PairTable
-from galewire.streaming.exposure import AssetCounters
+from galewire.streaming.exposure import AssetCounters, StormSessions
 from tests.compare import assert_rows
 from tests.made_up import utc
 from tests.shapes import box, line, point
@@ -164,3 +164,18 @@ def test_snapshots_compare_only_the_pairs_of_revised_products(spark, town_dir, s
     assert largest_shuffle(snapshots) < PAIRS / 10
     counts = snapshots.where("exposures > 0").select("exposures", "added", "removed")
     assert_rows(counts, [(61 * ASSETS, 61 * ASSETS, 0), (PAIRS, 39 * ASSETS, 0), (PAIRS, 0, 0)])
+
+
+def test_sessions_keep_no_second_copy_of_their_pairs(spark, town_dir, monkeypatch, tmp_path):
+    stored = []
+
+    def noting(frame, **figures):
+        stored.append(measure(frame, **figures))
+        return stored[-1]
+
+    monkeypatch.setattr("galewire.streaming.exposure.measure", noting)
+    sources = Sources(spark, town_dir)
+    job = StormSessions(scope.assets(sources), str(tmp_path))
+    job.process(sources["weather_warnings"], 0)
+    assert max(copy.rows for copy in stored) < PAIRS / 10
+    assert_rows(job.read().select("products", "exposed_assets"), [(1, ASSETS)] * WARNINGS)
