@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from galewire.operators.chains import overlap_groups
 from galewire.operators.components import connected_components
+from galewire.operators.distinct import distinct_pairs
 from galewire.operators.sizing import checkpoint, measure, spread
 from galewire.operators.skew import balanced_join
 from galewire.plans import scope
@@ -34,10 +35,11 @@ def storm_outbreak_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = Sources(spark, data_dir)
     warned = checkpoint(scope.warnings(sources).select("warning_id", "issued", "expired", "geometry"))
     members = checkpoint(assign_storms(warned))
-    pairs = scope.exposure_pairs(scope.assets(sources), spread(members), "storm_id")
-    exposed = pairs.groupBy("storm_id").agg(F.count_distinct("asset_id").alias("storm_assets"))
     sizes = members.groupBy("storm_id").agg(F.count("*").alias("storm_warnings"), F.min("issued").alias("storm_start"))
-    storms = sizes.join(exposed, "storm_id", "left").fillna({"storm_assets": 0})
+    sizes = measure(sizes.withColumn("storm", F.monotonically_increasing_id()))
+    pairs = scope.exposure_pairs(scope.assets(sources), spread(balanced_join(members, sizes, "storm_id")), "storm")
+    exposed = distinct_pairs(pairs, "asset_id", "storm").groupBy("storm").agg(F.count("*").alias("storm_assets"))
+    storms = sizes.frame.join(exposed, "storm", "left").fillna({"storm_assets": 0}).drop("storm")
     return balanced_join(members.select("warning_id", "storm_id"), storms, "storm_id")
 
 

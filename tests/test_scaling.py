@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from galewire.functions.tiles import tiler
+from galewire.operators.distinct import distinct_pairs
 from galewire.operators.sizing import BROADCAST_BYTES, measure
 from galewire.operators.spatial_join import index_shapes, intersecting_pairs
 from galewire.plans import backfills, consequences, impact_areas, outage_models, scope, warning_updates
@@ -179,3 +180,11 @@ def test_sessions_keep_no_second_copy_of_their_pairs(spark, town_dir, monkeypatc
     job.process(sources["weather_warnings"], 0)
     assert max(copy.rows for copy in stored) < PAIRS / 10
     assert_rows(job.read().select("products", "exposed_assets"), [(1, ASSETS)] * WARNINGS)
+
+
+def test_distinct_pairs_cross_the_shuffle_as_lists(spark, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 170})
+    rows = spark.range(PAIRS).selectExpr("string(nullif(id div 100, 3)) AS asset", "nullif(id % 80, 0) AS storm")
+    pairs = distinct_pairs(rows, "asset", "storm")
+    assert largest_shuffle(pairs) < PAIRS / 10
+    assert sorted(pairs.collect(), key=str) == sorted(rows.where("storm IS NOT NULL").distinct().collect(), key=str)
