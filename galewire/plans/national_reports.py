@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from galewire.functions.places import tile_x, tile_y
 from galewire.functions.ratios import percentage
-from galewire.functions.times import utc_month
+from galewire.functions.times import utc_date, utc_month
 from galewire.operators.sizing import checkpoint, spread
 from galewire.operators.spatial_join import HAS_SHAPE, PARTNER, index_shapes, intersecting_pairs, summarize_partners
 from galewire.plans import scope
@@ -129,16 +129,22 @@ def _with_totals(rows: DataFrame, *axes: str) -> DataFrame:
 def _asset_figures(pairs: DataFrame) -> DataFrame:
     """The cube's ``exposed_assets`` and ``emergency_assets``, still to be summed for the class ``ALL``."""
     types, cell = [*scope.WARNING_TYPES, EVERYTHING], ["issued_month", "asset_class"]
-    # One column per type tells whether the asset had an emergency of it, and is null if it had no such pair.
-    flags = (F.expr(f"max(emergency) FILTER (WHERE '{name}' IN (warning_type, '{EVERYTHING}'))") for name in types)
-    monthly = pairs.groupBy("asset_id", *cell).agg(*(flag.alias(name) for flag, name in zip(flags, types)))
-    per_asset = (
-        _with_totals(monthly, "issued_month")
-        .groupBy("asset_id", *cell)
-        .agg(*(F.max(name).alias(name) for name in types))
-    )
-    counts = F.array(*(F.struct(F.lit(name), F.count(name), F.count_if(name)) for name in types))
-    per_class = per_asset.groupBy(*cell).agg(counts.alias("counts"))
+    # Each type has two columns with a bit per month of the year: for any pair, and for an emergency.
+    masks = {
+        f"{name}_{kind}": f"bit_or(shiftleft(1, month)) FILTER (WHERE '{name}' IN (warning_type, '{EVERYTHING}'){more})"
+        for name in types
+        for kind, more in (("any", ""), ("emergency", " AND emergency"))
+    }
+    asset_year = ["asset_id", "asset_class", "year"]
+    yearly = pairs.groupBy(*asset_year).agg(*(F.expr(mask).alias(name) for name, mask in masks.items()))
+    per_asset = _with_totals(yearly, "year").groupBy(*asset_year).agg(*(F.bit_or(name).alias(name) for name in masks))
+    monthly = per_asset.selectExpr("*", f"explode(sequence(0, if(year = '{EVERYTHING}', 0, 12))) AS month")
+    bits = f"if(year = '{EVERYTHING}', -1, shiftleft(1, month))"
+    assets = {name: F.expr(f"count_if(({name} & {bits}) != 0)") for name in masks}
+    counts = F.array(*(F.struct(F.lit(name), assets[f"{name}_any"], assets[f"{name}_emergency"]) for name in types))
+    per_class = monthly.groupBy("year", "month", "asset_class").agg(counts.alias("counts"))
+    label = F.expr("if(month = 0, year, format_string('%s-%02d', year, month))")
+    per_class = per_class.withColumn("issued_month", label)
     figures = per_class.select(*cell, F.inline("counts").alias("warning_type", "exposed_assets", "emergency_assets"))
     return _with_totals(figures.where("exposed_assets > 0"), "asset_class")
 
@@ -161,7 +167,10 @@ def dashboard_cube(sources: Sources) -> DataFrame:
     """
     month = F.coalesce(utc_month("issued"), F.lit("unknown"))
     warned = scope.warnings(sources).withColumns({"issued_month": month, "emergency": F.expr("is_emergency <=> true")})
-    pairs = scope.exposure_pairs(scope.assets(sources), warned, *CUBE_AXES, "warning_id", "emergency")
+    # The unknown month is month 0 of a year of that name.
+    number = F.coalesce(F.month(utc_date("issued")), F.lit(0))
+    warned = warned.withColumns({"year": F.regexp_replace("issued_month", r"-\d\d$", ""), "month": number})
+    pairs = scope.exposure_pairs(scope.assets(sources), warned, *CUBE_AXES, "warning_id", "emergency", "year", "month")
     figures = _asset_figures(pairs).unionByName(_warning_figures(pairs), allowMissingColumns=True)
     names = ("exposures", "exposed_assets", "distinct_warnings", "emergency_assets")
     return figures.groupBy(*CUBE_AXES).agg(*(F.sum(name).alias(name) for name in names))

@@ -15,7 +15,7 @@ from galewire.functions.tiles import tiler
 from galewire.operators.distinct import distinct_pairs
 from galewire.operators.sizing import BROADCAST_BYTES, measure
 from galewire.operators.spatial_join import index_shapes, intersecting_pairs
-from galewire.plans import backfills, consequences, impact_areas, outage_models, scope, warning_updates
+from galewire.plans import backfills, consequences, impact_areas, national_reports, outage_models, scope, warning_updates
 from galewire.sources.partitioned import PartitionedTable
 from galewire.sources.tables import COLUMNS, Sources, as_schema
 from galewire.sources.versioned import PairTable
@@ -188,3 +188,11 @@ def test_distinct_pairs_cross_the_shuffle_as_lists(spark, settings):
     pairs = distinct_pairs(rows, "asset", "storm")
     assert largest_shuffle(pairs) < PAIRS / 10
     assert sorted(pairs.collect(), key=str) == sorted(rows.where("storm IS NOT NULL").distinct().collect(), key=str)
+
+
+def test_the_cube_shuffles_an_asset_once_per_year_and_once_for_all(spark, town_dir, no_broadcast):
+    cube = national_reports.dashboard_cube(Sources(spark, town_dir))
+    assert largest_shuffle(cube.select("exposed_assets")) <= 3 * ASSETS
+    days = {"2026-05": 31, "2026-06": 30, "2026-07": 31, "2026-08": 8, "ALL": WARNINGS}
+    wanted = [(month, "ALL", "SV", count * ASSETS, ASSETS, count, 0) for month, count in days.items()]
+    assert_rows(cube.where("asset_class = 'ALL' AND warning_type = 'SV'"), wanted)
