@@ -41,7 +41,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from galewire.functions.wkb import Shapes, expand, nest, offsets, read_shapes, records
+from galewire.functions.wkb import Shapes, expand, in_portions, nest, offsets, read_shapes, records
 
 Box = tuple[float, float, float, float]
 BOUNDS = ("xmin", "ymin", "xmax", "ymax")
@@ -313,7 +313,7 @@ def cutter(
     margin = reach + _SLACK if reach else 0.0
 
     def cut(values):
-        return _cut(values, grid, margin, window, for_points, sieve)
+        return in_portions(values, grid.size, lambda portion: _cut(portion, grid, margin, window, for_points, sieve))
 
     return F.arrow_udf(cut, ArrayType(PIECE))
 

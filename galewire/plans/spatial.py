@@ -67,7 +67,9 @@ def line_exposed_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many kilometres of each power line lay inside each warning; a long line may only graze it."""
     sources = Sources(spark, data_dir)
     lines = scope.assets(sources, ["power_line"]).select("asset_id", "geometry")
-    lines = overlay.with_length(lines.where(describe("geometry")["type"].endswith("LineString")), "line_km")
+    typed = lines.withColumn("is_line", describe("geometry")["type"].endswith("LineString"))
+    # Stored before they are filtered and cut, the lines need one Python worker per task instead of a chain of them.
+    lines = checkpoint(overlay.with_length(typed, "line_km")).where("is_line").drop("is_line")
     index = index_shapes(scope.warnings(sources).select("warning_id", "geometry"), LENGTH_GRID)
     exposed_km = _zero_if_negligible(F.least("inside_km", "line_km")).alias("exposed_km")
     return overlay.lengths_inside(lines, index, "asset_id").select("asset_id", "warning_id", "line_km", exposed_km)

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from galewire.functions.pieces import Grid, cutter
 from galewire.functions.tiles import tiler
 from galewire.operators.distinct import distinct_pairs
 from galewire.operators.sizing import BROADCAST_BYTES, measure
@@ -196,3 +197,7 @@ def test_the_cube_shuffles_an_asset_once_per_year_and_once_for_all(spark, town_d
     days = {"2026-05": 31, "2026-06": 30, "2026-07": 31, "2026-08": 8, "ALL": WARNINGS}
     wanted = [(month, "ALL", "SV", count * ASSETS, ASSETS, count, 0) for month, count in days.items()]
     assert_rows(cube.where("asset_class = 'ALL' AND warning_type = 'SV'"), wanted)
+
+
+def test_a_full_batch_is_cut_into_pieces_in_little_memory(spark):
+    assert_cut_in_little_memory(cutter(Grid(4), for_points=True).func)
