@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from galewire.operators.sizing import checkpoint, quoted
 from galewire.session import unique_name, working_folder
+from galewire.sources.files import REPEATING_ROWS
 
 SESSION_CATALOG = "spark_catalog"
 TABLE_NAME_PATTERN = r"[^.]+\.[^.]+\.[^.]+"
@@ -53,7 +54,7 @@ def prepare_table(rows: DataFrame, table: str) -> Callable[[], None]:
     if catalog != SESSION_CATALOG:
         return checkpoint(rows).writeTo(_identifier(parts)).createOrReplace
     folder = f"{spark.catalog.getDatabase(database).locationUri}/{name.lower()}.versions/{unique_name('version')}"
-    rows.write.parquet(folder)
+    rows.write.options(**REPEATING_ROWS).parquet(folder)
     return partial(_point_at, spark, _identifier(parts), folder, rows.schema)
 
 

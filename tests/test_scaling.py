@@ -17,6 +17,8 @@ from galewire.operators.distinct import distinct_pairs
 from galewire.operators.sizing import BROADCAST_BYTES, measure
 from galewire.operators.spatial_join import index_shapes, intersecting_pairs
 from galewire.plans import backfills, consequences, impact_areas, national_reports, outage_models, scope, warning_updates
+from galewire.sources.catalog import read_table, replace_table, working_table
+from galewire.sources.files import Location
 from galewire.sources.partitioned import PartitionedTable
 from galewire.sources.tables import COLUMNS, Sources, as_schema
 from galewire.sources.versioned import PairTable
@@ -201,3 +203,10 @@ def test_the_cube_shuffles_an_asset_once_per_year_and_once_for_all(spark, town_d
 
 def test_a_full_batch_is_cut_into_pieces_in_little_memory(spark):
     assert_cut_in_little_memory(cutter(Grid(4), for_points=True).func)
+
+
+def test_a_catalog_table_holds_each_outline_once(spark):
+    table = working_table(spark, "outlines")
+    replace_table(repeated_outlines(spark), table)
+    assert sum(Location(spark, file).size() for file in read_table(spark, table).inputFiles()) < 6e6
+    assert read_table(spark, table).count() == 12_000
