@@ -179,7 +179,8 @@ class _Join:
         rows = rows if self.is_outer else rows.where("size(_spots) + size(_pieces) > 0")
         values += ["_spots", "_pieces"]
         firsts = (F.expr(f"first({name}) AS {name}") for name in values)
-        copies = spread(rows, *self.ids, small=self.is_small).groupBy(*self.ids)
+        # Shuffled first, the rows are sorted by tasks of a steady size, and not by each scan with all that it decoded.
+        copies = self._by_id(rows).groupBy(*self.ids)
         once = self._shared(copies.agg(*firsts, F.count("*").alias("_copies")))
         points = once.where(f"size(_spots) > 0 OR {_IS_SIMPLE}") if self.simple_as_points else once.drop("_pieces")
         return points, once.where("size(_spots) = 0").drop("_spots")
@@ -188,12 +189,14 @@ class _Join:
         """The same for stored rows without copies. Only the shapes are shuffled."""
         points = self.left.where(self.is_point).select(*self.left_columns, self.locate("geometry").alias("_spots"))
         shapes = self.left.where(~self.is_point).select(*self.left_columns, self.cut("geometry").alias("_pieces"))
-        shapes = spread(shapes, *self.ids, small=True) if self.is_small else shapes.repartition(*self.ids)
-        shapes = self._shared(shapes)
+        shapes = self._shared(self._by_id(shapes))
         if self.simple_as_points:
             points = points.unionByName(shapes.where(_IS_SIMPLE), allowMissingColumns=True)
         return points, shapes
 
+    def _by_id(self, rows: DataFrame) -> DataFrame:
+        return spread(rows, *self.ids, small=True) if self.is_small else rows.repartition(*self.ids)
+
     def _shared(self, shuffled: DataFrame) -> DataFrame:
         """A generator keeps each reader's filters and projections above the shuffle, so that all reuse it."""
         values = ", ".join(map(quoted, shuffled.drop(*map(F.col, self.ids)).columns))

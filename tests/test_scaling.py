@@ -23,7 +23,7 @@ from galewire.sources.partitioned import PartitionedTable
 from galewire.sources.tables import COLUMNS, Sources, as_schema
 from galewire.sources.versioned import PairTable
 from galewire.streaming.exposure import AssetCounters, StormSessions
-from tests.compare import assert_rows
+from tests.compare import assert_rows, executed_plan
 from tests.made_up import utc
 from tests.shapes import box, line, point
 
@@ -210,3 +210,8 @@ def test_a_catalog_table_holds_each_outline_once(spark):
     replace_table(repeated_outlines(spark), table)
     assert sum(Location(spark, file).size() for file in read_table(spark, table).inputFiles()) < 6e6
     assert read_table(spark, table).count() == 12_000
+
+
+def test_decoded_assets_reach_their_shuffle_unsorted(spark, town_dir, large_inputs):
+    steps = executed_plan(national_reports.unexposed_assets(spark, town_dir))
+    assert "Sort" not in steps[: steps.index("ArrowEvalPython")].rsplit("Exchange hashpartitioning", 1)[1]
