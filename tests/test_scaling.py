@@ -16,7 +16,15 @@ from galewire.functions.tiles import tiler
 from galewire.operators.distinct import distinct_pairs
 from galewire.operators.sizing import BROADCAST_BYTES, measure
 from galewire.operators.spatial_join import index_shapes, intersecting_pairs
-from galewire.plans import backfills, consequences, impact_areas, national_reports, outage_models, scope, warning_updates
+from galewire.plans import (
+    backfills,
+    consequences,
+    impact_areas,
+    national_reports,
+    outage_models,
+    scope,
+    warning_updates,
+)
 from galewire.sources.catalog import read_table, replace_table, working_table
 from galewire.sources.files import Location
 from galewire.sources.partitioned import PartitionedTable
