@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import DataFrame
 
-from galewire.plans import scope
+from galewire.plans import backfills, scope
 from galewire.sources.tables import COLUMNS, Sources, as_schema
 from galewire.streaming.exposure import ExposureUpsert
 from tests.compare import assert_rows, executed_plan
@@ -84,3 +84,9 @@ def test_a_resumed_feed_joins_its_assets_where_they_are_stored(spark, state_dir,
     assert largest_shuffle(pairs) < TOWERS
     assert_rows(pairs, PAIRS)
     assert spark.catalog.listTables() == tables
+
+
+def test_the_national_job_finds_the_states_of_points_without_a_shuffle(spark, state_dir, checkpointed):
+    assert_rows(backfills.national_exposure_job(spark, state_dir).select("asset_id", "warning_id"), PAIRS)
+    (in_states,) = (plan for plan in checkpointed if "asset_id" in plan.columns)
+    assert largest_shuffle(in_states) < TOWERS / 10
