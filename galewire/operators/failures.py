@@ -4,6 +4,9 @@ Testing every scenario on its own copy of the graph would cost scenarios times e
 scenarios are divided step by step into ever smaller groups, and each group contracts the edges that
 none of its scenarios breaks (offline dynamic connectivity; Eppstein, J. Algorithms 1994). A group's
 graph is then no larger than its own failures, so every step costs a small multiple of all failures.
+
+Parts of the graph that only meet at the root don't affect each other. So each such *region* numbers
+its own scenarios, and the steps depend on how many hit one region, not on how many there are in all.
 """
 
 from __future__ import annotations
@@ -44,34 +47,57 @@ def _contracted(failing: DataFrame, merges: Measured) -> DataFrame:
     return checkpoint(failing.where("src != dst"))
 
 
+def _with_regions(edges: DataFrame) -> DataFrame:
+    """Add the ``region`` of each edge: the least node that it reaches without passing the root."""
+    rootless = edges.select(
+        *(F.coalesce(F.nullif(end, F.lit(ROOT)), F.greatest("src", "dst")).alias(end) for end in ("src", "dst"))
+    )
+    regions = connected_components(rootless).withColumnRenamed("component", "region")
+    return balanced_join(edges.withColumn("node", F.greatest("src", "dst")), regions, "node").drop("node")
+
+
+def _cases(failing: DataFrame) -> Measured:
+    """A ``case`` for each region and scenario that hits it, with its ``number`` there and the region's ``last`` one."""
+    hits = checkpoint(failing.select("region", "scenario").distinct())
+    sizes = hits.groupBy("region").agg(F.expr("count(*) - 1 AS last"))
+    numbered = number_within(hits, "region", ["scenario"], "number").withColumn("number", F.col("number") - 1)
+    cases = balanced_join(numbered, sizes, "region").withColumn("case", F.monotonically_increasing_id())
+    return measure(cases, most=F.expr("coalesce(max(last) + 1, 0)"))
+
+
 def cut_off_nodes(edges: DataFrame, failures: DataFrame) -> DataFrame:
     """Each ``scenario`` with every ``node`` that has no path to :data:`ROOT` in it.
 
     ``edges`` has the text columns ``edge``, ``src`` and ``dst``, and connects all nodes to the root.
     ``failures`` lists the ``edge`` names that each ``scenario`` takes away.
     """
-    names = failures.select("scenario").distinct().withColumn("all", F.lit(0))
-    numbered = number_within(names, "all", ["scenario"], "number")
-    scenarios = measure(numbered.selectExpr("scenario", "number - 1 AS number"))
-    steps = math.ceil(math.log(max(scenarios.rows, 2), _MOST_SUBGROUPS))
-    subgroups = math.floor(scenarios.rows ** (1 / steps)) + 1
-    # A scenario's group at each step is a longer prefix of its number.
-    groups = [F.expr(f"number div {subgroups**rest}") for rest in range(steps, -1, -1)]
-
-    broken = measure(balanced_join(failures, scenarios, "scenario").select("edge", "number"))
+    breakable = measure(failures.select("edge").distinct())
     whole = checkpoint(edges.withColumn("group", F.lit(0).cast("long")))
-    history = [_merges(balanced_join(whole, broken, "edge", "anti"))]
-    failing = _contracted(balanced_join(whole, broken, "edge"), history[0])
-    for group in groups[1:]:
-        breakers = failing.groupBy("group", "edge", "src", "dst").agg(F.collect_set(group).alias("breaking"))
-        sparing = f"array_except(sequence(group * {subgroups}, (group + 1) * {subgroups} - 1), breaking)"
-        history.append(_merges(breakers.selectExpr(f"explode({sparing}) AS group", "src", "dst")))
+    history = [_merges(balanced_join(whole, breakable, "edge", "anti"))]
+    fragile = _with_regions(_contracted(balanced_join(whole, breakable, "edge", "semi"), history[0]))
+    # Every step moves the failures again, so from here on numbers stand for the names of edges and scenarios.
+    fragile = fragile.withColumn("link", F.monotonically_increasing_id())
+    failing = checkpoint(balanced_join(failures.select("edge", "scenario"), fragile, "edge").drop("edge"))
+    cases = _cases(failing)
+    failing = checkpoint(balanced_join(failing, cases, ["region", "scenario"]).drop("region", "scenario"))
+
+    steps = math.ceil(math.log(max(cases.figures["most"], 2), _MOST_SUBGROUPS))
+    subgroups = math.floor(cases.figures["most"] ** (1 / steps)) + 1
+    # A case's group at each step is a longer prefix of its number.
+    widths = [subgroups**rest for rest in range(steps, -1, -1)]
+    groups = [F.expr(f"number div {width}") for width in widths]
+    for width, group in zip(widths[1:], groups[1:]):
+        breakers = failing.groupBy("group", "link", "src", "dst", "last").agg(F.collect_set(group).alias("breaking"))
+        parts = f"sequence(group * {subgroups}, least((group + 1) * {subgroups} - 1, last div {width}))"
+        history.append(_merges(breakers.selectExpr(f"explode(array_except({parts}, breaking)) AS group", "src", "dst")))
         failing = _contracted(failing.withColumn("group", group), history[-1])
 
-    # With a group for each scenario, every node that remains is cut off, and so is all that was merged into it.
-    lost = failing.selectExpr("number", "explode(array(src, dst)) AS merged").where(F.col("merged") != ROOT).distinct()
+    # With a group for each case, every node that remains is cut off, and so is all that was merged into it.
+    ends = failing.select("case", "number", F.explode(F.array("src", "dst")).alias("merged"))
+    lost = ends.where(F.col("merged") != ROOT).distinct()
     for group, merges in zip(reversed(groups), reversed(history)):
         heads = measure(lost.withColumn("group", group))
         members = balanced_join(merges.frame.where(F.col("merged") != ROOT), heads, ["group", "merged"])
-        lost = heads.frame.select("number", "merged").union(members.select("number", "node"))
-    return balanced_join(lost, scenarios, "number").selectExpr("scenario", "merged AS node")
+        lost = heads.frame.select("case", "number", "merged").union(members.select("case", "number", "node"))
+    names = cases.viewed_as(cases.frame.select("case", "scenario"))
+    return balanced_join(lost, names, "case").selectExpr("scenario", "merged AS node")

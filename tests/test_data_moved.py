@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import DataFrame
 
+from galewire.operators.failures import ROOT, cut_off_nodes
 from galewire.plans import backfills, scope
 from galewire.sources.tables import COLUMNS, Sources, as_schema
 from galewire.streaming.exposure import ExposureUpsert
@@ -90,3 +91,15 @@ def test_the_national_job_finds_the_states_of_points_without_a_shuffle(spark, st
     assert_rows(backfills.national_exposure_job(spark, state_dir).select("asset_id", "warning_id"), PAIRS)
     (in_states,) = (plan for plan in checkpointed if "asset_id" in plan.columns)
     assert largest_shuffle(in_states) < TOWERS / 10
+
+
+def test_a_failure_costs_nothing_in_regions_that_it_misses(spark, checkpointed):
+    edges = [(f"feed {n}", ROOT, f"near {n}") for n in range(20)]
+    edges += [(f"spur {n}", f"near {n}", f"far {n}") for n in range(20)]
+    found = cut_off_nodes(
+        spark.createDataFrame(edges, "edge string, src string, dst string"),
+        spark.createDataFrame([(f"no {edge}", edge) for edge, _, _ in edges], "scenario string, edge string"),
+    )
+    losses = (("feed", "near"), ("feed", "far"), ("spur", "far"))
+    assert_rows(found, [(f"no {edge} {n}", f"{node} {n}") for n in range(20) for edge, node in losses])
+    assert max(plan.count() for plan in checkpointed) <= 2 * len(edges)
