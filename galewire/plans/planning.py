@@ -64,18 +64,19 @@ def monthly_history(sources: Sources, last_year: int) -> DataFrame:
     """Per state, class, ``year`` and ``month`` of issue: the ``exposures`` and the ``warnings`` behind them."""
     day = utc_date("issued")
     dated = scope.warnings(sources, year=None).withColumns({"year": F.year(day), "month": F.month(day)})
-    past = dated.where(F.col("year") <= last_year).select("warning_id", "year", "month", "geometry")
+    # Each product has one row and is only counted, so a number can stand for its long id.
+    number = F.monotonically_increasing_id().alias("warning")
+    past = dated.where(F.col("year") <= last_year).select(number, "year", "month", "geometry")
     assets = scope.assets(sources).select("asset_id", "asset_class", "asset_geometry", "geometry")
     index, in_states = together(
         sources.spark,
         lambda: index_shapes(past),
-        lambda: checkpoint(intersecting_pairs(assets, scope.state_index(sources), "asset_id")),
+        lambda: scope.assets_by_state(assets, scope.state_index(sources)),
     )
-    placed = in_states.withColumnRenamed("asset_geometry", "geometry")
     return (
-        intersecting_pairs(placed, index, ["asset_id", "state_code"])
+        intersecting_pairs(in_states.drop("asset_geometry"), index, ["asset_id", "state_code"], exact_copies=True)
         .groupBy("state_code", "asset_class", "year", "month")
-        .agg(F.count("*").alias("exposures"), F.count_distinct("warning_id").alias("warnings"))
+        .agg(F.count("*").alias("exposures"), F.count_distinct("warning").alias("warnings"))
     )
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from galewire.operators.failures import ROOT, cut_off_nodes
-from galewire.plans import backfills, scope
+from galewire.plans import backfills, planning, scope
 from galewire.sources.tables import COLUMNS, Sources, as_schema
 from galewire.streaming.exposure import ExposureUpsert
 from tests.compare import assert_rows, executed_plan
@@ -103,3 +103,13 @@ def test_a_failure_costs_nothing_in_regions_that_it_misses(spark, checkpointed):
     losses = (("feed", "near"), ("feed", "far"), ("spur", "far"))
     assert_rows(found, [(f"no {edge} {n}", f"{node} {n}") for n in range(20) for edge, node in losses])
     assert max(plan.count() for plan in checkpointed) <= 2 * len(edges)
+
+
+def test_the_monthly_history_moves_points_once_and_no_warning_ids(spark, state_dir, checkpointed):
+    history = planning.monthly_history(Sources(spark, state_dir), 2026)
+    warned = STORMS + 3
+    counts = [("power_tower", TOWERS * warned, warned), ("power_line", 2 * warned + 1, warned + 1)]
+    assert_rows(history.select("asset_class", "exposures", "warnings"), counts)
+    (in_states,) = (plan for plan in checkpointed if "asset_id" in plan.columns)
+    assert largest_shuffle(in_states) < TOWERS / 10
+    assert not any("warning_id" in plan.columns for plan in checkpointed)
