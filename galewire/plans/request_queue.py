@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from galewire.operators.sizing import Measured, checkpoint, measure, spread
 from galewire.operators.skew import balanced_join
-from galewire.operators.spatial_join import ShapeIndex, intersecting_pairs
+from galewire.operators.spatial_join import ShapeIndex, index_shapes, intersecting_pairs, pairs_with_copies
 from galewire.plans import scope
 from galewire.plans.requests import validate_requests
 from galewire.session import together, working_folder
@@ -41,13 +41,15 @@ def _warning_shapes(sources: Sources, requests: DataFrame, boundaries: ShapeInde
 
 
 def _asset_kinds(sources: Sources, requests: DataFrame, boundaries: ShapeIndex) -> tuple[DataFrame, Measured]:
-    """The assets with their ``kind``, and each request's kinds with their number of ``regional_assets``."""
+    """Each ``asset`` once, as a number, with its ``kind``; and each request's ``regional_assets`` per kind."""
     wanted = _combinations(requests, state_code="regions", asset_class="asset_classes")
     power = scope.assets(sources, None).select("asset_id", "asset_class", "asset_geometry", "geometry")
     placed = (
-        intersecting_pairs(_wanted_by_any(power, wanted, "asset_class"), boundaries, "asset_id")
+        pairs_with_copies(_wanted_by_any(power, wanted, "asset_class"), boundaries, "asset_id")
+        .repartition("asset_id")
         .groupBy("asset_id", "asset_class", F.col("asset_geometry").alias("geometry"))
         .agg(F.sort_array(F.collect_set("state_code")).alias("states"))
+        .select(F.monotonically_increasing_id().alias("asset"), "asset_class", "states", "geometry")
     )
     assets = checkpoint(placed.withColumn("kind", F.to_json(F.array_prepend("states", F.col("asset_class")))))
     kinds = assets.groupBy("kind", "asset_class", "states").agg(F.count("*").alias("regional_assets"))
@@ -67,8 +69,8 @@ def summarize_requests(sources: Sources, requests: DataFrame, rejects: str) -> D
         lambda: _warning_shapes(sources, valid, boundaries),
         lambda: _asset_kinds(sources, valid, boundaries),
     )
-    distinct_shapes = spread(shapes.drop("request_id"), "shape").distinct()
-    pairs = scope.exposure_pairs(assets, distinct_shapes, "shape", "kind")
+    index = index_shapes(spread(shapes.drop("request_id"), "shape").distinct())
+    pairs = intersecting_pairs(assets.drop("asset_class", "states"), index, "asset", unique=True)
     counts = pairs.groupBy("shape", "kind").agg(F.count("*").alias("exposures"))
     of_own_shapes = balanced_join(counts, shapes.drop("geometry"), "shape", costly_left=True)
     per_kind = of_own_shapes.groupBy("request_id", "kind").agg(F.sum("exposures").alias("exposures"))

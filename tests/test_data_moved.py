@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from galewire.operators.failures import ROOT, cut_off_nodes
-from galewire.plans import backfills, planning, scope
+from galewire.plans import backfills, planning, request_queue, scope
 from galewire.sources.tables import COLUMNS, Sources, as_schema
 from galewire.streaming.exposure import ExposureUpsert
 from tests.compare import assert_rows, executed_plan
@@ -113,3 +113,8 @@ def test_the_monthly_history_moves_points_once_and_no_warning_ids(spark, state_d
     (in_states,) = (plan for plan in checkpointed if "asset_id" in plan.columns)
     assert largest_shuffle(in_states) < TOWERS / 10
     assert not any("warning_id" in plan.columns for plan in checkpointed)
+
+
+def test_requests_count_each_asset_once_without_storing_its_id(spark, state_dir, checkpointed):
+    assert_rows(request_queue.run_request_summaries(spark, state_dir), [(1, 1, STORMS + 4, len(ASSETS), len(PAIRS))])
+    assert not any("asset_id" in plan.columns for plan in checkpointed)
