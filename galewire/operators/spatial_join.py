@@ -56,13 +56,18 @@ _PointJoin = Callable[[str, Column], DataFrame]
 
 @dataclass(frozen=True)
 class ShapeIndex:
-    """Rows cut into pieces, stored and measured. ``columns`` are the attributes that they carry."""
+    """Rows cut into pieces, stored and measured. ``columns`` are the attributes that they carry.
+
+    A caller that needs only some of the partners of a left row within one cell can name their pieces
+    as ``local_pieces``. A join may then leave out that row's other partners.
+    """
 
     pieces: Measured
     columns: list[str]
     grid: Grid
     extent: Box | None
     cells: CellSieve
+    local_pieces: Measured | None = None
 
 
 def with_pieces(
@@ -162,6 +167,7 @@ class _Join:
         self.is_semi, self.is_outer, self.keeps_copies = how == "semi", how == "left", not key
         self.is_small = is_small(left)
         self.simple_as_points = many_points and not index.pieces.fits_broadcast
+        self.point_partners = index.local_pieces or index.pieces
         self.is_point = _is_point() & F.lit(many_points)
         # What lies outside the index's cells is dropped before any shuffle, unless every row has to remain.
         near = {} if self.is_outer else {"window": index.extent, "sieve": index.cells}
@@ -232,7 +238,7 @@ class _Join:
             # Spark would infer this filter for some readers only, which then couldn't share the shuffle.
             rows = rows.where(" AND ".join(f"{name} IS NOT NULL" for name in self.on))
         sample = self._sampled_cells.where("_as_point")
-        rows, pieces, keys = salted_sides(rows, self.index.pieces.frame, ["_cell", *self.on], sample, list(self.ids))
+        rows, pieces, keys = salted_sides(rows, self.point_partners.frame, ["_cell", *self.on], sample, list(self.ids))
         rows = self._shared(rows.repartition(*keys), *keys)
         points = self._once(rows.where("_pieces IS NULL").drop("_pieces"), *keys)
         shapes = self._once(rows.where("_pieces IS NOT NULL"), *keys).drop("_salt", *fields)
@@ -281,7 +287,7 @@ class _Join:
         return F.expr(test) if self.where is None else self.where & F.expr(test)
 
     def _join_cells(self, placed: DataFrame, of_points: bool, how: str, condition: Column) -> DataFrame:
-        pieces = self.index.pieces
+        pieces = self.point_partners if of_points else self.index.pieces
         sample = None if pieces.fits_broadcast else self._sampled_cells.where("_as_point" if of_points else "_as_shape")
         return balanced_join(placed, pieces, ["_cell", *self.on], how, condition, sample)
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from galewire.functions.times import MINUTE, minutes_between, slot_of
 from galewire.operators import periods
-from galewire.operators.spatial_join import BOUNDARY_GRID, index_shapes, summarize_partners
+from galewire.operators.sizing import Measured, measure
+from galewire.operators.spatial_join import BOUNDARY_GRID, index_shapes, intersecting_pairs, summarize_partners
 from galewire.plans import scope
 from galewire.plans.scope import EVER_IN_FORCE, IS_TORNADO
 from galewire.sources.tables import Sources
@@ -43,6 +46,20 @@ def operator_peak_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.join(peaks, "operator_id").withColumnRenamed("peak", "peak_assets")
 
 
+def _escalating_pieces(pieces: DataFrame) -> Measured:
+    """In each cell, the tornado warnings issued during a thunderstorm warning there, and those thunderstorm warnings.
+
+    No others can take part in an escalation over an asset that lies within that cell.
+    """
+    cell = Window.partitionBy("_cell")
+    earlier = periods.so_far(cell.orderBy("issued", F.desc("is_tornado")))
+    later = periods.so_far(cell.orderBy(F.desc("issued"), "is_tornado"))
+    in_storm = F.col("issued") < F.expr("max(if(is_tornado, NULL, expired))").over(earlier)
+    has_tornado = F.expr("min(if(is_tornado, issued, NULL))").over(later) < F.col("expired")
+    marked = pieces.withColumn("escalates", F.when(F.col("is_tornado"), in_storm).otherwise(has_tornado))
+    return measure(marked.where("escalates").drop("escalates"))
+
+
 def warning_escalations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a thunderstorm warning over an asset escalated to a tornado warning, and with how much notice.
 
@@ -52,7 +69,10 @@ def warning_escalations(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = Sources(spark, data_dir)
     warned = scope.warnings(sources).withColumn("is_tornado", F.expr(IS_TORNADO))
     dated = warned.where(f"if(is_tornado, issued IS NOT NULL, {EVER_IN_FORCE})")
-    pairs = scope.exposure_pairs(scope.assets(sources), dated, "warning_id", "is_tornado", "issued", "expired")
+    index = index_shapes(dated.select("warning_id", "is_tornado", "issued", "expired", "geometry"))
+    index = replace(index, local_pieces=_escalating_pieces(index.pieces.frame))
+    assets = scope.assets(sources).select("asset_id", "geometry")
+    pairs = intersecting_pairs(assets, index, "asset_id", exact_copies=True)
     takeover = periods.takes_over_at("asset_id", "issued", F.expr("if(is_tornado, NULL, expired)"), "warning_id")
     turns = pairs.withColumn("since", F.when(F.col("is_tornado"), F.col("issued")).otherwise(takeover))
     timeline = periods.so_far(Window.partitionBy("asset_id").orderBy("since", "is_tornado"))

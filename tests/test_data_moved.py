@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from galewire.operators.failures import ROOT, cut_off_nodes
-from galewire.plans import backfills, planning, request_queue, scope
+from galewire.plans import backfills, planning, request_queue, scope, timelines
 from galewire.sources.tables import COLUMNS, Sources, as_schema
 from galewire.streaming.exposure import ExposureUpsert
 from tests.compare import assert_rows, executed_plan
@@ -118,3 +118,13 @@ def test_the_monthly_history_moves_points_once_and_no_warning_ids(spark, state_d
 def test_requests_count_each_asset_once_without_storing_its_id(spark, state_dir, checkpointed):
     assert_rows(request_queue.run_request_summaries(spark, state_dir), [(1, 1, STORMS + 4, len(ASSETS), len(PAIRS))])
     assert not any("asset_id" in plan.columns for plan in checkpointed)
+
+
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_only_pairs_that_can_escalate_are_shuffled(spark, state_dir, request, large_inputs, shuffled):
+    if shuffled:
+        request.getfixturevalue("no_broadcast")
+    found = timelines.warning_escalations(spark, state_dir)
+    assert largest_shuffle(found) < len(PAIRS) / 10
+    in_town = [(asset, "during", "storm 1", 360.0) for asset in ASSETS]
+    assert_rows(found, [*in_town, ("long line", "far away", "storm 4", 360.0)])
