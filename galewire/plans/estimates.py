@@ -88,4 +88,5 @@ def coarse_exposure_screen(spark: SparkSession, data_dir: str, tolerance: float
     index = index_shapes(scope.warnings(sources).select("geometry"), grid, exact=False)
     screened = scope.assets(sources).select("asset_id", "asset_class", "geometry")
     figures = F.count(PARTNER).alias("possible_warnings"), F.max(HAS_SHAPE).alias("has_shape")
-    return summarize_partners(screened, index, "asset_id", *figures).where("has_shape").drop("has_shape")
+    counts = summarize_partners(screened, index, "asset_id", *figures, exact_copies=True)
+    return counts.where("has_shape").drop("has_shape")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from galewire.operators.failures import ROOT, cut_off_nodes
-from galewire.plans import backfills, planning, request_queue, scope, timelines
+from galewire.plans import backfills, estimates, planning, request_queue, scope, timelines
 from galewire.sources.tables import COLUMNS, Sources, as_schema
 from galewire.streaming.exposure import ExposureUpsert
 from tests.compare import assert_rows, executed_plan
@@ -128,3 +128,11 @@ def test_only_pairs_that_can_escalate_are_shuffled(spark, state_dir, request, la
     assert largest_shuffle(found) < len(PAIRS) / 10
     in_town = [(asset, "during", "storm 1", 360.0) for asset in ASSETS]
     assert_rows(found, [*in_town, ("long line", "far away", "storm 4", 360.0)])
+
+
+def test_sketched_points_are_sorted_once(spark, state_dir, no_broadcast, large_inputs, monkeypatch):
+    joins, join = [], scope.exposure_pairs
+    monkeypatch.setattr(scope, "exposure_pairs", lambda *arguments: joins.append(join(*arguments)) or joins[-1])
+    found = estimates.approx_exposed_assets(spark, state_dir).collect()
+    assert sum(row.exposures for row in found) == len(PAIRS)
+    assert steps_of_points(joins[0]).count("Sort [") == 1
