@@ -29,7 +29,8 @@ def exposure_by_area(sources: Sources, areas: DataFrame) -> DataFrame:
     area = areas.drop("geometry").columns
     warned = scope.warnings(sources).selectExpr(f"{IS_TORNADO} AS is_tornado", "geometry")
     index = index_shapes(warned.unionByName(spread(areas), allowMissingColumns=True))
-    matches = intersecting_pairs(scope.assets(sources).select("asset_id", "asset_class", "geometry"), index, "asset_id")
+    assets = scope.assets(sources).select("asset_id", "asset_class", "geometry")
+    matches = intersecting_pairs(assets, index, "asset_id", exact_copies=True)
     parts = matches.groupBy("asset_id", "asset_class", *area, F.isnull("is_tornado").alias("is_area")).agg(
         F.count("is_tornado").alias("exposures"), count_where("is_tornado", "tornado_exposures")
     )
@@ -104,6 +105,7 @@ def unexposed_assets(spark: SparkSession, data_dir: str) -> DataFrame:
         "asset_id",
         F.count(PARTNER).alias("exposures"),
         F.expr(f"if(max({HAS_SHAPE}), 'not_warned', 'shapeless') AS reason"),
+        exact_copies=True,
     )
     return counts.where("exposures = 0").drop("exposures")
 

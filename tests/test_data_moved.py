@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from galewire.operators.failures import ROOT, cut_off_nodes
-from galewire.plans import backfills, estimates, planning, request_queue, scope, timelines
+from galewire.plans import backfills, estimates, national_reports, planning, request_queue, scope, timelines
 from galewire.sources.tables import COLUMNS, Sources, as_schema
 from galewire.streaming.exposure import ExposureUpsert
 from tests.compare import assert_rows, executed_plan
@@ -136,3 +136,9 @@ def test_sketched_points_are_sorted_once(spark, state_dir, no_broadcast, large_i
     found = estimates.approx_exposed_assets(spark, state_dir).collect()
     assert sum(row.exposures for row in found) == len(PAIRS)
     assert steps_of_points(joins[0]).count("Sort [") == 1
+
+
+def test_points_that_may_be_unexposed_are_sorted_once(spark, state_dir, no_broadcast, large_inputs):
+    found = national_reports.unexposed_assets(spark, state_dir)
+    assert steps_of_points(found).count("Sort [") == 1
+    assert_rows(found, [])
