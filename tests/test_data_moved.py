@@ -2,11 +2,23 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from galewire.operators.failures import ROOT, cut_off_nodes
-from galewire.plans import backfills, estimates, national_reports, planning, request_queue, scope, timelines
+from galewire.plans import (
+    backfills,
+    estimates,
+    national_reports,
+    planning,
+    request_queue,
+    scope,
+    timelines,
+    warning_updates,
+)
 from galewire.sources.tables import COLUMNS, Sources, as_schema
 from galewire.streaming.exposure import ExposureUpsert
 from tests.compare import assert_rows, executed_plan
@@ -71,6 +83,25 @@ def steps_of_points(frame: DataFrame) -> str:
     return steps[: steps.index("ArrowEvalPython")].rsplit("SortMergeJoin", 1)[1]
 
 
+def steps_run(frame: DataFrame) -> list:
+    """The steps of a plan that has run. Those below a reused shuffle are listed once."""
+    steps = [frame._jdf.queryExecution().executedPlan()]
+    for step in steps:
+        if step.nodeName() == "AdaptiveSparkPlan":
+            steps.append(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            steps.append(step.plan())
+        else:
+            steps += map(step.children().apply, range(step.children().size()))
+    return steps
+
+
+def total(frames: list[DataFrame], kind: str, counter: str) -> int:
+    """Sum one of Spark's counters over all steps of one kind, in plans that have run."""
+    steps = (step for frame in frames for step in steps_run(frame) if step.nodeName().startswith(kind))
+    return sum(step.metrics().apply(counter).value() for step in steps)
+
+
 def test_points_meet_their_copies_and_partners_in_one_shuffle(spark, state_dir, no_broadcast, large_inputs):
     pairs = scope.national_pairs(Sources(spark, state_dir), "warning_id")
     assert steps_of_points(pairs).count("Exchange hashpartitioning") == 1
@@ -142,3 +173,15 @@ def test_points_that_may_be_unexposed_are_sorted_once(spark, state_dir, no_broad
     found = national_reports.unexposed_assets(spark, state_dir)
     assert steps_of_points(found).count("Sort [") == 1
     assert_rows(found, [])
+
+
+def test_a_merge_reads_no_stored_pair_more_than_twice(spark, state_dir, checkpointed, tmp_path):
+    sources = Sources(spark, state_dir)
+    archive = sources["weather_warnings"]
+    revision = archive.where("product_id = 'storm 0'").withColumn("updated_at", F.lit(day(20)))
+    archive.union(revision).write.parquet(f"{tmp_path}/weather_warnings.parquet")
+    sources["infrastructure"].write.parquet(f"{tmp_path}/infrastructure.parquet")
+    merged = warning_updates.exposure_merge_warning_updates(spark, str(tmp_path), day(10))
+    actions = Counter(row.merge_action for row in merged.collect())
+    assert actions == {"kept": 12 * len(ASSETS) + 1, "updated": len(ASSETS), "inserted": 20 * len(ASSETS)}
+    assert 0 < total([merged, *checkpointed], "Scan parquet", "numOutputRows") < 2.1 * len(PAIRS)

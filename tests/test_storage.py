@@ -139,6 +139,17 @@ def test_versions_stay_readable_and_replays_change_nothing(spark, tmp_path, comp
         table.append(2, rows(("late", 0)))
 
 
+@pytest.mark.parametrize("compact_after", [2, 32])
+def test_a_table_that_clears_all_keys_keeps_only_the_newest_rows(spark, tmp_path, compact_after):
+    table = VersionedTable(spark, str(tmp_path), "key string, value int", ["key"], compact_after, clears_all_keys=True)
+    merges = [([("a", 1), ("b", 2), ("c", 3)], "abc"), ([("a", 4), ("a", 5)], "ab"), ([("a", 6), ("d", 7)], "ad")]
+    for version, (rows, keys) in enumerate(merges):
+        table.merge(version, spark.createDataFrame(rows, table.schema), spark.createDataFrame(zip(keys), "key string"))
+    assert_rows(table.read(1), [("a", 4), ("a", 5), ("c", 3)])
+    assert_rows(table.superseded(1), [("a", 1), ("b", 2)])
+    assert_rows(table.read(), [("a", 6), ("c", 3), ("d", 7)])
+
+
 def test_a_tiled_table_offers_only_what_is_near(spark, tmp_path):
     rows = [("near", point(-89, 41)), ("far", point(10, 10)), ("passing", line((-120, 41), (-60, 41))), ("lost", None)]
     table = TiledTable(spark.createDataFrame(rows, "name string, geometry binary"), str(tmp_path / "tiles"))
