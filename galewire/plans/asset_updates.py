@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from galewire.functions.geometry import describe
 from galewire.operators.sizing import checkpoint, measure
-from galewire.operators.spatial_join import ShapeIndex, index_shapes, intersecting_pairs, once_per_key
+from galewire.operators.spatial_join import ShapeIndex, index_shapes, intersecting_pairs, narrowed_to, once_per_key
 from galewire.operators.versions import greatest_per_key
 from galewire.plans import scope
 from galewire.plans.exposure_job import PAIR_COLUMNS, PAIR_SCHEMA
@@ -78,12 +78,13 @@ def infrastructure_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exposure_by_asset_table(spark: SparkSession, folder: str) -> VersionedTable:
-    return PairTable(spark, folder, PAIR_SCHEMA, ["asset_id"])
+    return PairTable(spark, folder, PAIR_SCHEMA, ["asset_id"], clears_all_keys=True)
 
 
 def pairs_of(features: DataFrame, warned: ShapeIndex) -> DataFrame:
-    """Full exposure rows for those mapped features that are assets."""
-    return intersecting_pairs(scope.carrying(scope.select_assets(features), PAIR_COLUMNS), warned, "asset_id")
+    """Full exposure rows for those mapped features that are assets. Rows with one id must be exact copies."""
+    assets = scope.carrying(scope.select_assets(features), PAIR_COLUMNS)
+    return intersecting_pairs(assets, warned, "asset_id", exact_copies=True)
 
 
 def refresh_exposure(table: VersionedTable, feed: DataFrame, warned: ShapeIndex) -> int:
@@ -96,7 +97,8 @@ def refresh_exposure(table: VersionedTable, feed: DataFrame, warned: ShapeIndex)
     applied = VersionedTable(table.spark, f"{table.folder.path}/applied_changes", schema, ["id"])
     deciding = deciding_changes(with_rejection_reason(feed))
     changes, version = checkpoint(_newer_than(deciding, applied.look_up(feed, "id"))), table.next_version()
-    table.merge(version, pairs_of(changes.where("change_type != 'removed'"), warned), scope.as_assets(changes))
+    present = changes.where("change_type != 'removed'")
+    table.merge(version, pairs_of(present, narrowed_to(warned, present)), scope.as_assets(changes))
     applied.merge(version, changes)
     return version
 

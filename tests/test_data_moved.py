@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from galewire.operators.failures import ROOT, cut_off_nodes
+from galewire.operators.sizing import BROADCAST_BYTES
+from galewire.operators.spatial_join import index_shapes
 from galewire.plans import (
+    asset_updates,
     backfills,
     estimates,
     national_reports,
@@ -19,6 +22,7 @@ from galewire.plans import (
     timelines,
     warning_updates,
 )
+from galewire.plans.exposure_job import PAIR_COLUMNS
 from galewire.sources.tables import COLUMNS, Sources, as_schema
 from galewire.streaming.exposure import ExposureUpsert
 from tests.compare import assert_rows, executed_plan
@@ -185,3 +189,28 @@ def test_a_merge_reads_no_stored_pair_more_than_twice(spark, state_dir, checkpoi
     actions = Counter(row.merge_action for row in merged.collect())
     assert actions == {"kept": 12 * len(ASSETS) + 1, "updated": len(ASSETS), "inserted": 20 * len(ASSETS)}
     assert 0 < total([merged, *checkpointed], "Scan parquet", "numOutputRows") < 2.1 * len(PAIRS)
+
+
+def test_full_exposure_rows_move_points_and_the_pairs_of_lines_once(spark, state_dir, no_broadcast, large_inputs):
+    sources = Sources(spark, state_dir)
+    warned = index_shapes(scope.carrying(scope.warnings(sources), PAIR_COLUMNS))
+    pairs = asset_updates.pairs_of(sources["infrastructure"], warned)
+    assert_rows([(row.asset_id, row.warning_id) for row in pairs.collect()], PAIRS)
+    assert steps_of_points(pairs).count("Exchange hashpartitioning") == 1
+    reads = [set(step.schema().names()) for step in steps_run(pairs) if step.nodeName() == "ShuffleQueryStage"]
+    assert sum({"asset_id", "warning_id"} <= columns for columns in reads) == 1
+    assert sum("_own_x" in columns for columns in reads) == 2
+
+
+def test_a_refresh_shuffles_only_the_warnings_near_its_changes(spark, state_dir, settings, monkeypatch, tmp_path):
+    settings({BROADCAST_BYTES: 100, "spark.sql.autoBroadcastJoinThreshold": -1})
+    sources, table = Sources(spark, state_dir), asset_updates.exposure_by_asset_table(spark, str(tmp_path))
+    added = {"change_id": 1, "change_type": "added", "changed_at": day(0), "subtype": "power", "class": "power_tower"}
+    feed = spark.createDataFrame(
+        [{**added, "id": "new", "geometry": point(0.82, 0.05)}], as_schema(COLUMNS["infrastructure_changes"])
+    )
+    merged = []
+    monkeypatch.setattr(table, "merge", lambda version, rows, cleared: merged.append(rows))
+    asset_updates.refresh_exposure(table, feed, index_shapes(scope.carrying(scope.warnings(sources), PAIR_COLUMNS)))
+    assert [(row.asset_id, row.warning_id) for row in merged[0].collect()] == [("new", "far away")]
+    assert 0 < total(merged, "Exchange", "shuffleRecordsWritten") < STORMS

@@ -6,11 +6,14 @@ from datetime import datetime
 
 import pytest
 
+from galewire.operators.sizing import BROADCAST_BYTES
+from galewire.plans.asset_updates import exposure_refresh_asset_changes
 from galewire.plans.warning_updates import exposure_merge_warning_updates
 from tests.compare import assert_rows
 from tests.made_up import utc, write_tables
 from tests.shapes import box, line, point
 
+REPORTS = [exposure_merge_warning_updates, exposure_refresh_asset_changes]
 WEST, EAST = box(0.01, 0.01, 0.1, 0.1), box(0.51, 0.01, 0.6, 0.1)
 MARCH, AUGUST = utc(2026, 3, 1), utc(2026, 8, 1)
 
@@ -70,6 +73,36 @@ def test_a_merge_without_an_update_or_without_old_rows(spark, tmp_path, written,
     assert_rows(merged.select("asset_id", "merge_action"), [("west", action), ("line", action)])
 
 
-@pytest.mark.parametrize("report", [exposure_merge_warning_updates])
+@pytest.mark.parametrize("limit", [0, 500, 10**6], ids=["nothing fits", "the cells fit", "the index fits"])
+def test_a_refresh_of_odd_rows(spark, tmp_path, settings, limit):
+    settings({BROADCAST_BYTES: limit})
+    changes = [
+        ("changed", asset("west", point(0.6, 0.1))),
+        ("changed", asset("east", None)),
+        ("changed", asset("line", line((0.1, 0.06), (0.4, 0.06)), "power_line")),
+        ("added", asset("", box(0.1, 0.1, 0.51, 0.2), "substation")),
+        ("added", asset(None, point(0.55, 0.05))),
+        ("removed", asset("unknown", None)),
+        (None, asset("nowhere", point(0.05, 0.05))),
+    ]
+    feed = [{"change_id": n, "change_type": kind, "changed_at": AUGUST, **row} for n, (kind, row) in enumerate(changes)]
+    archive = [warning("w", WEST, MARCH), warning("e", EAST, None), warning(None, box(0.3, 0.01, 0.35, 0.08), MARCH)]
+    tables = {"infrastructure": ASSETS, "weather_warnings": archive * 2, "infrastructure_changes": feed * 2}
+    found = exposure_refresh_asset_changes(spark, write_tables(tables, tmp_path))
+    lost = [("west", "w"), ("east", "e"), ("line", "e"), ("line", None)]
+    gained = [("west", "e"), ("", "w"), ("", "e"), ("line", None)]
+    assert_rows(
+        found.select("asset_id", "warning_id", "pair_change"),
+        [*((*pair, "lost") for pair in lost), *((*pair, "gained") for pair in gained)],
+    )
+
+
+@pytest.mark.parametrize("report", REPORTS)
+def test_the_made_up_world_with_an_index_too_large_to_broadcast(spark, made_up_dir, expected, settings, report):
+    settings({BROADCAST_BYTES: 20_000})
+    assert_rows(report(spark, made_up_dir), getattr(expected, report.__name__)())
+
+
+@pytest.mark.parametrize("report", REPORTS)
 def test_empty_tables_give_no_rows(spark, tmp_path, report):
     assert_rows(report(spark, write_tables({}, tmp_path)), [])
