Shuffle each fold of exposure_dashboard_cube only once

Symptom: exposure_dashboard_cube wrote 512 MB of shuffle and read 765 MB for 0.06 GB of input.
Evidence: After the join, assets were shuffled a second time to total their years (118 MB), and warnings were copied eight times and shuffled again for a distinct count (45 MB). Long warning ids rode through the join only to be counted.
Fix: Fold assets and warnings into rows that can simply be summed. An asset's row for the product year also notes its pairs of other years, and a warning goes by number and has one row with a count per class. Nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1774 -> 1530 s, shuffle 6.00 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.13 GB, longest task 32 -> 30 s, peak JVM execution memory of a task 570 -> 480 MB; at 6 GB of input CPU 11359 -> 10096 s, shuffle 42.01 -> 25.79 GB, spill 0.28 -> 0.09 GB, read 6.78 -> 6.78 GB, longest task 47 -> 44 s, peak JVM execution memory of a task 1086 -> 986 MB; with hot keys, at 1 GB of input CPU 1746 -> 1518 s, shuffle 6.00 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.13 GB, longest task 32 -> 29 s, peak JVM execution memory of a task 570 -> 480 MB.

@@ -19,6 +19,7 @@ TOP_ASSETS = 10
 HEATMAP_ZOOMS = (6, 9, 12)
 CUBE_AXES = ("issued_month", "asset_class", "warning_type")
 EVERYTHING = "ALL"
+_MONTH_LABEL = "if(month = 0, year, format_string('%s-%02d', year, month))"
 
 
 def exposure_by_area(sources: Sources, areas: DataFrame) -> DataFrame:
@@ -131,33 +132,44 @@ def _with_totals(rows: DataFrame, *axes: str) -> DataFrame:
 def _asset_figures(pairs: DataFrame) -> DataFrame:
     """The cube's ``exposed_assets`` and ``emergency_assets``, still to be summed for the class ``ALL``."""
     types, cell = [*scope.WARNING_TYPES, EVERYTHING], ["issued_month", "asset_class"]
+    # A pair of another year also counts as month 0 of the product year. An asset's row for the product year
+    # then covers all time, so its years needn't be brought together by a second shuffle.
+    periods = f"stack(2, year, month, nullif('{scope.YEAR}', year), 0) AS (year, month)"
+    dated = pairs.selectExpr("asset_id", "asset_class", "warning_type", "emergency", periods).where("year IS NOT NULL")
     # Each type has two columns with a bit per month of the year: for any pair, and for an emergency.
     masks = {
-        f"{name}_{kind}": f"bit_or(shiftleft(1, month)) FILTER (WHERE '{name}' IN (warning_type, '{EVERYTHING}'){more})"
-        for name in types
+        f"{name}_{kind}": f"bit_or(if(warning_type = '{name}'{more}, shiftleft(1, month), 0))"
+        for name in scope.WARNING_TYPES
         for kind, more in (("any", ""), ("emergency", " AND emergency"))
     }
+    for kind in ("any", "emergency"):
+        masks[f"{EVERYTHING}_{kind}"] = " | ".join(masks[f"{name}_{kind}"] for name in scope.WARNING_TYPES)
     asset_year = ["asset_id", "asset_class", "year"]
-    yearly = pairs.groupBy(*asset_year).agg(*(F.expr(mask).alias(name) for name, mask in masks.items()))
-    per_asset = _with_totals(yearly, "year").groupBy(*asset_year).agg(*(F.bit_or(name).alias(name) for name in masks))
-    monthly = per_asset.selectExpr("*", f"explode(sequence(0, if(year = '{EVERYTHING}', 0, 12))) AS month")
-    bits = f"if(year = '{EVERYTHING}', -1, shiftleft(1, month))"
+    yearly = dated.groupBy(*asset_year).agg(*(F.expr(mask).alias(name) for name, mask in masks.items()))
+    monthly = yearly.selectExpr("*", "explode(sequence(0, 12)) AS month")
+    all_time = f"year = '{scope.YEAR}' AND month = 0"
+    bits = f"if({all_time}, -1, shiftleft(1, month))"
     assets = {name: F.expr(f"count_if(({name} & {bits}) != 0)") for name in masks}
     counts = F.array(*(F.struct(F.lit(name), assets[f"{name}_any"], assets[f"{name}_emergency"]) for name in types))
     per_class = monthly.groupBy("year", "month", "asset_class").agg(counts.alias("counts"))
-    label = F.expr("if(month = 0, year, format_string('%s-%02d', year, month))")
-    per_class = per_class.withColumn("issued_month", label)
+    per_class = per_class.withColumn("issued_month", F.expr(f"if({all_time}, '{EVERYTHING}', {_MONTH_LABEL})"))
     figures = per_class.select(*cell, F.inline("counts").alias("warning_type", "exposed_assets", "emergency_assets"))
     return _with_totals(figures.where("exposed_assets > 0"), "asset_class")
 
 
 def _warning_figures(pairs: DataFrame) -> DataFrame:
-    """The cube's ``exposures`` and ``distinct_warnings``."""
-    return (
-        _with_totals(pairs.groupBy("warning_id", *CUBE_AXES).count(), *CUBE_AXES)
-        .groupBy(*CUBE_AXES)
-        .agg(F.sum("count").alias("exposures"), F.count_distinct("warning_id").alias("distinct_warnings"))
+    """What each warning adds to the cube's ``exposures`` and ``distinct_warnings``.
+
+    It has one month and one type. Once its classes are counted side by side, it occurs at most once in any cell.
+    """
+    warning = ["warning", "year", "month", "warning_type"]
+    classes = (count_where(f"asset_class = '{name}'", name) for name in scope.ASSET_CLASSES)
+    per_warning = pairs.groupBy(*warning).agg(*classes, F.count("*").alias(EVERYTHING))
+    per_class = per_warning.unpivot(warning, None, "asset_class", "exposures").where("exposures > 0")
+    figures = per_class.withColumn("issued_month", F.expr(_MONTH_LABEL)).selectExpr(
+        *CUBE_AXES, "exposures", "bigint(warning IS NOT NULL) AS distinct_warnings"
     )
+    return _with_totals(figures, "issued_month", "warning_type")
 
 
 def dashboard_cube(sources: Sources) -> DataFrame:
@@ -172,7 +184,10 @@ def dashboard_cube(sources: Sources) -> DataFrame:
     # The unknown month is month 0 of a year of that name.
     number = F.coalesce(F.month(utc_date("issued")), F.lit(0))
     warned = warned.withColumns({"year": F.regexp_replace("issued_month", r"-\d\d$", ""), "month": number})
-    pairs = scope.exposure_pairs(scope.assets(sources), warned, *CUBE_AXES, "warning_id", "emergency", "year", "month")
+    # Each product has one row and is only counted, so a number can stand for its long id.
+    numbered = warned.withColumn("warning", F.when(F.isnotnull("warning_id"), F.monotonically_increasing_id()))
+    columns = ("asset_class", "warning", "warning_type", "emergency", "year", "month")
+    pairs = scope.exposure_pairs(scope.assets(sources), numbered, *columns)
     figures = _asset_figures(pairs).unionByName(_warning_figures(pairs), allowMissingColumns=True)
     names = ("exposures", "exposed_assets", "distinct_warnings", "emergency_assets")
     return figures.groupBy(*CUBE_AXES).agg(*(F.sum(name).alias(name) for name in names))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from galewire.operators.failures import ROOT, cut_off_nodes
 from galewire.operators.sizing import BROADCAST_BYTES
-from galewire.operators.spatial_join import index_shapes
+from galewire.operators.spatial_join import PARTNER, index_shapes
 from galewire.plans import (
     asset_updates,
     backfills,
@@ -214,3 +214,13 @@ def test_a_refresh_shuffles_only_the_warnings_near_its_changes(spark, state_dir,
     asset_updates.refresh_exposure(table, feed, index_shapes(scope.carrying(scope.warnings(sources), PAIR_COLUMNS)))
     assert [(row.asset_id, row.warning_id) for row in merged[0].collect()] == [("new", "far away")]
     assert 0 < total(merged, "Exchange", "shuffleRecordsWritten") < STORMS
+
+
+def test_the_cube_shuffles_its_assets_and_warnings_once_after_the_join(spark, state_dir, no_broadcast, large_inputs):
+    cube = national_reports.dashboard_cube(Sources(spark, state_dir))
+    assert ("ALL", "ALL", "ALL", len(PAIRS), len(ASSETS), STORMS + 4, 0) in cube.collect()
+    reads = [set(step.schema().names()) for step in steps_run(cube) if step.nodeName() == "ShuffleQueryStage"]
+    folded = [columns for columns in reads if not columns & {"_cell", "_right__cell", PARTNER}]
+    assert sum("asset_id" in columns for columns in folded) == 1
+    assert sum("warning" in columns for columns in folded) == 1
+    assert not any("warning_id" in columns for columns in reads)

@@ -8,12 +8,13 @@ import pytest
 
 from galewire.operators.sizing import BROADCAST_BYTES
 from galewire.plans.asset_updates import exposure_refresh_asset_changes
+from galewire.plans.national_reports import exposure_dashboard_cube
 from galewire.plans.warning_updates import exposure_merge_warning_updates
 from tests.compare import assert_rows
 from tests.made_up import utc, write_tables
 from tests.shapes import box, line, point
 
-REPORTS = [exposure_merge_warning_updates, exposure_refresh_asset_changes]
+REPORTS = [exposure_merge_warning_updates, exposure_refresh_asset_changes, exposure_dashboard_cube]
 WEST, EAST = box(0.01, 0.01, 0.1, 0.1), box(0.51, 0.01, 0.6, 0.1)
 MARCH, AUGUST = utc(2026, 3, 1), utc(2026, 8, 1)
 
@@ -97,6 +98,38 @@ def test_a_refresh_of_odd_rows(spark, tmp_path, settings, limit):
     )
 
 
+def test_a_cube_of_odd_rows_and_of_months_in_other_years(spark, tmp_path, either_join):
+    archive = [
+        warning("", WEST, MARCH),
+        warning(None, WEST, MARCH, phenom="TO"),
+        warning("undated", WEST, None, is_emergency=True),
+        warning("last year", EAST, utc(2025, 3, 1), phenom="TO", is_emergency=True),
+        warning("next year", EAST, utc(2027, 1, 1), is_emergency=False),
+        warning("withdrawn", None, AUGUST),
+    ]
+    data_dir = write_tables({"infrastructure": ASSETS, "weather_warnings": archive * 2}, tmp_path)
+    cube = exposure_dashboard_cube(spark, data_dir)
+    assert_rows(
+        cube.where("asset_class = 'ALL'").drop("asset_class"),
+        [
+            *(("2025-03", kind, 2, 2, 1, 2) for kind in ("TO", "ALL")),
+            *(("2027-01", kind, 2, 2, 1, 0) for kind in ("SV", "ALL")),
+            *(("unknown", kind, 2, 2, 1, 2) for kind in ("SV", "ALL")),
+            ("2026-03", "SV", 2, 2, 1, 0),
+            # The pairs of a null id count, but the id doesn't.
+            ("2026-03", "TO", 2, 2, 0, 0),
+            ("2026-03", "ALL", 4, 2, 1, 0),
+            ("ALL", "SV", 6, 3, 3, 2),
+            ("ALL", "TO", 4, 3, 1, 2),
+            ("ALL", "ALL", 10, 3, 4, 3),
+        ],
+    )
+    assert_rows(
+        cube.where("issued_month = 'ALL' AND warning_type = 'ALL'").drop("issued_month", "warning_type"),
+        [("power_tower", 5, 2, 4, 2), ("power_line", 5, 1, 4, 1), ("ALL", 10, 3, 4, 3)],
+    )
+
+
 @pytest.mark.parametrize("report", REPORTS)
 def test_the_made_up_world_with_an_index_too_large_to_broadcast(spark, made_up_dir, expected, settings, report):
     settings({BROADCAST_BYTES: 20_000})
